@@ -1,0 +1,331 @@
+"""Run one job on a warehouse and print its report as JSON."""
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from datetime import date, datetime
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridgepole.errors import EmptyInputError, RidgepoleError
+from ridgepole.frames import collect_bounded
+from ridgepole.functions.dates import DateRange, utc_now
+from ridgepole.operators.champions import DEFAULT_REASON, PromotionRule
+from ridgepole.operators.coverage import latest_days
+from ridgepole.operators.runs import rank_runs
+from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED
+from ridgepole.operators.windows import Windows, rolling_windows
+from ridgepole.plans import deployment, ingest, promotion, scoring, training
+from ridgepole.plans.classifier import ClassifierJob
+from ridgepole.plans.cycle import run_cycle
+from ridgepole.plans.migration import import_tables
+from ridgepole.plans.repair import repair_and_rescore
+from ridgepole.plans.snapshot import ensure_snapshot, open_snapshot
+from ridgepole.session import build_session
+from ridgepole.sources import layout
+from ridgepole.sources.csv_files import read_extracts
+from ridgepole.sources.dataset import Dataset
+from ridgepole.sources.exports import FORMATS, export_object
+from ridgepole.sources.jdbc import Database, DatabaseTable
+from ridgepole.sources.warehouse import Warehouse
+from ridgepole.streaming import feed, monitors
+from ridgepole.streaming.runner import Pace
+
+Options = argparse.Namespace
+Argument = tuple[str, dict[str, Any]]
+Job = Callable[[Warehouse, Options], Any]
+
+COMMANDS: dict[str, tuple[Job, tuple[Argument, ...]]] = {}
+
+VIEWS = {"least-squares": deployment.LEAST_SQUARES_VIEW, "ridge": deployment.RIDGE_VIEW}
+FEED_STREAMS = {
+    "ingest": feed.stream_ingest,
+    "features": feed.stream_features,
+    "scoring": feed.stream_scoring,
+    "date-coverage": monitors.stream_date_coverage,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name. Returns 1 if the job refuses to go on, else 0."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ridgepole").setLevel(logging.INFO)
+    try:
+        report = options.job(_open_warehouse(build_session(options.master), options), options)
+    except RidgepoleError as refusal:
+        print(f"ridgepole: {refusal}", file=sys.stderr)
+        return 1
+    if report is not None:
+        print(json.dumps(report, indent=2, default=_as_json))
+    return 0
+
+
+def command(name: str, *arguments: Argument) -> Callable[[Job], Job]:
+    """Offer a function as a command; its docstring is the help text."""
+
+    def register(job: Job) -> Job:
+        COMMANDS[name] = job, arguments
+        return job
+
+    return register
+
+
+def argument(name: str, **settings: Any) -> Argument:
+    """One argument of a command, as `argparse` takes it."""
+    return name, settings
+
+
+def day_or_today(text: str) -> date:
+    """An ISO date, or the word `today` for the current UTC date."""
+    return utc_now().date() if text == "today" else date.fromisoformat(text)
+
+
+FEED = argument("feed", help="Parquet files with deliveries")
+PERIOD = (
+    argument("--start", type=day_or_today, default=ingest.HISTORY_START),
+    argument("--end", type=day_or_today, default="today"),
+)
+EXPLICIT_PERIOD = argument("start", type=day_or_today), argument("end", type=day_or_today)
+ANCHOR = argument("--anchor", type=day_or_today, default="today", help="the day after the validation week")
+HOLDOUT = argument("valid_from", type=day_or_today, help="train before this day and validate from it on")
+RECIPE = (
+    argument("--model-name"),
+    argument("--target"),
+    argument("--alpha", type=float),
+    argument("--features", nargs="+"),
+)
+
+
+@command("setup")
+def _set_up(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Create the layers, tables and views that are absent, and list the tables."""
+    return warehouse.inventory([spec.full_name for spec in layout.ALL_TABLES])
+
+
+@command("import", argument("folder", help="holds one <name>.parquet per table"))
+def _import(warehouse: Warehouse, options: Options) -> None:
+    """Copy existing tables into the warehouse tables that are still empty."""
+    import_tables(warehouse, Dataset(warehouse.spark, options.folder))
+
+
+@command("snapshot", argument("extracts", help="a folder of CSV files"), argument("--force", action="store_true"))
+def _snapshot(warehouse: Warehouse, options: Options) -> Any:
+    """Build the list of houses from source files, unless there is one already."""
+    extracts = read_extracts(warehouse.spark, options.extracts)
+    return ensure_snapshot(extracts, warehouse.path("snapshot"), options.extracts, options.force).manifest
+
+
+@command("ingest", FEED, *PERIOD)
+def _ingest(warehouse: Warehouse, options: Options) -> Any:
+    """Load the missing days from the feed, derive their features and sync bronze."""
+    return ingest.daily_ingest(warehouse, warehouse.spark.read.parquet(options.feed), _period(options))
+
+
+@command(
+    "backfill",
+    *PERIOD,
+    argument("--sample-size", type=int, default=DAILY_SAMPLE_SIZE),
+    argument("--seed", type=int, default=SEED),
+)
+def _backfill(warehouse: Warehouse, options: Options) -> Any:
+    """Fill the missing days with samples of the snapshot, derive their features and sync bronze."""
+    snapshot, period = open_snapshot(warehouse.spark, warehouse.path("snapshot")), _period(options)
+    if snapshot is None:
+        raise EmptyInputError("The warehouse has no snapshot; build one first")
+    return {
+        "raw": ingest.backfill_days(warehouse, snapshot.houses(), period, options.sample_size, options.seed),
+        "features": ingest.backfill_features(warehouse, period),
+        "bronze": ingest.sync_bronze(warehouse, period),
+    }
+
+
+@command("repair", FEED)
+def _repair(warehouse: Warehouse, options: Options) -> Any:
+    """Carry late rows and corrections for loaded days through to the predictions."""
+    return {"repaired_keys": repair_and_rescore(warehouse, warehouse.spark.read.parquet(options.feed))}
+
+
+@command(
+    "train-windowed",
+    argument("--train", nargs=2, type=day_or_today, required=True, metavar=("START", "END")),
+    argument("--valid", nargs=2, type=day_or_today, required=True, metavar=("START", "END")),
+    argument("--dry-run", action="store_true", help="save the model but log nothing"),
+    *RECIPE,
+)
+def _train_windowed(warehouse: Warehouse, options: Options) -> Any:
+    """Train a ridge on one date window and validate it on another."""
+    windows = Windows(DateRange(*options.train), DateRange(*options.valid))
+    return training.train_windowed(warehouse, windows, _recipe(training.WEEKLY, options), dry_run=options.dry_run)
+
+
+@command("train-holdout", HOLDOUT, *RECIPE)
+def _train_holdout(warehouse: Warehouse, options: Options) -> Any:
+    """Train the baseline ridge on the history before a day and validate it on the rest."""
+    training.create_holdout_views(warehouse, options.valid_from)
+    return training.train_holdout(warehouse, recipe=_recipe(training.BASELINE, options))
+
+
+@command("train-least-squares", HOLDOUT)
+def _train_least_squares(warehouse: Warehouse, options: Options) -> Any:
+    """Train the unpenalised price model."""
+    training.create_holdout_views(warehouse, options.valid_from)
+    return training.train_least_squares(warehouse)
+
+
+@command("train-mean-loss-ridge", HOLDOUT, argument("--penalty", type=float, default=1.0))
+def _train_mean_loss_ridge(warehouse: Warehouse, options: Options) -> Any:
+    """Train the ridge whose penalty weighs against the mean loss."""
+    training.create_holdout_views(warehouse, options.valid_from)
+    return training.train_mean_loss_ridge(warehouse, penalty=options.penalty)
+
+
+@command("search", ANCHOR, argument("--alphas", nargs="+", type=float, default=training.CANDIDATE_ALPHAS))
+def _search(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train and rank ridges over both targets and several penalties."""
+    ranked = training.search_candidates(warehouse, rolling_windows(options.anchor), alphas=options.alphas)
+    return ranked.orderBy("candidate_rank")
+
+
+@command("rank", argument("run_ids", nargs="*", help="by default, all logged runs"))
+def _rank(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Rank runs by their error in price units."""
+    log, registry = warehouse.table(layout.PREDICTION_LOG), warehouse.table(layout.REGISTRY)
+    return rank_runs(log.read(), registry.read(), options.run_ids or None).orderBy("run_rank")
+
+
+@command("retrain", ANCHOR, argument("--improvement", type=float, default=PromotionRule.improvement), *RECIPE)
+def _retrain(warehouse: Warehouse, options: Options) -> Any:
+    """Train a challenger on the rolling windows and promote it if it is clearly better."""
+    recipe, rule = _recipe(training.WEEKLY, options), PromotionRule(options.improvement)
+    return promotion.retrain_and_promote(warehouse, options.anchor, recipe, rule)
+
+
+@command("promote", argument("run_id"), argument("--reason", default=DEFAULT_REASON))
+def _promote(warehouse: Warehouse, options: Options) -> None:
+    """Make a registered run the champion."""
+    promotion.promote(warehouse, options.run_id, options.reason)
+
+
+@command("score-daily", argument("--run-time", type=datetime.fromisoformat), argument("--export-folder"))
+def _score_daily(warehouse: Warehouse, options: Options) -> Any:
+    """Score the day before the run time, publish it and export gold."""
+    return scoring.daily_scoring(warehouse, options.run_time or utc_now(), options.export_folder)
+
+
+@command("score", *EXPLICIT_PERIOD)
+def _score(warehouse: Warehouse, options: Options) -> Any:
+    """Score a date range anew and publish it."""
+    return scoring.score_and_publish(warehouse, _period(options))
+
+
+@command("catch-up", *EXPLICIT_PERIOD, argument("--export-folder"))
+def _catch_up(warehouse: Warehouse, options: Options) -> Any:
+    """Score the days of a date range that were never scored."""
+    return scoring.catch_up(warehouse, _period(options), export_folder=options.export_folder)
+
+
+@command("record-history", *PERIOD)
+def _record_history(warehouse: Warehouse, options: Options) -> None:
+    """Add the champion's predictions to the history that is never overwritten."""
+    scoring.extend_prediction_history(warehouse, _period(options))
+
+
+@command("cycle", FEED, *PERIOD)
+def _cycle(warehouse: Warehouse, options: Options) -> Any:
+    """Load up to the end day, retrain, and score that day."""
+    return run_cycle(warehouse, warehouse.spark.read.parquet(options.feed), options.end, options.start)
+
+
+@command("deploy-view", argument("family", choices=VIEWS))
+def _deploy_view(warehouse: Warehouse, options: Options) -> Any:
+    """Deploy a family's newest model as a SQL view, and preview it."""
+    return deployment.deploy_view(warehouse, VIEWS[options.family])
+
+
+@command(
+    "export",
+    argument("object", help="a table or view, as schema.object"),
+    argument("--format", choices=FORMATS, default="csv"),
+    argument("--export-folder"),
+    argument("--file-name"),
+)
+def _export(warehouse: Warehouse, options: Options) -> Any:
+    """Export a table or view."""
+    export = export_object(warehouse, options.object, options.format, options.export_folder, options.file_name)
+    return {"path": export.path}
+
+
+@command("check", argument("--days", type=int, default=5))
+def _check(warehouse: Warehouse, options: Options) -> DataFrame:
+    """The morning check: rows per day for the latest days of every layer."""
+    names = [spec.full_name for spec in (layout.RAW, layout.FEATURE_STORE, layout.BRONZE, layout.GOLD)]
+    layers = {name: warehouse.read(name) for name in (*names, layout.SCORING_VIEW)}
+    layers[layout.SERVING.full_name] = warehouse.serving().read()
+    return latest_days(layers, options.days).orderBy("table_name", "recency")
+
+
+@command("classify", argument("samples", help="Parquet files"), argument("folder", help="a new folder for the results"))
+def _classify(warehouse: Warehouse, options: Options) -> Any:
+    """Split labelled flower samples, train a classifier and evaluate it."""
+    return ClassifierJob(warehouse.spark, options.folder).run(warehouse.spark.read.parquet(options.samples))
+
+
+@command("stream", argument("kind", choices=FEED_STREAMS), argument("inbox"), argument("--interval"))
+def _stream(warehouse: Warehouse, options: Options) -> None:
+    """Process the deliveries dropped into a folder; with an interval, keep watching it."""
+    FEED_STREAMS[options.kind](warehouse, options.inbox, Pace(options.interval)).awaitTermination()
+
+
+@command("stream-errors", argument("prediction_inbox"), argument("price_inbox"), argument("--interval"))
+def _stream_errors(warehouse: Warehouse, options: Options) -> None:
+    """Pair arriving predictions with arriving prices, and keep the weekly errors current."""
+    inboxes = options.prediction_inbox, options.price_inbox
+    monitors.stream_prediction_error(warehouse, *inboxes, Pace(options.interval)).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ridgepole", description=__doc__)
+    parser.add_argument("--warehouse", required=True, help="a folder that all executors can reach")
+    parser.add_argument("--prefix", default="", help="goes before the names of the catalog databases")
+    parser.add_argument("--small", action="store_true", help="give a new warehouse no folders per day")
+    parser.add_argument("--serving", type=Path, help="a JSON file with the url and properties of a serving database")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, arguments) in COMMANDS.items():
+        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        own.set_defaults(job=job)
+        for flag, settings in arguments:
+            own.add_argument(flag, **settings)
+    return parser
+
+
+def _open_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """Setting up on every start lets the commands work without a persistent metastore, too."""
+    database = Database(**json.loads(options.serving.read_text())) if options.serving else None
+    serving = DatabaseTable(spark, database, layout.SERVING) if database else None
+    warehouse = Warehouse(
+        spark, options.warehouse, prefix=options.prefix, partitioned=not options.small, serving=serving
+    )
+    warehouse.set_up()
+    return warehouse
+
+
+def _period(options: Options) -> DateRange:
+    return DateRange(options.start, options.end)
+
+
+def _recipe(base: training.Recipe, options: Options) -> training.Recipe:
+    given = {name: getattr(options, name) for name in asdict(base)}
+    return replace(base, **{name: value for name, value in given.items() if value is not None})
+
+
+def _as_json(value: Any) -> Any:
+    if isinstance(value, DataFrame):
+        return [row.asDict() for row in collect_bounded(value, "report lines")]
+    return asdict(value) if is_dataclass(value) else str(value)

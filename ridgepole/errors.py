@@ -13,6 +13,10 @@ class MissingTablesError(RidgepoleError):
     """The warehouse lacks tables that the job writes to."""
 
 
+class UnfinishedWriteError(RidgepoleError):
+    """A view would show a table that another job is rewriting, or was stopped while rewriting."""
+
+
 class NullKeyError(RidgepoleError):
     """Rows without a complete key were offered to a keyed table."""
 

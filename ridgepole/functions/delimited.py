@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # A comma, then a field: quoted stretches, in which commas are plain text, and the rest up to the next comma.
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_WHOLE = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE = r"[+-]?[0-9]++"
 
 
 def non_empty_lines(text: Column) -> Column:
@@ -18,21 +18,32 @@ def non_empty_lines(text: Column) -> Column:
     return F.array_remove(F.split(unix_text, "\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first non-empty line, found without splitting the rest; null if there is none."""
+    return F.nullif(F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1), F.lit(""))
+
+
 def fields_of(line: Column) -> Column:
-    """The fields of one line, without their quotes."""
-    enclosed = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(enclosed, _unquoted)).otherwise(F.split(line, ","))
+    """The fields of one line, still in their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def number_sql(cell: str, whole: bool) -> str:
-    """A cell as a double or, if `whole`, as a 32-bit integer; null if it is no such number.
+def field_count(line: Column) -> Column:
+    """How many fields a line has. Most lines have no quotes, and for them counting commas is enough."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(fields_of(line))).otherwise(commas + 1)
 
-    The pattern keeps out what a bare cast would let in, such as `NaN`, `1d` or hexadecimal.
-    """
-    pattern, kind = (_WHOLE, "INT") if whole else (_DECIMAL, "DOUBLE")
-    return f"CASE WHEN trim({cell}) RLIKE r'{pattern}' THEN try_cast(trim({cell}) AS {kind}) END"
 
+def unquoted(field: Column) -> Column:
+    """A field's text: without its enclosing quotes, and with doubled quotes inside them made single."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+
+def number_sql(field: str, whole: bool) -> str:
+    """A field, quoted or padded or not, as a double or, if `whole`, a 32-bit integer; null if it is no such number.
+
+    The pattern keeps out what a bare cast would let in, such as `NaN`, `1d` or hexadecimal.
+    """
+    number, kind = (_WHOLE, "INT") if whole else (_DECIMAL, "DOUBLE")
+    return rf"""try_cast(regexp_extract({field}, r'\A("?) *+({number}) *+\1 *+\z', 2) AS {kind})"""

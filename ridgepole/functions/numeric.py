@@ -7,9 +7,12 @@ from ridgepole.functions.sql import quoted
 
 
 def finite_sql(*names: str) -> str:
-    """True if all the columns are finite, otherwise false or null. SQL orders NaN above infinity."""
-    checks = [f"abs(CAST({quoted(name)} AS DOUBLE)) < CAST('Infinity' AS DOUBLE)" for name in names]
-    return f"({' AND '.join(checks)})" if checks else "true"
+    """True if all the columns are finite, null if any is null, and otherwise false.
+
+    Zero times a finite number stays zero, while NaN and infinity turn it into NaN. One multiplication per
+    column keeps the generated code of wide checks small enough for the JVM to compile it.
+    """
+    return f"({' * '.join(['0e0', *map(quoted, names)])} = 0)"
 
 
 def finite_or_null_sql(name: str) -> str:

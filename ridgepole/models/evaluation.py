@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ridgepole.errors import EmptyInputError, UnusableModelError
 from ridgepole.frames import collect_bounded, local_frame
-from ridgepole.functions.dates import DateRange, interval_number
+from ridgepole.functions.dates import interval_number
 from ridgepole.functions.targets import TARGETS
 from ridgepole.models.linear import LinearModel, predict_with_each
 from ridgepole.models.regression import solve_ridge
@@ -99,10 +99,8 @@ class RidgeStudy:
         return local_frame(self.rows.sparkSession, sizes, layout)
 
     def _weekly_errors(self, schedule: WeeklySchedule, models: Mapping[date, LinearModel]) -> DataFrame:
-        weeks = [windows.valid for windows in schedule.windows.values()]
-        by_week = {number: models[anchor] for number, anchor in enumerate(schedule.windows, 1) if anchor in models}
-        validated = self.rows.where(DateRange(weeks[0].start, weeks[-1].end).holds())
-        errors = _price_errors(validated, interval_number([week.start for week in weeks]), by_week)
+        by_week = {number: models[anchor] for number, anchor in enumerate(schedule.windows) if anchor in models}
+        errors = _price_errors(self.rows.where(schedule.validated.holds()), schedule.week_number(), by_week)
         return errors.groupBy(schedule.next_anchor().alias("anchor_day")).agg(
             F.count("*").alias("n_valid"), *error_measures(suffix="_medv")
         )
@@ -134,7 +132,7 @@ def compare_on_same_rows(
         return sums
 
     columns = [PRICE, *FEATURES]
-    totals = sum_over_batches(drop_incomplete(rows, columns).select(*columns), summarize)
+    totals = sum_over_batches(drop_incomplete(rows, columns), columns, summarize)
     count = totals.pop("count", 0)
     if not count:
         raise EmptyInputError("There is no complete row to compare the models on")
@@ -152,7 +150,8 @@ def compare_on_same_rows(
 
 
 def _price_errors(rows: DataFrame, choice: Column, models: Mapping[int, LinearModel]) -> DataFrame:
-    return predict_with_each(rows, choice, models).withColumn("error", F.col("predicted_medv") - F.col(PRICE))
+    predicted = predict_with_each(rows, choice, models, complete=True)
+    return predicted.withColumn("error", F.col("predicted_medv") - F.col(PRICE))
 
 
 def _coefficient_blocks(models: Mapping[str, LinearModel]) -> list[tuple]:

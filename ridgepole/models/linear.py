@@ -6,9 +6,10 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ridgepole.frames import local_frame
-from ridgepole.functions.numeric import finite_sql
+from ridgepole.functions.numeric import finite_or_null_sql, finite_sql
 from ridgepole.functions.sql import double_literal, quoted
 from ridgepole.functions.targets import price_sql, require_target
 from ridgepole.schemas import DOUBLE, INT, LOG_PRICE, TEXT, record
@@ -64,19 +65,15 @@ class LinearModel:
             slopes[term.feature] = slopes.get(term.feature, 0.0) + term.slope
         return self.intercept - sum(term.slope * term.center for term in self.weighted_terms), slopes
 
-    def sum_sql(self) -> str:
-        """The output for a complete row with the features as columns."""
+    def output_sql(self) -> str:
+        """The output for a row with the features as columns; null unless those that it uses are finite."""
         parts = [double_literal(self.intercept)]
         for term in self.weighted_terms:
             value = quoted(term.feature)
             centred = f"({value} - {double_literal(term.center)})" if term.center else value
             parts.append(f"{double_literal(term.slope)} * {centred}")
-        return " + ".join(parts)
-
-    def output_sql(self) -> str:
-        """The output for any row: null unless the features that the model uses are finite."""
         usable = finite_sql(*(term.feature for term in self.weighted_terms))
-        return f"CASE WHEN {usable} THEN {self.sum_sql()} END"
+        return f"CASE WHEN {usable} THEN {' + '.join(parts)} END"
 
 
 def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -87,25 +84,29 @@ def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumns({"y_pred_log1p": F.expr(log_output), "predicted_medv": F.expr(price)}).drop("_output")
 
 
-def predict_with_each(rows: DataFrame, choice: Column, models: Mapping[int, LinearModel]) -> DataFrame:
-    """Add `predicted_medv` from the model that `choice` picks for the row; null where it picks none.
+def predict_with_each(
+    rows: DataFrame, choice: Column, models: Mapping[int, LinearModel], complete: bool = False
+) -> DataFrame:
+    """Add the `output` and `predicted_medv` of the model that `choice` picks; null where it picks none.
 
     The coefficients, one row per model, are broadcast, so that many models cost one pass and no shuffle.
+    Pass `complete` if all features are known to be finite; that saves checking them.
     """
     unscaled = {number: model.unscaled() for number, model in models.items()}
     features = sorted({name for _, slopes in unscaled.values() for name in slopes})
-    slope_of = {name: f"_slope_{place}" for place, name in enumerate(features)}
-    layout = record(_choice=INT, _target=TEXT, _intercept=DOUBLE, **dict.fromkeys(slope_of.values(), DOUBLE))
+    unused = 0.0 if complete else None
     coefficients = [
-        (number, models[number].target, intercept, *map(slopes.get, features))
+        (number, models[number].target, intercept, [slopes.get(name, unused) for name in features])
         for number, (intercept, slopes) in unscaled.items()
     ]
-    parts = [
-        f"CASE WHEN {slope} IS NULL THEN 0D WHEN {finite_sql(name)} THEN {slope} * {quoted(name)} END"
-        for name, slope in slope_of.items()
-    ]
+    layout = record(_choice=INT, _target=TEXT, _intercept=DOUBLE, _slopes=ArrayType(DOUBLE, not complete))
+    parts = ["_intercept"]
+    for place, name in enumerate(features):
+        product = f"_slopes[{place}] * {quoted(name)}"
+        parts.append(product if complete else f"nvl2(_slopes[{place}], {product}, 0D)")
+
     lookup = F.broadcast(local_frame(rows.sparkSession, coefficients, layout))
-    matched = rows.join(lookup, choice == F.col("_choice"), "left")
-    scored = matched.withColumn("_output", F.expr(" + ".join(["_intercept", *parts])))
-    priced = scored.withColumn("predicted_medv", F.expr(price_sql("_output", "_target")))
-    return priced.drop("_output", *layout.names)
+    summed = rows.join(lookup, choice == F.col("_choice"), "left").withColumn("output", F.expr(" + ".join(parts)))
+    # A feature that is NaN or infinite makes the sum so, too.
+    scored = summed if complete else summed.withColumn("output", F.expr(finite_or_null_sql("output")))
+    return scored.withColumn("predicted_medv", F.expr(price_sql("output", "_target"))).drop(*layout.names)

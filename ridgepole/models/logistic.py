@@ -1,22 +1,22 @@
 """Multinomial logistic regression by Newton's method.
 
-Each step is one Spark pass that sums loss, gradient and curvature. With few features, about ten such passes
+Each step is one Spark pass that sums loss, gradient and curvature. With few features, a handful of passes
 reach the exact minimiser, where a first-order method needs several times as many.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgepole.errors import EmptyInputError
-from ridgepole.frames import collect_bounded, local_frame
+from ridgepole.errors import EmptyInputError, TooManyRowsError
+from ridgepole.frames import local_frame
 from ridgepole.functions.numeric import finite_sql
 from ridgepole.functions.sql import double_literal, quoted
-from ridgepole.models.summaries import Totals, sum_over_batches
+from ridgepole.models.summaries import Moments, Totals, moments_by, pooled, sum_over_batches
 from ridgepole.operators.artifacts import INTERCEPT
 from ridgepole.operators.columns import drop_incomplete
 from ridgepole.schemas import DOUBLE, INT, TEXT, record
@@ -31,6 +31,8 @@ MAX_COEFFICIENTS = 512
 # Near the minimum each step squares the error, so what remains after a step this small is negligible.
 LAST_STEP = 1e-5
 
+OVERALL_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -73,11 +75,13 @@ def fit_logistic(
     columns = [label, *features]
     samples = drop_incomplete(rows, columns).selectExpr(*map(quoted, columns)).persist()
     try:
-        found = collect_bounded(samples.select(quoted(label)).distinct(), "classes", MAX_COEFFICIENTS // len(columns))
-        classes = sorted(row[0] for row in found)
+        by_class = dict(sorted(moments_by(samples, features, F.col(quoted(label))).items()))
+        classes = list(by_class)
         if len(classes) < 2:
             raise EmptyInputError(f"A classifier needs two classes, but the rows have {len(classes)}")
-        coefficients, converged = _descend(samples, classes, penalty, max_passes)
+        if len(classes) * len(columns) > MAX_COEFFICIENTS:
+            raise TooManyRowsError(f"{len(classes)} classes need more than {MAX_COEFFICIENTS} coefficients")
+        coefficients, converged = _descend(samples, by_class, penalty, max_passes)
     finally:
         samples.unpersist()
     if not converged:
@@ -85,31 +89,48 @@ def fit_logistic(
     return LogisticModel(list(features), classes, coefficients.tolist(), converged)
 
 
-def _descend(samples: DataFrame, classes: list[int], penalty: float, max_passes: int) -> tuple[np.ndarray, bool]:
-    """Take Newton steps from zero, halving any step that would raise the loss."""
-    shape = (len(classes), len(samples.columns))
-    penalties = np.full(shape, float(penalty))
+def _descend(
+    samples: DataFrame, by_class: Mapping[int, Moments], penalty: float, max_passes: int
+) -> tuple[np.ndarray, bool]:
+    """Step from zero to a first guess and on by Newton's method, halving any step that would raise the loss."""
+    count = sum(moments.count for moments in by_class.values())
+    step = _discriminant(list(by_class.values()))
+    best, best_loss = np.zeros_like(step), count * np.log(len(by_class))
+    penalties = np.full_like(step, penalty)
     penalties[:, 0] = 0.0
     # Adding one amount to all classes changes no probability. Stiffening that direction keeps the system
     # solvable and the coefficients summing to zero, and leaves the step in all other directions as it is.
-    common_shift = np.kron(np.ones((shape[0], shape[0])), np.eye(shape[1]))
-    best, best_loss, step = np.zeros(shape), np.inf, np.zeros(shape)
+    common_shift = count * np.kron(np.ones((len(by_class), len(by_class))), np.eye(step.shape[1]))
     for _ in range(max_passes):
         trial = best + step
-        sums = _loss_sums(samples, classes, trial)
+        sums = _loss_sums(samples, list(by_class), trial)
         loss = sums["loss"] + (penalties * trial**2).sum() / 2
         if not loss <= best_loss * (1 + 1e-12):
             step /= 2
             continue
         best, best_loss = trial, loss
         gradient = sums["gradient"] + penalties * best
-        curvature = sums["curvature"] + np.diag(penalties.ravel()) + sums["count"] * common_shift
-        step = -np.linalg.solve(curvature, gradient.ravel()).reshape(shape)
+        curvature = sums["curvature"] + np.diag(penalties.ravel()) + common_shift
+        step = -np.linalg.solve(curvature, gradient.ravel()).reshape(step.shape)
         if np.all(np.abs(step) <= LAST_STEP * (1 + np.abs(best))):
             return best + step, True
     return best, False
 
 
+def _discriminant(classes: Sequence[Moments]) -> np.ndarray:
+    """Linear discriminant analysis, which is close to the logistic fit and follows from the moments alone.
+
+    A little of the overall scatter is mixed in, so that well separated classes do not get extreme weights.
+    """
+    everyone = pooled(classes)
+    covariance = (sum(moments.scatter for moments in classes) + OVERALL_SHARE * everyone.scatter) / everyone.count
+    gaps = np.array([moments.mean - everyone.mean for moments in classes]) * everyone.varies
+    weights = gaps @ np.linalg.pinv(covariance, hermitian=True)
+    intercepts = np.log([moments.count for moments in classes]) - (weights * (gaps / 2 + everyone.mean)).sum(axis=1)
+    coefficients = np.column_stack([intercepts, weights])
+    return coefficients - coefficients.mean(axis=0)
+
+
 def _loss_sums(samples: DataFrame, classes: list[int], coefficients: np.ndarray) -> Totals:
     """The unpenalised loss at the coefficients and its first two derivatives, over all samples."""
 
@@ -123,10 +144,9 @@ def _loss_sums(samples: DataFrame, classes: list[int], coefficients: np.ndarray)
         weighted = (chance[:, None, :] * inputs).reshape(coefficients.size, -1)
         own_class = np.kron(np.eye(len(classes)), np.ones((len(inputs), len(inputs))))
         return {
-            "count": batch.shape[1],
             "loss": np.log(odds.sum(axis=0)).sum() - scores[is_true].sum(),
             "gradient": (chance - is_true) @ inputs.T,
             "curvature": own_class * np.tile(weighted @ inputs.T, len(classes)) - weighted @ weighted.T,
         }
 
-    return sum_over_batches(samples, summarize)
+    return sum_over_batches(samples, samples.columns, summarize)

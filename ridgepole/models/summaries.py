@@ -17,27 +17,30 @@ from ridgepole.functions.sql import quoted
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # However many tasks scan the rows, their totals are merged in this many lanes before they are collected.
-MERGE_LANES = 128
+MERGE_LANES = 64
+MOST_TOTALS = 2048
 
 Totals = dict[Hashable, Any]
 
 
-def sum_over_batches(rows: DataFrame, summarize: Callable[[np.ndarray], Totals]) -> Totals:
+def sum_over_batches(rows: DataFrame, columns: Sequence[str], summarize: Callable[[np.ndarray], Totals]) -> Totals:
     """Add up, key by key, what `summarize` makes of each batch of rows, in one pass.
 
-    The rows hold numbers and no nulls. `summarize` gets a batch as an array with one line per column, and
-    returns a few values that support `+`.
+    The columns hold numbers and no nulls. `summarize` gets a batch as an array with one line per column, and
+    returns values that support `+`, under at most `MOST_TOTALS` different keys over all batches.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = (batch for batch in batches if batch.num_rows)
-        yield _packed(_added(summarize(np.array(batch.columns, dtype=float)) for batch in filled))
+        tables = (batch[0].flatten().to_numpy().reshape(-1, len(columns)) for batch in batches if batch.num_rows)
+        yield _packed(_added(summarize(np.ascontiguousarray(table.T)) for table in tables))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(_added(pickle.loads(cell.as_py()) for batch in batches for cell in batch["totals"]))
 
+    # Spark hands one array column to Arrow more than twice as fast as the same values in separate columns.
+    vectors = rows.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS vector")
     layout = "lane INT, totals BINARY"
-    lanes = rows.mapInArrow(scan, layout).repartition("lane").mapInArrow(merge, layout)
+    lanes = vectors.mapInArrow(scan, layout).repartition("lane").mapInArrow(merge, layout)
     return _added(pickle.loads(lane.totals) for lane in lanes.collect())
 
 
@@ -101,13 +104,12 @@ def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[i
         parts = np.split(batch[1:, order], starts[1:], axis=1) if len(groups) > 1 else [batch[1:]]
         return {int(number): Moments.of(part) for number, part in zip(groups, parts, strict=True)}
 
-    return sum_over_batches(rows.withColumn("_group", group).selectExpr("_group", *map(quoted, columns)), summarize)
+    return sum_over_batches(rows.withColumn("_group", group), ["_group", *columns], summarize)
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of finite columns over all rows, or None if there is no row."""
-    totals = sum_over_batches(rows.selectExpr(*map(quoted, columns)), lambda batch: {"all": Moments.of(batch)})
-    return totals.get("all")
+    return sum_over_batches(rows, columns, lambda batch: {"all": Moments.of(batch)}).get("all")
 
 
 def pooled(parts: Iterable[Moments]) -> Moments | None:
@@ -120,6 +122,8 @@ def _added(parts: Iterable[Totals]) -> Totals:
     for part in parts:
         for key, value in part.items():
             totals[key] = totals[key] + value if key in totals else value
+        if len(totals) > MOST_TOTALS:
+            raise ValueError(f"Expected at most {MOST_TOTALS} groups")
     return totals
 
 

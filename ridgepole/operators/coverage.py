@@ -16,9 +16,14 @@ def rows_per_day(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(F.count("*").alias("rows_per_day"))
 
 
+def count_by_day(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each day that has any, in date order."""
+    return dict(sorted(collect_bounded(rows_per_day(rows), "days")))
+
+
 def distinct_days(rows: DataFrame) -> list[date]:
     """The days that have rows, in order."""
-    return sorted(row[DAY] for row in collect_bounded(rows_per_day(rows).select(DAY), "days"))
+    return list(count_by_day(rows))
 
 
 def missing_dates(rows: DataFrame, period: DateRange) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from ridgepole.functions.delimited import fields_of, non_empty_lines, number_sql
+from ridgepole.functions.delimited import field_count, fields_of, first_line, non_empty_lines, number_sql, unquoted
 from ridgepole.functions.sql import quoted
 
 
 def read_headers(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per file, its non-empty `lines`, the `names` in its header and the expected ones that are `missing`."""
-    split = extracts.select("file_id", "file_name", non_empty_lines(F.col("body")).alias("lines"))
-    names = F.transform(fields_of(F.get("lines", 0)), lambda name: F.lower(F.trim(name)))
-    named = split.withColumn("names", F.coalesce(names, F.array()))
+    body = F.col("body")
+    split = extracts.withColumns({"header": F.lower(first_line(body)), "lines": non_empty_lines(body)})
+    names = F.transform(fields_of(F.col("header")), lambda field: F.trim(unquoted(field)))
+    named = split.select("file_id", "file_name", "lines", F.coalesce(names, F.array()).alias("names"))
     return named.withColumn("missing", F.array_except(F.lit(list(expected)), "names"))
 
 
 def check_extracts(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per file, the columns it has and lacks, and how many of its lines do not fit its header."""
-    ragged = F.filter("lines", lambda line: F.size(fields_of(line)) != F.size("names"))
+    ragged = F.filter("lines", lambda line: field_count(line) != F.size("names"))
     return read_headers(extracts, expected).select(
         "file_id",
         F.array_join("names", ",").alias("found_columns"),
@@ -45,7 +46,7 @@ def data_lines(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
         F.transform(F.lit(list(expected)), lambda name: F.array_position("names", name).cast("int")).alias("places"),
     )
     lines = layouts.select("file_id", "width", "places", F.posexplode("lines").alias("line_no", "line"))
-    ragged = F.size(fields_of(F.col("line"))) != F.col("width")
+    ragged = field_count(F.col("line")) != F.col("width")
     return lines.where("line_no > 0").withColumn("ragged", ragged).drop("width")
 
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ridgepole.functions.numeric import all_finite, finite_or_null_sql, finite_sql
 from ridgepole.functions.sql import quoted, text_literal
-from ridgepole.operators.metrics import QUANTILE_ACCURACY
 from ridgepole.operators.windows import WEEK_DAYS, WeeklySchedule
 from ridgepole.schemas import DAY, HOUSE
 
 # A distinct-count sketch has 2 to this power registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A quantile sketch of this size is off by under 0.07% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
+
 
 def incomplete_rows_by_month(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and column, the null and the non-finite values, and the rows that training loses in all."""
@@ -36,12 +38,13 @@ def distributions_by_month(rows: DataFrame, columns: Sequence[str]) -> DataFrame
 
     def profile(name: str) -> str:
         value = quoted(name)
-        quantiles = f"percentile_approx({value}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY})"
-        return f"count({value}) AS n_values, min({value}) AS low, max({value}) AS high, {quantiles} AS at"
+        sketch = f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
+        return f"count({value}) AS n_values, min({value}) AS low, max({value}) AS high, {sketch} AS sketch"
 
     months = _finite_values(rows, columns).groupBy(_month()).agg(_per_column(columns, profile))
     profiles = months.select("month_start", F.inline("per_column")).where("n_values > 0")
-    return profiles.selectExpr(
+    quantiles = F.expr("kll_sketch_get_quantile_double(sketch, array(0.01D, 0.5D, 0.99D))")
+    return profiles.withColumn("at", quantiles).selectExpr(
         "month_start",
         "column_name",
         "n_values",

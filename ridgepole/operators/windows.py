@@ -1,6 +1,5 @@
 """The rolling training and validation windows of the weekly retraining."""
 
-from bisect import bisect_right
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgepole.frames import local_frame
-from ridgepole.functions.dates import ONE_DAY, DateRange, day_of, interval_number
+from ridgepole.functions.dates import ONE_DAY, DateRange, day_of
 from ridgepole.schemas import DATE, DAY, INT, TEXT, record
 
 TRAIN_DAYS = 180
@@ -69,18 +68,37 @@ class WeeklySchedule:
         anchors = DateRange(self.first, self.last).days()[::WEEK_DAYS]
         return {anchor: rolling_windows(anchor, self.train_days) for anchor in anchors}
 
-    @cached_property
+    @property
     def span(self) -> DateRange:
         """The days that lie in any window."""
-        return DateRange(self._edges[0], self._edges[-1] - ONE_DAY)
+        return DateRange(self.windows[self.first].train.start, max(self.windows) - ONE_DAY)
+
+    @property
+    def validated(self) -> DateRange:
+        """The days that lie in any validation week."""
+        return DateRange(self.windows[self.first].valid.start, self.span.end)
+
+    def week_number(self) -> Column:
+        """The place, from 0, of the anchor day whose validation week holds the row's day."""
+        return _weeks_since(self.validated.start)
+
+    def next_anchor(self) -> Column:
+        """The anchor day whose validation week holds the row's day, also beyond the schedule's ends."""
+        return F.date_add(F.lit(self.first), self.week_number() * WEEK_DAYS)
 
     def slice_number(self) -> Column:
-        """The slice in which a row's day lies."""
-        return interval_number(self._edges)
+        """The slice of a row's day. It rises wherever a training window or a validation week starts."""
+        last_training = F.least(_weeks_since(self.span.start), F.lit(len(self.windows) - 1))
+        return last_training + F.greatest(self.week_number(), F.lit(-1))
 
     def slices_of(self, window: DateRange) -> range:
         """The slices that make up one of the schedule's windows."""
-        return range(bisect_right(self._edges, window.start), bisect_right(self._edges, window.end) + 1)
+
+        def slice_of(day: date) -> int:
+            last_training = min((day - self.span.start).days // WEEK_DAYS, len(self.windows) - 1)
+            return last_training + max((day - self.validated.start).days // WEEK_DAYS, -1)
+
+        return range(slice_of(window.start), slice_of(window.end) + 1)
 
     def window_slices(self, spark: SparkSession) -> DataFrame:
         """One row per `anchor_day`, `role` (`train` or `valid`) and `slice` of that window."""
@@ -96,12 +114,6 @@ class WeeklySchedule:
         """One row per `anchor_day`."""
         return local_frame(spark, [(anchor,) for anchor in self.windows], record(anchor_day=DATE))
 
-    def next_anchor(self) -> Column:
-        """The anchor day whose validation week holds the row's day, also beyond the schedule's ends."""
-        days_into_week = F.pmod(F.datediff(DAY, F.lit(self.first)), F.lit(WEEK_DAYS))
-        return F.date_add(DAY, WEEK_DAYS - days_into_week)
 
-    @cached_property
-    def _edges(self) -> list[date]:
-        ranges = [window for pair in self.windows.values() for window in (pair.train, pair.valid)]
-        return sorted({edge for window in ranges for edge in (window.start, window.end + ONE_DAY)})
+def _weeks_since(start: date) -> Column:
+    return F.floor(F.datediff(DAY, F.lit(start)) / WEEK_DAYS).cast("int")

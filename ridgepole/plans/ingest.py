@@ -1,22 +1,24 @@
 """From deliveries to bronze. Every step learns its work from the stored tables, so it can be run again."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.functions.dates import DateRange, among_days
 from ridgepole.operators.columns import conform, derive_features
-from ridgepole.operators.coverage import distinct_days
+from ridgepole.operators.coverage import count_by_day, distinct_days
 from ridgepole.operators.keys import first_per_key, has_null_key, last_per_key
 from ridgepole.operators.numbering import with_audit_columns
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED, houses_for_days
-from ridgepole.schemas import DELIVERY, FEED, KEY, SNAPSHOT
+from ridgepole.schemas import DAY, DELIVERY, FEED, KEY, SNAPSHOT
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW, REJECTED
 from ridgepole.sources.scratch import Scratch
+from ridgepole.sources.table import Batch, Table, checked_batch
 from ridgepole.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,11 +79,12 @@ def set_aside_rejects(warehouse: Warehouse, feed: DataFrame) -> int:
 def load_missing_days(warehouse: Warehouse, feed: DataFrame, period: DateRange) -> FillReport:
     """Load each day without a raw row from the first delivery of each key. Other days are left alone."""
     missing = _days_without_raw_rows(warehouse, period)
-    deliveries = feed.where(among_days(missing) & ~has_null_key())
-    delivered = distinct_days(deliveries)
-    if delivered:
-        _append_raw(warehouse, first_per_key(deliveries), [DELIVERY])
-    return _reported("Raw load", FillReport(len(period.days()), len(missing), delivered))
+    deliveries = feed.where(among_days(missing))
+    batch = _batch_of(deliveries, first_per_key(deliveries))
+    if batch.offered:
+        with _stamped(warehouse, batch.rows, [DELIVERY]) as rows:
+            warehouse.table(RAW).upsert_batch(replace(batch, rows=rows))
+    return _reported("Raw load", FillReport(len(period.days()), len(missing), batch.days))
 
 
 def backfill_days(
@@ -107,34 +110,35 @@ def insert_samples(
     stored = warehouse.table(RAW).read().where(among_days(days))
     with Scratch(warehouse.spark) as scratch:
         drawn = houses_for_days(houses, days, sample_size, seed, scratch).join(stored, list(KEY), "left_anti")
-        _append_raw(warehouse, drawn.withColumn(DELIVERY, F.lit(None).cast("long")), KEY)
+        with _stamped(warehouse, drawn.withColumn(DELIVERY, F.lit(None).cast("long")), KEY) as rows:
+            warehouse.table(RAW).append(rows)
 
 
 def insert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the first delivery of every key that the raw table lacks, whatever its day."""
     feed = conform(feed, FEED, "The feed")
     set_aside_rejects(warehouse, feed)
-    new = first_per_key(feed).join(_raw_rows_near(warehouse, feed), list(KEY), "left_anti")
-    _append_raw(warehouse, new, [DELIVERY])
+    raw, batch = warehouse.table(RAW), _batch_of(feed, first_per_key(feed))
+    with _stamped(warehouse, batch.rows.join(raw.rivals(batch), list(KEY), "left_anti"), [DELIVERY]) as rows:
+        raw.append(rows)
 
 
 def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Give every delivered key the values of its last delivery, nulls included."""
     feed = conform(feed, FEED, "The feed")
     set_aside_rejects(warehouse, feed)
-    upsert_raw(warehouse, last_per_key(feed))
+    upsert_raw(warehouse, _batch_of(feed, last_per_key(feed)))
 
 
-def upsert_raw(warehouse: Warehouse, latest: DataFrame) -> None:
+def upsert_raw(warehouse: Warehouse, latest: Batch) -> None:
     """Store deliveries with distinct keys. A stored key keeps its id and first load time; others get new ones."""
     raw = warehouse.table(RAW)
-    stamps = _raw_rows_near(warehouse, latest).selectExpr(*KEY, "id AS stored_id", "created_at AS stored_at")
-    matched = latest.join(stamps, list(KEY), "left")
-    with Scratch(warehouse.spark) as scratch:
-        # New keys sort first, so that they get the ids right after the last stored one.
-        stamped = with_audit_columns(matched, [F.col("stored_id").isNotNull(), DELIVERY], raw.greatest("id"), scratch)
+    stamps = raw.rivals(latest).selectExpr(*KEY, "id AS stored_id", "created_at AS stored_at")
+    matched = latest.rows.join(stamps, list(KEY), "left")
+    # New keys sort first, so that they get the ids right after the last stored one.
+    with _stamped(warehouse, matched, [F.col("stored_id").isNotNull(), DELIVERY]) as stamped:
         kept = {"id": F.coalesce("stored_id", "id"), "created_at": F.expr("nvl2(stored_id, stored_at, created_at)")}
-        raw.upsert(stamped.withColumns(kept), unique=True)
+        raw.upsert_batch(replace(latest, rows=stamped.withColumns(kept).select(*RAW.schema.names)))
 
 
 def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame | None = None) -> FillReport:
@@ -142,14 +146,14 @@ def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame |
 
     `raw` stands in for the warehouse's raw table.
     """
-    store = warehouse.table(FEATURE_STORE)
-    if raw is None:
+    store, own_source = warehouse.table(FEATURE_STORE), raw is None
+    if own_source:
         raw, raw_days = warehouse.table(RAW).read(), warehouse.table(RAW).days()
     else:
         raw_days = distinct_days(raw.where(period.holds()))
     checked = {day for day in raw_days if period.start <= day <= period.end}
     missing = sorted(checked - set(store.days()))
-    filled = store.upsert(derive_features(raw.where(among_days(missing))), unique=True).days
+    filled = _copy_days(store, derive_features(raw.where(among_days(missing))), own_source).days
     return _reported("Features", FillReport(len(checked), len(missing), filled))
 
 
@@ -159,13 +163,20 @@ def sync_bronze(warehouse: Warehouse, period: DateRange, source: DataFrame | Non
     The latest day is read again, as it may have been incomplete. Late rows of earlier days are left to the
     repair job. `source` stands in for the warehouse's feature table.
     """
-    bronze = warehouse.table(BRONZE)
-    source = warehouse.table(FEATURE_STORE).read() if source is None else source
-    pull = DateRange(max(bronze.days(), default=period.start), period.end)
-    before = bronze.read().where(pull.holds()).count()
-    pulled = bronze.insert_new(source.where(pull.holds()), unique=True).offered
-    after = bronze.read().where(pull.holds()).count()
-    report = SyncReport(pull.start, "ok" if pulled else "noop", pulled, after - before, after)
+    bronze, own_source = warehouse.table(BRONZE), source is None
+    mark = max(bronze.days(), default=None)
+    pull = DateRange(mark or period.start, period.end)
+    rows = (warehouse.table(FEATURE_STORE).read() if own_source else source).where(pull.holds())
+    reread = held_before = held_after = 0
+    if mark and mark <= pull.end:
+        on_mark = F.col(DAY) == mark
+        held_before = bronze.read().where(on_mark).count()
+        reread = bronze.insert_new(rows.where(on_mark), unique=True).offered
+        held_after = bronze.read().where(on_mark).count()
+        rows = rows.where(F.col(DAY) > mark)
+    new = _copy_days(bronze, rows, own_source).offered
+    status = "ok" if reread + new else "noop"
+    report = SyncReport(pull.start, status, reread + new, held_after - held_before + new, held_after + new)
     log.info("Bronze: %s", report)
     return report
 
@@ -174,14 +185,23 @@ def _days_without_raw_rows(warehouse: Warehouse, period: DateRange) -> list[date
     return sorted(set(period.days()) - set(warehouse.table(RAW).days()))
 
 
-def _raw_rows_near(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    return warehouse.table(RAW).read().where(among_days(distinct_days(deliveries)))
+def _batch_of(deliveries: DataFrame, one_per_key: DataFrame) -> Batch:
+    """Count on the deliveries themselves, which needs no shuffle by key."""
+    counts = count_by_day(deliveries.where(~has_null_key()))
+    return Batch(one_per_key, sum(counts.values()), list(counts))
 
 
-def _append_raw(warehouse: Warehouse, rows: DataFrame, order: Sequence[str]) -> None:
-    raw = warehouse.table(RAW)
+@contextmanager
+def _stamped(warehouse: Warehouse, rows: DataFrame, order: Sequence[str | Column]) -> Iterator[DataFrame]:
+    """The rows with ids past those of the raw table. They can be read until the block ends."""
     with Scratch(warehouse.spark) as scratch:
-        raw.append(with_audit_columns(rows, order, raw.greatest("id"), scratch))
+        yield with_audit_columns(rows, order, warehouse.table(RAW).greatest("id"), scratch)
+
+
+def _copy_days(table: Table, rows: DataFrame, from_day_folders: bool) -> Batch:
+    batch = replace(checked_batch(rows, table.spec, unique=True), in_day_order=from_day_folders)
+    table.upsert_batch(batch)
+    return batch
 
 
 def _reported(step: str, report: FillReport) -> FillReport:

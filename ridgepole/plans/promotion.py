@@ -53,6 +53,7 @@ def apply_requests(warehouse: Warehouse, requests: DataFrame) -> PromotionReport
     Closing the old rows and opening the new ones is one write, so there is always an active champion.
     """
     history, registry = warehouse.table(CHAMPIONS), warehouse.table(REGISTRY).read()
+    history.finish_rewrite()
     unknown = requests.join(registry, "run_id", "left_anti").select("request_id")
     refused = sorted(row.request_id for row in collect_bounded(unknown, "refused requests"))
     if refused:
@@ -79,8 +80,9 @@ def retrain_and_promote(
     The challenger stays logged, win or lose. A retry for the same anchor day and recipe reuses it and
     promotes it at most once.
     """
-    journal = Journal(warehouse, f"retrain-{day_of(anchor)}")
-    promotions = champions.registered_promotions(warehouse.table(CHAMPIONS).read(), warehouse.table(REGISTRY).read())
+    journal, history = Journal(warehouse, f"retrain-{day_of(anchor)}"), warehouse.table(CHAMPIONS)
+    history.finish_rewrite()
+    promotions = champions.registered_promotions(history.read(), warehouse.table(REGISTRY).read())
     champion = champions.newest_active(promotions).run_id
     challenger = _logged_challenger(warehouse, journal, rolling_windows(anchor), recipe)
 

@@ -1,6 +1,7 @@
 """Carrying late rows and corrections, which the nightly load skips, through to the predictions."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -30,6 +31,7 @@ def repair_and_rescore(warehouse: Warehouse, feed: DataFrame, run_time: datetime
     """
     feed = conform(feed, FEED, "The feed")
     champion, raw = active_champion(warehouse), warehouse.table(RAW)
+    raw.finish_rewrite()
     in_scope = among_days(sorted(set(distinct_days(feed)) & set(raw.days())))
     with Scratch(warehouse.spark) as scratch:
         repairs = scratch.pin(find_repairs(feed.where(in_scope), raw.read().where(in_scope)))
@@ -37,17 +39,17 @@ def repair_and_rescore(warehouse: Warehouse, feed: DataFrame, run_time: datetime
         gold = warehouse.table(GOLD).read().where(in_scope)
         published = gold.selectExpr(*KEY, "predicted_medv AS old_predicted_medv")
         changes = scored.withColumnRenamed("predicted_medv", "new_predicted_medv").join(published, list(KEY), "left")
-        repaired = warehouse.table(REPAIRS).insert_new(changes).offered
-        if repaired:
+        logged = warehouse.table(REPAIRS).insert_new(changes)
+        if logged.offered:
             run_together(
                 warehouse.spark,
                 partial(_correct_held_days, warehouse.table(FEATURE_STORE), scored),
                 partial(_correct_held_days, warehouse.table(BRONZE), scored),
                 partial(publish, warehouse, scored),
             )
-            upsert_raw(warehouse, repairs)
-    log.info("Repaired %d keys", repaired)
-    return repaired
+            upsert_raw(warehouse, replace(logged, rows=repairs))
+    log.info("Repaired %d keys", logged.offered)
+    return logged.offered
 
 
 def _correct_held_days(features: Table, rows: DataFrame) -> None:

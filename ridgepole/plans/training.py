@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ridgepole.errors import EmptyInputError
 from ridgepole.frames import collect_bounded, local_frame
-from ridgepole.functions.numeric import finite_sql
-from ridgepole.functions.sql import date_literal, quoted, text_literal, time_literal
+from ridgepole.functions.sql import date_literal
 from ridgepole.models import regression
+from ridgepole.models.linear import predict_with_each
 from ridgepole.models.store import Run, save_model
 from ridgepole.operators.columns import drop_incomplete, select_features
 from ridgepole.operators.metrics import price_metrics, regression_metrics
 from ridgepole.operators.windows import Windows
-from ridgepole.schemas import DAY, DOUBLE, KEY, LOG_PRICE, LONG, PRICE, TEXT, record
+from ridgepole.schemas import DAY, DOUBLE, INT, LOG_PRICE, LONG, PRICE, RUN_COLUMNS, TEXT, TIME, joined, record
 from ridgepole.session import run_together
 from ridgepole.sources import files
 from ridgepole.sources.layout import ARTIFACTS, METRICS, PREDICTION_LOG, REGISTRY, SCORING_VIEW, TRAIN_VIEW, VALID_VIEW
@@ -180,14 +180,19 @@ def _windows_of(warehouse: Warehouse, view: str, windows: Windows) -> _Split:
 
 
 def _validation_log(valid: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """What runs with the same features predict on the complete validation rows, in the layout of the log."""
-    entries = ", ".join(
-        f"{', '.join(map(text_literal, run.identity))}, double({quoted(run.model.target)}), "
-        f"{run.model.sum_sql()}, {time_literal(run.created_at)}"
-        for run in runs
+    """What runs with the same features predict on the complete validation rows, with the log's columns."""
+    labels = local_frame(
+        valid.sparkSession,
+        [(number, *run.identity, run.created_at) for number, run in enumerate(runs)],
+        joined(record(_run=INT), RUN_COLUMNS, record(created_at=TIME)),
     )
-    stacked = f"stack({len(runs)}, {entries}) AS (run_id, model_name, target_col, y_true, y_pred, created_at)"
-    return drop_incomplete(valid, runs[0].model.features).selectExpr(*KEY, stacked).where(finite_sql("y_true"))
+    targets = sorted({run.model.target for run in runs})
+    truth = F.coalesce(*(F.when(F.col("target_col") == name, F.col(name)) for name in targets))
+    per_run = drop_incomplete(valid, runs[0].model.features).withColumn("_run", F.explode(F.lit([*range(len(runs))])))
+    models = {number: run.model for number, run in enumerate(runs)}
+    predicted = predict_with_each(per_run.join(F.broadcast(labels), "_run"), F.col("_run"), models, complete=True)
+    entries = predicted.withColumns({"y_true": truth.cast("double"), "y_pred": F.col("output")})
+    return drop_incomplete(entries, ["y_true"])
 
 
 def _validate_and_save(

@@ -36,6 +36,12 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, inferSchema=True, enforceSchema=False).csv(path)
 
 
+def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files in a folder, one whole file per row, for when each has its own header. Paths serve as ids."""
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return texts.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name AS file_name", "value AS body")
+
+
 def kind_of(column_type: DataType) -> str:
     """A discovered type in plain words: `integer`, `float` or `text`."""
     if isinstance(column_type, IntegralType):

@@ -22,6 +22,9 @@ from ridgepole.sources import files
 
 log = logging.getLogger(__name__)
 
+BROADCAST_KEYS = 250_000
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -41,11 +44,24 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows offered to a keyed table, reduced to one per key, with their number before that and their days."""
+    """Rows on their way into a keyed table.
+
+    Attributes:
+        rows: One row per key.
+        offered: The number of rows before repeats were removed.
+        days: The days of the rows, in order.
+        in_day_order: The rows come straight from day folders, so writing them needs no shuffle.
+    """
 
     rows: DataFrame
     offered: int
     days: list[date]
+    in_day_order: bool = False
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are few enough to be broadcast."""
+        return self.offered <= BROADCAST_KEYS
 
 
 def checked_batch(rows: DataFrame, spec: TableSpec, unique: bool = False) -> Batch:
@@ -118,7 +134,7 @@ class Table:
         """The rows as they are now, in declared column order. Call it again after a write."""
         self.spark.catalog.refreshTable(self.name)
         stored = self.spark.table(self.name).to(self.spec.schema)
-        rewrite = files.read_json(self.spark, self._marker)
+        rewrite = self._noted_rewrite()
         if not rewrite:
             return stored
         rewritten = self._rows_of(rewrite)
@@ -128,7 +144,7 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have rows, in order. With day folders no data is read."""
-        if self.spec.partition != DAY or files.read_json(self.spark, self._marker):
+        if self.spec.partition != DAY or self.is_being_rewritten():
             return distinct_days(self.read())
         folders = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {self.name}"), "day folders")
         return sorted(date.fromisoformat(row.partition.removeprefix(f"{DAY}=")) for row in folders)
@@ -145,16 +161,26 @@ class Table:
                 rows = rows.where(F.col(column) >= floor)
         return rows.agg(F.max(column)).first()[0]
 
+    def rivals(self, batch: Batch) -> DataFrame:
+        """Stored rows among which are all that share a key with the batch.
+
+        For a small batch against day folders it is just those, so that a join with them shuffles no stored day.
+        """
+        near = self._rows_of_days(batch)
+        if self.spec.partition and batch.is_small:
+            return near.join(F.broadcast(batch.rows.select(*self.spec.key)), list(self.spec.key), "left_semi")
+        return near
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at keys."""
-        self._finish_rewrite()
-        self._insert(self._grouped_by_folder(rows), overwrite=False)
+        self.finish_rewrite()
+        self._insert(self._grouped_by_folder(rows))
 
     def insert_new(self, rows: DataFrame, *, unique: bool = False) -> Batch:
         """Add the rows whose key is not stored yet, and tell what was offered. Stored rows never change."""
         batch = checked_batch(rows, self.spec, unique)
         if batch.offered:
-            self.append(batch.rows.join(self._rows_near(batch), list(self.spec.key), "left_anti"))
+            self.append(batch.rows.join(self.rivals(batch), list(self.spec.key), "left_anti"))
         return batch
 
     def upsert(self, rows: DataFrame, *, unique: bool = False, version: str | None = None) -> Batch:
@@ -167,21 +193,17 @@ class Table:
         return batch
 
     def upsert_batch(self, batch: Batch, version: str | None = None) -> None:
-        """Like `upsert`, for rows that were checked once and go to several tables."""
+        """Like `upsert`, for rows that are checked already."""
+        self.finish_rewrite()
         if not batch.offered:
             return
-        self._finish_rewrite()
-        key, near = list(self.spec.key), self._rows_near(batch)
-        if near.isEmpty():
-            self.append(batch.rows)
-            return
-        days = batch.days if self.spec.partition == DAY else None
-        stored = near if days else self.read()
-        if version:
-            merged = last_per_key(stored.unionByName(batch.rows), key, version)
+        by_day = self.spec.partition == DAY
+        if not self._rows_of_days(batch).isEmpty():
+            stored = self._rows_of_days(batch) if by_day else self.read()
+            self._rewrite(self._merged(stored, batch, version), batch.days if by_day else None)
         else:
-            merged = stored.join(batch.rows, key, "left_anti").unionByName(batch.rows)
-        self._rewrite(merged, days)
+            # Overwriting moves each new day folder into place whole, where appending moves it file by file.
+            self._insert(batch.rows if batch.in_day_order else self._grouped_by_folder(batch.rows), overwrite=by_day)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, the content of a table in one folder."""
@@ -189,33 +211,56 @@ class Table:
             raise ValueError(f"{self.spec.full_name} is partitioned; upsert into it instead")
         self._rewrite(rows, days=None)
 
-    def _rows_near(self, batch: Batch) -> DataFrame:
-        """The stored rows that could share a key with the batch."""
+    def is_being_rewritten(self) -> bool:
+        """Whether a replacement has begun and not ended, so that plain SQL may see only part of the table."""
+        return self._noted_rewrite() is not None
+
+    def finish_rewrite(self) -> None:
+        """Put noted content in place, if there is any. Only the table's writer may call this."""
+        if rewrite := self._noted_rewrite():
+            self._insert(self._rows_of(rewrite), overwrite=True)
+            files.write_json(self.spark, self._marker, None)
+
+    def _rows_of_days(self, batch: Batch) -> DataFrame:
         return self.read().where(among_days(batch.days)) if DAY in self.spec.key else self.read()
 
+    def _merged(self, stored: DataFrame, batch: Batch, version: str | None) -> DataFrame:
+        key = list(self.spec.key)
+
+        def merge(rivals: DataFrame) -> DataFrame:
+            if version:
+                return self._grouped_by_folder(last_per_key(rivals.unionByName(batch.rows), key, version))
+            return self._grouped_by_folder(rivals.join(batch.rows, key, "left_anti").unionByName(batch.rows))
+
+        if not (self.spec.partition and batch.is_small):
+            return merge(stored)
+        # The rows that a small batch does not touch are copied along without any shuffle.
+        untouched = stored.join(F.broadcast(batch.rows.select(*key)), key, "left_anti")
+        return untouched.unionByName(merge(self.rivals(batch)) if version else self._grouped_by_folder(batch.rows))
+
     def _grouped_by_folder(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each folder few, well-sized files and splits a hot day over many tasks."""
         return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        in_catalog_order = [quoted(name) for name in self.spark.table(self.name).columns]
-        rows.selectExpr(*in_catalog_order).write.insertInto(self.name, overwrite=overwrite)
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        # Under the usual attempt number, a commit would also adopt the files that a killed job left behind.
+        options = f"WITH ('{ATTEMPT_SETTING}' = '{uuid4().int % 2**31}')"
+        columns = ", ".join(map(quoted, self.spec.schema.names))
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} {options} ({columns})"
+        rows.sparkSession.sql(f"INSERT {target} SELECT {columns} FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
     def _rewrite(self, rows: DataFrame, days: list[date] | None) -> None:
         """Replace the given days, or the whole table, in a way that a stop at any point does not harm."""
         copy = uuid4().hex
-        self._grouped_by_folder(rows.to(self.spec.schema)).write.parquet(f"{self._rewrites}/{copy}")
+        rows.to(self.spec.schema).write.parquet(f"{self._rewrites}/{copy}")
         files.write_json(self.spark, self._marker, {"copy": copy, "days": days})
-        self._finish_rewrite()
+        self.finish_rewrite()
         system, own_copy = files.locate(self.spark, f"{self._rewrites}/{copy}")
         system.delete(own_copy, True)
 
-    def _finish_rewrite(self) -> None:
-        rewrite = files.read_json(self.spark, self._marker)
-        if rewrite:
-            self._insert(self._rows_of(rewrite), overwrite=True)
-            files.write_json(self.spark, self._marker, None)
+    def _noted_rewrite(self) -> dict[str, Any] | None:
+        return files.read_json(self.spark, self._marker)
 
     def _rows_of(self, rewrite: dict[str, Any]) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(f"{self._rewrites}/{rewrite['copy']}")

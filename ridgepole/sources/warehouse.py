@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgepole.errors import MissingTablesError
+from ridgepole.errors import MissingTablesError, UnfinishedWriteError
 from ridgepole.frames import union_all
 from ridgepole.functions.sql import date_literal, declarations, quoted, text_literal
 from ridgepole.schemas import DAY, FEATURES, KEY, PRICE
@@ -28,6 +28,9 @@ from ridgepole.sources.table import Batch, Table, TableSpec
 class Outlet(Protocol):
     """Anything that predictions can be published to, such as a catalog table or a database table."""
 
+    def read(self) -> DataFrame:
+        """All rows that it holds."""
+
     def upsert_batch(self, batch: Batch) -> None:
         """Add the batch's rows or replace those of the same key."""
 
@@ -86,6 +89,8 @@ class Warehouse:
         for spec in ALL_TABLES:
             if spec.full_name == name:
                 return self._handle(spec).read()
+        if self._handle(BRONZE).is_being_rewritten():
+            raise UnfinishedWriteError(f"{name} cannot be read until the repair of {BRONZE.full_name} has ended")
         return self.spark.table(self.catalog_name(name))
 
     def attach(self, name: str, path: str, schema: StructType) -> str:

@@ -55,3 +55,12 @@ def warehouse(spark, tmp_path):
 def any_warehouse(request, spark, tmp_path):
     """An empty warehouse in each of the two layouts."""
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}_", partitioned=request.param)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all shuffle partitions however small they are, as they would be kept on large data."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
