@@ -1,18 +1,24 @@
 """Telling usable numbers from null, NaN and infinity."""
 
+from itertools import batched
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridgepole.functions.sql import quoted
 
+# The time that Spark takes to infer filters from one condition doubles with each renamed column in it.
+_COLUMNS_PER_CHECK = 3
+
 
 def finite_sql(*names: str) -> str:
-    """True if all the columns are finite, null if any is null, and otherwise false.
+    """True if all the columns are finite, and otherwise false or, for a null, possibly null.
 
     Zero times a finite number stays zero, while NaN and infinity turn it into NaN. One multiplication per
     column keeps the generated code of wide checks small enough for the JVM to compile it.
     """
-    return f"({' * '.join(['0e0', *map(quoted, names)])} = 0)"
+    checks = [f"0e0 * {' * '.join(map(quoted, group))} = 0" for group in batched(names, _COLUMNS_PER_CHECK)]
+    return f"({' AND '.join(checks) or 'true'})"
 
 
 def finite_or_null_sql(name: str) -> str:
