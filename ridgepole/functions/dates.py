@@ -12,6 +12,9 @@ from ridgepole.schemas import DAY
 
 ONE_DAY = timedelta(days=1)
 
+# A day is due for scoring this long after it has ended.
+SCORING_DELAY = timedelta(minutes=15)
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -20,6 +23,9 @@ class DateRange:
     start: date
     end: date
 
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day <= self.end
+
     def days(self) -> list[date]:
         """Every day of the range, in order."""
         return [self.start + offset * ONE_DAY for offset in range((self.end - self.start).days + 1)]
@@ -55,6 +61,11 @@ def fixed_time(time: datetime) -> Column:
     return F.expr(time_literal(as_utc(time)))
 
 
+def due_time(column: str = DAY) -> Column:
+    """When the row's day is due for scoring."""
+    return F.col(column).cast("timestamp_ntz") + F.lit(ONE_DAY + SCORING_DELAY)
+
+
 def day_seed(seed: int, column: str = DAY) -> Column:
     """A seed of its own for each day: the base seed plus the date read as the number yyyymmdd."""
     day = quoted(column)

@@ -3,19 +3,17 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridgepole.errors import UnusableModelError
 from ridgepole.frames import collect_bounded
-from ridgepole.functions.dates import fixed_time, interval_number
+from ridgepole.functions.dates import SCORING_DELAY, fixed_time, interval_number
 from ridgepole.functions.targets import require_target
 from ridgepole.models.linear import LinearModel, predict, predict_with_each
 from ridgepole.operators.artifacts import with_weights
 from ridgepole.operators.champions import newest_active, registered_promotions
-
-# A day is scored this long after it has ended.
-SCORING_DELAY = timedelta(minutes=15)
+from ridgepole.schemas import DAY
 
 
 @dataclass(frozen=True)
@@ -38,6 +36,29 @@ class Champion:
         )
 
 
+class Reigns:
+    """Who was champion when each day was due.
+
+    Validity periods may overlap or leave gaps. They are resolved into stretches of days with one holder or
+    none, so that a row finds its champion by its date alone instead of by a range join.
+    """
+
+    def __init__(self, promotions: DataFrame):
+        history = collect_bounded(promotions.drop("promotion_reason"), "promotions")
+        changes = [moment for row in history for moment in (row.active_from, row.active_to) if moment]
+        self._edges = sorted(set(map(_first_day_due_from, changes)))
+        self.holders: list[Row | None] = [None, *(_in_force(history, day) for day in self._edges)]
+
+    def stretch(self) -> Column:
+        """The place among the `holders` that belongs to the row's day."""
+        return interval_number(self._edges)
+
+    def run_id(self) -> Column:
+        """The run that was champion for the row's day, if any was."""
+        run_ids = F.lit([row.run_id if row else None for row in self.holders]).cast("array<string>")
+        return F.get(run_ids, self.stretch())
+
+
 def resolve_champion(champions: DataFrame, registry: DataFrame, artifacts: DataFrame) -> Champion:
     """The active champion. Stops unless there is one with a sound model and a known target."""
     active = newest_active(with_weights(registered_promotions(champions, registry), artifacts))
@@ -48,21 +69,22 @@ def resolve_champion(champions: DataFrame, registry: DataFrame, artifacts: DataF
 
 
 def score_point_in_time(rows: DataFrame, champions: DataFrame, registry: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Add `champion_run_id` and `predicted_medv` from the champion in force when the row's day was due.
-
-    Validity periods may overlap or leave gaps. They are first resolved into stretches of days with one
-    champion or none, so that each row finds its model by its date alone instead of by a range join.
-    """
-    promotions = with_weights(registered_promotions(champions, registry), artifacts).drop("promotion_reason")
-    history = collect_bounded(promotions, "promotions")
-    changes = [moment for row in history for moment in (row.active_from, row.active_to) if moment]
-    edges = sorted(set(map(_first_day_due_from, changes)))
-    holders = [None, *(_in_force(history, day) for day in edges)]
-    models = {number: LinearModel.from_record(row) for number, row in enumerate(holders) if row and row.terms}
-    run_ids = F.lit([row.run_id if row else None for row in holders]).cast("array<string>")
-    placed = rows.withColumn("_stretch", interval_number(edges))
-    scored = predict_with_each(placed, F.col("_stretch"), models)
-    return scored.withColumn("champion_run_id", F.get(run_ids, "_stretch")).drop("_stretch")
+    """Add `champion_run_id` and `predicted_medv` from the champion in force when the row's day was due."""
+    reigns = Reigns(with_weights(registered_promotions(champions, registry), artifacts))
+    models = {number: LinearModel.from_record(row) for number, row in enumerate(reigns.holders) if row and row.terms}
+    return predict_with_each(rows, reigns.stretch(), models).withColumn("champion_run_id", reigns.run_id())
+
+
+def prediction_provenance(gold: DataFrame, champions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per day and run, the published rows, and whether that run was champion when the day was due or is now."""
+    promotions = registered_promotions(champions, registry)
+    published = gold.groupBy(DAY, "champion_run_id").agg(F.count("*").alias("n_rows"))
+    return published.withColumn("due_run_id", Reigns(promotions).run_id()).withColumns(
+        {
+            "by_due_champion": F.expr("champion_run_id <=> due_run_id"),
+            "by_active_champion": F.col("champion_run_id") == newest_active(promotions).run_id,
+        }
+    )
 
 
 def _first_day_due_from(moment: datetime) -> date:

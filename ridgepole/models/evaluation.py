@@ -4,6 +4,7 @@ However many models a study needs, the rows are read a fixed number of times: on
 slice or fold, every model is solved from sums of those, and one more pass scores each row with its model.
 """
 
+import math
 from collections.abc import Hashable, Mapping, Sequence
 from datetime import date
 from itertools import batched
@@ -15,21 +16,24 @@ from pyspark.sql.types import StructType
 
 from ridgepole.errors import EmptyInputError, UnusableModelError
 from ridgepole.frames import collect_bounded, local_frame
-from ridgepole.functions.dates import interval_number
+from ridgepole.functions.dates import ONE_DAY, DateRange, interval_number
 from ridgepole.functions.targets import TARGETS
 from ridgepole.models.linear import LinearModel, predict_with_each
-from ridgepole.models.regression import solve_ridge
-from ridgepole.models.summaries import Moments, Totals, moments_by, pooled, sum_over_batches
+from ridgepole.models.regression import solve_ridge, summed_squared_error
+from ridgepole.models.summaries import Moments, Totals, moments_by, moments_of, pooled, sum_over_batches
 from ridgepole.operators.artifacts import with_weights
 from ridgepole.operators.champions import PromotionRule
 from ridgepole.operators.columns import drop_incomplete
 from ridgepole.operators.metrics import error_measures
-from ridgepole.operators.windows import WeeklySchedule
+from ridgepole.operators.windows import WEEK_DAYS, WeeklySchedule, Windows
 from ridgepole.schemas import BOOLEAN, DATE, DAY, DOUBLE, FEATURES, HOUSE, INT, LOG_PRICE, LONG, PRICE, TEXT, record
 
 # A task scores a batch with this many models at once, which bounds its memory.
 MODELS_PER_BLOCK = 64
 
+# About a month, a quarter, half a year and a year.
+TRAINING_WEEKS = (4, 13, 26, 52)
+
 
 class RidgeStudy:
     """Experiments with one ridge recipe on the complete rows of a feature table."""
@@ -79,6 +83,47 @@ class RidgeStudy:
         sizes = self._training_sizes(training, record(fold=INT, n_train=LONG))
         return sizes.join(judged, "fold", "left").fillna(0, ["n_valid", "valid_houses"])
 
+    def leave_out_each_feature(self, windows: Windows) -> DataFrame:
+        """Refit without each feature in turn, and tell how much the validation RMSE on the target's scale rises."""
+        columns = [*self.features, self.target]
+        train, valid = (moments_of(self.rows.where(days.holds()), columns) for days in (windows.train, windows.valid))
+        if not (train and valid):
+            raise EmptyInputError("Both the training and the validation window need a complete row")
+
+        def rmse_without(left_out: str | None) -> float:
+            kept = [name for name in columns if name != left_out]
+            model = solve_ridge(train.select([*map(columns.index, kept)]), kept[:-1], self.target, self.alpha)
+            return math.sqrt(summed_squared_error(model, valid, self.features) / valid.count)
+
+        errors = [(name, rmse_without(name)) for name in self.features]
+        report = local_frame(self.rows.sparkSession, errors, record(feature=TEXT, rmse_without=DOUBLE))
+        return report.withColumn("rmse_rise", F.col("rmse_without") - rmse_without(None))
+
+    def compare_window_lengths(self, schedule: WeeklySchedule, lengths: Sequence[int] = TRAINING_WEEKS) -> DataFrame:
+        """Backtest training windows of several lengths in weeks, by their pooled RMSE on the target's scale.
+
+        All lengths are judged on the same validation weeks: those that even the shortest has rows to train for.
+        """
+        reach = DateRange(schedule.validated.start - max(lengths) * WEEK_DAYS * ONE_DAY, schedule.validated.end)
+        weeks = moments_by(self.rows.where(reach.holds()), [*self.features, self.target], schedule.week_number())
+
+        def training(week: int, length: int) -> Moments | None:
+            return pooled(weeks[earlier] for earlier in range(week - length, week) if earlier in weeks)
+
+        judged = [week for week in sorted(weeks) if week >= 0 and training(week, min(lengths))]
+        n_valid = sum(weeks[week].count for week in judged)
+
+        def rmse(length: int) -> float | None:
+            models = self._fit_each({week: training(week, length) for week in judged})
+            summed = sum(summed_squared_error(models[week], weeks[week], self.features) for week in judged)
+            return math.sqrt(summed / n_valid) if judged else None
+
+        return local_frame(
+            self.rows.sparkSession,
+            [(length, len(judged), n_valid, rmse(length)) for length in lengths],
+            record(train_weeks=INT, valid_weeks=LONG, n_valid=LONG, rmse=DOUBLE),
+        )
+
     def _training_by_anchor(self, schedule: WeeklySchedule) -> dict[date, Moments | None]:
         in_reach = self.rows.where(schedule.span.holds())
         slices = moments_by(in_reach, [*self.features, self.target], schedule.slice_number())

@@ -92,6 +92,14 @@ def solve_least_squares(moments: Moments, features: Sequence[str], target: str)
     return LinearModel(target, float(moments.mean[-1] - slopes @ moments.mean[kept]), terms)
 
 
+def summed_squared_error(model: LinearModel, moments: Moments, features: Sequence[str]) -> float:
+    """A model's summed squared error, on its own scale, over rows of which only the moments are known."""
+    intercept, slopes = model.unscaled()
+    to_error = np.array([*(slopes.get(name, 0.0) for name in features), -1.0])
+    bias = intercept + to_error @ moments.mean
+    return float(max(to_error @ moments.scatter @ to_error, 0.0) + moments.count * bias**2)
+
+
 def standardize(rows: DataFrame, features: Sequence[str], moments: Moments, sample: bool = False) -> DataFrame:
     """Add `z_<feature>` by the given training moments; null where that one value is not finite."""
     scales = zip(features, moments.mean, moments.spread(sample))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgepole.errors import NoChampionError
 from ridgepole.frames import collect_bounded, local_frame
+from ridgepole.functions.dates import fixed_time
 from ridgepole.operators.metrics import price_metrics
 from ridgepole.operators.runs import errors_of_runs
 from ridgepole.schemas import BOOLEAN, CHAMPIONS, DOUBLE, INT, TEXT, record
@@ -154,6 +156,12 @@ def extend_history(champions: DataFrame, promotions: DataFrame) -> DataFrame:
     return closed.select(*CHAMPIONS.names)
 
 
+def close_history(champions: DataFrame, time: datetime) -> DataFrame:
+    """The history with every active row closed at `time`."""
+    active_to = F.when(F.col("is_active"), fixed_time(time)).otherwise(F.col("active_to"))
+    return champions.withColumns({"active_to": active_to, "is_active": F.lit(False)})
+
+
 def _dated_errors(log: DataFrame, registry: DataFrame) -> DataFrame:
     dated = registry.where("created_at IS NOT NULL").select("run_id", "model_name", "created_at")
     return price_metrics(log).join(dated, "run_id")

@@ -3,12 +3,20 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgepole.frames import collect_bounded, local_frame, union_all
-from ridgepole.functions.dates import DateRange
-from ridgepole.schemas import DATE, DAY, HOUSE, INT, record
+from ridgepole.frames import collect_bounded, union_all
+from ridgepole.functions.dates import DateRange, due_time
+from ridgepole.schemas import DAY, HOUSE
+
+PREVIEW_ROWS = 10
+
+
+def calendar(spark: SparkSession, period: DateRange) -> DataFrame:
+    """One row for each day of the period."""
+    offsets = spark.range(len(period.days()), numPartitions=1)
+    return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias(DAY))
 
 
 def rows_per_day(rows: DataFrame) -> DataFrame:
@@ -28,9 +36,8 @@ def distinct_days(rows: DataFrame) -> list[date]:
 
 def missing_dates(rows: DataFrame, period: DateRange) -> DataFrame:
     """The days of the period that have no row, numbered in date order."""
-    missing = sorted(set(period.days()) - set(distinct_days(rows.where(period.holds()))))
-    numbered = [(day, number) for number, day in enumerate(missing, start=1)]
-    return local_frame(rows.sparkSession, numbered, record(run_date=DATE, missing_no=INT))
+    missing = calendar(rows.sparkSession, period).join(rows_per_day(rows.where(period.holds())), DAY, "left_anti")
+    return missing.withColumn("missing_no", F.row_number().over(Window.orderBy(DAY)))
 
 
 def unprocessed_dates(upstream: DataFrame, downstream: DataFrame, period: DateRange) -> DataFrame:
@@ -63,7 +70,27 @@ def high_water_marks(tables: Mapping[str, DataFrame], period: DateRange) -> Data
     )
 
 
-def newest_rows(rows: DataFrame, count: int = 10) -> DataFrame:
+def load_latency(raw: DataFrame) -> DataFrame:
+    """Per day, the rows that were loaded too late for its nightly scoring, and how late the last one came."""
+    return raw.groupBy(DAY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("created_at") > due_time()).alias("late_rows"),
+        F.count_if(F.col("created_at").isNull()).alias("untimed_rows"),
+        F.datediff(F.max("created_at").cast("date"), DAY).alias("days_to_last_row"),
+    )
+
+
+def latest_days_holding(rows: DataFrame, count: int) -> DataFrame:
+    """All rows of the fewest latest days that together hold `count`. Finding those reads only the date."""
+    held = 0
+    for day, size in reversed(count_by_day(rows).items()):
+        held += size
+        if held >= count:
+            return rows.where(F.col(DAY) >= day)
+    return rows
+
+
+def newest_rows(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """A preview: the first rows by day descending, then house, with their `preview_rank`."""
     order = (F.desc(DAY), F.asc(HOUSE))
     rank = F.row_number().over(Window.orderBy(*order))

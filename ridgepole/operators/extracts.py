@@ -32,6 +32,11 @@ def check_extracts(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def incomplete_extracts(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """The files that lack expected columns, with those that are `missing`."""
+    return read_headers(extracts, expected).where("size(missing) > 0").select("file_id", "file_name", "missing")
+
+
 def data_lines(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per line after the header of each file that has all expected columns.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ridgepole.functions.numeric import all_finite, finite_or_null_sql, finite_sql
 from ridgepole.functions.sql import quoted, text_literal
+from ridgepole.operators.keys import has_null_key
 from ridgepole.operators.windows import WEEK_DAYS, WeeklySchedule
-from ridgepole.schemas import DAY, HOUSE
+from ridgepole.schemas import DAY, HOUSE, PRICE, VALUES
 
 # A distinct-count sketch has 2 to this power registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -17,6 +18,19 @@ SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 4096
 
 
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per day of arrival, the rows received, copies included, the faulty ones and the mean price.
+
+    Rows without a time of arrival form a group of their own. It works on a stream as on a table.
+    """
+    return feed.groupBy(F.col("received_at").cast("date").alias("received_on")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(has_null_key()).alias("null_key_rows"),
+        F.count_if(~all_finite(*VALUES)).alias("incomplete_rows"),
+        F.expr(f"avg({finite_or_null_sql(PRICE)}) AS mean_medv"),
+    )
+
+
 def incomplete_rows_by_month(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and column, the null and the non-finite values, and the rows that training loses in all."""
 

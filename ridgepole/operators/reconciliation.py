@@ -3,15 +3,19 @@
 All joins are on the full key, which spreads evenly however many rows one day or one house has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgepole.functions.dates import among_days
 from ridgepole.functions.numeric import all_finite
 from ridgepole.operators.columns import drop_incomplete
+from ridgepole.operators.coverage import distinct_days
 from ridgepole.operators.keys import last_per_key
+from ridgepole.operators.metrics import error_measures
 from ridgepole.schemas import DAY, KEY, PRICE, VALUES
 
 TRAILING_DAYS = 7
+PRICE_BAND = 5.0
 
 
 def reconcile_feed(feed: DataFrame, raw: DataFrame) -> DataFrame:
@@ -55,19 +59,14 @@ def observed_errors(gold: DataFrame, raw: DataFrame) -> DataFrame:
     return pairs.withColumn("error", F.col("predicted_medv") - F.col(PRICE))
 
 
-def error_sums() -> tuple[Column, ...]:
-    """Aggregates of `error` that can be added up over days: `n_rows` and three sums."""
-    return (
+def production_error(gold: DataFrame, raw: DataFrame) -> DataFrame:
+    """Error and bias of published predictions per day, and pooled over the calendar week that ends with it."""
+    daily = observed_errors(gold, raw).groupBy(DAY).agg(
         F.count("*").alias("n_rows"),
         F.sum("error").alias("error_sum"),
         F.expr("sum(abs(error)) AS absolute_sum"),
         F.expr("sum(error * error) AS squared_sum"),
     )
-
-
-def production_error(gold: DataFrame, raw: DataFrame) -> DataFrame:
-    """Error and bias of published predictions per day, and pooled over the calendar week that ends with it."""
-    daily = observed_errors(gold, raw).groupBy(DAY).agg(*error_sums())
     # A day's sums are handed to itself, at age 0, and to each later day whose week includes it.
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))
     weeks = spread.groupBy(F.date_add(DAY, "age").alias(DAY)).agg(
@@ -81,6 +80,31 @@ def production_error(gold: DataFrame, raw: DataFrame) -> DataFrame:
     return weeks.where("n_rows IS NOT NULL")
 
 
+def error_by_price_band(gold: DataFrame, raw: DataFrame, width: float = PRICE_BAND) -> DataFrame:
+    """Per champion and band of the predicted price, error and bias. A mean over all houses hides a bias at the ends."""
+    band_start = F.floor(F.col("predicted_medv") / width) * float(width)
+    return observed_errors(gold, raw).groupBy("champion_run_id", band_start.alias("band_start")).agg(
+        F.count("*").alias("n_rows"), *error_measures(), F.avg("error").alias("bias")
+    )
+
+
+def rescoring_impact(gold: DataFrame, rescored: DataFrame) -> DataFrame:
+    """Per published day, how far the `rescored` rows would move its predictions, and its error before and after.
+
+    A key counts if its price and both predictions are finite.
+    """
+    published = gold.selectExpr(*KEY, "predicted_medv AS published")
+    fresh = rescored.where(among_days(distinct_days(gold))).selectExpr(*KEY, PRICE, "predicted_medv AS rescored")
+    pairs = drop_incomplete(published.join(fresh, list(KEY)), [PRICE, "published", "rescored"])
+    return pairs.groupBy(DAY).agg(
+        F.count("*").alias("n_rows"),
+        F.expr("avg(rescored - published) AS mean_change"),
+        F.expr("max(abs(rescored - published)) AS largest_change"),
+        F.expr(f"sqrt(avg(pow(published - {PRICE}, 2))) AS rmse_published"),
+        F.expr(f"sqrt(avg(pow(rescored - {PRICE}, 2))) AS rmse_rescored"),
+    )
+
+
 def _stored_values(raw: DataFrame) -> DataFrame:
     """Inside a struct, null equals null and NaN equals NaN, and the two differ."""
     return raw.select(*KEY, F.struct(*VALUES).alias("stored"))

@@ -5,8 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ridgepole.functions.dates import ONE_DAY, DateRange
-from ridgepole.models.champion import SCORING_DELAY
+from ridgepole.functions.dates import ONE_DAY, SCORING_DELAY, DateRange
 from ridgepole.plans.ingest import HISTORY_START, daily_ingest
 from ridgepole.plans.journal import Journal
 from ridgepole.plans.promotion import retrain_and_promote

@@ -10,7 +10,7 @@ from ridgepole.errors import UnusableModelError
 from ridgepole.functions.sql import quoted
 from ridgepole.models.linear import LinearModel
 from ridgepole.operators.artifacts import newest_artifact, plain_formulas
-from ridgepole.operators.coverage import newest_rows
+from ridgepole.operators.coverage import PREVIEW_ROWS, latest_days_holding, newest_rows
 from ridgepole.plans.training import LEAST_SQUARES_FAMILY, MEAN_LOSS_RIDGE_FAMILY
 from ridgepole.schemas import KEY, PRICE
 from ridgepole.sources import files
@@ -53,7 +53,9 @@ def deploy_view(warehouse: Warehouse, view: ScoringView, source: str = SCORING_V
     columns = f"{', '.join(KEY)}, {expression} AS {quoted(view.column)}"
     warehouse.create_view(view.name, f"SELECT {columns} FROM {warehouse.catalog_name(source)}")
 
-    preview = [row.asDict() for row in newest_rows(warehouse.read(view.name)).collect()]
+    # Ranking the whole view would score every stored row.
+    recent = latest_days_holding(warehouse.read(view.name), PREVIEW_ROWS)
+    preview = [row.asDict() for row in newest_rows(recent).collect()]
     log.info("Deployed %s as %s: %s", saved.model_path, view.name, preview)
     return preview
 

@@ -15,7 +15,9 @@ from ridgepole.operators.coverage import count_by_day, distinct_days
 from ridgepole.operators.keys import first_per_key, has_null_key, last_per_key
 from ridgepole.operators.numbering import with_audit_columns
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED, houses_for_days
-from ridgepole.schemas import DAY, DELIVERY, FEED, KEY, SNAPSHOT
+from ridgepole.plans.journal import Journal
+from ridgepole.schemas import DELIVERY, FEED, KEY, SNAPSHOT
+from ridgepole.session import run_together
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW, REJECTED
 from ridgepole.sources.scratch import Scratch
 from ridgepole.sources.table import Batch, Table, checked_batch
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 HISTORY_START = date(2025, 1, 1)
 PREVIEW_DAYS = 10
+SYNC_JOURNAL = "bronze-sync"
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,9 @@ class IngestReport:
 def daily_ingest(warehouse: Warehouse, feed: DataFrame, period: DateRange) -> IngestReport:
     """The nightly load: fill the period's missing days from the feed, derive features and sync bronze."""
     feed = conform(feed, FEED, "The feed")
-    rejected = set_aside_rejects(warehouse, feed)
-    loaded = load_missing_days(warehouse, feed, period)
+    rejected, loaded = run_together(
+        warehouse.spark, lambda: set_aside_rejects(warehouse, feed), lambda: load_missing_days(warehouse, feed, period)
+    )
     return IngestReport(rejected, loaded, backfill_features(warehouse, period), sync_bronze(warehouse, period))
 
 
@@ -117,17 +121,28 @@ def insert_samples(
 def insert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the first delivery of every key that the raw table lacks, whatever its day."""
     feed = conform(feed, FEED, "The feed")
-    set_aside_rejects(warehouse, feed)
-    raw, batch = warehouse.table(RAW), _batch_of(feed, first_per_key(feed))
-    with _stamped(warehouse, batch.rows.join(raw.rivals(batch), list(KEY), "left_anti"), [DELIVERY]) as rows:
-        raw.append(rows)
+    run_together(
+        warehouse.spark,
+        lambda: set_aside_rejects(warehouse, feed),
+        lambda: insert_raw(warehouse, _batch_of(feed, first_per_key(feed))),
+    )
 
 
 def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Give every delivered key the values of its last delivery, nulls included."""
     feed = conform(feed, FEED, "The feed")
-    set_aside_rejects(warehouse, feed)
-    upsert_raw(warehouse, _batch_of(feed, last_per_key(feed)))
+    run_together(
+        warehouse.spark,
+        lambda: set_aside_rejects(warehouse, feed),
+        lambda: upsert_raw(warehouse, _batch_of(feed, last_per_key(feed))),
+    )
+
+
+def insert_raw(warehouse: Warehouse, earliest: Batch) -> None:
+    """Of deliveries with distinct keys, store those whose key is new, under new ids."""
+    raw = warehouse.table(RAW)
+    with _stamped(warehouse, raw.unknown(earliest), [DELIVERY]) as rows:
+        raw.append(rows)
 
 
 def upsert_raw(warehouse: Warehouse, latest: Batch) -> None:
@@ -151,7 +166,7 @@ def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame |
         raw, raw_days = warehouse.table(RAW).read(), warehouse.table(RAW).days()
     else:
         raw_days = distinct_days(raw.where(period.holds()))
-    checked = {day for day in raw_days if period.start <= day <= period.end}
+    checked = {day for day in raw_days if day in period}
     missing = sorted(checked - set(store.days()))
     filled = _copy_days(store, derive_features(raw.where(among_days(missing))), own_source).days
     return _reported("Features", FillReport(len(checked), len(missing), filled))
@@ -164,23 +179,39 @@ def sync_bronze(warehouse: Warehouse, period: DateRange, source: DataFrame | Non
     repair job. `source` stands in for the warehouse's feature table.
     """
     bronze, own_source = warehouse.table(BRONZE), source is None
-    mark = max(bronze.days(), default=None)
-    pull = DateRange(mark or period.start, period.end)
+    held_days, journal = bronze.days(), Journal(warehouse, SYNC_JOURNAL)
+    pull = _pull_range(journal, held_days, period)
     rows = (warehouse.table(FEATURE_STORE).read() if own_source else source).where(pull.holds())
+    begun = [day for day in held_days if day in pull]
+
+    journal.write("unfinished_from", pull.start)
     reread = held_before = held_after = 0
-    if mark and mark <= pull.end:
-        on_mark = F.col(DAY) == mark
-        held_before = bronze.read().where(on_mark).count()
-        reread = bronze.insert_new(rows.where(on_mark), unique=True).offered
-        held_after = bronze.read().where(on_mark).count()
-        rows = rows.where(F.col(DAY) > mark)
-    new = _copy_days(bronze, rows, own_source).offered
+    if begun:
+        held_before = bronze.read().where(among_days(begun)).count()
+        reread = bronze.insert_new(rows.where(among_days(begun)), unique=True).offered
+        held_after = bronze.read().where(among_days(begun)).count()
+    new = _copy_days(bronze, rows.where(~among_days(begun)), own_source).offered
+    journal.write("unfinished_from", None)
+
     status = "ok" if reread + new else "noop"
     report = SyncReport(pull.start, status, reread + new, held_after - held_before + new, held_after + new)
     log.info("Bronze: %s", report)
     return report
 
 
+def days_to_sync(warehouse: Warehouse, period: DateRange) -> DateRange:
+    """The days that the next sync pulls, so that a remote source need not be asked for others."""
+    return _pull_range(Journal(warehouse, SYNC_JOURNAL), warehouse.table(BRONZE).days(), period)
+
+
+def _pull_range(journal: Journal, held_days: Sequence[date], period: DateRange) -> DateRange:
+    """The days of one write land in no fixed order, so after a stop the latest stored day may lie beyond a gap."""
+    if not held_days:
+        return period
+    stopped_from = journal.read("unfinished_from")
+    return DateRange(date.fromisoformat(stopped_from) if stopped_from else max(held_days), period.end)
+
+
 def _days_without_raw_rows(warehouse: Warehouse, period: DateRange) -> list[date]:
     return sorted(set(period.days()) - set(warehouse.table(RAW).days()))
 

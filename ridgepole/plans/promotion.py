@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridgepole.errors import UnknownRunError
@@ -47,6 +47,12 @@ class RetrainReport:
     cutoff_rmse: float
 
 
+def active_promotion(warehouse: Warehouse) -> Row:
+    """The row of the stored history that is in force, with its `model_path`. Stops if there is none."""
+    history, registry = warehouse.table(CHAMPIONS).read(), warehouse.table(REGISTRY).read()
+    return champions.newest_active(champions.registered_promotions(history, registry))
+
+
 def apply_requests(warehouse: Warehouse, requests: DataFrame) -> PromotionReport:
     """Promote the requested runs in order of time, without a quality check. Each request applies once.
 
@@ -72,6 +78,12 @@ def promote(warehouse: Warehouse, run_id: str, reason: str = DEFAULT_REASON, tim
         raise UnknownRunError(f"Run {run_id!r} is not registered")
 
 
+def retire_champion(warehouse: Warehouse, time: datetime | None = None) -> None:
+    """Take the champion out of production without a successor. Scoring refuses to run until the next promotion."""
+    history = warehouse.table(CHAMPIONS)
+    history.replace_all(champions.close_history(history.read(), time or utc_now()))
+
+
 def retrain_and_promote(
     warehouse: Warehouse, anchor: date, recipe: Recipe = WEEKLY, rule: PromotionRule = PromotionRule()
 ) -> RetrainReport:
@@ -80,10 +92,9 @@ def retrain_and_promote(
     The challenger stays logged, win or lose. A retry for the same anchor day and recipe reuses it and
     promotes it at most once.
     """
-    journal, history = Journal(warehouse, f"retrain-{day_of(anchor)}"), warehouse.table(CHAMPIONS)
-    history.finish_rewrite()
-    promotions = champions.registered_promotions(history.read(), warehouse.table(REGISTRY).read())
-    champion = champions.newest_active(promotions).run_id
+    journal = Journal(warehouse, f"retrain-{day_of(anchor)}")
+    warehouse.table(CHAMPIONS).finish_rewrite()
+    champion = active_promotion(warehouse).run_id
     challenger = _logged_challenger(warehouse, journal, rolling_windows(anchor), recipe)
 
     noted = journal.read(f"decision-{challenger}")

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.operators.extracts import data_lines, read_headers, typed_values
+from ridgepole.operators.extracts import data_lines, incomplete_extracts, typed_values
 from ridgepole.operators.numbering import with_position
 from ridgepole.schemas import HOUSE, PRICE, SNAPSHOT, VALUE_COLUMNS, VALUES
 from ridgepole.session import run_together
@@ -70,24 +70,22 @@ def ensure_snapshot(extracts: DataFrame, folder: str, source: str, force: bool =
     if cached:
         return cached
     version = uuid4().hex
-    lines = data_lines(extracts, VALUES)
 
     def store(rows: DataFrame, name: str) -> int:
         path = f"{folder}/{version}/{name}"
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path).count()
 
-    def store_houses() -> int:
-        with Scratch(spark) as scratch:
-            # Numbering spreads the lines evenly, so one long file does not leave its parsing to one task.
-            numbered = with_position(lines.where("NOT ragged"), ["file_id", "line_no"], HOUSE, scratch)
-            return store(typed_values(numbered, VALUE_COLUMNS, carry=[HOUSE]), "houses")
-
-    refused = read_headers(extracts, VALUES).where("size(missing) > 0").select("file_id", "file_name", "missing")
-    rejected = lines.where("ragged").select("file_id", "line_no", "line")
-    houses, refused_files, rejected_lines = run_together(
-        spark, store_houses, lambda: store(refused, "refused_files"), lambda: store(rejected, "rejected_lines")
-    )
+    with Scratch(spark) as scratch:
+        # Ragged lines sort last, so they leave no gap in the house numbers. Numbering also spreads the lines
+        # evenly, so one long file does not leave its parsing to one task.
+        lines = with_position(data_lines(extracts, VALUES), ["ragged", "file_id", "line_no"], HOUSE, scratch)
+        houses, rejected_lines, refused_files = run_together(
+            spark,
+            lambda: store(typed_values(lines.where("NOT ragged"), VALUE_COLUMNS, carry=[HOUSE]), "houses"),
+            lambda: store(lines.where("ragged").select("file_id", "line_no", "line"), "rejected_lines"),
+            lambda: store(incomplete_extracts(extracts, VALUES), "refused_files"),
+        )
     manifest = Manifest(source, PRICE, houses, SNAPSHOT.names, refused_files, rejected_lines, version)
     files.write_json(spark, f"{folder}/manifest.json", asdict(manifest))
     log.info("Snapshot: %s", manifest)

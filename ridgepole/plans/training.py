@@ -5,7 +5,6 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from ridgepole.operators.columns import drop_incomplete, select_features
 from ridgepole.operators.metrics import price_metrics, regression_metrics
 from ridgepole.operators.windows import Windows
 from ridgepole.schemas import DAY, DOUBLE, INT, LOG_PRICE, LONG, PRICE, RUN_COLUMNS, TEXT, TIME, joined, record
-from ridgepole.session import run_together
 from ridgepole.sources import files
 from ridgepole.sources.layout import ARTIFACTS, METRICS, PREDICTION_LOG, REGISTRY, SCORING_VIEW, TRAIN_VIEW, VALID_VIEW
 from ridgepole.sources.table import TableSpec
@@ -95,10 +93,8 @@ def train_windowed(
     warehouse.require_run_log()
     split = _windows_of(warehouse, source_view, windows)
     run = fit_recipe(split.train, recipe, split.params)
-    reports = _validate_and_save(warehouse, split, [replace(run, run_id=run_id) if run_id else run])
-    if not dry_run:
-        _log_runs(warehouse, split, reports)
-    return reports[0]
+    run = replace(run, run_id=run_id or run.run_id)
+    return _save_unlogged(warehouse, split, run) if dry_run else _save_and_log(warehouse, split, [run])[0]
 
 
 def train_holdout(
@@ -107,9 +103,7 @@ def train_holdout(
     """Train on one view and validate on another, then save the model and log the run."""
     warehouse.require_run_log()
     split = _views(warehouse, train_view, valid_view)
-    reports = _validate_and_save(warehouse, split, [fit_recipe(split.train, recipe)])
-    _log_runs(warehouse, split, reports)
-    return reports[0]
+    return _save_and_log(warehouse, split, [fit_recipe(split.train, recipe)])[0]
 
 
 def search_candidates(
@@ -120,7 +114,7 @@ def search_candidates(
 ) -> DataFrame:
     """Train, save and log a ridge per target and penalty, and rank them by validation RMSE in price units.
 
-    All candidates share one pass over the training rows.
+    All candidates share one pass over the training rows and one over the validation rows.
     """
     if not targets or not alphas:
         raise ValueError("A search needs at least one target and one penalty")
@@ -132,16 +126,15 @@ def search_candidates(
         for alpha in map(float, alphas):
             model = regression.solve_ridge(moments, features, target, alpha)
             runs.append(Run(CANDIDATE_FAMILY, model, moments.count, {"alpha": alpha, **split.params}))
-    _log_runs(warehouse, split, _validate_and_save(warehouse, split, runs))
+    _save_and_log(warehouse, split, runs)
 
     candidates = local_frame(
         warehouse.spark,
         [(run.run_id, run.model.target, run.params["alpha"], run.n_train) for run in runs],
         record(run_id=TEXT, target_col=TEXT, alpha=DOUBLE, n_train=LONG),
     )
-    logged = warehouse.table(PREDICTION_LOG).read().where(F.col("run_id").isin([run.run_id for run in runs]))
     rank = F.row_number().over(Window.orderBy("rmse_medv", "alpha", "target_col"))
-    return candidates.join(price_metrics(logged), "run_id").withColumn("candidate_rank", rank)
+    return candidates.join(price_metrics(_logged(warehouse, runs)), "run_id").withColumn("candidate_rank", rank)
 
 
 def train_least_squares(
@@ -152,7 +145,7 @@ def train_least_squares(
     features = select_features(split.train, PRICE)
     moments = regression.training_moments(split.train, features, PRICE)
     run = Run(LEAST_SQUARES_FAMILY, regression.solve_least_squares(moments, features, PRICE), moments.count)
-    return _validate_and_save(warehouse, split, [run])[0]
+    return _save_unlogged(warehouse, split, run)
 
 
 def train_mean_loss_ridge(
@@ -167,7 +160,7 @@ def train_mean_loss_ridge(
     moments = regression.training_moments(split.train, features, PRICE)
     model = regression.solve_mean_loss_ridge(moments, features, PRICE, penalty)
     run = Run(MEAN_LOSS_RIDGE_FAMILY, model, moments.count, {"penalty": penalty})
-    return _validate_and_save(warehouse, split, [run], r2="squared_correlation")[0]
+    return _save_unlogged(warehouse, split, run, r2="squared_correlation")
 
 
 def _views(warehouse: Warehouse, train_view: str, valid_view: str) -> _Split:
@@ -195,14 +188,33 @@ def _validation_log(valid: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return drop_incomplete(entries, ["y_true"])
 
 
-def _validate_and_save(
-    warehouse: Warehouse, split: _Split, runs: Sequence[Run], r2: str = "r2"
+def _save_unlogged(warehouse: Warehouse, split: _Split, run: Run, r2: str = "r2") -> TrainingReport:
+    return _measure_and_save(warehouse, [run], _validation_log(split.valid, [run]), r2)[0]
+
+
+def _save_and_log(warehouse: Warehouse, split: _Split, runs: Sequence[Run]) -> list[TrainingReport]:
+    """Metrics come from the logged predictions, so the two agree and the validation rows are read once.
+
+    Runs are registered last: one that stops halfway stays unregistered and cannot be promoted.
+    """
+    warehouse.table(PREDICTION_LOG).append(_validation_log(split.valid, runs))
+    reports = _measure_and_save(warehouse, runs, _logged(warehouse, runs))
+    _append(warehouse, METRICS, map(_metrics_row, reports))
+    _append(warehouse, REGISTRY, (_registry_row(report, split) for report in reports))
+    return reports
+
+
+def _logged(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
+    return warehouse.table(PREDICTION_LOG).read().where(F.col("run_id").isin([run.run_id for run in runs]))
+
+
+def _measure_and_save(
+    warehouse: Warehouse, runs: Sequence[Run], predictions: DataFrame, r2: str = "r2"
 ) -> list[TrainingReport]:
     """Measure all runs in one pass; then save each model with its metrics and list it among the artifacts."""
-    measures = regression_metrics(_validation_log(split.valid, runs), by=["run_id"])
-    measured = {row.run_id: row for row in collect_bounded(measures, "runs")}
+    measured = {row.run_id: row for row in collect_bounded(regression_metrics(predictions, by=["run_id"]), "runs")}
     if len(measured) < len(runs):
-        raise EmptyInputError(f"No validation row of {split.valid_view} has all features and the target")
+        raise EmptyInputError("No validation row has all features and the target")
 
     def save(run: Run, found: Row) -> TrainingReport:
         metrics = {"mae": found.mae, "rmse": found.rmse, "r2": found[r2]}
@@ -216,17 +228,6 @@ def _validate_and_save(
     return reports
 
 
-def _log_runs(warehouse: Warehouse, split: _Split, reports: Sequence[TrainingReport]) -> None:
-    """Register last: a run that stops halfway stays unregistered and cannot be promoted."""
-    predictions = _validation_log(split.valid, [report.run for report in reports])
-    run_together(
-        warehouse.spark,
-        partial(warehouse.table(PREDICTION_LOG).append, predictions),
-        partial(_append, warehouse, METRICS, map(_metrics_row, reports)),
-    )
-    _append(warehouse, REGISTRY, (_registry_row(report, split) for report in reports))
-
-
 def _artifact_row(report: TrainingReport) -> tuple:
     run = report.run
     return report.model_path, *run.identity, run.created_at, run.model.intercept, [*map(astuple, run.model.terms)]

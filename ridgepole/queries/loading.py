@@ -10,14 +10,15 @@ from ridgepole.frames import local_frame
 from ridgepole.functions.dates import DateRange, among_days, fixed_time
 from ridgepole.operators import keys
 from ridgepole.operators.columns import derive_features
+from ridgepole.operators.coverage import calendar
 from ridgepole.operators.extracts import check_extracts
 from ridgepole.operators.numbering import with_audit_columns
 from ridgepole.plans import ingest
 from ridgepole.plans.migration import import_tables
-from ridgepole.plans.snapshot import ensure_snapshot
+from ridgepole.plans.snapshot import Snapshot, ensure_snapshot
 from ridgepole.queries.defaults import DELIVERED_DAYS, EARLIER_LOAD, STORED_DAYS
 from ridgepole.queries.trial import trial_warehouse
-from ridgepole.schemas import BOOLEAN, DATE, DAY, DELIVERY, HOUSE, INT, KEY, LONG, TEXT, VALUES, record
+from ridgepole.schemas import DATE, DAY, DELIVERY, HOUSE, INT, KEY, LONG, TEXT, VALUES, record
 from ridgepole.sources.dataset import Dataset
 from ridgepole.sources.exports import export_object
 from ridgepole.sources.layout import BRONZE, CORE_TABLES, FEATURE_STORE, GOLD, PREDICTION_LOG, RAW, SCORING_VIEW
@@ -37,13 +38,11 @@ def backfill_days(spark: SparkSession, data_dir: str, period: DateRange = STORED
     """Every calendar day after the gaps were filled from the snapshot: whether it was filled, and what it holds."""
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, RAW)
-    filled = set(ingest.backfill_days(warehouse, data.snapshot(), period).filled)
-    days = [(day, day in filled) for day in period.days()]
-    calendar = local_frame(spark, days, record(run_date=DATE, filled=BOOLEAN))
+    filled = ingest.backfill_days(warehouse, data.snapshot(), period).filled
     present = warehouse.table(RAW).read().where(period.holds()).groupBy(DAY).agg(
         F.count("*").alias("rows_present"), F.count_distinct(HOUSE).alias("houses_present")
     )
-    return calendar.join(present, DAY, "left").fillna(0)
+    return calendar(spark, period).withColumn("filled", among_days(filled)).join(present, DAY, "left").fillna(0)
 
 
 def backfill_features(
@@ -110,8 +109,15 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of houses as it is built and stored from the source extracts."""
-    data = Dataset(spark, data_dir)
-    return ensure_snapshot(data.extracts(), Scratch(spark).path("snapshot"), data.path("snapshot_files")).houses()
+    return _new_snapshot(Dataset(spark, data_dir)).houses()
+
+
+def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the manifest of a new snapshot records: its target, size and columns, and how much was left out."""
+    manifest = _new_snapshot(Dataset(spark, data_dir)).manifest
+    line = manifest.target, manifest.rows, ",".join(manifest.columns), manifest.refused_files, manifest.rejected_lines
+    layout = record(target_col=TEXT, n_rows=LONG, column_names=TEXT, refused_files=LONG, rejected_lines=LONG)
+    return local_frame(spark, [line], layout)
 
 
 def layered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +141,10 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(Dataset(spark, data_dir), "validation_predictions", PREDICTION_LOG, "parquet")
 
 
+def _new_snapshot(data: Dataset) -> Snapshot:
+    return ensure_snapshot(data.extracts(), Scratch(data.spark).path("snapshot"), data.path("snapshot_files"))
+
+
 def _exported(data: Dataset, table: str, known_as: TableSpec, file_format: str) -> DataFrame:
     warehouse = trial_warehouse(data)
     warehouse.attach(known_as.full_name, data.path(table), known_as.schema)

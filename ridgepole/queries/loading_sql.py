@@ -110,6 +110,15 @@ FROM split JOIN headers USING (file_id)
 WHERE line_no > 1 AND len(missing) = 0 AND len(fields) = len(names)
 """
 
+SNAPSHOT_MANIFEST = f"""
+WITH {_PARSED_FILES}
+SELECT 'medv' AS target_col, count(*) FILTER (len(fields) = len(names)) AS n_rows,
+       'house_id,{VALUES.replace(" ", "")}' AS column_names,
+       (SELECT count(*) FROM headers WHERE len(missing) > 0) AS refused_files,
+       count(*) FILTER (len(fields) != len(names)) AS rejected_lines
+FROM split JOIN headers USING (file_id) WHERE line_no > 1 AND len(missing) = 0
+"""
+
 LAYERED_TABLES = """
 SELECT 'bronze.housing_features' AS relation_name, false AS is_view, 22 AS column_count, count(*) AS row_count
 FROM daily_housing_raw

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ridgepole.frames import union_all
 from ridgepole.functions.dates import DateRange
+from ridgepole.models import champion
+from ridgepole.models.linear import predict
 from ridgepole.models.regression import correlations
 from ridgepole.operators import coverage, profiling, reconciliation
 from ridgepole.operators.windows import WeeklySchedule
@@ -40,7 +42,12 @@ def unprocessed_dates(spark: SparkSession, data_dir: str, period: DateRange = DE
     )
 
 
-def preview_top_k(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the rows that were loaded after its nightly scoring was due, and that it therefore missed."""
+    return coverage.load_latency(Dataset(spark, data_dir).raw())
+
+
+def preview_top_k(spark: SparkSession, data_dir: str, count: int = coverage.PREVIEW_ROWS) -> DataFrame:
     """The newest published predictions."""
     return coverage.newest_rows(Dataset(spark, data_dir).gold().select(*KEY, "model_name", "predicted_medv"), count)
 
@@ -63,6 +70,25 @@ def production_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.production_error(data.gold(), data.raw())
 
 
+def error_by_price_band(spark: SparkSession, data_dir: str, width: float = reconciliation.PRICE_BAND) -> DataFrame:
+    """Each champion's error and bias by predicted price, which shows whether it misjudges cheap or dear houses."""
+    data = Dataset(spark, data_dir)
+    return reconciliation.error_by_price_band(data.gold(), data.raw(), width)
+
+
+def prediction_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run made each day's published predictions, checked against the champion history."""
+    data = Dataset(spark, data_dir)
+    return champion.prediction_provenance(data.gold(), data.champions(), data.registry())
+
+
+def rescoring_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published day, what scoring it anew with the active champion would change. Nothing is written."""
+    data = Dataset(spark, data_dir)
+    active = champion.resolve_champion(data.champions(), data.registry(), data.artifacts())
+    return reconciliation.rescoring_impact(data.gold(), predict(data.features(), active.model))
+
+
 def incomplete_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, which columns make training lose rows."""
     return profiling.incomplete_rows_by_month(Dataset(spark, data_dir).features(), [*FEATURES, LOG_PRICE])

@@ -1,12 +1,15 @@
 """What the monitoring queries return, in DuckDB's SQL. For estimates it gives the exact figures behind them."""
 
 from ridgepole.queries.shared_sql import (
+    CHAMPION,
     COMPLETE_FOR_PRICE,
     FEATURE_NAMES,
     HISTORY,
     MONDAYS,
     VALUES,
+    in_force_when_due,
     one_delivery_per_key,
+    scored_by_champion,
 )
 
 _DATED_ROWS = """dated AS (
@@ -50,6 +53,14 @@ FROM (SELECT 'load' AS stage, run_date FROM housing_feed ANTI JOIN daily_housing
 WHERE run_date BETWEEN DATE '2025-01-01' AND DATE '2026-04-06' GROUP BY stage, run_date
 """
 
+LOAD_LATENCY = """
+SELECT run_date, count(*) AS n_rows,
+       count(*) FILTER (created_at > run_date + INTERVAL '1 day 15 minutes') AS late_rows,
+       count(*) - count(created_at) AS untimed_rows,
+       CAST(max(CAST(created_at AS DATE) - run_date) AS INTEGER) AS days_to_last_row
+FROM daily_housing_raw GROUP BY run_date
+"""
+
 PREVIEW_TOP_K = """
 SELECT CAST(row_number() OVER (ORDER BY run_date DESC, house_id) AS INTEGER) AS preview_rank,
        run_date, house_id, model_name, predicted_medv
@@ -83,6 +94,33 @@ SELECT run_date, count(*) AS n_rows, avg(abs(error)) AS mae, sqrt(avg(error * er
 FROM pairs GROUP BY run_date WINDOW week AS (ORDER BY run_date RANGE INTERVAL 6 DAY PRECEDING)
 """
 
+ERROR_BY_PRICE_BAND = """
+SELECT champion_run_id, floor(predicted_medv / 5) * 5 AS band_start, count(*) AS n_rows,
+       avg(abs(predicted_medv - medv)) AS mae, sqrt(avg(pow(predicted_medv - medv, 2))) AS rmse,
+       avg(predicted_medv - medv) AS bias
+FROM housing_predictions_daily JOIN daily_housing_raw USING (run_date, house_id)
+WHERE isfinite(predicted_medv) AND isfinite(medv) GROUP BY champion_run_id, band_start
+"""
+
+PREDICTION_PROVENANCE = f"""
+WITH {CHAMPION}, {in_force_when_due("housing_predictions_daily")}
+SELECT run_date, champion_run_id, count(*) AS n_rows, due_run_id,
+       champion_run_id IS NOT DISTINCT FROM due_run_id AS by_due_champion,
+       champion_run_id = (SELECT run_id FROM champion) AS by_active_champion
+FROM housing_predictions_daily LEFT JOIN in_force USING (run_date) GROUP BY run_date, champion_run_id, due_run_id
+"""
+
+RESCORING_IMPACT = f"""
+WITH {scored_by_champion("daily_housing_raw")},
+pairs AS (
+    SELECT run_date, medv, gold.predicted_medv AS published, scored.predicted_medv AS rescored
+    FROM housing_predictions_daily AS gold JOIN scored USING (run_date, house_id))
+SELECT run_date, count(*) AS n_rows, avg(rescored - published) AS mean_change,
+       max(abs(rescored - published)) AS largest_change,
+       sqrt(avg(pow(published - medv, 2))) AS rmse_published, sqrt(avg(pow(rescored - medv, 2))) AS rmse_rescored
+FROM pairs WHERE isfinite(medv) AND isfinite(published) AND isfinite(rescored) GROUP BY run_date
+"""
+
 INCOMPLETE_ROW_REPORT = f"""
 WITH {HISTORY},
 listed AS (SELECT run_date, list_append(x, log1p_medv) AS cells FROM history)

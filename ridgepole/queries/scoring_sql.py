@@ -11,6 +11,7 @@ from ridgepole.queries.shared_sql import (
     VALUES,
     all_finite,
     featured,
+    in_force_when_due,
     linear_fit,
     one_delivery_per_key,
     scored_by_champion,
@@ -41,14 +42,8 @@ def _view_of(family: str, column: str) -> str:
 BATCH_PREDICT = f"WITH {_SCORED} SELECT run_date, house_id, champion_run_id, y_pred_log1p, predicted_medv FROM scored"
 
 POINT_IN_TIME_SCORING = f"""
-WITH {HISTORY}, {SOUND_MODELS},
-days AS (SELECT DISTINCT run_date, run_date + INTERVAL '1 day 15 minutes' AS due FROM daily_housing_raw),
-in_force AS (
-    SELECT run_date, run_id AS champion_run_id, model_champion.target_col AS scale, model_path
-    FROM model_champion JOIN model_registry USING (run_id)
-    JOIN days ON active_from <= due AND (active_to IS NULL OR active_to > due)
-    QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY promoted_at DESC, champion_id DESC) = 1)
-SELECT run_date, house_id, champion_run_id,
+WITH {HISTORY}, {SOUND_MODELS}, {in_force_when_due("daily_housing_raw")}
+SELECT run_date, house_id, due_run_id AS champion_run_id,
        CASE scale WHEN 'medv' THEN output WHEN 'log1p_medv' THEN exp(output) - 1 END AS predicted_medv
 FROM (SELECT *, {MODEL_OUTPUT} AS output
       FROM history LEFT JOIN in_force USING (run_date) LEFT JOIN sound_models USING (model_path))

@@ -61,6 +61,16 @@ def one_delivery_per_key(direction: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY run_date, house_id ORDER BY delivery_id {direction}) = 1)"""
 
 
+def in_force_when_due(source: str) -> str:
+    """The expression `in_force`: for each day of a table, the promotion in force when it was due, if any was."""
+    return f"""days AS (SELECT DISTINCT run_date, run_date + INTERVAL '1 day 15 minutes' AS due FROM {source}),
+    in_force AS (
+        SELECT run_date, run_id AS due_run_id, model_champion.target_col AS scale, model_path
+        FROM model_champion JOIN model_registry USING (run_id)
+        JOIN days ON active_from <= due AND (active_to IS NULL OR active_to > due)
+        QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY promoted_at DESC, champion_id DESC) = 1)"""
+
+
 def scored_by_champion(source: str) -> str:
     """The expression `scored`: raw rows with the champion's columns of the gold table."""
     return f"""{CHAMPION}, {SOUND_MODELS},

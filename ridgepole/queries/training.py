@@ -11,10 +11,11 @@ from ridgepole.frames import local_frame
 from ridgepole.functions.dates import DateRange
 from ridgepole.models import regression
 from ridgepole.models.evaluation import RidgeStudy
-from ridgepole.models.linear import predict
+from ridgepole.models.linear import LinearModel, predict
 from ridgepole.models.logistic import fit_logistic
 from ridgepole.models.store import load_model, save_model
 from ridgepole.operators.artifacts import INTERCEPT
+from ridgepole.operators.runs import unpack_registry
 from ridgepole.operators.windows import WeeklySchedule, Windows
 from ridgepole.plans import training
 from ridgepole.plans.classifier import ClassifierJob
@@ -23,7 +24,7 @@ from ridgepole.queries.defaults import HOLDOUT_START, MONDAYS, WINDOWS
 from ridgepole.queries.trial import modelling_warehouse
 from ridgepole.schemas import BOOLEAN, DOUBLE, FEATURES, FLOWER_MEASURES, HOUSE, INT, LONG, PRICE, TEXT, record
 from ridgepole.sources.dataset import Dataset
-from ridgepole.sources.layout import METRICS, PREDICTION_LOG, RUN_LOG
+from ridgepole.sources.layout import METRICS, PREDICTION_LOG, REGISTRY, RUN_LOG
 from ridgepole.sources.scratch import Scratch
 from ridgepole.sources.warehouse import Warehouse
 
@@ -39,6 +40,15 @@ def train_windowed(
     return warehouse.table(PREDICTION_LOG).read().drop("created_at")
 
 
+def register_run(
+    spark: SparkSession, data_dir: str, windows: Windows = WINDOWS, recipe: Recipe = training.WEEKLY
+) -> DataFrame:
+    """The registry entry that a run on explicit date windows leaves, with its JSON unpacked."""
+    warehouse = _with_empty_run_log(Dataset(spark, data_dir))
+    training.train_windowed(warehouse, windows, recipe)
+    return unpack_registry(warehouse.table(REGISTRY).read())
+
+
 def train_holdout(
     spark: SparkSession, data_dir: str, valid_from: date = HOLDOUT_START, recipe: Recipe = training.BASELINE
 ) -> DataFrame:
@@ -68,9 +78,13 @@ def ridge_candidate_search(spark: SparkSession, data_dir: str, windows: Windows
 
 def ridge_fit(spark: SparkSession, data_dir: str, recipe: Recipe = training.WEEKLY) -> DataFrame:
     """The scaler and the weights of a ridge fitted on the whole history."""
-    model = training.fit_recipe(Dataset(spark, data_dir).features(), recipe).model
-    terms = [(INTERCEPT, None, None, model.intercept), *map(astuple, model.terms)]
-    return local_frame(spark, terms, record(term=TEXT, center=DOUBLE, spread=DOUBLE, weight=DOUBLE))
+    return _term_table(spark, training.fit_recipe(Dataset(spark, data_dir).features(), recipe).model)
+
+
+def ridge_fit_mean_loss(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """The scaler and the weights of the price ridge whose penalty weighs against the mean loss, on all history."""
+    moments = regression.training_moments(Dataset(spark, data_dir).features(), FEATURES, PRICE)
+    return _term_table(spark, regression.solve_mean_loss_ridge(moments, FEATURES, PRICE, penalty))
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +121,16 @@ def house_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     return RidgeStudy(Dataset(spark, data_dir).features()).cross_validate_by_house(folds)
 
 
+def feature_ablation(spark: SparkSession, data_dir: str, windows: Windows = WINDOWS) -> DataFrame:
+    """How much the weekly recipe's validation error rises without each feature, to see which earn their place."""
+    return RidgeStudy(Dataset(spark, data_dir).features()).leave_out_each_feature(windows)
+
+
+def window_length_backtest(spark: SparkSession, data_dir: str, schedule: WeeklySchedule = MONDAYS) -> DataFrame:
+    """The weekly recipe's error over all past weeks with shorter and longer training windows."""
+    return RidgeStudy(Dataset(spark, data_dir).features()).compare_window_lengths(schedule)
+
+
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a multinomial logistic model of all complete flower samples."""
     return fit_logistic(Dataset(spark, data_dir).flowers(), FLOWER_MEASURES, "target").coefficient_table(spark)
@@ -121,6 +145,11 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.withColumn("split_accuracy", accuracy[F.col("split_name")])
 
 
+def _term_table(spark: SparkSession, model: LinearModel) -> DataFrame:
+    terms = [(INTERCEPT, None, None, model.intercept), *map(astuple, model.terms)]
+    return local_frame(spark, terms, record(term=TEXT, center=DOUBLE, spread=DOUBLE, weight=DOUBLE))
+
+
 def _with_empty_run_log(data: Dataset) -> Warehouse:
     warehouse = modelling_warehouse(data)
     for spec in RUN_LOG:

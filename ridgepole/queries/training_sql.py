@@ -17,6 +17,8 @@ _PRICE_ERRORS = "avg(abs(error)) AS mae_medv, sqrt(avg(error * error)) AS rmse_m
 _ERRORS = "avg(abs(predicted - medv)) AS mae, sqrt(avg(pow(predicted - medv, 2))) AS rmse"
 _R2 = "1 - avg(pow(predicted - medv, 2)) / var_pop(medv) AS r2"
 _COMPACT = "lstat, rm, ptratio, nox, tax"
+_TERMS = f"""SELECT {FEATURE_NAMES}[j] AS term, center, spread, weight FROM fitted
+UNION ALL SELECT '(intercept)', NULL, NULL, y_mean FROM models"""
 
 
 def _holdout(fit: str) -> str:
@@ -33,6 +35,15 @@ SELECT 'ridge_retrain_log1p' AS model_name, 'log1p_medv' AS target_col, run_date
 FROM complete, models WHERE {IN_VALIDATION_WEEK}
 """
 
+REGISTRY_ENTRY = f"""
+SELECT 1e0 AS alpha, DATE '2025-09-24' AS train_start_dt, DATE '2026-03-22' AS train_end_dt,
+       DATE '2026-03-23' AS valid_start_dt, DATE '2026-03-29' AS valid_end_dt,
+       array_to_string({FEATURE_NAMES}, ',') AS feature_names, 18 AS feature_count,
+       avg(abs(y_pred - y_true)) AS mae, sqrt(avg(pow(y_pred - y_true, 2))) AS rmse,
+       1 - avg(pow(y_pred - y_true, 2)) / var_pop(y_true) AS r2
+FROM ({WINDOWED_PREDICTIONS})
+"""
+
 HOLDOUT_METRICS = f"""{_holdout(linear_fit())}
 SELECT 'ridge_baseline' AS model_name, 'medv' AS target_col, n_train, count(*) AS n_valid, {_ERRORS}, {_R2}
 FROM validated GROUP BY n_train
@@ -63,8 +74,13 @@ FROM labelled JOIN models USING (model) WHERE {IN_VALIDATION_WEEK} GROUP BY targ
 RIDGE_FIT = f"""
 WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_LOG},
 training AS (SELECT 0 AS model, x, log1p_medv AS y FROM complete), {linear_fit()}
-SELECT {FEATURE_NAMES}[j] AS term, center, spread, weight FROM fitted
-UNION ALL SELECT '(intercept)', NULL, NULL, y_mean FROM models
+{_TERMS}
+"""
+
+RIDGE_FIT_MEAN_LOSS = f"""
+WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_PRICE},
+training AS (SELECT 0 AS model, x, medv AS y FROM complete), {linear_fit("n / y_spread", "stddev_samp")}
+{_TERMS}
 """
 
 OLS_FIT = f"""
@@ -126,3 +142,30 @@ FROM (SELECT *, exp({PREDICTION}) - 1 - medv AS error
       FROM folds LEFT JOIN assigned ON own = fold LEFT JOIN models ON model = fold)
 GROUP BY fold
 """
+
+# Model 0 has all features, and model k lacks the k-th.
+FEATURE_ABLATION = f"""
+WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_LOG},
+reduced AS (
+    SELECT model, run_date, list_filter(x, lambda v, place: place != model) AS x, log1p_medv AS y
+    FROM complete, range(19) AS numbers(model)),
+training AS (SELECT model, x, y FROM reduced WHERE {IN_TRAINING_WINDOW}), {linear_fit()},
+errors AS (
+    SELECT model, sqrt(avg(pow({PREDICTION} - y, 2))) AS rmse
+    FROM reduced JOIN models USING (model) WHERE {IN_VALIDATION_WEEK} GROUP BY model)
+SELECT {FEATURE_NAMES}[model] AS feature, rmse AS rmse_without,
+       rmse - (SELECT rmse FROM errors WHERE model = 0) AS rmse_rise
+FROM errors WHERE model > 0
+"""
+
+WINDOW_LENGTH_BACKTEST = f"""
+WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_LOG}, {MONDAYS},
+training AS (
+    SELECT struct_pack(anchor_day, weeks) AS model, x, log1p_medv AS y
+    FROM complete, mondays, unnest([4, 13, 26, 52]) AS lengths(weeks)
+    WHERE run_date BETWEEN anchor_day - 7 - 7 * weeks AND anchor_day - 8), {linear_fit()}
+SELECT model.weeks AS train_weeks, count(DISTINCT model) AS valid_weeks, count(*) AS n_valid,
+       sqrt(avg(pow({PREDICTION} - log1p_medv, 2))) AS rmse
+FROM models JOIN complete ON run_date BETWEEN model.anchor_day - 7 AND model.anchor_day - 1
+WHERE model.anchor_day IN (SELECT model.anchor_day FROM models WHERE model.weeks = 4) GROUP BY train_weeks
+"""

@@ -54,6 +54,11 @@ DATE_COVERAGE = TableSpec(
     record(run_date=DATE, deliveries=LONG, houses=LONG, late_deliveries=LONG, last_received_at=TIME),
     (DAY,),
 )
+FEED_QUALITY = TableSpec(
+    "live",
+    "feed_quality",
+    record(received_on=DATE, n_rows=LONG, null_key_rows=LONG, incomplete_rows=LONG, mean_medv=DOUBLE),
+)
 OUTCOMES = TableSpec(
     "live",
     "outcomes",
@@ -71,5 +76,6 @@ WEEKLY_ERRORS = TableSpec(
 RUN_LOG = (PREDICTION_LOG, METRICS, REGISTRY)
 MODEL_TABLES = (CHAMPIONS, REGISTRY, ARTIFACTS)
 CORE_TABLES = (BRONZE, GOLD, *RUN_LOG, CHAMPIONS)
-LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, DELIVERIES, DATE_COVERAGE, OUTCOMES, WEEKLY_ERRORS)
+LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, DELIVERIES, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS)
 ALL_TABLES = (RAW, REJECTED, FEATURE_STORE, REPAIRS, *CORE_TABLES, PREDICTION_HISTORY, SERVING, ARTIFACTS, *LIVE_TABLES)
+TABLES = {spec.full_name: spec for spec in ALL_TABLES}

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ridgepole.errors import NullKeyError
 from ridgepole.frames import collect_bounded
-from ridgepole.functions.dates import among_days
+from ridgepole.functions.dates import DateRange, among_days
 from ridgepole.functions.sql import declarations, quoted, text_literal
 from ridgepole.operators.columns import require_columns
 from ridgepole.operators.coverage import distinct_days
@@ -164,13 +164,17 @@ class Table:
     def rivals(self, batch: Batch) -> DataFrame:
         """Stored rows among which are all that share a key with the batch.
 
-        For a small batch against day folders it is just those, so that a join with them shuffles no stored day.
+        For a small batch it is just those, so that a join with them shuffles no other stored row.
         """
         near = self._rows_of_days(batch)
-        if self.spec.partition and batch.is_small:
+        if batch.is_small:
             return near.join(F.broadcast(batch.rows.select(*self.spec.key)), list(self.spec.key), "left_semi")
         return near
 
+    def unknown(self, batch: Batch) -> DataFrame:
+        """The rows of the batch whose key is not stored."""
+        return batch.rows.join(self.rivals(batch), list(self.spec.key), "left_anti")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at keys."""
         self.finish_rewrite()
@@ -180,7 +184,7 @@ class Table:
         """Add the rows whose key is not stored yet, and tell what was offered. Stored rows never change."""
         batch = checked_batch(rows, self.spec, unique)
         if batch.offered:
-            self.append(batch.rows.join(self.rivals(batch), list(self.spec.key), "left_anti"))
+            self.append(self.unknown(batch))
         return batch
 
     def upsert(self, rows: DataFrame, *, unique: bool = False, version: str | None = None) -> Batch:
@@ -211,6 +215,15 @@ class Table:
             raise ValueError(f"{self.spec.full_name} is partitioned; upsert into it instead")
         self._rewrite(rows, days=None)
 
+    def compact(self, period: DateRange) -> None:
+        """Merge the small files that appends leave in the period's day folders, or in a table's only folder."""
+        self.finish_rewrite()
+        if not self.spec.partition:
+            self.replace_all(self.read().hint("rebalance"))
+        elif self.spec.partition == DAY:
+            days = [day for day in self.days() if day in period]
+            self._rewrite(self._grouped_by_folder(self.read().where(among_days(days))), days)
+
     def is_being_rewritten(self) -> bool:
         """Whether a replacement has begun and not ended, so that plain SQL may see only part of the table."""
         return self._noted_rewrite() is not None
@@ -232,7 +245,7 @@ class Table:
                 return self._grouped_by_folder(last_per_key(rivals.unionByName(batch.rows), key, version))
             return self._grouped_by_folder(rivals.join(batch.rows, key, "left_anti").unionByName(batch.rows))
 
-        if not (self.spec.partition and batch.is_small):
+        if not batch.is_small:
             return merge(stored)
         # The rows that a small batch does not touch are copied along without any shuffle.
         untouched = stored.join(F.broadcast(batch.rows.select(*key)), key, "left_anti")

@@ -20,6 +20,7 @@ from ridgepole.sources.layout import (
     RUN_LOG,
     SCORING_VIEW,
     SERVING,
+    TABLES,
     TARGET_TODAY_VIEW,
 )
 from ridgepole.sources.table import Batch, Table, TableSpec
@@ -86,9 +87,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of any table or view, by its name `layer.name`."""
-        for spec in ALL_TABLES:
-            if spec.full_name == name:
-                return self._handle(spec).read()
+        if name in TABLES:
+            return self._handle(TABLES[name]).read()
         if self._handle(BRONZE).is_being_rewritten():
             raise UnfinishedWriteError(f"{name} cannot be read until the repair of {BRONZE.full_name} has ended")
         return self.spark.table(self.catalog_name(name))

@@ -11,14 +11,24 @@ from ridgepole.functions.dates import ONE_DAY, among_days
 from ridgepole.operators.columns import drop_incomplete
 from ridgepole.operators.keys import has_null_key
 from ridgepole.operators.metrics import error_measures
+from ridgepole.operators.profiling import feed_quality
 from ridgepole.operators.windows import WEEK_DAYS
 from ridgepole.schemas import DAY, HOUSE, KEY, PRICE
-from ridgepole.sources.layout import DATE_COVERAGE, DELIVERIES, OUTCOMES, WEEKLY_ERRORS
+from ridgepole.sources.layout import DATE_COVERAGE, DELIVERIES, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS
 from ridgepole.sources.table import Table
 from ridgepole.sources.warehouse import Warehouse
 from ridgepole.streaming.runner import Pace, read_inbox, start_stream
 
 
+def stream_feed_quality(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep the volume and the faults of the feed per day of arrival, which shows a broken sender before a load does.
+
+    The state is one row per day, so Spark's state store holds it and no stored row is read again.
+    """
+    figures = feed_quality(read_inbox(warehouse.spark, inbox, schemas.FEED, pace))
+    return start_stream(warehouse, "feed_quality", figures, warehouse.table(FEED_QUALITY).replace_all, pace, "complete")
+
+
 def stream_date_coverage(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep exact counts of deliveries, houses and late arrivals per day. Copies of a delivery count once."""
 
@@ -28,7 +38,7 @@ def stream_date_coverage(warehouse: Warehouse, inbox: str, pace: Pace = Pace())
         counts = deliveries.read().where(among_days(touched)).groupBy(DAY).agg(
             F.count("*").alias("deliveries"),
             F.count_distinct(HOUSE).alias("houses"),
-            F.count_if(F.to_date("received_at") > F.col(DAY)).alias("late_deliveries"),
+            F.count_if(F.col("received_at").cast("date") > F.col(DAY)).alias("late_deliveries"),
             F.max("received_at").alias("last_received_at"),
         )
         _refresh(warehouse.table(DATE_COVERAGE), counts, among_days(touched))

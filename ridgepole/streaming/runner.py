@@ -30,9 +30,14 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, pace: Pace)
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], pace: Pace
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame], object],
+    pace: Pace,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` for each micro-batch. Progress is saved under `name`, and a new start resumes from it."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _number: handle(batch))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _number: handle(batch))
     timed = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", warehouse.path(f"streams/{name}")).start()

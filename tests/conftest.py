@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 
 from ridgepole.session import build_session
+from ridgepole.sources.jdbc import Database
 from ridgepole.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -57,6 +58,13 @@ def any_warehouse(request, spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}_", partitioned=request.param)
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty Derby database, embedded in the session's own JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Keep all shuffle partitions however small they are, as they would be kept on large data."""

@@ -12,7 +12,7 @@ from ridgepole.models.evaluation import compare_on_same_rows, usable_models
 from ridgepole.operators import champions, runs
 from ridgepole.operators.artifacts import is_sound
 from ridgepole.operators.columns import derive_features
-from ridgepole.plans.promotion import PromotionReport, apply_requests, promote
+from ridgepole.plans.promotion import PromotionReport, apply_requests, promote, retire_champion
 from ridgepole.plans.scoring import active_champion
 from ridgepole.sources import layout
 from tests.builders import (
@@ -27,6 +27,7 @@ from tests.builders import (
     promotion,
     register,
     stop_before_writing,
+    store,
 )
 from tests.compare import assert_rows
 
@@ -147,3 +148,14 @@ def test_requests_apply_once_and_a_stop_leaves_a_champion(spark, warehouse, monk
     assert apply_requests(warehouse, requests) == PromotionReport(applied=0, refused=[1])
     stored = spark.table(warehouse.table(layout.CHAMPIONS).name).select("run_id", "is_active")
     assert_rows(stored, [("first", False), ("next", True)])
+
+
+def test_retiring_closes_every_active_row_and_stops_scoring(warehouse):
+    install_champion(warehouse)
+    store(warehouse, layout.CHAMPIONS, promotion("other"), promotion("past", end=NOON))
+    later = NOON + timedelta(hours=1)
+    retire_champion(warehouse, later)
+    history = warehouse.table(layout.CHAMPIONS).read().select("run_id", "active_to", "is_active")
+    assert_rows(history, [("first", later, False), ("other", later, False), ("past", NOON, False)])
+    with pytest.raises(NoChampionError):
+        active_champion(warehouse)

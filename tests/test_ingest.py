@@ -96,3 +96,15 @@ def test_sync_takes_only_new_keys_from_the_latest_day_on(any_warehouse):
     assert ingest.sync_bronze(any_warehouse, WEEK) == SyncReport(day(5), "ok", 3, 2, 3)
     assert_rows(prices(any_warehouse, BRONZE), [(day(5), 1, 1.0), (day(5), 2, 1.0), (day(6), 1, 1.0)])
     assert ingest.sync_bronze(any_warehouse, DateRange(day(1), day(4))) == SyncReport(day(6), "noop", 0, 0, 0)
+
+
+def test_a_sync_that_stopped_with_only_a_later_day_in_place_leaves_no_gap(any_warehouse, monkeypatch):
+    store(any_warehouse, FEATURE_STORE, *(house(number, house_id) for number in (1, 2, 3) for house_id in (1, 2)))
+    stop_before_writing(monkeypatch, BRONZE)
+    with pytest.raises(Stopped):
+        ingest.sync_bronze(any_warehouse, WEEK)
+    store(any_warehouse, BRONZE, house(3, 1))
+
+    assert ingest.sync_bronze(any_warehouse, WEEK) == SyncReport(day(1), "ok", 6, 5, 6)
+    assert_rows(prices(any_warehouse, BRONZE), prices(any_warehouse, FEATURE_STORE).collect())
+    assert ingest.days_to_sync(any_warehouse, WEEK) == DateRange(day(3), day(7))

@@ -46,6 +46,7 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
     [
         pytest.param(loading.audit_columns, loading_sql.NEW_IDS, ["load_id", "created_at"], id="audit_columns"),
         pytest.param(training.train_windowed, training_sql.WINDOWED_PREDICTIONS, ["run_id"], id="train_windowed"),
+        pytest.param(training.register_run, training_sql.REGISTRY_ENTRY, ["run_id"], id="register_run"),
         pytest.param(training.train_holdout, training_sql.HOLDOUT_METRICS, ["run_id"], id="train_holdout"),
     ],
 )

@@ -1,16 +1,18 @@
 """Metrics, coverage and window reports on rows small enough to check by hand."""
 
 import math
+from datetime import datetime, time, timedelta
 
 import pytest
 
 from ridgepole import schemas
+from ridgepole.errors import EmptyInputError
 from ridgepole.frames import local_frame
 from ridgepole.functions.dates import DateRange
 from ridgepole.models.evaluation import RidgeStudy
 from ridgepole.operators import coverage, metrics, profiling, reconciliation
 from ridgepole.operators.columns import derive_features
-from ridgepole.operators.windows import WeeklySchedule
+from ridgepole.operators.windows import WeeklySchedule, rolling_windows
 from ridgepole.schemas import DATE, INT, record
 from tests.builders import day, delivery, frame, house, logged, random_houses
 from tests.compare import assert_rows
@@ -94,3 +96,25 @@ def test_studies_skip_weeks_and_folds_without_rows(spark):
     assert_rows(study.backtest(schedule), [(day(8), 0, 2, None, None), (day(15), 2, 0, None, None)])
     assert study.replay_lifecycle(schedule).isEmpty()
     assert_rows(study.cross_validate_by_house(folds=2), [(0, 0, 2, 1, None, None), (1, 2, 0, 0, None, None)])
+    assert_rows(study.compare_window_lengths(schedule, [1]), [(1, 0, 0, None)])
+    with pytest.raises(EmptyInputError):
+        study.leave_out_each_feature(schedule.windows[day(8)])
+
+
+def test_only_the_features_that_make_the_price_are_missed(spark):
+    rows = derive_features(frame(spark, schemas.RAW, *random_houses([1, 8], per_day=40, noise=0.01)))
+    rises = RidgeStudy(rows, ["zn", "rm", "lstat", "age"]).leave_out_each_feature(rolling_windows(day(15)))
+    assert_rows(rises.where("rmse_rise > 0.01").select("feature"), [("rm",), ("lstat",)])
+
+
+def test_a_row_is_late_only_after_its_day_was_due(spark):
+    due = datetime.combine(day(2), time(0, 15))
+    loads = [due, due + timedelta(microseconds=1), due + timedelta(days=3), None]
+    rows = frame(spark, schemas.RAW, *(house(1, 1, created_at=moment) for moment in loads), house(2, 1))
+    assert_rows(coverage.load_latency(rows), [(day(1), 4, 2, 1, 4), (day(2), 1, 0, 1, None)])
+
+
+@pytest.mark.parametrize(("count", "rows_kept"), [(1, 1), (2, 3), (3, 3), (4, 4), (9, 4)])
+def test_a_preview_needs_only_the_latest_days(spark, count, rows_kept):
+    rows = frame(spark, schemas.RAW, house(1, 1), house(3, 1), house(3, 2), house(9, 1))
+    assert coverage.latest_days_holding(rows, count).count() == rows_kept

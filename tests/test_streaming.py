@@ -12,7 +12,18 @@ from ridgepole.plans.promotion import promote
 from ridgepole.sources import layout
 from ridgepole.streaming import feed, monitors
 from ridgepole.streaming.runner import Pace
-from tests.builders import artifact, day, delivery, frame, house, install_champion, register, stop_before_writing, store
+from tests.builders import (
+    NOON,
+    artifact,
+    day,
+    delivery,
+    frame,
+    house,
+    install_champion,
+    register,
+    stop_before_writing,
+    store,
+)
 from tests.compare import assert_rows
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
@@ -88,6 +99,17 @@ def test_coverage_counts_a_delivery_once_however_far_apart_its_copies_come(wareh
     assert_rows(warehouse.table(layout.DATE_COVERAGE).read(), [(day(1), 3, 1, 1, late), (day(2), 1, 1, 0, None)])
 
 
+def test_feed_quality_counts_a_replayed_batch_once(warehouse, inbox, monkeypatch):
+    def start():
+        return monitors.stream_feed_quality(warehouse, inbox.folder)
+
+    inbox.drop(delivery(1, 1, 1, received_at=NOON, medv=2.0), delivery(2, 1, None, medv=math.nan))
+    start().awaitTermination()
+    inbox.drop(delivery(3, 1, 1, received_at=NOON, medv=4.0, rm=None))
+    run_through_a_stop(start, monkeypatch, layout.FEED_QUALITY)
+    assert_rows(warehouse.table(layout.FEED_QUALITY).read(), [(NOON.date(), 2, 0, 1, 3.0), (None, 1, 1, 1, None)])
+
+
 def test_predictions_and_prices_pair_up_whichever_comes_first(spark, warehouse, tmp_path, monkeypatch):
     predictions, prices = Inbox(spark, tmp_path / "gold", schemas.GOLD), Inbox(spark, tmp_path / "raw", schemas.RAW)
 

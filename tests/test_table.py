@@ -9,6 +9,7 @@ import pytest
 
 from ridgepole.errors import MissingColumnsError, MissingTablesError, NullKeyError
 from ridgepole.frames import local_frame
+from ridgepole.functions.dates import DateRange
 from ridgepole.schemas import DAY, DOUBLE, KEY, KEY_COLUMNS, LONG, TEXT, joined, record
 from ridgepole.sources import layout
 from ridgepole.sources import table as table_module
@@ -110,6 +111,14 @@ def test_files_of_a_killed_write_are_not_adopted(spark, any_warehouse):
     assert_rows(table.read(), [*STORED, (day(3), 1, 5.0, 1)])
 
 
+def test_compacting_merges_files_and_keeps_the_rows(spark, any_warehouse):
+    table, added = filled(any_warehouse), [(day(number), 9, 1.0, 1) for number in (1, 2)]
+    table.append(prices(spark, *added))
+    table.compact(DateRange(day(0), day(1)))
+    assert_rows(table.read(), [*STORED, *added])
+    assert len(table.read().inputFiles()) == (3 if any_warehouse.partitioned else 1)
+
+
 def test_greatest_looks_beyond_the_latest_day(spark, any_warehouse):
     assert any_warehouse.table(PRICES).greatest("version") is None
     table = filled(any_warehouse)
