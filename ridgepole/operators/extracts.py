@@ -43,14 +43,15 @@ def data_lines(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     `line_no` counts a file's data lines from 1, `ragged` tells that the number of fields is not the header's,
     and `places` holds the one-based field number of each expected column.
     """
-    accepted = read_headers(extracts, expected).where("size(missing) = 0")
-    layouts = accepted.select(
+    # Spark would push a filter on the files, or the one it infers from an inner explode, down to the scan, and
+    # so parse every text again for it.
+    layouts = read_headers(extracts, expected).select(
         "file_id",
-        "lines",
+        F.when(F.size("missing") == 0, F.col("lines")).alias("lines"),
         F.size("names").alias("width"),
         F.transform(F.lit(list(expected)), lambda name: F.array_position("names", name).cast("int")).alias("places"),
     )
-    lines = layouts.select("file_id", "width", "places", F.posexplode("lines").alias("line_no", "line"))
+    lines = layouts.select("file_id", "width", "places", F.posexplode_outer("lines").alias("line_no", "line"))
     ragged = field_count(F.col("line")) != F.col("width")
     return lines.where("line_no > 0").withColumn("ragged", ragged).drop("width")
 

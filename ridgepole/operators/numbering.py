@@ -13,6 +13,9 @@ from ridgepole.functions.dates import fixed_time, utc_now
 from ridgepole.schemas import INT, LONG, record
 from ridgepole.sources.scratch import Scratch
 
+# What a raw row keeps when its values are replaced.
+STORED_STAMPS = ("id AS stored_id", "created_at AS stored_at")
+
 # One offset is kept per shuffle partition.
 _MOST_RANGES = 2_000_000
 

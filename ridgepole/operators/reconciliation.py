@@ -12,6 +12,7 @@ from ridgepole.operators.columns import drop_incomplete
 from ridgepole.operators.coverage import distinct_days
 from ridgepole.operators.keys import last_per_key
 from ridgepole.operators.metrics import error_measures
+from ridgepole.operators.numbering import STORED_STAMPS
 from ridgepole.schemas import DAY, KEY, PRICE, VALUES
 
 TRAILING_DAYS = 7
@@ -31,7 +32,10 @@ def reconcile_feed(feed: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def find_repairs(feed: DataFrame, raw: DataFrame) -> DataFrame:
-    """The latest deliveries that `raw` lacks (`reason` is `late`) or holds with other values (`corrected`)."""
+    """The latest deliveries that `raw` lacks (`reason` is `late`) or holds with other values (`corrected`).
+
+    A corrected one comes with the id and the load time of the row it replaces, as `stored_id` and `stored_at`.
+    """
     matched = last_per_key(feed).join(_stored_values(raw), list(KEY), "left")
     reason = F.when(F.col("stored").isNull(), "late").when(F.col("stored") != F.struct(*VALUES), "corrected")
     return matched.withColumn("reason", reason).where("reason IS NOT NULL").drop("stored")
@@ -107,4 +111,4 @@ def rescoring_impact(gold: DataFrame, rescored: DataFrame) -> DataFrame:
 
 def _stored_values(raw: DataFrame) -> DataFrame:
     """Inside a struct, null equals null and NaN equals NaN, and the two differ."""
-    return raw.select(*KEY, F.struct(*VALUES).alias("stored"))
+    return raw.selectExpr(*KEY, *STORED_STAMPS, f"struct({', '.join(VALUES)}) AS stored")

@@ -13,7 +13,7 @@ from ridgepole.functions.dates import DateRange, among_days
 from ridgepole.operators.columns import conform, derive_features
 from ridgepole.operators.coverage import count_by_day, distinct_days
 from ridgepole.operators.keys import first_per_key, has_null_key, last_per_key
-from ridgepole.operators.numbering import with_audit_columns
+from ridgepole.operators.numbering import STORED_STAMPS, with_audit_columns
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED, houses_for_days
 from ridgepole.plans.journal import Journal
 from ridgepole.schemas import DELIVERY, FEED, KEY, SNAPSHOT
@@ -120,40 +120,33 @@ def insert_samples(
 
 def insert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the first delivery of every key that the raw table lacks, whatever its day."""
-    feed = conform(feed, FEED, "The feed")
-    run_together(
-        warehouse.spark,
-        lambda: set_aside_rejects(warehouse, feed),
-        lambda: insert_raw(warehouse, _batch_of(feed, first_per_key(feed))),
-    )
+    feed, raw = conform(feed, FEED, "The feed"), warehouse.table(RAW)
+
+    def insert() -> None:
+        with _stamped(warehouse, raw.unknown(_batch_of(feed, first_per_key(feed))), [DELIVERY]) as rows:
+            raw.append(rows)
+
+    run_together(warehouse.spark, insert, lambda: set_aside_rejects(warehouse, feed))
 
 
 def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Give every delivered key the values of its last delivery, nulls included."""
-    feed = conform(feed, FEED, "The feed")
-    run_together(
-        warehouse.spark,
-        lambda: set_aside_rejects(warehouse, feed),
-        lambda: upsert_raw(warehouse, _batch_of(feed, last_per_key(feed))),
-    )
+    feed, raw = conform(feed, FEED, "The feed"), warehouse.table(RAW)
 
+    def upsert() -> None:
+        latest = _batch_of(feed, last_per_key(feed))
+        stamps = raw.rivals(latest).selectExpr(*KEY, *STORED_STAMPS)
+        upsert_raw(warehouse, replace(latest, rows=latest.rows.join(stamps, list(KEY), "left")))
 
-def insert_raw(warehouse: Warehouse, earliest: Batch) -> None:
-    """Of deliveries with distinct keys, store those whose key is new, under new ids."""
-    raw = warehouse.table(RAW)
-    with _stamped(warehouse, raw.unknown(earliest), [DELIVERY]) as rows:
-        raw.append(rows)
+    run_together(warehouse.spark, upsert, lambda: set_aside_rejects(warehouse, feed))
 
 
-def upsert_raw(warehouse: Warehouse, latest: Batch) -> None:
-    """Store deliveries with distinct keys. A stored key keeps its id and first load time; others get new ones."""
-    raw = warehouse.table(RAW)
-    stamps = raw.rivals(latest).selectExpr(*KEY, "id AS stored_id", "created_at AS stored_at")
-    matched = latest.rows.join(stamps, list(KEY), "left")
+def upsert_raw(warehouse: Warehouse, matched: Batch) -> None:
+    """Store deliveries with distinct keys under their `stored_id` and `stored_at`, or new stamps if they have none."""
     # New keys sort first, so that they get the ids right after the last stored one.
-    with _stamped(warehouse, matched, [F.col("stored_id").isNotNull(), DELIVERY]) as stamped:
+    with _stamped(warehouse, matched.rows, [F.col("stored_id").isNotNull(), DELIVERY]) as stamped:
         kept = {"id": F.coalesce("stored_id", "id"), "created_at": F.expr("nvl2(stored_id, stored_at, created_at)")}
-        raw.upsert_batch(replace(latest, rows=stamped.withColumns(kept).select(*RAW.schema.names)))
+        warehouse.table(RAW).upsert_batch(replace(matched, rows=stamped.withColumns(kept).select(*RAW.schema.names)))
 
 
 def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame | None = None) -> FillReport:

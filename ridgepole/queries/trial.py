@@ -13,7 +13,7 @@ from ridgepole.sources.table import TableSpec
 from ridgepole.sources.warehouse import Outlet, Warehouse
 
 # Below this much raw data, hundreds of tiny day folders cost more than rewriting a whole table does.
-PARTITION_FROM_BYTES = 256 * 2**20
+PARTITION_FROM_BYTES = 2**30
 
 
 def trial_warehouse(data: Dataset, *tables: TableSpec, serving: Outlet | None = None) -> Warehouse:
