@@ -8,7 +8,7 @@ from ridgepole.cli.options import FEED, INTERVAL, PERIOD, Commands, Options, arg
 from ridgepole.errors import EmptyInputError
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED
 from ridgepole.plans import ingest
-from ridgepole.plans.migration import import_tables
+from ridgepole.plans.migration import import_tables, importable
 from ridgepole.plans.repair import repair_and_rescore
 from ridgepole.plans.snapshot import Manifest, ensure_snapshot, open_snapshot
 from ridgepole.sources.csv_files import read_extracts
@@ -38,9 +38,14 @@ def _set_up(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 @command("import", argument("folder", help="holds one <name>.parquet per table"))
-def _import(warehouse: Warehouse, options: Options) -> None:
-    """Copy existing tables into the warehouse tables that are still empty."""
-    import_tables(warehouse, Dataset(warehouse.spark, options.folder))
+def _import(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Copy the tables that a folder has into the warehouse tables that are still empty, and list those."""
+    data = Dataset(warehouse.spark, options.folder)
+    tables = importable(data)
+    if not tables:
+        raise EmptyInputError(f"{options.folder} holds none of the known tables")
+    import_tables(warehouse, data, tables)
+    return warehouse.inventory([spec.full_name for spec in tables])
 
 
 @command("snapshot", argument("extracts", help="a folder of CSV files"), argument("--force", action="store_true"))

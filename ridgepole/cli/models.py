@@ -11,7 +11,7 @@ from ridgepole.operators.champions import DEFAULT_REASON, PromotionRule, compare
 from ridgepole.operators.runs import rank_runs
 from ridgepole.operators.windows import Windows, rolling_windows
 from ridgepole.plans import promotion, training
-from ridgepole.plans.classifier import ClassifierJob, ClassifierReport
+from ridgepole.plans.classifier import ClassifierJob, ClassifierReport, train_from_csv
 from ridgepole.plans.training import Recipe, TrainingReport
 from ridgepole.sources.layout import PREDICTION_LOG, REGISTRY
 from ridgepole.sources.warehouse import Warehouse
@@ -76,6 +76,17 @@ def _classify(warehouse: Warehouse, options: Options) -> ClassifierReport:
     return ClassifierJob(warehouse.spark, options.folder).run(warehouse.spark.read.parquet(options.samples))
 
 
+@command(
+    "train-classifier",
+    argument("samples", help="CSV files with a header"),
+    argument("folder", help="where the model is saved"),
+    argument("--label", default="target", help="the column of whole-number classes; all others are features"),
+)
+def _train_classifier(warehouse: Warehouse, options: Options) -> dict[str, float]:
+    """Train a classifier on all rows of any numeric CSV files."""
+    return {"train_accuracy": train_from_csv(warehouse.spark, options.samples, options.folder, options.label)}
+
+
 @command("rank", argument("run_ids", nargs="*", help="by default, all logged runs"))
 def _rank(warehouse: Warehouse, options: Options) -> DataFrame:
     """Rank runs by their error in price units."""

@@ -9,6 +9,10 @@ class MissingColumnsError(RidgepoleError):
     """An input lacks columns that the job needs."""
 
 
+class ColumnTypeError(RidgepoleError):
+    """A column does not hold the kind of values that the job needs."""
+
+
 class MissingTablesError(RidgepoleError):
     """The warehouse lacks tables that the job writes to."""
 
@@ -22,7 +26,7 @@ class NullKeyError(RidgepoleError):
 
 
 class EmptyInputError(RidgepoleError):
-    """There are too few usable rows to fit or validate a model."""
+    """A job lacks its input, or has too few usable rows to fit or validate a model."""
 
 
 class UnknownTargetError(RidgepoleError):

@@ -3,6 +3,8 @@
 All joins are on the full key, which spreads evenly however many rows one day or one house has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +65,19 @@ def observed_errors(gold: DataFrame, raw: DataFrame) -> DataFrame:
     return pairs.withColumn("error", F.col("predicted_medv") - F.col(PRICE))
 
 
-def production_error(gold: DataFrame, raw: DataFrame) -> DataFrame:
-    """Error and bias of published predictions per day, and pooled over the calendar week that ends with it."""
-    daily = observed_errors(gold, raw).groupBy(DAY).agg(
+def error_sums(errors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, `n_rows` and three sums of `error`. Unlike means, they can be added up over days."""
+    return errors.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.sum("error").alias("error_sum"),
         F.expr("sum(abs(error)) AS absolute_sum"),
         F.expr("sum(error * error) AS squared_sum"),
     )
+
+
+def production_error(gold: DataFrame, raw: DataFrame) -> DataFrame:
+    """Error and bias of published predictions per day, and pooled over the calendar week that ends with it."""
+    daily = error_sums(observed_errors(gold, raw), [DAY])
     # A day's sums are handed to itself, at age 0, and to each later day whose week includes it.
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))
     weeks = spread.groupBy(F.date_add(DAY, "age").alias(DAY)).agg(

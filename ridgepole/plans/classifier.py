@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgepole.errors import ColumnTypeError
 from ridgepole.frames import collect_bounded, union_all
 from ridgepole.models.logistic import fit_logistic
 from ridgepole.models.store import load_classifier, save_classifier
@@ -17,7 +18,7 @@ from ridgepole.operators.metrics import accuracy, classification_report
 from ridgepole.operators.sampling import SEED, stratified_split
 from ridgepole.schemas import DOUBLE, FLOWER_MEASURES, INT, LONG, record
 from ridgepole.session import run_together
-from ridgepole.sources.csv_files import read_written_csv, write_csv
+from ridgepole.sources.csv_files import kind_of, read_written_csv, scan_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,20 @@ class ClassifierReport:
     test_report: list[dict[str, Any]]
 
 
+def train_from_csv(spark: SparkSession, path: str, location: str, label: str = "target") -> float:
+    """Fit on CSV files whose every other column is a feature, save the model, and return its accuracy on them."""
+    rows = scan_csv(spark, path)
+    features = [name for name in rows.columns if name != label]
+    samples = require_columns(rows, [label, *features], path)
+    textual = [column.name for column in samples.schema if kind_of(column.dataType) == "text"]
+    if textual:
+        raise ColumnTypeError(f"{path}: columns with more than numbers: {', '.join(textual)}")
+    model = fit_logistic(samples, features, label)
+    save_classifier(spark, location, model)
+    judged = samples.select(samples[0].alias("truth"), model.most_probable_class().alias("guess"))
+    return accuracy(judged, "truth", "guess").first().accuracy
+
+
 class ClassifierJob:
     """Three steps that hand over through files in a new `folder`, so that each can run as a task of its own."""
 

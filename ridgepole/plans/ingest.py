@@ -96,8 +96,7 @@ def backfill_days(
 ) -> FillReport:
     """Fill each day without a raw row with a sample of the snapshot that depends on seed and date only."""
     missing = _days_without_raw_rows(warehouse, period)
-    if missing:
-        insert_samples(warehouse, snapshot, missing, sample_size, seed)
+    insert_samples(warehouse, snapshot, missing, sample_size, seed)
     filled = sorted(set(missing) & set(warehouse.table(RAW).days()))
     return _reported("Raw backfill", FillReport(len(period.days()), len(missing), filled))
 
@@ -111,6 +110,8 @@ def insert_samples(
 ) -> None:
     """Add each day's sample of the snapshot to the raw table, except for houses that the day already has."""
     houses = conform(snapshot, SNAPSHOT, "The snapshot")
+    if not days:
+        return
     stored = warehouse.table(RAW).read().where(among_days(days))
     with Scratch(warehouse.spark) as scratch:
         drawn = houses_for_days(houses, days, sample_size, seed, scratch).join(stored, list(KEY), "left_anti")

@@ -2,45 +2,59 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgepole.operators.columns import derive_features
 from ridgepole.session import run_together
-from ridgepole.sources import layout
+from ridgepole.sources import files, layout
 from ridgepole.sources.dataset import Dataset
 from ridgepole.sources.table import TableSpec
 from ridgepole.sources.warehouse import Warehouse
 
 
-def _raw_without_lineage(data: Dataset) -> DataFrame:
-    return data.raw().withColumns({column.name: F.lit(None).cast(column.dataType) for column in layout.LINEAGE})
+class Origin(NamedTuple):
+    """The dataset's table from which a warehouse table starts, and how its rows get the columns they lack."""
 
+    table: str
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-def _first_versions(data: Dataset) -> DataFrame:
-    return data.gold().withColumn("version_no", F.lit(1))
 
+def _without_lineage(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({column.name: F.lit(None).cast(column.dataType) for column in layout.LINEAGE})
 
-ORIGINS: dict[TableSpec, Callable[[Dataset], DataFrame]] = {
-    layout.RAW: _raw_without_lineage,
-    layout.FEATURE_STORE: Dataset.features,
-    layout.BRONZE: Dataset.features,
-    layout.GOLD: Dataset.gold,
-    layout.SERVING: Dataset.gold,
-    layout.PREDICTION_HISTORY: _first_versions,
-    layout.PREDICTION_LOG: Dataset.prediction_log,
-    layout.REGISTRY: Dataset.registry,
-    layout.ARTIFACTS: Dataset.artifacts,
-    layout.CHAMPIONS: Dataset.champions,
+
+def _as_first_versions(gold: DataFrame) -> DataFrame:
+    return gold.withColumn("version_no", F.lit(1))
+
+
+ORIGINS = {
+    layout.RAW: Origin("daily_housing_raw", _without_lineage),
+    layout.FEATURE_STORE: Origin("daily_housing_raw", derive_features),
+    layout.BRONZE: Origin("daily_housing_raw", derive_features),
+    layout.GOLD: Origin("housing_predictions_daily"),
+    layout.SERVING: Origin("housing_predictions_daily"),
+    layout.PREDICTION_HISTORY: Origin("housing_predictions_daily", _as_first_versions),
+    layout.PREDICTION_LOG: Origin("validation_predictions"),
+    layout.REGISTRY: Origin("model_registry"),
+    layout.ARTIFACTS: Origin("model_artifacts"),
+    layout.CHAMPIONS: Origin("model_champion"),
 }
 
 
-def import_tables(warehouse: Warehouse, data: Dataset, tables: Sequence[TableSpec] = tuple(ORIGINS)) -> None:
+def importable(data: Dataset) -> list[TableSpec]:
+    """The warehouse tables whose origin the dataset has."""
+    return [spec for spec, origin in ORIGINS.items() if files.exists(data.spark, data.path(origin.table))]
+
+
+def import_tables(warehouse: Warehouse, data: Dataset, tables: Sequence[TableSpec]) -> None:
     """Create the tables, and copy the dataset's rows as they are into those that are still empty."""
 
     def fill(spec: TableSpec) -> None:
-        table = warehouse.table(spec)
-        if spec in ORIGINS and table.read().isEmpty():
-            table.append(ORIGINS[spec](data))
+        table, origin = warehouse.table(spec), ORIGINS.get(spec)
+        if origin and table.read().isEmpty():
+            table.append(origin.complete(data.read(origin.table)))
 
     run_together(warehouse.spark, *(partial(fill, spec) for spec in dict.fromkeys(tables)))

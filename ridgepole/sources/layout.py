@@ -66,6 +66,12 @@ OUTCOMES = TableSpec(
     (*KEY, "side"),
     DAY,
 )
+DAILY_ERRORS = TableSpec(
+    "live",
+    "daily_errors",
+    record(run_date=DATE, champion_run_id=TEXT, n_rows=LONG, error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE),
+    (DAY, "champion_run_id"),
+)
 WEEKLY_ERRORS = TableSpec(
     "live",
     "weekly_errors",
@@ -76,6 +82,6 @@ WEEKLY_ERRORS = TableSpec(
 RUN_LOG = (PREDICTION_LOG, METRICS, REGISTRY)
 MODEL_TABLES = (CHAMPIONS, REGISTRY, ARTIFACTS)
 CORE_TABLES = (BRONZE, GOLD, *RUN_LOG, CHAMPIONS)
-LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, DELIVERIES, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS)
+LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, DELIVERIES, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, DAILY_ERRORS, WEEKLY_ERRORS)
 ALL_TABLES = (RAW, REJECTED, FEATURE_STORE, REPAIRS, *CORE_TABLES, PREDICTION_HISTORY, SERVING, ARTIFACTS, *LIVE_TABLES)
 TABLES = {spec.full_name: spec for spec in ALL_TABLES}

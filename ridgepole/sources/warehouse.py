@@ -122,10 +122,10 @@ class Warehouse:
         self.create_view(TARGET_TODAY_VIEW, f"SELECT {', '.join((*KEY, PRICE))} {source}")
 
     def set_up(self, tables: tuple[TableSpec, ...] = ALL_TABLES) -> None:
-        """Create the layers, tables and views that are absent. Repeating it loses nothing."""
+        """Create the layers, tables, columns and views that are absent. Repeating it loses nothing."""
         self._created.clear()
         for spec in tables:
-            self.table(spec)
+            self.table(spec).add_missing_columns(spec.schema)
         self.create_scoring_view()
         self.create_today_views()
 

@@ -1,8 +1,11 @@
 """Loading, deriving and scoring deliveries as they arrive."""
 
 import logging
+import time
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +25,9 @@ from ridgepole.streaming.runner import Pace, read_inbox, start_stream
 
 log = logging.getLogger(__name__)
 
+# Seconds between the attempts to look up the champion.
+LOOKUP_PAUSES = (0.5, 1, 2, 4, 8)
+
 
 def stream_ingest(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each key to the raw table when it first arrives. Later deliveries of it are ignored."""
@@ -44,7 +50,7 @@ def stream_scoring(
     """Keep the prediction for each key's highest delivery. It does not start without a usable champion.
 
     With `follow_promotions`, each micro-batch is scored by the champion of its moment. If that one cannot
-    score, the stream warns and goes on with the last that could.
+    score, the stream warns and goes on with the last that could. If there is none any more, the stream stops.
     """
     champion = active_champion(warehouse)
 
@@ -71,7 +77,18 @@ def _keep_latest(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, latest
 
 def _current_or(fallback: Champion, warehouse: Warehouse) -> Champion:
     try:
-        return active_champion(warehouse)
-    except (NoChampionError, UnknownTargetError, UnusableModelError) as problem:
+        return _settled_champion(warehouse)
+    except (UnknownTargetError, UnusableModelError) as problem:
         log.warning("%s; run %s goes on scoring", problem, fallback.run_id)
         return fallback
+
+
+def _settled_champion(warehouse: Warehouse) -> Champion:
+    """A promotion replaces the files of the history, so a lookup that overlaps it may fail or find no row."""
+    for pause in LOOKUP_PAUSES:
+        try:
+            return active_champion(warehouse)
+        except (NoChampionError, PySparkException, Py4JJavaError) as problem:
+            log.info("Looking up the champion again in %s s, after a %s", pause, type(problem).__name__)
+            time.sleep(pause)
+    return active_champion(warehouse)

@@ -1,20 +1,17 @@
 """Live checks: what has been delivered per day, and how wrong the predictions turn out to be."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgepole import schemas
-from ridgepole.functions.dates import ONE_DAY, among_days
+from ridgepole.functions.dates import among_days
 from ridgepole.operators.columns import drop_incomplete
 from ridgepole.operators.keys import has_null_key
-from ridgepole.operators.metrics import error_measures
 from ridgepole.operators.profiling import feed_quality
-from ridgepole.operators.windows import WEEK_DAYS
+from ridgepole.operators.reconciliation import error_sums, observed_errors
 from ridgepole.schemas import DAY, HOUSE, KEY, PRICE
-from ridgepole.sources.layout import DATE_COVERAGE, DELIVERIES, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS
+from ridgepole.sources.layout import DAILY_ERRORS, DATE_COVERAGE, DELIVERIES, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS
 from ridgepole.sources.table import Table
 from ridgepole.sources.warehouse import Warehouse
 from ridgepole.streaming.runner import Pace, read_inbox, start_stream
@@ -34,14 +31,14 @@ def stream_date_coverage(warehouse: Warehouse, inbox: str, pace: Pace = Pace())
 
     def handle(batch: DataFrame) -> None:
         deliveries = warehouse.table(DELIVERIES)
-        touched = deliveries.insert_new(batch.where(F.col(DAY).isNotNull())).days
-        counts = deliveries.read().where(among_days(touched)).groupBy(DAY).agg(
+        touched = among_days(deliveries.insert_new(batch.where(F.col(DAY).isNotNull())).days)
+        counts = deliveries.read().where(touched).groupBy(DAY).agg(
             F.count("*").alias("deliveries"),
             F.count_distinct(HOUSE).alias("houses"),
             F.count_if(F.col("received_at").cast("date") > F.col(DAY)).alias("late_deliveries"),
             F.max("received_at").alias("last_received_at"),
         )
-        _refresh(warehouse.table(DATE_COVERAGE), counts, among_days(touched))
+        _refresh(warehouse.table(DATE_COVERAGE), counts, touched)
 
     feed = read_inbox(warehouse.spark, inbox, schemas.FEED, pace)
     return start_stream(warehouse, "date_coverage", feed, handle, pace)
@@ -58,10 +55,10 @@ def stream_prediction_error(
     sides = predicted.unionByName(observed, allowMissingColumns=True)
 
     def handle(batch: DataFrame) -> None:
-        outcomes = warehouse.table(OUTCOMES)
-        weeks = _whole_weeks(outcomes.insert_new(batch).days)
-        errors = _weekly_errors(outcomes.read().where(among_days(weeks)))
-        _refresh(warehouse.table(WEEKLY_ERRORS), errors, among_days(weeks, "week_start"))
+        outcomes, daily = warehouse.table(OUTCOMES), warehouse.table(DAILY_ERRORS)
+        touched = among_days(outcomes.insert_new(batch).days)
+        _refresh(daily, _daily_errors(outcomes.read().where(touched)), touched)
+        warehouse.table(WEEKLY_ERRORS).replace_all(_weekly_errors(daily.read()))
 
     usable = drop_incomplete(sides.where(~has_null_key()), ["value"])
     return start_stream(warehouse, "prediction_error", usable, handle, pace)
@@ -72,13 +69,15 @@ def _refresh(summary: Table, recomputed: DataFrame, stale: Column) -> None:
     summary.replace_all(summary.read().where(~stale).unionByName(recomputed))
 
 
-def _whole_weeks(days: list[date]) -> list[date]:
-    return sorted({day + (offset - day.weekday()) * ONE_DAY for day in days for offset in range(WEEK_DAYS)})
+def _daily_errors(outcomes: DataFrame) -> DataFrame:
+    predicted = outcomes.where("side = 'predicted'").withColumnRenamed("value", "predicted_medv")
+    observed = outcomes.where("side = 'observed'").withColumnRenamed("value", PRICE)
+    return error_sums(observed_errors(predicted, observed), DAILY_ERRORS.key)
 
 
-def _weekly_errors(outcomes: DataFrame) -> DataFrame:
-    observed = outcomes.where("side = 'observed'").select(*KEY, F.col("value").alias(PRICE))
-    pairs = outcomes.where("side = 'predicted'").join(observed, list(KEY))
-    return pairs.groupBy(F.date_sub(DAY, F.weekday(DAY)).alias("week_start"), "champion_run_id").agg(
-        F.count("*").alias("n_rows"), *error_measures(f"value - {PRICE}")
+def _weekly_errors(daily: DataFrame) -> DataFrame:
+    return daily.groupBy(F.date_sub(DAY, F.weekday(DAY)).alias("week_start"), "champion_run_id").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(absolute_sum) / sum(n_rows) AS mae"),
+        F.expr("sqrt(sum(squared_sum) / sum(n_rows)) AS rmse"),
     )

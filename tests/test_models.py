@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgepole.errors import EmptyInputError, UnusableModelError
+from ridgepole.errors import ColumnTypeError, EmptyInputError, UnusableModelError
 from ridgepole.frames import local_frame
 from ridgepole.models import regression
 from ridgepole.models.linear import LinearModel, Term, predict, predict_with_each
 from ridgepole.models.logistic import fit_logistic
-from ridgepole.models.store import Run, load_model, save_model
+from ridgepole.models.store import Run, load_classifier, load_model, save_model
 from ridgepole.models.summaries import Moments, moments_by
-from ridgepole.plans.classifier import ClassifierJob
+from ridgepole.plans.classifier import ClassifierJob, train_from_csv
 from ridgepole.queries import training
 from ridgepole.schemas import DOUBLE, FLOWER_MEASURES, record
 from ridgepole.sources.dataset import Dataset
@@ -207,3 +207,14 @@ def test_classifier_steps_hand_over_through_files(spark, small_dir, tmp_path):
     assert report.test_report[3]["f1_score"] == pytest.approx(report.accuracy["test"])
     assert next((tmp_path / "test.csv").glob("*.csv")).read_text().startswith("sample_id,sepal_length,")
     assert ClassifierJob(spark, str(tmp_path)).evaluate().accuracy == report.accuracy
+
+
+def test_a_classifier_learns_from_any_numeric_csv_file(spark, tmp_path):
+    samples, location = tmp_path / "samples.csv", str(tmp_path / "model")
+    samples.write_text("length (cm),kind,no. of petals\n1.0,0,3\n1.5,0,4\n9.0,7,3\n9.5,7,4\n,0,3\n")
+    assert train_from_csv(spark, str(samples), location, label="kind") == 1.0
+    assert load_classifier(spark, location).features == ["length (cm)", "no. of petals"]
+
+    samples.write_text("length,kind\nshort,0\nlong,1\n")
+    with pytest.raises(ColumnTypeError, match="length"):
+        train_from_csv(spark, str(samples), location, label="kind")

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from ridgepole import schemas
 from ridgepole.errors import NoChampionError
-from ridgepole.plans.promotion import promote
+from ridgepole.models.champion import resolve_champion
+from ridgepole.plans.promotion import promote, retire_champion
 from ridgepole.sources import layout
 from ridgepole.streaming import feed, monitors
 from ridgepole.streaming.runner import Pace
@@ -89,6 +90,39 @@ def test_a_running_stream_follows_promotions_but_not_to_a_broken_model(warehouse
     assert_rows(scored, [(0, "first", 1.0), (1, "second", 11.0), (2, "second", 11.0)])
 
 
+def test_a_lookup_that_collides_with_a_promotion_is_repeated(warehouse, inbox, monkeypatch):
+    def overtaken(warehouse):
+        monkeypatch.undo()
+        stale = [warehouse.table(spec).read() for spec in layout.MODEL_TABLES]
+        promote(warehouse, "second")
+        return resolve_champion(*stale)
+
+    install_champion(warehouse)
+    register(warehouse, artifact("second"))
+    running = feed.stream_scoring(warehouse, inbox.folder, Pace(interval="100 milliseconds"))
+    try:
+        monkeypatch.setattr(feed, "active_champion", overtaken)
+        inbox.drop(delivery(1, 1, 1))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(warehouse.table(layout.LIVE_GOLD).read().select("champion_run_id"), [("second",)])
+
+
+def test_a_retired_champion_scores_no_further_batch(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(feed, "LOOKUP_PAUSES", (0,))
+    install_champion(warehouse)
+    running = feed.stream_scoring(warehouse, inbox.folder, Pace(interval="100 milliseconds"))
+    try:
+        retire_champion(warehouse)
+        inbox.drop(delivery(1, 1, 1))
+        with pytest.raises(StreamingQueryException, match="NoChampionError"):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert warehouse.table(layout.LIVE_GOLD).read().isEmpty()
+
+
 def test_coverage_counts_a_delivery_once_however_far_apart_its_copies_come(warehouse, inbox, monkeypatch):
     late = datetime.combine(day(2), time.min)
     inbox.drop(delivery(1, 1, 1, received_at=late), delivery(2, 1, None), delivery(3, 2, 1), delivery(4, None, 1))

@@ -1,5 +1,6 @@
 """Keyed writes on catalog tables, in both layouts and across stops."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -134,6 +135,12 @@ def test_columns_are_added_once_and_old_rows_read_null(spark, any_warehouse):
     assert_rows(table.read(), [*((*row, None) for row in STORED), (day(1), 7, 1.0, 1, "new")])
 
 
+def test_setting_up_gives_an_older_table_its_declared_columns(spark, warehouse):
+    table = filled(warehouse)
+    warehouse.set_up((replace(PRICES, schema=joined(PRICES.schema, record(note=TEXT))),))
+    assert_rows(spark.table(table.name).select("note"), [(None,)] * len(STORED))
+
+
 def test_a_reopened_warehouse_keeps_its_layout_and_rows(spark, any_warehouse):
     filled(any_warehouse)
     other_layout = not any_warehouse.partitioned
