@@ -4,12 +4,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ridgepole.cli.options import FEED, INTERVAL, PERIOD, Commands, Options, argument, database_in, period_of
+from ridgepole.cli.options import (
+    EXPLICIT_PERIOD,
+    FEED,
+    INTERVAL,
+    PERIOD,
+    Commands,
+    Options,
+    argument,
+    database_in,
+    period_of,
+)
 from ridgepole.errors import EmptyInputError
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED
 from ridgepole.plans import ingest
 from ridgepole.plans.migration import import_tables, importable
-from ridgepole.plans.repair import repair_and_rescore
+from ridgepole.plans.repair import rebuild_features, repair_and_rescore
 from ridgepole.plans.snapshot import Manifest, ensure_snapshot, open_snapshot
 from ridgepole.sources.csv_files import read_extracts
 from ridgepole.sources.dataset import Dataset
@@ -103,6 +113,12 @@ def _repair(warehouse: Warehouse, options: Options) -> dict[str, int]:
     return {"repaired_keys": repair_and_rescore(warehouse, warehouse.spark.read.parquet(options.feed))}
 
 
+@command("rebuild", *EXPLICIT_PERIOD)
+def _rebuild(warehouse: Warehouse, options: Options) -> dict[str, int]:
+    """Derive the features of a date range anew from the raw table, in bronze too."""
+    return {"rebuilt_rows": rebuild_features(warehouse, period_of(options))}
+
+
 @command("stream", argument("kind", choices=FEED_STREAMS), argument("inbox"), INTERVAL)
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Process the deliveries that are dropped into a folder."""

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ridgepole.cli.options import Commands, Options, argument, day_or_today
+from ridgepole.cli.options import Commands, Options, argument, named_day
 from ridgepole.functions.dates import DateRange
 from ridgepole.operators.champions import DEFAULT_REASON, PromotionRule, compare_runs
 from ridgepole.operators.runs import rank_runs
@@ -18,8 +18,8 @@ from ridgepole.sources.warehouse import Warehouse
 
 command = Commands()
 
-ANCHOR = argument("--anchor", type=day_or_today, default="today", help="the day after the validation week")
-HOLDOUT = argument("valid_from", type=day_or_today, help="train before this day and validate from it on")
+ANCHOR = argument("--anchor", type=named_day, default="today", help="the day after the validation week")
+HOLDOUT = argument("valid_from", type=named_day, help="train before this day and validate from it on")
 IMPROVEMENT = argument("--improvement", type=float, default=PromotionRule.improvement)
 RECIPE = (
     argument("--model-name"),
@@ -31,8 +31,8 @@ RECIPE = (
 
 @command(
     "train-windowed",
-    argument("--train", nargs=2, type=day_or_today, required=True, metavar=("START", "END")),
-    argument("--valid", nargs=2, type=day_or_today, required=True, metavar=("START", "END")),
+    argument("--train", nargs=2, type=named_day, required=True, metavar=("START", "END")),
+    argument("--valid", nargs=2, type=named_day, required=True, metavar=("START", "END")),
     argument("--dry-run", action="store_true", help="save the model but log nothing"),
     *RECIPE,
 )

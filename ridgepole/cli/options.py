@@ -7,7 +7,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from ridgepole.functions.dates import DateRange, utc_now
+from ridgepole.functions.dates import ONE_DAY, DateRange, utc_now
 from ridgepole.plans.ingest import HISTORY_START
 from ridgepole.sources.jdbc import Database
 from ridgepole.sources.warehouse import Warehouse
@@ -36,9 +36,10 @@ def argument(name: str, **settings: Any) -> Argument:
     return name, settings
 
 
-def day_or_today(text: str) -> date:
-    """An ISO date, or the word `today` for the current UTC date."""
-    return utc_now().date() if text == "today" else date.fromisoformat(text)
+def named_day(text: str) -> date:
+    """An ISO date, or `today` or `yesterday` by the UTC clock."""
+    today = utc_now().date()
+    return {"today": today, "yesterday": today - ONE_DAY}.get(text) or date.fromisoformat(text)
 
 
 def database_in(path: str) -> Database:
@@ -54,7 +55,7 @@ def period_of(options: Options) -> DateRange:
 FEED = argument("feed", help="Parquet files with deliveries")
 INTERVAL = argument("--interval", help='keep watching for files, for example every "1 minute"')
 PERIOD = (
-    argument("--start", type=day_or_today, default=HISTORY_START),
-    argument("--end", type=day_or_today, default="today"),
+    argument("--start", type=named_day, default=HISTORY_START),
+    argument("--end", type=named_day, default="today"),
 )
-EXPLICIT_PERIOD = argument("start", type=day_or_today), argument("end", type=day_or_today)
+EXPLICIT_PERIOD = argument("start", type=named_day), argument("end", type=named_day)

@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ridgepole.functions.dates import among_days, utc_now
+from ridgepole.functions.dates import DateRange, among_days, utc_now
 from ridgepole.operators.columns import conform, derive_features
 from ridgepole.operators.coverage import distinct_days
 from ridgepole.operators.reconciliation import find_repairs
@@ -17,7 +17,7 @@ from ridgepole.schemas import DELIVERY, FEED, KEY
 from ridgepole.session import run_together
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, GOLD, RAW, REPAIRS
 from ridgepole.sources.scratch import Scratch
-from ridgepole.sources.table import Table
+from ridgepole.sources.table import Table, checked_batch
 from ridgepole.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,20 @@ def repair_and_rescore(warehouse: Warehouse, feed: DataFrame, run_time: datetime
     return logged.offered
 
 
+def rebuild_features(warehouse: Warehouse, period: DateRange) -> int:
+    """Derive the period's features anew from the raw table, into both feature tables, and count the rows.
+
+    It carries over what the nightly load never looks at again: raw rows that were merged or streamed into
+    finished days, and days that were filled behind bronze's latest.
+    """
+    features, bronze = derive_features(warehouse.table(RAW).read().where(period.holds())), warehouse.table(BRONZE)
+    rebuilt = warehouse.table(FEATURE_STORE).upsert(features, unique=True)
+    # Days after bronze's latest are left to the sync, which would otherwise skip those in between.
+    latest = max(bronze.days(), default=date.min)
+    bronze.upsert(features.where(among_days(day for day in rebuilt.days if day <= latest)), unique=True)
+    return rebuilt.offered
+
+
 def _correct_held_days(features: Table, rows: DataFrame) -> None:
     """Days that the table lacks are left to the nightly load, to which a single row would make them look done."""
     features.upsert(rows.where(among_days(features.days())), unique=True)

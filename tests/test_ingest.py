@@ -7,6 +7,7 @@ from ridgepole.errors import MissingColumnsError
 from ridgepole.functions.dates import DateRange
 from ridgepole.plans import ingest
 from ridgepole.plans.ingest import FillReport, SyncReport
+from ridgepole.plans.repair import rebuild_features
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW, REJECTED
 from tests.builders import NOON, Stopped, day, delivery, frame, house, stop_before_writing, store
 from tests.compare import assert_rows
@@ -98,6 +99,16 @@ def test_sync_takes_only_new_keys_from_the_latest_day_on(any_warehouse):
     assert ingest.sync_bronze(any_warehouse, DateRange(day(1), day(4))) == SyncReport(day(6), "noop", 0, 0, 0)
 
 
+def test_a_rebuild_carries_over_what_the_nightly_load_has_passed(spark, started, feed):
+    ingest.daily_ingest(started, feed, WEEK)
+    merged = frame(spark, schemas.FEED, delivery(8, 0, 1), delivery(9, 1, 1, medv=None), delivery(10, 6, 1))
+    ingest.upsert_deliveries(started, merged)
+    assert rebuild_features(started, DateRange(day(0), day(7))) == 5
+    up_to_the_mark = [(day(0), 1, 1.0), (day(1), 1, None), *LOADED[1:]]
+    assert_rows(prices(started, BRONZE), up_to_the_mark)
+    assert_rows(prices(started, FEATURE_STORE), [*up_to_the_mark, (day(6), 1, 1.0)])
+
+
 def test_a_sync_that_stopped_with_only_a_later_day_in_place_leaves_no_gap(any_warehouse, monkeypatch):
     store(any_warehouse, FEATURE_STORE, *(house(number, house_id) for number in (1, 2, 3) for house_id in (1, 2)))
     stop_before_writing(monkeypatch, BRONZE)
