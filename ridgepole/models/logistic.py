@@ -5,8 +5,11 @@ reach the exact minimiser, where a first-order method needs several times as man
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +31,13 @@ MAX_PASSES = 1000
 # The curvature is a square matrix with a line per coefficient, and every task holds one.
 MAX_COEFFICIENTS = 512
 
-# Near the minimum each step squares the error, so what remains after a step this small is negligible.
-LAST_STEP = 1e-5
+# Near the minimum each step squares the error, so little remains after one that moves no score further than this.
+LAST_STEP = 3e-4
 
+# A loss that rises by less than this share counts as unchanged.
+LOSS_ROUNDING = 1e-12
+
+# How much of the scatter of all rows the first guess adds to that within the classes.
 OVERALL_SHARE = 0.02
 
 
@@ -89,32 +96,58 @@ def fit_logistic(
     return LogisticModel(list(features), classes, coefficients.tolist(), converged)
 
 
-def _descend(
-    samples: DataFrame, by_class: Mapping[int, Moments], penalty: float, max_passes: int
-) -> tuple[np.ndarray, bool]:
-    """Step from zero to a first guess and on by Newton's method, halving any step that would raise the loss."""
-    count = sum(moments.count for moments in by_class.values())
-    step = _discriminant(list(by_class.values()))
-    best, best_loss = np.zeros_like(step), count * np.log(len(by_class))
-    penalties = np.full_like(step, penalty)
+class _Progress(NamedTuple):
+    coefficients: np.ndarray
+    converged: bool
+
+
+def _descend(samples: DataFrame, by_class: Mapping[int, Moments], penalty: float, max_passes: int) -> _Progress:
+    """The coefficients reached within the passes, and whether they are the minimiser.
+
+    Starting at the discriminant halves the passes if classes overlap. If they lie far apart it can overshoot
+    onto a plateau, which a step that raises the loss betrays; the class shares are then the safer start.
+    """
+    newton, moments = partial(_newton_passes, samples, by_class, penalty), list(by_class.values())
+    passes = chain(newton(_discriminant(moments), persistent=False), newton(_class_shares(moments), persistent=True))
+    return next(state for number, state in enumerate(passes, start=1) if state.converged or number >= max_passes)
+
+
+def _newton_passes(
+    samples: DataFrame, by_class: Mapping[int, Moments], penalty: float, start: np.ndarray, persistent: bool
+) -> Iterator[_Progress]:
+    """The progress after each pass. A step that raises the loss ends it, or is halved if `persistent`."""
+    everyone = pooled(by_class.values())
+    largest_inputs = np.array([1.0, *np.maximum(-everyone.low, everyone.high)])
+    penalties = np.full_like(start, penalty)
     penalties[:, 0] = 0.0
-    # Adding one amount to all classes changes no probability. Stiffening that direction keeps the system
-    # solvable and the coefficients summing to zero, and leaves the step in all other directions as it is.
-    common_shift = count * np.kron(np.ones((len(by_class), len(by_class))), np.eye(step.shape[1]))
-    for _ in range(max_passes):
+    best, best_loss, step, improved = start, np.inf, np.zeros_like(start), True
+    while improved or persistent:
         trial = best + step
         sums = _loss_sums(samples, list(by_class), trial)
         loss = sums["loss"] + (penalties * trial**2).sum() / 2
-        if not loss <= best_loss * (1 + 1e-12):
-            step /= 2
-            continue
-        best, best_loss = trial, loss
-        gradient = sums["gradient"] + penalties * best
-        curvature = sums["curvature"] + np.diag(penalties.ravel()) + common_shift
-        step = -np.linalg.solve(curvature, gradient.ravel()).reshape(step.shape)
-        if np.all(np.abs(step) <= LAST_STEP * (1 + np.abs(best))):
-            return best + step, True
-    return best, False
+        if improved := loss <= best_loss + LOSS_ROUNDING * (1 + best_loss):
+            best, best_loss = trial, loss
+            step = _newton_step(sums["gradient"] + penalties * best, sums["curvature"] + np.diag(penalties.ravel()))
+        else:
+            step = step / 2
+        converged = bool(improved and np.all(np.abs(step) @ largest_inputs <= LAST_STEP))
+        yield _Progress(best + step if converged else best, converged)
+
+
+def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    # Adding one amount to all classes changes no probability. Stiffening that direction keeps the coefficients
+    # summing to zero, and a trace of stiffness in all others keeps the system solvable on a plateau.
+    classes = len(gradient)
+    stiffness = 1 + curvature.diagonal().reshape(gradient.shape).mean(axis=0)
+    stiffened = curvature + np.kron(1 + 1e-15 * np.eye(classes), np.diag(stiffness))
+    return -np.linalg.solve(stiffened, gradient.ravel()).reshape(gradient.shape)
+
+
+def _class_shares(classes: Sequence[Moments]) -> np.ndarray:
+    """The coefficients that ignore the features and give each class its share of the rows."""
+    coefficients = np.zeros((len(classes), 1 + len(classes[0].mean)))
+    coefficients[:, 0] = np.log([moments.count for moments in classes])
+    return coefficients - coefficients.mean(axis=0)
 
 
 def _discriminant(classes: Sequence[Moments]) -> np.ndarray:

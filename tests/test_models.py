@@ -154,15 +154,20 @@ def gradient_at(coefficients, classes, values, labels):
 
 @pytest.mark.parametrize(
     ("centres", "sizes"),
-    [([0, 1, 2], [200, 100, 3]), ([0, 500], [50, 50]), ([1e4, 1e4 + 1, 9e4], [80, 80, 80]), ([0, 0], [1, 1])],
-    ids=["overlapping", "separable", "one_class_far_off", "two_rows"],
+    [
+        pytest.param([0, 1, 2], [200, 100, 3], id="overlapping"),
+        pytest.param([0, 500], [50, 50], id="separable"),
+        pytest.param([0, 300], [3000, 5], id="rare_and_separable"),
+        pytest.param([1e4, 1e4 + 1, 9e4], [80, 80, 80], id="one_class_far_off"),
+        pytest.param([0, 0], [1, 1], id="two_rows"),
+    ],
 )
-def test_logistic_fit_reaches_the_minimum(spark, centres, sizes):
+def test_logistic_fit_reaches_the_minimum_in_few_passes(spark, centres, sizes):
     labels = np.repeat(np.arange(len(sizes)) * 3, sizes)
     random = np.random.default_rng(3)
     telling, noise = random.normal(np.repeat(centres, sizes)), random.normal(size=len(labels))
     values = np.column_stack([telling, noise, np.full(len(labels), 2)])
-    model = fit_logistic(table(spark, np.column_stack([values, labels])), NAMES, "y")
+    model = fit_logistic(table(spark, np.column_stack([values, labels])), NAMES, "y", max_passes=30)
     assert model.converged
     np.testing.assert_allclose(gradient_at(model.coefficients, model.classes, values, labels), 0, atol=1e-4)
     np.testing.assert_allclose(np.sum(model.coefficients, axis=0), 0, atol=1e-8)
