@@ -14,6 +14,7 @@ from ridgepole.cli import checks, loading, models, publishing
 from ridgepole.cli.options import Options, database_in
 from ridgepole.errors import RidgepoleError
 from ridgepole.frames import collect_bounded
+from ridgepole.plans.deployment import declare_view
 from ridgepole.session import build_session
 from ridgepole.sources.jdbc import DatabaseTable
 from ridgepole.sources.layout import SERVING
@@ -59,6 +60,8 @@ def _open_warehouse(spark: SparkSession, options: Options) -> Warehouse:
         spark, options.warehouse, prefix=options.prefix, partitioned=not options.small, serving=serving
     )
     warehouse.set_up()
+    for view in publishing.VIEWS.values():
+        declare_view(warehouse, view)
     return warehouse
 
 

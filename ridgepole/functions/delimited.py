@@ -46,4 +46,6 @@ def number_sql(field: str, whole: bool) -> str:
     The pattern keeps out what a bare cast would let in, such as `NaN`, `1d` or hexadecimal.
     """
     number, kind = (_WHOLE, "INT") if whole else (_DECIMAL, "DOUBLE")
-    return rf"""try_cast(regexp_extract({field}, r'\A("?) *+({number}) *+\1 *+\z', 2) AS {kind})"""
+    digits = rf"""regexp_extract({field}, r'\A("?) *+({number}) *+\1 *+\z', 2)"""
+    # A cast that fails costs an exception, so empty text must not reach it.
+    return f"try_cast(nullif({digits}, '') AS {kind})"

@@ -50,8 +50,7 @@ def deploy_view(warehouse: Warehouse, view: ScoringView, source: str = SCORING_V
     metadata = {"model_path": saved.model_path, "source": source, "view": view.name, "expression_file": expression_file}
     files.write_text(warehouse.spark, expression_file, expression + "\n")
     files.write_json(warehouse.spark, warehouse.path(f"views/{view.name}.json"), metadata)
-    columns = f"{', '.join(KEY)}, {expression} AS {quoted(view.column)}"
-    warehouse.create_view(view.name, f"SELECT {columns} FROM {warehouse.catalog_name(source)}")
+    declare_view(warehouse, view)
 
     # Ranking the whole view would score every stored row.
     recent = latest_days_holding(warehouse.read(view.name), PREVIEW_ROWS)
@@ -60,6 +59,15 @@ def deploy_view(warehouse: Warehouse, view: ScoringView, source: str = SCORING_V
     return preview
 
 
+def declare_view(warehouse: Warehouse, view: ScoringView) -> None:
+    """Put a view into the catalog as it was last deployed, if it ever was. A new catalog learns of it this way."""
+    metadata = files.read_json(warehouse.spark, warehouse.path(f"views/{view.name}.json"))
+    if metadata:
+        expression = files.read_text(warehouse.spark, metadata["expression_file"])
+        columns = f"{', '.join(KEY)}, {expression} AS {quoted(view.column)}"
+        warehouse.create_view(view.name, f"SELECT {columns} FROM {warehouse.catalog_name(metadata['source'])}")
+
+
 def write_formulas(artifacts: DataFrame, folder: str) -> None:
     """Write every sound model as a SQL formula over the unscaled features, into a folder that is new.
 

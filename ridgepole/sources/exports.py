@@ -53,6 +53,8 @@ def export_object(
     file_name = file_name or f"{parts[2]}.{file_format}"
     if not _FILE_NAME.fullmatch(file_name):
         raise ExportError(f"{file_name!r} is not a plain file name")
+    if not warehouse.spark.catalog.tableExists(warehouse.catalog_name(object_name)):
+        raise ExportError(f"There is no table or view {object_name}")
 
     rows = warehouse.read(object_name)
     path = _claim(warehouse.spark, f"{base_folder or warehouse.path('exports')}/{parts[1]}", file_name)
