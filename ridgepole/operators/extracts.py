@@ -41,15 +41,16 @@ def data_lines(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per line after the header of each file that has all expected columns.
 
     `line_no` counts a file's data lines from 1, `ragged` tells that the number of fields is not the header's,
-    and `places` holds the one-based field number of each expected column.
+    and `places` holds the zero-based field number of each expected column.
     """
+    places = F.transform(F.lit(list(expected)), lambda name: F.array_position("names", name).cast("int") - 1)
     # Spark would push a filter on the files, or the one it infers from an inner explode, down to the scan, and
     # so parse every text again for it.
     layouts = read_headers(extracts, expected).select(
         "file_id",
         F.when(F.size("missing") == 0, F.col("lines")).alias("lines"),
         F.size("names").alias("width"),
-        F.transform(F.lit(list(expected)), lambda name: F.array_position("names", name).cast("int")).alias("places"),
+        places.alias("places"),
     )
     lines = layouts.select("file_id", "width", "places", F.posexplode_outer("lines").alias("line_no", "line"))
     ragged = field_count(F.col("line")) != F.col("width")
@@ -58,8 +59,9 @@ def data_lines(extracts: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def typed_values(lines: DataFrame, schema: StructType, carry: Sequence[str] = ()) -> DataFrame:
     """The `carry` columns and the expected columns of well-formed lines. A cell that is no number is null."""
+    # Unlike indexing, `get` generates little enough code for the JVM to compile the method that parses a line.
     values = [
-        number_sql(f"element_at(fields, places[{place}])", isinstance(column.dataType, IntegralType))
+        number_sql(f"get(fields, get(places, {place}))", isinstance(column.dataType, IntegralType))
         + f" AS {quoted(column.name)}"
         for place, column in enumerate(schema)
     ]

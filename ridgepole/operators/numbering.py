@@ -20,13 +20,19 @@ STORED_STAMPS = ("id AS stored_id", "created_at AS stored_at")
 _MOST_RANGES = 2_000_000
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str, scratch: Scratch) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[str | Column], name: str, scratch: Scratch, even_rows: bool = False
+) -> DataFrame:
     """Add each row's zero-based place in the given order.
 
     Tasks sort and number ranges of similar size, and each range is then shifted by the rows before it. The
     numbered ranges are pinned, because Spark samples their borders anew each time it runs the plan.
+
+    Spark merges ranges that compress well, such as copies of one row. `even_rows` prevents that, for rows on which
+    much work follows.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    count = [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if even_rows else []
+    ranges = rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
     numbered = scratch.pin(
         ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

@@ -79,7 +79,8 @@ def ensure_snapshot(extracts: DataFrame, folder: str, source: str, force: bool =
     with Scratch(spark) as scratch:
         # Ragged lines sort last, so they leave no gap in the house numbers. Numbering also spreads the lines
         # evenly, so one long file does not leave its parsing to one task.
-        lines = with_position(data_lines(extracts, VALUES), ["ragged", "file_id", "line_no"], HOUSE, scratch)
+        order = ["ragged", "file_id", "line_no"]
+        lines = with_position(data_lines(extracts, VALUES), order, HOUSE, scratch, even_rows=True)
         houses, rejected_lines, refused_files = run_together(
             spark,
             lambda: store(typed_values(lines.where("NOT ragged"), VALUE_COLUMNS, carry=[HOUSE]), "houses"),

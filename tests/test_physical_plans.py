@@ -5,10 +5,14 @@ import re
 import pytest
 
 from ridgepole.functions.dates import DateRange
+from ridgepole.operators.extracts import data_lines, typed_values
+from ridgepole.operators.numbering import with_position
 from ridgepole.plans import ingest
 from ridgepole.plans.scoring import active_champion
 from ridgepole.queries import lifecycle, loading, monitoring, preparation, scoring, training
+from ridgepole.schemas import EXTRACTS, HOUSE, VALUE_COLUMNS, VALUES
 from ridgepole.sources.layout import GOLD, RAW, SCORING_VIEW
+from ridgepole.sources.scratch import Scratch
 from ridgepole.sources.table import Table
 from tests.builders import NOON, day, fill_bronze, frame, house, install_champion, store
 
@@ -42,6 +46,11 @@ def written(monkeypatch):
     return seen
 
 
+def longest_method(rows, plan_of):
+    rows.collect()
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -79,10 +88,16 @@ def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, small_dir, qu
     ],
 )
 def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir, query, plan_of):
-    result = query(spark, small_dir)
-    result.collect()
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
+    assert longest_method(query(spark, small_dir), plan_of) < COMPILED_METHOD_BYTES
+
+
+def test_one_long_file_is_parsed_by_many_tasks_in_compiled_code(spark, plan_of):
+    body = "\n".join([",".join(VALUES), *[",".join("1" * len(VALUES))] * 4000])
+    lines = data_lines(frame(spark, EXTRACTS, {"file_id": 1, "body": body}), VALUES)
+    numbered = with_position(lines, ["line_no"], HOUSE, Scratch(spark), even_rows=True)
+    houses = typed_values(numbered.where("NOT ragged"), VALUE_COLUMNS, carry=[HOUSE])
+    assert len(houses.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert longest_method(houses, plan_of) < COMPILED_METHOD_BYTES
 
 
 @pytest.mark.parametrize("query", [loading.key_violations, monitoring.feed_reconciliation])
