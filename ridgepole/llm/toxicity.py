@@ -23,6 +23,8 @@ from ridgepole.sources.scratch import Scratch
 MAX_SEVERITY = 0.5
 # A flagged text rises by one grade at each of these numbers of abusive words.
 GRADE_STEPS = (4, 12)
+# A word is abusive if it alone takes a text this share of the way to being called toxic.
+ABUSIVE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class Training:
     max_cells: int = 2_000_000
     min_trend: float = 3.0
     min_lift: float = 3.0
-    lasso: float = 0.5
-    ridge: float = 0.01
+    lasso: float = 0.2
+    ridge: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -103,15 +105,15 @@ def fit_severity_from_flags(
 ) -> SeverityModel:
     """Like `fit_severity`, for labels that only tell whether a document is toxic.
 
-    A first fit on the flags finds the abusive words: those that alone make a text more likely toxic than not.
-    Unflagged texts keep grade 0. Flagged ones get grade 1, plus one for each of `steps` that their number of abusive
-    words reaches.
+    A first fit on the flags finds the abusive words. Unflagged texts keep grade 0. Flagged ones get grade 1, plus one
+    for each of `steps` that their number of abusive words reaches.
     """
     examples = _examples(docs, labels, F.col(flag).cast("boolean"), training, key, text)
     flagging = _fitted(examples, training)
     if not flagging.thresholds:
         return flagging
-    abusive = np.array([flagging.weights.get(term, 0) > flagging.thresholds[0] for term in examples.terms], float)
+    least_weight = max(ABUSIVE_SHARE * flagging.thresholds[0], 0)
+    abusive = np.array([flagging.weights.get(term, 0) > least_weight for term in examples.terms], float)
     grades = examples.grades * (1 + np.searchsorted(steps, examples.counts.times(abusive), side="right"))
     return _fitted(replace(examples, grades=grades), training)
 
@@ -128,7 +130,9 @@ def score_toxicity(
     return scored.select(F.col("key").alias(key), "severity.*", toxic.alias("toxic"))
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel, max_severity: float = MAX_SEVERITY, text: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: SeverityModel, max_severity: float = MAX_SEVERITY, text: str = "text"
+) -> DataFrame:
     """The rows that `score_toxicity` does not call toxic, with all their columns."""
     return docs.where(model.severity(text)["expected_severity"] <= max_severity)
 
