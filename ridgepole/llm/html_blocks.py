@@ -3,13 +3,24 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # What a block carries: its text, the characters of it in links, how clearly the markup calls it content, its place,
 # and the first and last place of the element around it.
 BLOCK_TYPE = "struct<text: string, link_chars: int, mark: int, place: int, first: int, last: int>"
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
+# Whatever is left open runs to the end of the page, so no input makes this fail or read the page twice.
+_MARKUP = re.compile(
+    r"""<(?: !-- .*? (?:-->|\Z)
+           | (?P<raw>script|style|textarea|title) (?=[\s>]) .*? (?:</(?P=raw)[^>]*>?|\Z)
+           | (?P<closing>/?) (?P<tag>[a-z][^\s/>]*) (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+) >?
+           | [!?/] [^>]* >? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 # HTML elements: those that end a block, that have no end tag, that show no prose, and that surround an article.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -17,7 +28,7 @@ _BLOCK_TAGS = frozenset(
     "ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+_SILENT_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 # Words in a class or id that sites use for the same.
@@ -57,14 +68,20 @@ def cut_blocks(html: str) -> list[tuple]:
     A block without text stands at each edge of an element that the markup calls content. Broken markup is read as
     far as it goes: stray end tags are ignored, and open elements end with the page.
     """
-    cutter = _Cutter()
-    cutter.feed(html)
+    cutter, position = _Cutter(), 0
+    for markup in _MARKUP.finditer(html):
+        cutter.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["closing"]:
+            cutter.end(markup["tag"].lower())
+        elif markup["tag"]:
+            cutter.start(markup["tag"].lower(), markup["attributes"])
+    cutter.add_text(html[position:])
     return cutter.finish()
 
 
-class _Cutter(HTMLParser):
+class _Cutter:
     def __init__(self):
-        super().__init__()
         page = _Element("", UNMARKED, False, None, None, 0)
         page.holder = page.around = page
         self._stack, self._open = [page], Counter()
@@ -73,13 +90,12 @@ class _Cutter(HTMLParser):
         self._link_chars, self._after_break = 0, False
 
     def finish(self) -> list[tuple]:
-        self.close()
         self._end_block()
         while self._stack:
             self._pop()
         return [(*facts, place, around.first, around.last) for place, (*facts, around) in enumerate(self._blocks)]
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or tag == "br" and self._after_break:
             self._end_block()
@@ -87,23 +103,24 @@ class _Cutter(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         if tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         while is_block and (ended := self._stack[-1].holder.tag) in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self.handle_endtag(ended)
-        if tag not in _VOID_TAGS:
-            self._push(tag, {name: value or "" for name, value in attrs}, is_block)
+            self.end(ended)
+        if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
+            self._push(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}, is_block)
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop().tag != tag:
                 pass
 
-    def handle_data(self, data):
-        if not self._stack[-1].silent:
-            self._pieces.append(data)
-            self._after_break = self._after_break and data.isspace()
+    def add_text(self, source: str) -> None:
+        if source and not self._stack[-1].silent:
+            text = unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", source))
+            self._pieces.append(text)
+            self._after_break = self._after_break and text.isspace()
             if self._open["a"]:
-                self._link_chars += len(" ".join(data.split()))
+                self._link_chars += len(" ".join(text.split()))
 
     def _push(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         parent = self._stack[-1]
