@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,10 @@ class Training:
 
     Attributes:
         max_examples: At most this many labels are used, chosen by a hash of their key.
-        max_terms: At most this many words become features, those with the clearest trend first.
+        max_terms: At most this many words become features, those with the greatest excess first.
         max_cells: The features are also limited so that the fitted matrix has at most this many non-zero cells.
-        min_trend: By how many standard errors the mean grade of the texts with a word must exceed that of all texts.
-        min_lift: The least ratio of that mean grade to the mean grade of the texts without the word.
+        min_excess: Of the texts with a word, this many standard errors more than by chance must reach some grade.
+        min_lift: They must also reach it this many times as often as the texts without the word.
         lasso: The penalty on the sum of the weights, which leaves most of them zero.
         ridge: The penalty on half the sum of their squares.
     """
@@ -44,7 +45,7 @@ class Training:
     max_examples: int = 50_000
     max_terms: int = 30_000
     max_cells: int = 2_000_000
-    min_trend: float = 3.0
+    min_excess: float = 3.0
     min_lift: float = 3.0
     lasso: float = 0.2
     ridge: float = 0.1
@@ -165,16 +166,22 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: Column, training: Train
 
 
 def _screened_terms(cells: DataFrame, grades: np.ndarray, training: Training) -> list[str]:
-    """The words that go with higher grades, by the Cochran-Armitage test for a trend."""
-    if len(np.unique(grades)) < 2:
+    """The words that go with reaching a grade. Each threshold is tested by itself, or mild words would be lost."""
+    count, reaching = len(grades), {grade: int((grades >= grade).sum()) for grade in np.unique(grades)[1:].tolist()}
+    if not reaching:
         return []
-    count, total, mean, variance = len(grades), float(grades.sum()), float(grades.mean()), float(grades.var())
-    texts, points = F.col("texts"), F.col("points")
-    terms = cells.groupBy("term").agg(F.count("*").alias("texts"), F.sum("grade").alias("points"))
-    trend = F.try_divide(points - texts * mean, F.sqrt(texts * (1 - texts / count) * variance))
-    lifted = points * (count - texts) >= training.min_lift * (total - points) * texts
-    ranked = terms.where((trend >= training.min_trend) & lifted).orderBy(trend.desc(), "term").limit(training.max_terms)
-    ranked = ranked.toArrow()
+    texts = F.count("*").cast("double")
+
+    def excess(grade: int, total: int) -> Column:
+        hits, share = F.count_if(F.col("grade") >= grade), total / count
+        lifted = hits * (count - texts) >= training.min_lift * (total - hits) * texts
+        error = F.sqrt(texts * (1 - texts / count) * share * (1 - share))
+        return F.when(lifted, F.try_divide(hits - texts * share, error))
+
+    greatest = F.array_max(F.array(*starmap(excess, reaching.items())))
+    terms = cells.groupBy("term").agg(texts.alias("texts"), greatest.alias("excess"))
+    telling = terms.where(F.col("excess") >= training.min_excess)
+    ranked = telling.orderBy(F.desc("excess"), "term").limit(training.max_terms).toArrow()
     fitting = np.searchsorted(np.cumsum(ranked["texts"].to_numpy()), training.max_cells, side="right")
     return ranked["term"].to_pylist()[:fitting]
 
