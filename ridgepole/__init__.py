@@ -1,3 +1,3 @@
 """Daily house valuations on Spark: loading, training, promotion, scoring and publishing."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

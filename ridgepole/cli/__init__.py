@@ -5,21 +5,25 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, is_dataclass
+from dataclasses import is_dataclass
+from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.cli import checks, loading, models, publishing
 from ridgepole.cli.options import Options, database_in
 from ridgepole.errors import RidgepoleError
-from ridgepole.frames import collect_bounded
 from ridgepole.plans.deployment import declare_view
 from ridgepole.session import build_session
 from ridgepole.sources.jdbc import DatabaseTable
 from ridgepole.sources.layout import SERVING
 from ridgepole.sources.warehouse import Warehouse
 
+# A longer report is written whole to the warehouse's `reports` folder, and its location is printed instead.
+PRINTED_LINES = 10_000
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name. Returns 1 if the job refuses to go on, else 0."""
@@ -27,9 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ridgepole").setLevel(logging.INFO)
     try:
-        report = options.job(_open_warehouse(build_session(options.master), options), options)
+        warehouse = _open_warehouse(build_session(options.master), options)
+        report = options.job(warehouse, options)
         if report is not None:
-            print(json.dumps(report, indent=2, default=_as_json))
+            print(json.dumps(report, indent=2, default=partial(_as_json, warehouse)))
     except RidgepoleError as refusal:
         print(f"ridgepole: {refusal}", file=sys.stderr)
         return 1
@@ -40,7 +45,6 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridgepole", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="a folder that all executors can reach")
     parser.add_argument("--prefix", default="", help="goes before the names of the catalog databases")
-    parser.add_argument("--small", action="store_true", help="give a new warehouse no folders per day")
     parser.add_argument("--serving", type=database_in, help="a JSON file with the url and properties of a database")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -56,16 +60,19 @@ def _parser() -> argparse.ArgumentParser:
 def _open_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     """Setting up on every start lets the commands work without a persistent metastore, too."""
     serving = DatabaseTable(spark, options.serving, SERVING) if options.serving else None
-    warehouse = Warehouse(
-        spark, options.warehouse, prefix=options.prefix, partitioned=not options.small, serving=serving
-    )
+    warehouse = Warehouse(spark, options.warehouse, prefix=options.prefix, serving=serving)
     warehouse.set_up()
     for view in publishing.VIEWS.values():
         declare_view(warehouse, view)
     return warehouse
 
 
-def _as_json(value: Any) -> Any:
+def _as_json(warehouse: Warehouse, value: Any) -> Any:
     if isinstance(value, DataFrame):
-        return [row.asDict() for row in collect_bounded(value, "report lines")]
-    return asdict(value) if is_dataclass(value) else str(value)
+        lines = value.head(PRINTED_LINES + 1)
+        if len(lines) <= PRINTED_LINES:
+            return [line.asDict() for line in lines]
+        folder = warehouse.path(f"reports/{uuid4().hex}")
+        value.write.json(folder, ignoreNullFields=False)
+        return {"written_to": folder}
+    return vars(value) if is_dataclass(value) else str(value)

@@ -1,13 +1,13 @@
 """Commands that tell how the warehouse and its models are doing."""
 
 import inspect
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ridgepole.cli.options import INTERVAL, PERIOD, Commands, Options, argument, period_of
-from ridgepole.operators.coverage import latest_days
+from ridgepole.cli.options import EXPORT_FOLDER, INTERVAL, PERIOD, Commands, Options, argument, period_of
+from ridgepole.plans.checkup import CHECKED_DAYS, Checkup, check_warehouse
 from ridgepole.plans.reports import Reports
-from ridgepole.sources import layout
 from ridgepole.sources.warehouse import Warehouse
 from ridgepole.streaming import monitors
 from ridgepole.streaming.runner import Pace
@@ -21,13 +21,11 @@ REPORTS = {
 }
 
 
-@command("check", argument("--days", type=int, default=5))
-def _check(warehouse: Warehouse, options: Options) -> DataFrame:
-    """The morning check: rows per day for the latest days of every layer."""
-    names = [spec.full_name for spec in (layout.RAW, layout.FEATURE_STORE, layout.BRONZE, layout.GOLD)]
-    layers = {name: warehouse.read(name) for name in (*names, layout.SCORING_VIEW)}
-    layers[layout.SERVING.full_name] = warehouse.serving().read()
-    return latest_days(layers, options.days).orderBy("table_name", "recency")
+@command("check", argument("--days", type=int, default=CHECKED_DAYS), EXPORT_FOLDER)
+def _check(warehouse: Warehouse, options: Options) -> Checkup:
+    """The morning check: rows per day for the latest days of every layer, and the state of the exports."""
+    checkup = check_warehouse(warehouse, options.days, options.export_folder)
+    return replace(checkup, layers=checkup.layers.orderBy("layer", "recency"))
 
 
 @command("report", argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS)), *PERIOD)

@@ -1,17 +1,19 @@
 """Commands that train, compare and promote models."""
 
 from dataclasses import asdict, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ridgepole.cli.options import Commands, Options, argument, named_day
+from ridgepole.cli.options import PERIOD, Commands, Options, argument, named_day, period_of
 from ridgepole.functions.dates import DateRange
 from ridgepole.operators.champions import DEFAULT_REASON, PromotionRule, compare_runs
 from ridgepole.operators.runs import rank_runs
 from ridgepole.operators.windows import Windows, rolling_windows
-from ridgepole.plans import promotion, training
-from ridgepole.plans.classifier import ClassifierJob, ClassifierReport, train_from_csv
+from ridgepole.plans import deployment, promotion, training
+from ridgepole.plans.classifier import ClassifierJob, ClassifierReport, TrainedClassifier, classify, train_from_csv
+from ridgepole.plans.release import ReleaseReport, release
 from ridgepole.plans.training import Recipe, TrainingReport
 from ridgepole.sources.layout import PREDICTION_LOG, REGISTRY
 from ridgepole.sources.warehouse import Warehouse
@@ -21,6 +23,7 @@ command = Commands()
 ANCHOR = argument("--anchor", type=named_day, default="today", help="the day after the validation week")
 HOLDOUT = argument("valid_from", type=named_day, help="train before this day and validate from it on")
 IMPROVEMENT = argument("--improvement", type=float, default=PromotionRule.improvement)
+MODEL_FOLDER = argument("--model-folder", help="by default, `models` in the warehouse")
 RECIPE = (
     argument("--model-name"),
     argument("--target"),
@@ -34,12 +37,18 @@ RECIPE = (
     argument("--train", nargs=2, type=named_day, required=True, metavar=("START", "END")),
     argument("--valid", nargs=2, type=named_day, required=True, metavar=("START", "END")),
     argument("--dry-run", action="store_true", help="save the model but log nothing"),
+    argument("--no-save", action="store_true", help="neither save the model nor log anything"),
+    MODEL_FOLDER,
     *RECIPE,
 )
 def _train_windowed(warehouse: Warehouse, options: Options) -> TrainingReport:
     """Train a ridge on one date window and validate it on another."""
-    windows = Windows(DateRange(*options.train), DateRange(*options.valid))
-    return training.train_windowed(warehouse, windows, _recipe(training.WEEKLY, options), dry_run=options.dry_run)
+    windows, recipe = Windows(DateRange(*options.train), DateRange(*options.valid)), _recipe(training.WEEKLY, options)
+    if options.no_save:
+        return training.try_recipe(warehouse, windows, recipe).report
+    return training.train_windowed(
+        warehouse, windows, recipe, dry_run=options.dry_run, model_folder=options.model_folder
+    )
 
 
 @command("train-holdout", HOLDOUT, *RECIPE)
@@ -63,6 +72,13 @@ def _train_mean_loss_ridge(warehouse: Warehouse, options: Options) -> TrainingRe
     return training.train_mean_loss_ridge(warehouse, penalty=options.penalty)
 
 
+@command("train-and-deploy", HOLDOUT)
+def _train_and_deploy(warehouse: Warehouse, options: Options) -> list[TrainingReport]:
+    """Train both price models and replace their SQL views."""
+    training.create_holdout_views(warehouse, options.valid_from)
+    return deployment.train_and_deploy(warehouse)
+
+
 @command("search", ANCHOR, argument("--alphas", nargs="+", type=float, default=training.CANDIDATE_ALPHAS))
 def _search(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train and rank ridges over both targets and several penalties."""
@@ -80,11 +96,22 @@ def _classify(warehouse: Warehouse, options: Options) -> ClassifierReport:
     "train-classifier",
     argument("samples", help="CSV files with a header"),
     argument("folder", help="where the model is saved"),
-    argument("--label", default="target", help="the column of whole-number classes; all others are features"),
+    argument("--label", default="target", help="the column of classes; all others are features"),
 )
-def _train_classifier(warehouse: Warehouse, options: Options) -> dict[str, float]:
-    """Train a classifier on all rows of any numeric CSV files."""
-    return {"train_accuracy": train_from_csv(warehouse.spark, options.samples, options.folder, options.label)}
+def _train_classifier(warehouse: Warehouse, options: Options) -> TrainedClassifier:
+    """Train a classifier on all rows of any CSV files with numeric features."""
+    return train_from_csv(warehouse.spark, options.samples, options.folder, options.label)
+
+
+@command(
+    "label",
+    argument("samples", help="Parquet files"),
+    argument("model", help="where the classifier is saved"),
+    argument("folder", help="a new folder for the labelled samples"),
+)
+def _label(warehouse: Warehouse, options: Options) -> None:
+    """Label samples with a saved classifier."""
+    classify(warehouse.spark.read.parquet(options.samples), options.model).write.parquet(options.folder)
 
 
 @command("rank", argument("run_ids", nargs="*", help="by default, all logged runs"))
@@ -109,6 +136,21 @@ def _retrain(warehouse: Warehouse, options: Options) -> promotion.RetrainReport:
     return promotion.retrain_and_promote(warehouse, options.anchor, recipe, rule)
 
 
+@command(
+    "release",
+    argument("run_time", type=datetime.fromisoformat, help="dates the release; give it again to resume"),
+    *PERIOD,
+    IMPROVEMENT,
+    MODEL_FOLDER,
+)
+def _release(warehouse: Warehouse, options: Options) -> ReleaseReport:
+    """Try both ridge recipes, promote the better if it is clearly better than the champion, and rescore."""
+    windows, rule = rolling_windows(options.run_time), PromotionRule(options.improvement)
+    return release(
+        warehouse, windows, period_of(options), options.run_time, rule=rule, model_folder=options.model_folder
+    )
+
+
 @command("champion")
 def _champion(warehouse: Warehouse, options: Options) -> dict[str, Any]:
     """Show the run that is in production."""
@@ -116,9 +158,9 @@ def _champion(warehouse: Warehouse, options: Options) -> dict[str, Any]:
 
 
 @command("promote", argument("run_id"), argument("--reason", default=DEFAULT_REASON))
-def _promote(warehouse: Warehouse, options: Options) -> None:
+def _promote(warehouse: Warehouse, options: Options) -> dict[str, Any]:
     """Make a registered run the champion."""
-    promotion.promote(warehouse, options.run_id, options.reason)
+    return promotion.promote(warehouse, options.run_id, options.reason).asDict()
 
 
 @command("apply-requests", argument("requests", help="Parquet files with promotion requests"))

@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import Any
 
-from ridgepole.cli.options import EXPLICIT_PERIOD, FEED, PERIOD, Commands, Options, argument, period_of
+from ridgepole.cli.options import EXPLICIT_PERIOD, EXPORT_FOLDER, FEED, PERIOD, Commands, Options, argument, period_of
 from ridgepole.functions.dates import utc_now
 from ridgepole.plans import deployment, scoring
 from ridgepole.plans.cycle import run_cycle
@@ -14,7 +14,6 @@ from ridgepole.sources.warehouse import Warehouse
 
 command = Commands()
 
-EXPORT_FOLDER = argument("--export-folder", help="by default, `exports` in the warehouse")
 VIEWS = {"least-squares": deployment.LEAST_SQUARES_VIEW, "ridge": deployment.RIDGE_VIEW}
 
 

@@ -1,41 +1,47 @@
 """Strict reading of JSON held in text columns: what is malformed or of the wrong kind becomes null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridgepole.functions.sql import quoted
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
+def object_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of an object's named members as variants, or null unless all of the text is that object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed inside an
-    array and followed by its own digest, which comes out second only if nothing stood in between.
+    Other members are skipped unread, so names may repeat among them. Spark's parser stops after the first value
+    and ignores what follows. So the text is parsed inside an array and followed by its own digest, which comes out
+    second only if nothing stood in between.
     """
     digest = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == digest
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    members = ", ".join(f"{quoted(name)}: variant" for name in names)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    pair = F.from_json(wrapped, f"array<struct<{members}, _digest: string>>", _STRICT)
+    return F.when(F.get(pair, 1)["_digest"] == digest, F.get(pair, 0))
 
 
-def number_member(document: Column, name: str) -> Column:
-    """An object's member as a double, if it is a JSON number."""
-    is_number = _kind_of_member(document, name).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(document, f"$.{name}", "double"))
+def as_number(member: Column) -> Column:
+    """A member as a double, if it is a JSON number."""
+    is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(member, "$", "double"))
 
 
-def date_member(document: Column, name: str) -> Column:
-    """An object's member as a date, if it is a string holding an ISO date."""
-    text = F.try_variant_get(document, f"$.{name}", "string")
+def as_date(member: Column) -> Column:
+    """A member as a date, if it is a string holding an ISO date."""
+    text = F.try_variant_get(member, "$", "string")
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def string_array(document: Column) -> Column:
-    """The document as an array, if it is a JSON array of nothing but strings."""
-    items = F.try_variant_get(document, "$", "array<variant>")
+def string_array(text: Column) -> Column:
+    """The text as an array, if all of it is one JSON array of nothing but strings."""
+    digest = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    items = F.try_variant_get(pair, "$[0]", "array<variant>")
     only_strings = F.forall(items, lambda item: F.schema_of_variant(item) == "STRING")
-    return F.when(only_strings, F.try_variant_get(document, "$", "array<string>"))
-
-
-def _kind_of_member(document: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant"))
+    is_whole = F.try_variant_get(pair, "$[1]", "string") == digest
+    return F.when(is_whole & only_strings, F.try_variant_get(pair, "$[0]", "array<string>"))

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgepole.errors import EmptyInputError, TooManyRowsError
-from ridgepole.frames import local_frame
+from ridgepole.errors import EmptyInputError
+from ridgepole.frames import collect_bounded, local_frame
 from ridgepole.functions.numeric import finite_sql
 from ridgepole.functions.sql import double_literal, quoted
 from ridgepole.models.summaries import Moments, Totals, moments_by, pooled, sum_over_batches
@@ -40,26 +40,28 @@ LOSS_ROUNDING = 1e-12
 # How much of the scatter of all rows the first guess adds to that within the classes.
 OVERALL_SHARE = 0.02
 
+Label = int | float | str
+
 
 @dataclass(frozen=True)
 class LogisticModel:
     """For each class, a line of coefficients: the intercept, then one weight per feature."""
 
     features: list[str]
-    classes: list[int]
+    classes: list[Label]
     coefficients: list[list[float]]
     converged: bool
 
     def most_probable_class(self) -> Column:
         """The predicted class, the lower one on a tie; null unless all features are finite."""
-        values = ["1", *map(quoted, self.features)]
-        scores = ", ".join(
-            " + ".join(f"{double_literal(weight)} * {value}" for weight, value in zip(line, values, strict=True))
-            for line in self.coefficients
-        )
-        best = f"int(array_position(array({scores}), greatest({scores})))"
-        labels = ", ".join(map(str, self.classes))
-        return F.expr(f"CASE WHEN {finite_sql(*self.features)} THEN element_at(array({labels}), {best}) END")
+        best = F.array_position(self._scores(), F.array_max(self._scores())).cast("int")
+        return F.when(F.expr(finite_sql(*self.features)), F.element_at(F.lit(self.classes), best))
+
+    def highest_probability(self) -> Column:
+        """The probability of the predicted class; null unless all features are finite."""
+        top = F.array_max(self._scores())
+        odds = F.aggregate(self._scores(), F.lit(0.0), lambda total, score: total + F.exp(score - top))
+        return F.when(F.expr(finite_sql(*self.features)), 1 / odds)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """One row per class and term."""
@@ -68,7 +70,16 @@ class LogisticModel:
             for label, line in zip(self.classes, self.coefficients, strict=True)
             for term, value in zip([INTERCEPT, *self.features], line, strict=True)
         ]
-        return local_frame(spark, rows, record(class_label=INT, term=TEXT, coefficient=DOUBLE))
+        label_type = {int: INT, float: DOUBLE, str: TEXT}[type(self.classes[0])]
+        return local_frame(spark, rows, record(class_label=label_type, term=TEXT, coefficient=DOUBLE))
+
+    def _scores(self) -> Column:
+        values = ["1", *map(quoted, self.features)]
+        scores = ", ".join(
+            " + ".join(f"{double_literal(weight)} * {value}" for weight, value in zip(line, values, strict=True))
+            for line in self.coefficients
+        )
+        return F.expr(f"array({scores})")
 
 
 def fit_logistic(
@@ -76,19 +87,21 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimise the summed log loss plus `penalty` times half the summed squared weights.
 
-    Features are not scaled, and the free intercepts sum to zero. Incomplete rows are left out, and `label`
-    holds whole numbers. A fit that runs out of passes is returned as not converged, with a warning.
+    Features are not scaled, and the free intercepts sum to zero. Labels may be numbers or texts, and are compared
+    exactly. Rows without a label or a finite feature are left out. A fit that runs out of passes is returned as not
+    converged, with a warning.
     """
-    columns = [label, *features]
-    samples = drop_incomplete(rows, columns).selectExpr(*map(quoted, columns)).persist()
+    own, inputs = F.col(quoted(label)), [F.col(quoted(name)) for name in features]
+    numeric = features if rows.schema[label].dataType == TEXT else [label, *features]
+    samples = drop_incomplete(rows, numeric).where(own.isNotNull()).select(own, *inputs).persist()
     try:
-        by_class = dict(sorted(moments_by(samples, features, F.col(quoted(label))).items()))
-        classes = list(by_class)
+        most_classes = MAX_COEFFICIENTS // (1 + len(features))
+        classes = sorted(row[0] for row in collect_bounded(samples.select(own).distinct(), "classes", most_classes))
         if len(classes) < 2:
             raise EmptyInputError(f"A classifier needs two classes, but the rows have {len(classes)}")
-        if len(classes) * len(columns) > MAX_COEFFICIENTS:
-            raise TooManyRowsError(f"{len(classes)} classes need more than {MAX_COEFFICIENTS} coefficients")
-        coefficients, converged = _descend(samples, by_class, penalty, max_passes)
+        indexed = samples.select(F.array_position(F.lit(classes), own).alias(label), *inputs)
+        by_class = dict(sorted(moments_by(indexed, features, own).items()))
+        coefficients, converged = _descend(indexed, by_class, penalty, max_passes)
     finally:
         samples.unpersist()
     if not converged:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridgepole.errors import NoChampionError
 from ridgepole.frames import collect_bounded, local_frame
 from ridgepole.functions.dates import fixed_time
-from ridgepole.operators.metrics import price_metrics
+from ridgepole.operators.metrics import price_errors, price_metrics
 from ridgepole.operators.runs import errors_of_runs
 from ridgepole.schemas import BOOLEAN, CHAMPIONS, DOUBLE, INT, TEXT, record
 
@@ -79,7 +79,7 @@ def newest_active(promotions: DataFrame) -> Row:
 
 
 def compare_runs(log: DataFrame, challenger: str, champion: str, rule: PromotionRule = PromotionRule()) -> Row:
-    """Decide one pair. Each run is judged on its own logged validation rows."""
+    """Decide one pair, and name the winner's model and target. Each run is judged on its own logged rows."""
     errors = errors_of_runs(log, [challenger, champion])
     pair = errors.agg(
         *(
@@ -87,7 +87,9 @@ def compare_runs(log: DataFrame, challenger: str, champion: str, rule: Promotion
             for side, run_id in (("challenger", challenger), ("champion", champion))
         )
     )
-    return rule.decide(pair).first()
+    verdict = rule.decide(pair).first()
+    winner = price_errors(log).where(F.col("run_id") == verdict.winner_run_id).first()
+    return Row(**verdict.asDict(), winner_model_name=winner.model_name, winner_target_col=winner.target_col)
 
 
 def compare_all_to(log: DataFrame, champion: str, rule: PromotionRule = PromotionRule()) -> DataFrame:

@@ -54,12 +54,13 @@ def with_audit_columns(
     last_id: int | None,
     scratch: Scratch,
     load_time: datetime | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Stamp new rows with an `id` that counts on from `last_id`, and one `load_id` and `created_at` for all."""
     return with_position(rows, order, "id", scratch).withColumns(
         {
             "id": F.col("id") + (last_id or 0) + 1,
-            "load_id": F.lit(str(uuid4())),
+            "load_id": F.lit(load_id or str(uuid4())),
             "created_at": fixed_time(load_time or utc_now()),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgepole.errors import UnknownRunError
 from ridgepole.frames import collect_bounded, local_frame
-from ridgepole.functions.json_values import date_member, number_member, parse_whole, string_array
+from ridgepole.functions.json_values import as_date, as_number, object_members, string_array
 from ridgepole.operators.artifacts import is_sound
 from ridgepole.operators.metrics import price_metrics
 from ridgepole.schemas import KEY
@@ -54,18 +54,18 @@ def unpack_registry(registry: DataFrame) -> DataFrame:
     """The registry's JSON parameters, feature lists and metrics as typed columns."""
     parsed = registry.select(
         "run_id",
-        parse_whole(F.col("params_json")).alias("params"),
-        parse_whole(F.col("feature_list_json")).alias("feature_list"),
-        parse_whole(F.col("metrics_json")).alias("metrics"),
+        object_members(F.col("params_json"), ["alpha", *WINDOW_PARAMS]).alias("params"),
+        string_array(F.col("feature_list_json")).alias("features"),
+        object_members(F.col("metrics_json"), REPORTED_METRICS).alias("metrics"),
     )
     params, metrics = F.col("params"), F.col("metrics")
-    return parsed.withColumn("features", string_array(F.col("feature_list"))).select(
+    return parsed.select(
         "run_id",
-        number_member(params, "alpha").alias("alpha"),
-        *(date_member(params, name).alias(name) for name in WINDOW_PARAMS),
+        as_number(params["alpha"]).alias("alpha"),
+        *(as_date(params[name]).alias(name) for name in WINDOW_PARAMS),
         F.array_join("features", ",").alias("feature_names"),
         F.array_size("features").alias("feature_count"),
-        *(number_member(metrics, name).alias(name) for name in REPORTED_METRICS),
+        *(as_number(metrics[name]).alias(name) for name in REPORTED_METRICS),
     )
 
 

@@ -33,18 +33,35 @@ class ClassifierReport:
     test_report: list[dict[str, Any]]
 
 
-def train_from_csv(spark: SparkSession, path: str, location: str, label: str = "target") -> float:
-    """Fit on CSV files whose every other column is a feature, save the model, and return its accuracy on them."""
-    rows = scan_csv(spark, path)
+@dataclass(frozen=True)
+class TrainedClassifier:
+    """Where a classifier is saved, and its accuracy on the rows that it learned from."""
+
+    location: str
+    train_accuracy: float
+
+
+def train_from_csv(spark: SparkSession, path: str, location: str, label: str = "target") -> TrainedClassifier:
+    """Fit on CSV files whose every other column is a feature, and save the model. Labels are taken as text."""
+    rows = scan_csv(spark, path, as_text=[label])
     features = [name for name in rows.columns if name != label]
     samples = require_columns(rows, [label, *features], path)
-    textual = [column.name for column in samples.schema if kind_of(column.dataType) == "text"]
+    textual = [name for name in features if kind_of(samples.schema[name].dataType) == "text"]
     if textual:
         raise ColumnTypeError(f"{path}: columns with more than numbers: {', '.join(textual)}")
     model = fit_logistic(samples, features, label)
     save_classifier(spark, location, model)
     judged = samples.select(samples[0].alias("truth"), model.most_probable_class().alias("guess"))
-    return accuracy(judged, "truth", "guess").first().accuracy
+    return TrainedClassifier(location, accuracy(judged, "truth", "guess").first().accuracy)
+
+
+def classify(samples: DataFrame, location: str) -> DataFrame:
+    """Add the `predicted_label` of a saved classifier and its `probability`; null unless all features are finite."""
+    model = load_classifier(samples.sparkSession, location)
+    require_columns(samples, model.features, "The samples")
+    return samples.withColumns(
+        {"predicted_label": model.most_probable_class(), "probability": model.highest_probability()}
+    )
 
 
 class ClassifierJob:

@@ -12,6 +12,9 @@ from ridgepole.plans.promotion import retrain_and_promote
 from ridgepole.plans.scoring import daily_scoring
 from ridgepole.sources.warehouse import Warehouse
 
+# When on its anchor day a retraining counts as run: after the day before was due for scoring.
+RETRAINING_TIME = time(2)
+
 
 def run_cycle(
     warehouse: Warehouse, feed: DataFrame, day: date, history_start: date = HISTORY_START
@@ -23,9 +26,10 @@ def run_cycle(
     """
     warehouse.create_scoring_view()
     due = datetime.combine(day + ONE_DAY, time.min) + SCORING_DELAY
+    retrained = datetime.combine(day, RETRAINING_TIME)
     journal = Journal(warehouse, f"cycle-{day}")
     return {
         "ingest": journal.once("ingest", lambda: daily_ingest(warehouse, feed, DateRange(history_start, day))),
-        "retrain": journal.once("retrain", lambda: retrain_and_promote(warehouse, day)),
+        "retrain": journal.once("retrain", lambda: retrain_and_promote(warehouse, day, run_time=retrained)),
         "score": journal.once("score", lambda: daily_scoring(warehouse, due)),
     }

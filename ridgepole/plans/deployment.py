@@ -2,19 +2,21 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.errors import UnusableModelError
+from ridgepole.functions.dates import utc_now
 from ridgepole.functions.sql import quoted
 from ridgepole.models.linear import LinearModel
 from ridgepole.operators.artifacts import newest_artifact, plain_formulas
 from ridgepole.operators.coverage import PREVIEW_ROWS, latest_days_holding, newest_rows
-from ridgepole.plans.training import LEAST_SQUARES_FAMILY, MEAN_LOSS_RIDGE_FAMILY
+from ridgepole.plans.training import LEAST_SQUARES_FAMILY, MEAN_LOSS_RIDGE_FAMILY, TrainingReport, train_price_models
 from ridgepole.schemas import KEY, PRICE
 from ridgepole.sources import files
-from ridgepole.sources.layout import ARTIFACTS, SCORING_VIEW
+from ridgepole.sources.layout import ARTIFACTS, SCORING_VIEW, TRAIN_VIEW, VALID_VIEW
 from ridgepole.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,22 @@ LEAST_SQUARES_VIEW = ScoringView(LEAST_SQUARES_FAMILY, "ml.lm_housing_prediction
 RIDGE_VIEW = ScoringView(MEAN_LOSS_RIDGE_FAMILY, "ml.ridge_housing_predictions_rt", "predicted_medv_r_sql")
 
 
+def train_and_deploy(
+    warehouse: Warehouse, train_view: str = TRAIN_VIEW, valid_view: str = VALID_VIEW, source: str = SCORING_VIEW
+) -> list[TrainingReport]:
+    """Train both price models, save them and replace their views. If training stops, the views stay as they were.
+
+    The models are dated after every saved one, so that they are the newest even if a clock was wrong.
+    """
+    views = LEAST_SQUARES_VIEW, RIDGE_VIEW
+    latest = warehouse.table(ARTIFACTS).read().agg(F.max("saved_at")).first()[0] or datetime.min
+    saved_at = max(utc_now(), latest + timedelta(seconds=1))
+    reports = train_price_models(warehouse, [view.family for view in views], train_view, valid_view, saved_at=saved_at)
+    for view in views:
+        deploy_view(warehouse, view, source)
+    return reports
+
+
 def deploy_view(warehouse: Warehouse, view: ScoringView, source: str = SCORING_VIEW) -> list[dict]:
     """Create or replace a view that scores `source` on read with the family's newest price model.
 

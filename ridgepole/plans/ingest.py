@@ -5,8 +5,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.functions.dates import DateRange, among_days
@@ -16,7 +17,7 @@ from ridgepole.operators.keys import first_per_key, has_null_key, last_per_key
 from ridgepole.operators.numbering import STORED_STAMPS, with_audit_columns
 from ridgepole.operators.sampling import DAILY_SAMPLE_SIZE, SEED, houses_for_days
 from ridgepole.plans.journal import Journal
-from ridgepole.schemas import DELIVERY, FEED, KEY, SNAPSHOT
+from ridgepole.schemas import DAY, DELIVERY, FEED, KEY, SNAPSHOT, VALUES
 from ridgepole.session import run_together
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW, REJECTED
 from ridgepole.sources.scratch import Scratch
@@ -56,12 +57,17 @@ class SyncReport:
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The three steps of a nightly load."""
+    """The three steps of a nightly load.
+
+    `left_behind` lists the days that have features but lie before bronze's latest and are missing there. No sync
+    will fetch them; a rebuild does.
+    """
 
     rows_rejected: int
     raw: FillReport
     features: FillReport
     bronze: SyncReport
+    left_behind: list[date]
 
 
 def daily_ingest(warehouse: Warehouse, feed: DataFrame, period: DateRange) -> IngestReport:
@@ -70,7 +76,11 @@ def daily_ingest(warehouse: Warehouse, feed: DataFrame, period: DateRange) -> In
     rejected, loaded = run_together(
         warehouse.spark, lambda: set_aside_rejects(warehouse, feed), lambda: load_missing_days(warehouse, feed, period)
     )
-    return IngestReport(rejected, loaded, backfill_features(warehouse, period), sync_bronze(warehouse, period))
+    derived, synced = backfill_features(warehouse, period), sync_bronze(warehouse, period)
+    unsynced = set(warehouse.table(FEATURE_STORE).days()) - set(warehouse.table(BRONZE).days())
+    if left_behind := sorted(day for day in unsynced if day in period):
+        log.warning("%d days from %s on lie behind bronze's latest; rebuild them", len(left_behind), left_behind[0])
+    return IngestReport(rejected, loaded, derived, synced, left_behind)
 
 
 def set_aside_rejects(warehouse: Warehouse, feed: DataFrame) -> int:
@@ -83,12 +93,10 @@ def set_aside_rejects(warehouse: Warehouse, feed: DataFrame) -> int:
 def load_missing_days(warehouse: Warehouse, feed: DataFrame, period: DateRange) -> FillReport:
     """Load each day without a raw row from the first delivery of each key. Other days are left alone."""
     missing = _days_without_raw_rows(warehouse, period)
-    deliveries = feed.where(among_days(missing))
-    batch = _batch_of(deliveries, first_per_key(deliveries))
-    if batch.offered:
-        with _stamped(warehouse, batch.rows, [DELIVERY]) as rows:
-            warehouse.table(RAW).upsert_batch(replace(batch, rows=rows))
-    return _reported("Raw load", FillReport(len(period.days()), len(missing), batch.days))
+    if missing:
+        with _stamped(warehouse, first_per_key(feed.where(among_days(missing))), [DELIVERY]) as rows:
+            warehouse.table(RAW).put_folders(rows)
+    return _reported("Raw load", warehouse.table(RAW), len(period.days()), missing)
 
 
 def backfill_days(
@@ -97,8 +105,7 @@ def backfill_days(
     """Fill each day without a raw row with a sample of the snapshot that depends on seed and date only."""
     missing = _days_without_raw_rows(warehouse, period)
     insert_samples(warehouse, snapshot, missing, sample_size, seed)
-    filled = sorted(set(missing) & set(warehouse.table(RAW).days()))
-    return _reported("Raw backfill", FillReport(len(period.days()), len(missing), filled))
+    return _reported("Raw backfill", warehouse.table(RAW), len(period.days()), missing)
 
 
 def insert_samples(
@@ -107,47 +114,83 @@ def insert_samples(
     days: Sequence[date],
     sample_size: int = DAILY_SAMPLE_SIZE,
     seed: int = SEED,
-) -> None:
-    """Add each day's sample of the snapshot to the raw table, except for houses that the day already has."""
-    houses = conform(snapshot, SNAPSHOT, "The snapshot")
+) -> int:
+    """Add each day's sample of the snapshot to the raw table, except for houses that the day already has.
+
+    Returns how many rows those days hold afterwards.
+    """
+    houses, raw = conform(snapshot, SNAPSHOT, "The snapshot"), warehouse.table(RAW)
     if not days:
-        return
-    stored = warehouse.table(RAW).read().where(among_days(days))
+        return 0
+    stored = raw.read().where(among_days(days))
     with Scratch(warehouse.spark) as scratch:
         drawn = houses_for_days(houses, days, sample_size, seed, scratch).join(stored, list(KEY), "left_anti")
         with _stamped(warehouse, drawn.withColumn(DELIVERY, F.lit(None).cast("long")), KEY) as rows:
-            warehouse.table(RAW).append(rows)
+            return stored.count() + raw.add(rows, days)
 
 
-def insert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Add the first delivery of every key that the raw table lacks, whatever its day."""
+def insert_deliveries(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Add the first delivery of every key that the raw table lacks, whatever its day, and count those."""
     feed, raw = conform(feed, FEED, "The feed"), warehouse.table(RAW)
 
-    def insert() -> None:
-        with _stamped(warehouse, raw.unknown(_batch_of(feed, first_per_key(feed))), [DELIVERY]) as rows:
-            raw.append(rows)
+    def insert() -> int:
+        first = _batch_of(feed, first_per_key(feed))
+        with _stamped(warehouse, raw.unknown(first), [DELIVERY]) as rows:
+            return raw.add(rows, first.days)
 
-    run_together(warehouse.spark, insert, lambda: set_aside_rejects(warehouse, feed))
+    return run_together(warehouse.spark, insert, lambda: set_aside_rejects(warehouse, feed))[0]
+
+
+def continue_load(warehouse: Warehouse, deliveries: DataFrame, load_id: str, last_id: int) -> int:
+    """Add one more part of a load that comes in parts, with ids past `last_id`, and return the last id afterwards.
+
+    The outcome is that of `insert_deliveries` on all parts at once, in whatever order they come: a row of this
+    same load gives way to a lower delivery of its key, and rows of other loads never change.
+    """
+    raw, first = warehouse.table(RAW), _batch_of(deliveries, first_per_key(deliveries))
+    own = F.when(F.col("load_id") == load_id, F.col(DELIVERY)).alias("own_delivery")
+    matched = first.rows.join(raw.rivals(first).select(*KEY, *map(F.expr, STORED_STAMPS), own), list(KEY), "left")
+    is_new = F.col("stored_id").isNull()
+    with Scratch(warehouse.spark) as scratch:
+        effective, days = scratch.pin_measured(
+            matched.where(is_new | (F.col(DELIVERY) < F.col("own_delivery"))),
+            new=F.collect_set(F.when(is_new, F.col(DAY))),
+            overtaken=F.collect_set(F.when(~is_new, F.col(DAY))),
+        )
+        raw.upsert_batch(replace(first, rows=_restamped(effective, load_id), days=sorted(days["overtaken"])))
+        if not days["new"]:
+            return last_id
+        new = with_audit_columns(effective.where(is_new), [DELIVERY], last_id, scratch, load_id=load_id)
+        return last_id + raw.add(new, days["new"])
 
 
 def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Give every delivered key the values of its last delivery, nulls included."""
+    """Give every delivered key the values of its last delivery, nulls included.
+
+    New keys get their stamps first, as bare keys. The values then meet the stored rows and those stubs in one join.
+    """
     feed, raw = conform(feed, FEED, "The feed"), warehouse.table(RAW)
+    sent_columns = [*VALUES, DELIVERY, "load_id"]
 
     def upsert() -> None:
-        latest = _batch_of(feed, last_per_key(feed))
-        stamps = raw.rivals(latest).selectExpr(*KEY, *STORED_STAMPS)
-        upsert_raw(warehouse, replace(latest, rows=latest.rows.join(stamps, list(KEY), "left")))
+        raw.finish_rewrite()
+        days = distinct_days(feed.where(~has_null_key()))
+        stored, latest = raw.read().where(among_days(days)), last_per_key(feed).withColumn("load_id", F.lit(str(uuid4())))
+        sent = latest.select(*KEY, F.struct(*sent_columns).alias("sent"))
+        with _stamped(warehouse, latest.select(*KEY, DELIVERY).join(stored, list(KEY), "left_anti"), [DELIVERY]) as stubs:
+            merged = stored.unionByName(stubs, allowMissingColumns=True).join(sent, list(KEY), "left")
+            values = {name: F.expr(f"nvl2(sent, sent.{name}, {name})") for name in sent_columns}
+            raw.replace_days(merged.withColumns(values).drop("sent"), days)
 
     run_together(warehouse.spark, upsert, lambda: set_aside_rejects(warehouse, feed))
 
 
 def upsert_raw(warehouse: Warehouse, matched: Batch) -> None:
     """Store deliveries with distinct keys under their `stored_id` and `stored_at`, or new stamps if they have none."""
-    # New keys sort first, so that they get the ids right after the last stored one.
-    with _stamped(warehouse, matched.rows, [F.col("stored_id").isNotNull(), DELIVERY]) as stamped:
-        kept = {"id": F.coalesce("stored_id", "id"), "created_at": F.expr("nvl2(stored_id, stored_at, created_at)")}
-        warehouse.table(RAW).upsert_batch(replace(matched, rows=stamped.withColumns(kept).select(*RAW.schema.names)))
+    load_id = str(uuid4())
+    with _stamped(warehouse, matched.rows.where("stored_id IS NULL"), [DELIVERY], load_id) as new:
+        rows = _restamped(matched.rows, load_id).unionByName(new.select(*RAW.schema.names))
+        warehouse.table(RAW).upsert_batch(replace(matched, rows=rows))
 
 
 def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame | None = None) -> FillReport:
@@ -162,8 +205,9 @@ def backfill_features(warehouse: Warehouse, period: DateRange, raw: DataFrame |
         raw_days = distinct_days(raw.where(period.holds()))
     checked = {day for day in raw_days if day in period}
     missing = sorted(checked - set(store.days()))
-    filled = _copy_days(store, derive_features(raw.where(among_days(missing))), own_source).days
-    return _reported("Features", FillReport(len(checked), len(missing), filled))
+    if missing:
+        _copy_days(store, derive_features(raw.where(among_days(missing))), own_source)
+    return _reported("Features", store, len(checked), missing)
 
 
 def sync_bronze(warehouse: Warehouse, period: DateRange, source: DataFrame | None = None) -> SyncReport:
@@ -179,16 +223,15 @@ def sync_bronze(warehouse: Warehouse, period: DateRange, source: DataFrame | Non
     begun = [day for day in held_days if day in pull]
 
     journal.write("unfinished_from", pull.start)
-    reread = held_before = held_after = 0
+    held = reread = added = 0
     if begun:
-        held_before = bronze.read().where(among_days(begun)).count()
-        reread = bronze.insert_new(rows.where(among_days(begun)), unique=True).offered
-        held_after = bronze.read().where(among_days(begun)).count()
-    new = _copy_days(bronze, rows.where(~among_days(begun)), own_source).offered
+        again = checked_batch(rows.where(among_days(begun)), BRONZE, unique=True)
+        held, reread = bronze.read().where(among_days(begun)).count(), again.offered
+        added = bronze.append(bronze.unknown(again))
+    new = _copy_days(bronze, rows.where(~among_days(begun)), own_source)
     journal.write("unfinished_from", None)
 
-    status = "ok" if reread + new else "noop"
-    report = SyncReport(pull.start, status, reread + new, held_after - held_before + new, held_after + new)
+    report = SyncReport(pull.start, "ok" if reread + new else "noop", reread + new, added + new, held + added + new)
     log.info("Bronze: %s", report)
     return report
 
@@ -198,6 +241,13 @@ def days_to_sync(warehouse: Warehouse, period: DateRange) -> DateRange:
     return _pull_range(Journal(warehouse, SYNC_JOURNAL), warehouse.table(BRONZE).days(), period)
 
 
+def hold_sync_mark(warehouse: Warehouse) -> None:
+    """Make the next sync start where it would start now, even if bronze gets later days in another way."""
+    journal, held_days = Journal(warehouse, SYNC_JOURNAL), warehouse.table(BRONZE).days()
+    if not journal.read("unfinished_from"):
+        journal.write("unfinished_from", max(held_days, default=HISTORY_START))
+
+
 def _pull_range(journal: Journal, held_days: Sequence[date], period: DateRange) -> DateRange:
     """The days of one write land in no fixed order, so after a stop the latest stored day may lie beyond a gap."""
     if not held_days:
@@ -217,18 +267,26 @@ def _batch_of(deliveries: DataFrame, one_per_key: DataFrame) -> Batch:
 
 
 @contextmanager
-def _stamped(warehouse: Warehouse, rows: DataFrame, order: Sequence[str | Column]) -> Iterator[DataFrame]:
+def _stamped(
+    warehouse: Warehouse, rows: DataFrame, order: Sequence[str], load_id: str | None = None
+) -> Iterator[DataFrame]:
     """The rows with ids past those of the raw table. They can be read until the block ends."""
     with Scratch(warehouse.spark) as scratch:
-        yield with_audit_columns(rows, order, warehouse.table(RAW).greatest("id"), scratch)
+        yield with_audit_columns(rows, order, warehouse.table(RAW).greatest("id"), scratch, load_id=load_id)
+
+
+def _restamped(matched: DataFrame, load_id: str) -> DataFrame:
+    """The deliveries that replace a stored row, as raw rows with that row's id and first load time."""
+    stamps = {"id": F.col("stored_id"), "created_at": F.col("stored_at"), "load_id": F.lit(load_id)}
+    return matched.where("stored_id IS NOT NULL").withColumns(stamps).select(*RAW.schema.names)
 
 
-def _copy_days(table: Table, rows: DataFrame, from_day_folders: bool) -> Batch:
-    batch = replace(checked_batch(rows, table.spec, unique=True), in_day_order=from_day_folders)
-    table.upsert_batch(batch)
-    return batch
+def _copy_days(table: Table, rows: DataFrame, from_own_table: bool) -> int:
+    """Rows from the warehouse's own day folders need neither a check of their keys nor a shuffle."""
+    return table.put_folders(rows if from_own_table else checked_batch(rows, table.spec, True).rows, from_own_table)
 
 
-def _reported(step: str, report: FillReport) -> FillReport:
+def _reported(step: str, table: Table, checked: int, missing: Sequence[date]) -> FillReport:
+    report = FillReport(checked, len(missing), sorted(set(missing) & set(table.days())))
     log.info("%s: %s", step, report)
     return report

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.operators.columns import derive_features
+from ridgepole.plans.journal import Journal
 from ridgepole.session import run_together
 from ridgepole.sources import files, layout
 from ridgepole.sources.dataset import Dataset
@@ -50,11 +51,17 @@ def importable(data: Dataset) -> list[TableSpec]:
 
 
 def import_tables(warehouse: Warehouse, data: Dataset, tables: Sequence[TableSpec]) -> None:
-    """Create the tables, and copy the dataset's rows as they are into those that are still empty."""
+    """Create the tables, and copy the dataset's rows as they are into those that are still empty.
+
+    A table whose import was stopped is copied again, whatever part of it had landed.
+    """
+    journal = Journal(warehouse, "import")
 
     def fill(spec: TableSpec) -> None:
-        table, origin = warehouse.table(spec), ORIGINS.get(spec)
-        if origin and table.read().isEmpty():
-            table.append(origin.complete(data.read(origin.table)))
+        table, origin, unfinished = warehouse.table(spec), ORIGINS.get(spec), f"unfinished-{spec.full_name}"
+        if origin and (journal.read(unfinished) or table.read().isEmpty()):
+            journal.write(unfinished, True)
+            table.put_folders(origin.complete(data.read(origin.table)))
+            journal.write(unfinished, False)
 
     run_together(warehouse.spark, *(partial(fill, spec) for spec in dict.fromkeys(tables)))

@@ -1,23 +1,23 @@
 """Putting models into production, by hand or by the weekly retraining."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ridgepole.errors import UnknownRunError
-from ridgepole.frames import collect_bounded, local_frame
+from ridgepole.frames import local_frame
 from ridgepole.functions.dates import as_utc, day_of, utc_now
 from ridgepole.operators import champions
 from ridgepole.operators.champions import DEFAULT_REASON, PromotionRule
+from ridgepole.operators.runs import registered_run
 from ridgepole.operators.windows import Windows, rolling_windows
 from ridgepole.plans.journal import Journal
 from ridgepole.plans.training import WEEKLY, Recipe, train_windowed
 from ridgepole.schemas import PROMOTION_REQUESTS
-from ridgepole.sources.layout import CHAMPIONS, PREDICTION_LOG, REGISTRY
+from ridgepole.sources.layout import CHAMPIONS, PREDICTION_LOG, REFUSED_REQUESTS, REGISTRY
 from ridgepole.sources.table import TableSpec
 from ridgepole.sources.warehouse import Warehouse
 
@@ -29,15 +29,15 @@ KEPT = "kept_existing_champion"
 
 @dataclass(frozen=True)
 class PromotionReport:
-    """How many requests took effect, and the ids of those that name no registered run."""
+    """How many requests took effect, and how many name no registered run and were set aside."""
 
     applied: int
-    refused: list[int]
+    refused: int
 
 
 @dataclass(frozen=True)
 class RetrainReport:
-    """The weekly decision. `champion_run_id` is the champion that the challenger was measured against."""
+    """The decision on a challenger. `champion_run_id` is the champion that it was measured against."""
 
     status: str
     challenger_run_id: str
@@ -45,6 +45,9 @@ class RetrainReport:
     challenger_rmse: float
     champion_rmse: float
     cutoff_rmse: float
+    winner_run_id: str
+    winner_model_name: str
+    winner_target_col: str
 
 
 def active_promotion(warehouse: Warehouse) -> Row:
@@ -56,14 +59,14 @@ def active_promotion(warehouse: Warehouse) -> Row:
 def apply_requests(warehouse: Warehouse, requests: DataFrame) -> PromotionReport:
     """Promote the requested runs in order of time, without a quality check. Each request applies once.
 
-    Closing the old rows and opening the new ones is one write, so there is always an active champion.
+    Closing the old rows and opening the new ones is one write, so there is always an active champion. Requests
+    that name no registered run are kept in `ml.refused_requests`.
     """
     history, registry = warehouse.table(CHAMPIONS), warehouse.table(REGISTRY).read()
     history.finish_rewrite()
-    unknown = requests.join(registry, "run_id", "left_anti").select("request_id")
-    refused = sorted(row.request_id for row in collect_bounded(unknown, "refused requests"))
+    refused = warehouse.table(REFUSED_REQUESTS).insert_new(requests.join(registry, "run_id", "left_anti")).offered
     if refused:
-        log.warning("Refused promotion requests that name no registered run: %s", refused)
+        log.warning("%d promotion requests name no registered run; see %s", refused, REFUSED_REQUESTS.full_name)
     fresh = champions.as_promotions(requests, registry).join(history.read(), "champion_id", "left_anti")
     applied = fresh.count()
     if applied:
@@ -71,11 +74,15 @@ def apply_requests(warehouse: Warehouse, requests: DataFrame) -> PromotionReport
     return PromotionReport(applied, refused)
 
 
-def promote(warehouse: Warehouse, run_id: str, reason: str = DEFAULT_REASON, time: datetime | None = None) -> None:
-    """Make one registered run the champion, from `time` or from now."""
+def promote(warehouse: Warehouse, run_id: str, reason: str = DEFAULT_REASON, time: datetime | None = None) -> Row:
+    """Make one registered run the champion, from `time` or from now, and return its new row of the history."""
+    history, registry = warehouse.table(CHAMPIONS), warehouse.table(REGISTRY).read()
+    registered_run(registry, run_id)
     request = (uuid4().int % 2**63, run_id, as_utc(time or utc_now()), reason)
-    if apply_requests(warehouse, local_frame(warehouse.spark, [request], PROMOTION_REQUESTS)).refused:
-        raise UnknownRunError(f"Run {run_id!r} is not registered")
+    opened = champions.as_promotions(local_frame(warehouse.spark, [request], PROMOTION_REQUESTS), registry)
+    history.finish_rewrite()
+    history.replace_all(champions.extend_history(history.read(), opened))
+    return opened.drop("request_id").first()
 
 
 def retire_champion(warehouse: Warehouse, time: datetime | None = None) -> None:
@@ -85,44 +92,55 @@ def retire_champion(warehouse: Warehouse, time: datetime | None = None) -> None:
 
 
 def retrain_and_promote(
-    warehouse: Warehouse, anchor: date, recipe: Recipe = WEEKLY, rule: PromotionRule = PromotionRule()
+    warehouse: Warehouse,
+    anchor: date,
+    recipe: Recipe = WEEKLY,
+    rule: PromotionRule = PromotionRule(),
+    run_time: datetime | None = None,
 ) -> RetrainReport:
     """The weekly retraining: train a challenger on the anchor's windows and promote it if it is clearly better.
 
-    The challenger stays logged, win or lose. A retry for the same anchor day and recipe reuses it and
-    promotes it at most once.
+    The run and a promotion are dated `run_time`, by default the time of the first attempt. A retry for the same
+    anchor day and recipe finishes the same run and promotes it at most once.
     """
     journal = Journal(warehouse, f"retrain-{day_of(anchor)}")
+    return challenge(warehouse, journal, rolling_windows(anchor), recipe, rule, "weekly retraining", run_time)
+
+
+def challenge(
+    warehouse: Warehouse,
+    journal: Journal,
+    windows: Windows,
+    recipe: Recipe,
+    rule: PromotionRule,
+    occasion: str,
+    run_time: datetime | None = None,
+    model_folder: str | None = None,
+) -> RetrainReport:
+    """Train and log a challenger, win or lose, and promote it if it qualifies. The journal makes a retry resume."""
     warehouse.table(CHAMPIONS).finish_rewrite()
     champion = active_promotion(warehouse).run_id
-    challenger = _logged_challenger(warehouse, journal, rolling_windows(anchor), recipe)
+    attempt = journal.read("challenger")
+    if not attempt or attempt["recipe"] != repr(recipe):
+        attempt = {"run_id": str(uuid4()), "recipe": repr(recipe), "time": str(as_utc(run_time or utc_now()))}
+        journal.write("challenger", attempt)
+    challenger, time = attempt["run_id"], datetime.fromisoformat(attempt["time"])
+    if not _names_run(warehouse, REGISTRY, challenger):
+        train_windowed(warehouse, windows, recipe, model_folder=model_folder, run_id=challenger, run_time=time)
 
     noted = journal.read(f"decision-{challenger}")
     if noted and _names_run(warehouse, CHAMPIONS, challenger):
         return RetrainReport(**noted)
     verdict = champions.compare_runs(warehouse.table(PREDICTION_LOG).read(), challenger, champion, rule)
-    status = PROMOTED if verdict.qualifies else KEPT
-    report = RetrainReport(
-        status, challenger, champion, verdict.challenger_rmse, verdict.champion_rmse, verdict.cutoff_rmse
-    )
+    figures = {field.name: verdict[field.name] for field in fields(RetrainReport) if field.name in verdict}
+    report = RetrainReport(status=PROMOTED if verdict.qualifies else KEPT, **figures)
     journal.write(f"decision-{challenger}", asdict(report))
     if verdict.qualifies:
-        reason = f"weekly retraining: RMSE {report.challenger_rmse:.4f} is below the cutoff {report.cutoff_rmse:.4f}"
-        promote(warehouse, challenger, reason)
-    log.info("Retraining: %s", report)
+        reason = f"{occasion}: RMSE {report.challenger_rmse:.4f} is below the cutoff {report.cutoff_rmse:.4f}"
+        promote(warehouse, challenger, reason, time)
+    log.info("Challenge: %s", report)
     return report
 
 
-def _logged_challenger(warehouse: Warehouse, journal: Journal, windows: Windows, recipe: Recipe) -> str:
-    """The challenger that an earlier attempt registered, or else a newly trained one."""
-    attempt = journal.read("challenger")
-    if attempt and attempt["recipe"] == repr(recipe) and _names_run(warehouse, REGISTRY, attempt["run_id"]):
-        return attempt["run_id"]
-    run_id = str(uuid4())
-    journal.write("challenger", {"run_id": run_id, "recipe": repr(recipe)})
-    train_windowed(warehouse, windows, recipe, run_id=run_id)
-    return run_id
-
-
 def _names_run(warehouse: Warehouse, spec: TableSpec, run_id: str) -> bool:
     return not warehouse.table(spec).read().where(F.col("run_id") == run_id).isEmpty()

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from ridgepole.functions.dates import DateRange, among_days, utc_now
 from ridgepole.operators.columns import conform, derive_features
 from ridgepole.operators.coverage import distinct_days
 from ridgepole.operators.reconciliation import find_repairs
-from ridgepole.plans.ingest import upsert_raw
+from ridgepole.plans.ingest import hold_sync_mark, upsert_raw
 from ridgepole.plans.scoring import active_champion, publish
 from ridgepole.schemas import DELIVERY, FEED, KEY
 from ridgepole.session import run_together
@@ -56,14 +56,13 @@ def rebuild_features(warehouse: Warehouse, period: DateRange) -> int:
     """Derive the period's features anew from the raw table, into both feature tables, and count the rows.
 
     It carries over what the nightly load never looks at again: raw rows that were merged or streamed into
-    finished days, and days that were filled behind bronze's latest.
+    finished days, and days that were filled behind bronze's latest. Only days in which a value changes are rewritten.
     """
-    features, bronze = derive_features(warehouse.table(RAW).read().where(period.holds())), warehouse.table(BRONZE)
-    rebuilt = warehouse.table(FEATURE_STORE).upsert(features, unique=True)
-    # Days after bronze's latest are left to the sync, which would otherwise skip those in between.
-    latest = max(bronze.days(), default=date.min)
-    bronze.upsert(features.where(among_days(day for day in rebuilt.days if day <= latest)), unique=True)
-    return rebuilt.offered
+    features = derive_features(warehouse.table(RAW).read().where(period.holds()))
+    # Bronze may now get days beyond its latest, and the sync would skip those in between.
+    hold_sync_mark(warehouse)
+    upserts = (partial(warehouse.table(spec).upsert, features, unique=True) for spec in (FEATURE_STORE, BRONZE))
+    return run_together(warehouse.spark, *upserts)[0].offered
 
 
 def _correct_held_days(features: Table, rows: DataFrame) -> None:

@@ -4,13 +4,14 @@ import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgepole.errors import EmptyInputError
 from ridgepole.frames import collect_bounded, local_frame
+from ridgepole.functions.dates import utc_now
 from ridgepole.functions.sql import date_literal
 from ridgepole.models import regression
 from ridgepole.models.linear import predict_with_each
@@ -48,7 +49,7 @@ WEEKLY = Recipe("ridge_retrain_log1p", LOG_PRICE)
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """A run, where its model is saved, and its validation metrics on the scale it was trained on."""
+    """A run, where its model is saved if anywhere, and its validation metrics on the scale it was trained on."""
 
     run: Run
     model_path: str | None
@@ -56,6 +57,15 @@ class TrainingReport:
     metrics: dict[str, float | None]
 
 
+@dataclass(frozen=True)
+class Trial:
+    """How a recipe did when it was tried. `price_rmse` is in price units, so it can be compared between targets."""
+
+    recipe: Recipe
+    report: TrainingReport
+    price_rmse: float
+
+
 @dataclass(frozen=True)
 class _Split:
     train: DataFrame
@@ -87,14 +97,29 @@ def train_windowed(
     *,
     source_view: str = SCORING_VIEW,
     dry_run: bool = False,
+    model_folder: str | None = None,
     run_id: str | None = None,
+    run_time: datetime | None = None,
 ) -> TrainingReport:
-    """Train on one date window of a view and validate on another. A dry run saves the model and logs nothing."""
+    """Train on one date window of a view and validate on another. A dry run saves the model and logs nothing.
+
+    The model goes to `model_folder`, by default `models` in the warehouse. Calling again with the same `run_id`
+    and `run_time` finishes a stopped run: each of its writes replaces what that run wrote before.
+    """
     warehouse.require_run_log()
     split = _windows_of(warehouse, source_view, windows)
     run = fit_recipe(split.train, recipe, split.params)
-    run = replace(run, run_id=run_id or run.run_id)
-    return _save_unlogged(warehouse, split, run) if dry_run else _save_and_log(warehouse, split, [run])[0]
+    run = replace(run, run_id=run_id or run.run_id, created_at=run_time or run.created_at)
+    return (_save_unlogged if dry_run else _save_and_log)(warehouse, split, [run], model_folder)[0]
+
+
+def try_recipe(warehouse: Warehouse, windows: Windows, recipe: Recipe, source_view: str = SCORING_VIEW) -> Trial:
+    """Train and validate like `train_windowed`, but save no model and log nothing."""
+    split = _windows_of(warehouse, source_view, windows)
+    run = fit_recipe(split.train, recipe, split.params)
+    predictions = _validation_log(split.valid, [run])
+    (report,) = _measured([run], predictions)
+    return Trial(recipe, report, price_metrics(predictions).first().rmse_medv)
 
 
 def train_holdout(
@@ -141,11 +166,7 @@ def train_least_squares(
     warehouse: Warehouse, train_view: str = TRAIN_VIEW, valid_view: str = VALID_VIEW
 ) -> TrainingReport:
     """Fit the price without a penalty, dropping collinear features, and save the model with its metrics."""
-    split = _views(warehouse, train_view, valid_view)
-    features = select_features(split.train, PRICE)
-    moments = regression.training_moments(split.train, features, PRICE)
-    run = Run(LEAST_SQUARES_FAMILY, regression.solve_least_squares(moments, features, PRICE), moments.count)
-    return _save_unlogged(warehouse, split, run)
+    return train_price_models(warehouse, [LEAST_SQUARES_FAMILY], train_view, valid_view)[0]
 
 
 def train_mean_loss_ridge(
@@ -155,12 +176,30 @@ def train_mean_loss_ridge(
 
     This family reports the squared correlation as `r2`, which does not count its strong shrinkage against it.
     """
+    return train_price_models(warehouse, [MEAN_LOSS_RIDGE_FAMILY], train_view, valid_view, penalty)[0]
+
+
+def train_price_models(
+    warehouse: Warehouse,
+    families: Sequence[str],
+    train_view: str = TRAIN_VIEW,
+    valid_view: str = VALID_VIEW,
+    penalty: float = 1.0,
+    saved_at: datetime | None = None,
+) -> list[TrainingReport]:
+    """Train and save least squares, the mean-loss ridge or both, in one pass over each of the two views."""
     split = _views(warehouse, train_view, valid_view)
     features = select_features(split.train, PRICE)
     moments = regression.training_moments(split.train, features, PRICE)
-    model = regression.solve_mean_loss_ridge(moments, features, PRICE, penalty)
-    run = Run(MEAN_LOSS_RIDGE_FAMILY, model, moments.count, {"penalty": penalty})
-    return _save_unlogged(warehouse, split, run, r2="squared_correlation")
+
+    def run(family: str) -> Run:
+        if family == LEAST_SQUARES_FAMILY:
+            model, params = regression.solve_least_squares(moments, features, PRICE), {}
+        else:
+            model, params = regression.solve_mean_loss_ridge(moments, features, PRICE, penalty), {"penalty": penalty}
+        return Run(family, model, moments.count, params, created_at=saved_at or utc_now())
+
+    return _save_unlogged(warehouse, split, [run(family) for family in families])
 
 
 def _views(warehouse: Warehouse, train_view: str, valid_view: str) -> _Split:
@@ -188,19 +227,23 @@ def _validation_log(valid: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return drop_incomplete(entries, ["y_true"])
 
 
-def _save_unlogged(warehouse: Warehouse, split: _Split, run: Run, r2: str = "r2") -> TrainingReport:
-    return _measure_and_save(warehouse, [run], _validation_log(split.valid, [run]), r2)[0]
+def _save_unlogged(
+    warehouse: Warehouse, split: _Split, runs: Sequence[Run], folder: str | None = None
+) -> list[TrainingReport]:
+    return _saved(warehouse, _measured(runs, _validation_log(split.valid, runs)), folder)
 
 
-def _save_and_log(warehouse: Warehouse, split: _Split, runs: Sequence[Run]) -> list[TrainingReport]:
+def _save_and_log(
+    warehouse: Warehouse, split: _Split, runs: Sequence[Run], folder: str | None = None
+) -> list[TrainingReport]:
     """Metrics come from the logged predictions, so the two agree and the validation rows are read once.
 
     Runs are registered last: one that stops halfway stays unregistered and cannot be promoted.
     """
-    warehouse.table(PREDICTION_LOG).append(_validation_log(split.valid, runs))
-    reports = _measure_and_save(warehouse, runs, _logged(warehouse, runs))
-    _append(warehouse, METRICS, map(_metrics_row, reports))
-    _append(warehouse, REGISTRY, (_registry_row(report, split) for report in reports))
+    warehouse.table(PREDICTION_LOG).put_folders(_validation_log(split.valid, runs))
+    reports = _saved(warehouse, _measured(runs, _logged(warehouse, runs)), folder)
+    _record(warehouse, METRICS, runs, map(_metrics_row, reports))
+    _record(warehouse, REGISTRY, runs, (_registry_row(report, split) for report in reports))
     return reports
 
 
@@ -208,24 +251,33 @@ def _logged(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
     return warehouse.table(PREDICTION_LOG).read().where(F.col("run_id").isin([run.run_id for run in runs]))
 
 
-def _measure_and_save(
-    warehouse: Warehouse, runs: Sequence[Run], predictions: DataFrame, r2: str = "r2"
-) -> list[TrainingReport]:
-    """Measure all runs in one pass; then save each model with its metrics and list it among the artifacts."""
+def _measured(runs: Sequence[Run], predictions: DataFrame) -> list[TrainingReport]:
+    """Measure all runs in one pass."""
     measured = {row.run_id: row for row in collect_bounded(regression_metrics(predictions, by=["run_id"]), "runs")}
     if len(measured) < len(runs):
         raise EmptyInputError("No validation row has all features and the target")
 
-    def save(run: Run, found: Row) -> TrainingReport:
-        metrics = {"mae": found.mae, "rmse": found.rmse, "r2": found[r2]}
-        path = save_model(warehouse.spark, warehouse.path("models"), run)
-        files.write_json(warehouse.spark, f"{path}/metrics.json", metrics)
-        log.info("Saved %s with %s", path, metrics)
-        return TrainingReport(run, path, found.n_valid, metrics)
+    def report(run: Run) -> TrainingReport:
+        found = measured[run.run_id]
+        r2 = found.squared_correlation if run.model_name == MEAN_LOSS_RIDGE_FAMILY else found.r2
+        return TrainingReport(run, None, found.n_valid, {"mae": found.mae, "rmse": found.rmse, "r2": r2})
 
-    reports = [save(run, measured[run.run_id]) for run in runs]
-    _append(warehouse, ARTIFACTS, map(_artifact_row, reports))
-    return reports
+    return [report(run) for run in runs]
+
+
+def _saved(warehouse: Warehouse, reports: Sequence[TrainingReport], folder: str | None) -> list[TrainingReport]:
+    """Save each model with its metrics and list it among the artifacts."""
+    folder = files.absolute(warehouse.spark, folder or warehouse.path("models"))
+
+    def save(report: TrainingReport) -> TrainingReport:
+        path = save_model(warehouse.spark, folder, report.run)
+        files.write_json(warehouse.spark, f"{path}/metrics.json", report.metrics)
+        log.info("Saved %s with %s", path, report.metrics)
+        return replace(report, model_path=path)
+
+    saved = [save(report) for report in reports]
+    _record(warehouse, ARTIFACTS, [report.run for report in saved], map(_artifact_row, saved))
+    return saved
 
 
 def _artifact_row(report: TrainingReport) -> tuple:
@@ -244,5 +296,11 @@ def _registry_row(report: TrainingReport, split: _Split) -> tuple:
     return *run.identity, params, features, *views, report.model_path, metrics, run.created_at
 
 
-def _append(warehouse: Warehouse, spec: TableSpec, rows: Iterable[tuple]) -> None:
-    warehouse.table(spec).append(local_frame(warehouse.spark, rows, spec.schema))
+def _record(warehouse: Warehouse, spec: TableSpec, runs: Sequence[Run], rows: Iterable[tuple]) -> None:
+    """Append the runs' rows, or replace those that a stopped attempt at the same runs has left."""
+    table, fresh = warehouse.table(spec), local_frame(warehouse.spark, rows, spec.schema)
+    own = F.col("run_id").isin([run.run_id for run in runs])
+    if table.read().where(own).isEmpty():
+        table.append(fresh)
+    else:
+        table.replace_all(table.read().where(~own).unionByName(fresh))

@@ -18,6 +18,7 @@ EARLIER_LOAD = datetime(2026, 3, 1)
 
 NIGHTLY_RUN = datetime(2026, 3, 30, 0, 15)
 WEEKLY_RUN = datetime(2026, 3, 30, 2, 0)
+RELEASE_RUN = datetime(2026, 3, 30, 9, 0)
 WINDOWS = rolling_windows(WEEKLY_RUN)
 MONDAYS = WeeklySchedule(date(2025, 7, 7), AS_OF)
 HOLDOUT_START = date(2026, 1, 1)

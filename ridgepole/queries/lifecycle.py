@@ -2,22 +2,25 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgepole.frames import collect_bounded, local_frame
-from ridgepole.functions.dates import DateRange
+from ridgepole.functions.dates import DateRange, fixed_time
+from ridgepole.functions.numeric import finite_or_null_sql
 from ridgepole.models.evaluation import compare_on_same_rows, usable_models
 from ridgepole.operators import champions, metrics, runs
 from ridgepole.operators.champions import PromotionRule
+from ridgepole.operators.windows import rolling_windows
 from ridgepole.plans import promotion
+from ridgepole.plans.release import release
 from ridgepole.plans.training import BASELINE
-from ridgepole.queries.defaults import AS_OF, WINDOWS
-from ridgepole.queries.trial import modelling_warehouse, trial_warehouse
+from ridgepole.queries.defaults import AS_OF, RELEASE_RUN, STORED_DAYS, WINDOWS
+from ridgepole.queries.trial import import_champion, modelling_warehouse, trial_warehouse
 from ridgepole.sources.dataset import Dataset
-from ridgepole.sources.layout import CHAMPIONS, METRICS, REGISTRY, RUN_LOG
+from ridgepole.sources.layout import ARTIFACTS, CHAMPIONS, GOLD, METRICS, REGISTRY, SERVING
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +121,9 @@ def promote_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, anchor: date = AS_OF) -> DataFrame:
     """The outcome of a weekly retraining, with the number of champion rows that are active afterwards."""
-    warehouse = modelling_warehouse(Dataset(spark, data_dir), CHAMPIONS, *RUN_LOG)
+    data = Dataset(spark, data_dir)
+    warehouse = modelling_warehouse(data)
+    import_champion(warehouse, data)
     report = promotion.retrain_and_promote(warehouse, anchor)
     active_rows = warehouse.table(CHAMPIONS).read().where("is_active").count()
     return warehouse.table(METRICS).read().where(F.col("run_id") == report.challenger_run_id).select(
@@ -133,5 +138,29 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, anchor: date = AS_OF
     )
 
 
+def trial_and_release(
+    spark: SparkSession, data_dir: str, run_time: datetime = RELEASE_RUN, rescored: DateRange = STORED_DAYS
+) -> DataFrame:
+    """The outcome of a manual release: the errors of both recipes and the champion, the winner, and what it serves."""
+    data = Dataset(spark, data_dir)
+    warehouse = modelling_warehouse(data, GOLD, SERVING, ARTIFACTS)
+    import_champion(warehouse, data)
+    report = release(warehouse, rolling_windows(run_time), rescored, run_time, model_folder=warehouse.path("releases"))
+    best, runner_up = report.trials
+    return warehouse.table(SERVING).read().agg(
+        F.lit(best.recipe.model_name).alias("challenger_model_name"),
+        F.lit(report.decision.challenger_rmse).alias("challenger_rmse"),
+        F.lit(runner_up.price_rmse).alias("runner_up_rmse"),
+        F.lit(report.decision.champion_rmse).alias("champion_rmse"),
+        F.lit(report.decision.status).alias("status"),
+        F.lit(report.champion_id).alias("champion_id"),
+        fixed_time(report.promoted_at).alias("promoted_at"),
+        F.lit(report.scoring.model_name).alias("winner_model_name"),
+        F.lit(report.scoring.target_col).alias("winner_target_col"),
+        F.lit(report.scoring.scored_rows).cast("long").alias("scored_rows"),
+        F.avg(F.expr(finite_or_null_sql("predicted_medv"))).alias("mean_predicted_medv"),
+    )
+
+
 def _promotions(data: Dataset) -> DataFrame:
     return champions.registered_promotions(data.champions(), data.registry())

@@ -3,6 +3,8 @@
 from ridgepole.queries.shared_sql import (
     CHAMPION,
     COMPLETE_FOR_LOG,
+    COMPLETE_FOR_PRICE,
+    FEATURES,
     HISTORY,
     IN_TRAINING_WINDOW,
     IN_VALIDATION_WEEK,
@@ -13,6 +15,7 @@ from ridgepole.queries.shared_sql import (
     VALUES,
     all_finite,
     linear_fit,
+    scored_by_champion,
 )
 
 REGRESSION_METRICS = """
@@ -187,3 +190,33 @@ SELECT if(challenger_rmse < 0.95 * rmse, 'promoted', 'kept_existing_champion') A
        if(status = 'promoted', 1, (SELECT count(*) FROM model_champion WHERE is_active)) AS active_rows
 FROM challenger, champion JOIN run_errors USING (run_id)
 """
+
+RELEASE_OUTCOME = f"""
+WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_PRICE}, {RUN_ERRORS}, {scored_by_champion("daily_housing_raw")},
+labelled AS (
+    SELECT *, if(model = 'medv', medv, log1p_medv) AS y FROM complete, unnest(['medv', 'log1p_medv']) AS t(model)
+    WHERE isfinite(y)),
+training AS (SELECT model, x, y FROM labelled WHERE {IN_TRAINING_WINDOW}), {linear_fit()},
+trials AS (
+    SELECT model, sqrt(avg(pow(if(model = 'medv', {PREDICTION}, exp({PREDICTION}) - 1) - medv, 2))) AS trial_rmse
+    FROM labelled JOIN models USING (model) WHERE {IN_VALIDATION_WEEK} GROUP BY model),
+decision AS (
+    SELECT *, if(model = 'medv', 'ridge_baseline', 'ridge_retrain_log1p') AS name, trial_rmse < 0.95 * rmse AS wins
+    FROM (FROM trials ORDER BY trial_rmse, model DESC LIMIT 1) JOIN models USING (model),
+         champion JOIN run_errors USING (run_id)),
+sent AS (
+    SELECT run_date, house_id, CASE WHEN {all_finite(FEATURES)} THEN {PREDICTION} END AS fresh,
+           CASE WHEN NOT wins THEN predicted_medv WHEN model = 'medv' THEN fresh ELSE exp(fresh) - 1 END AS price
+    FROM scored, decision WHERE run_date BETWEEN DATE '2025-01-01' AND DATE '2026-03-30'),
+served AS (
+    SELECT price FROM sent
+    UNION ALL SELECT predicted_medv FROM housing_predictions_daily ANTI JOIN sent USING (run_date, house_id))
+SELECT name AS challenger_model_name, trial_rmse AS challenger_rmse,
+       (SELECT max(trial_rmse) FROM trials) AS runner_up_rmse, rmse AS champion_rmse,
+       if(wins, 'promoted', 'kept_existing_champion') AS status,
+       if(wins, TIMESTAMP '2026-03-30 09:00:00', promoted_at) AS promoted_at,
+       if(wins, name, model_name) AS winner_model_name, if(wins, model, target_col) AS winner_target_col,
+       (SELECT count(*) FROM sent) AS scored_rows,
+       (SELECT avg(price) FROM served WHERE isfinite(price)) AS mean_predicted_medv
+FROM decision
+"""

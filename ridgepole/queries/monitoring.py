@@ -1,5 +1,7 @@
 """Checks on the loads, the published predictions and the data that models learn from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,32 @@ from ridgepole.models.linear import predict
 from ridgepole.models.regression import correlations
 from ridgepole.operators import coverage, profiling, reconciliation
 from ridgepole.operators.windows import WeeklySchedule
-from ridgepole.queries.defaults import DELIVERED_DAYS, MONDAYS, STORED_DAYS
+from ridgepole.plans.checkup import check_warehouse
+from ridgepole.plans.ingest import daily_ingest
+from ridgepole.plans.scoring import daily_scoring
+from ridgepole.queries.defaults import DELIVERED_DAYS, MONDAYS, NIGHTLY_RUN, STORED_DAYS
+from ridgepole.queries.trial import trial_warehouse
 from ridgepole.schemas import FEATURES, KEY, LOG_PRICE, PRICE, VALUES
 from ridgepole.sources.dataset import Dataset
+from ridgepole.sources.layout import BRONZE, FEATURE_STORE, GOLD, MODEL_TABLES, RAW, SERVING
 
 DAILY_TABLES = ("housing_feed", "daily_housing_raw", "housing_predictions_daily", "validation_predictions")
 
 
+def morning_check(
+    spark: SparkSession, data_dir: str, period: DateRange = STORED_DAYS, run_time: datetime = NIGHTLY_RUN
+) -> DataFrame:
+    """Rows per day for the latest days of the six stored layers, after one night's load and scoring."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data, RAW, FEATURE_STORE, BRONZE, GOLD, SERVING, *MODEL_TABLES)
+    warehouse.create_scoring_view()
+    daily_ingest(warehouse, data.feed(), period)
+    daily_scoring(warehouse, run_time)
+    return check_warehouse(warehouse).layers
+
+
 def date_coverage(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
-    """The morning check: rows per day for the latest days of each daily table."""
+    """Rows per day for the latest days of each daily input table."""
     return coverage.latest_days(_daily_tables(Dataset(spark, data_dir)), days)
 
 

@@ -5,6 +5,7 @@ from ridgepole.queries.shared_sql import (
     COMPLETE_FOR_PRICE,
     FEATURE_NAMES,
     HISTORY,
+    LOADED,
     MONDAYS,
     VALUES,
     in_force_when_due,
@@ -21,6 +22,22 @@ _DATED_ROWS = """dated AS (
 _IN_TRAINING = "run_date BETWEEN anchor_day - 187 AND anchor_day - 8"
 _IN_VALIDATION = "run_date BETWEEN anchor_day - 7 AND anchor_day - 1"
 
+MORNING_CHECK = f"""
+WITH {LOADED},
+stored AS (SELECT run_date, house_id FROM daily_housing_raw),
+filled AS (FROM stored UNION SELECT run_date, house_id FROM loaded WHERE run_date <= DATE '2026-03-30'),
+synced AS (FROM stored UNION FROM filled WHERE run_date >= (SELECT max(run_date) FROM stored)),
+published AS (
+    SELECT run_date, house_id FROM housing_predictions_daily UNION FROM synced WHERE run_date = DATE '2026-03-29'),
+layers AS (
+    SELECT unnest(['raw', 'features']) AS layer, run_date FROM filled
+    UNION ALL SELECT unnest(['bronze', 'silver']), run_date FROM synced
+    UNION ALL SELECT unnest(['gold', 'serving']), run_date FROM published)
+SELECT layer, run_date, CAST(row_number() OVER (PARTITION BY layer ORDER BY run_date DESC) AS INTEGER) AS recency,
+       count(*) AS rows_per_day
+FROM layers GROUP BY layer, run_date QUALIFY recency <= 5
+"""
+
 DATE_COVERAGE = f"""
 WITH {_DATED_ROWS}
 SELECT table_name, run_date,

@@ -14,8 +14,9 @@ from ridgepole.operators.artifacts import plain_coefficients
 from ridgepole.plans import deployment, repair, scoring
 from ridgepole.plans.cycle import run_cycle
 from ridgepole.plans.promotion import PROMOTED
-from ridgepole.queries.defaults import FEED_END, NIGHTLY_RUN, OUTAGE, RESCORED
-from ridgepole.queries.trial import modelling_warehouse, trial_warehouse
+from ridgepole.plans.training import create_holdout_views
+from ridgepole.queries.defaults import FEED_END, HOLDOUT_START, NIGHTLY_RUN, OUTAGE, RESCORED
+from ridgepole.queries.trial import import_champion, modelling_warehouse, trial_warehouse
 from ridgepole.schemas import DELIVERY, DOUBLE, INT, KEY, LONG, TEXT, record
 from ridgepole.sources import layout
 from ridgepole.sources.dataset import Dataset
@@ -83,7 +84,8 @@ def repair_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_retrain_score(spark: SparkSession, data_dir: str, day: date = FEED_END) -> DataFrame:
     """The day's predictions after a full cycle, and whether its retraining `promoted` the challenger."""
     data = Dataset(spark, data_dir)
-    warehouse = trial_warehouse(data, RAW, *layout.RUN_LOG, *MODEL_TABLES)
+    warehouse = trial_warehouse(data, RAW, layout.ARTIFACTS)
+    import_champion(warehouse, data)
     promoted = run_cycle(warehouse, data.feed(), day)["retrain"]["status"] == PROMOTED
     gold = warehouse.table(GOLD).read().withColumn("promoted", F.lit(promoted))
     return gold.select(*KEY, "promoted", "model_name", "target_col", "y_pred_log1p", "predicted_medv")
@@ -99,6 +101,15 @@ def ridge_scoring_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deployed(Dataset(spark, data_dir), deployment.RIDGE_VIEW)
 
 
+def train_and_deploy_views(spark: SparkSession, data_dir: str, valid_from: date = HOLDOUT_START) -> DataFrame:
+    """Both SQL views side by side, after both price models were trained anew and deployed."""
+    warehouse = modelling_warehouse(Dataset(spark, data_dir), layout.ARTIFACTS)
+    create_holdout_views(warehouse, valid_from)
+    deployment.train_and_deploy(warehouse)
+    least_squares, ridge = (warehouse.read(view.name) for view in (deployment.LEAST_SQUARES_VIEW, deployment.RIDGE_VIEW))
+    return least_squares.join(ridge, list(KEY))
+
+
 def scoring_formula(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every sound model as coefficients of the unscaled features. Their SQL formulas are written to `folder`."""
     artifacts = Dataset(spark, data_dir).artifacts()

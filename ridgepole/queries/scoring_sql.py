@@ -1,6 +1,7 @@
 """What the scoring queries return, in DuckDB's SQL."""
 
 from ridgepole.queries.shared_sql import (
+    COMPLETE_FOR_PRICE,
     FEATURES,
     HISTORY,
     LOADED,
@@ -39,6 +40,17 @@ def _view_of(family: str, column: str) -> str:
                         ORDER BY saved_at DESC, model_path LIMIT 1)"""
 
 
+def _fresh_view(fit: str, column: str) -> str:
+    return f"""
+    WITH RECURSIVE {HISTORY}, {COMPLETE_FOR_PRICE},
+    training AS (SELECT 0 AS model, x, medv AS y FROM complete WHERE run_date < DATE '2026-01-01'), {fit},
+    kept AS (SELECT list(j) AS places FROM fitted WHERE weight IS NOT NULL)
+    SELECT run_date, house_id,
+           CASE WHEN len(list_filter(places, lambda j: isfinite(x[j]))) = len(places)
+                THEN base + list_sum(list_transform(places, lambda j: slopes[j] * x[j])) END AS {column}
+    FROM history, models, kept"""
+
+
 BATCH_PREDICT = f"WITH {_SCORED} SELECT run_date, house_id, champion_run_id, y_pred_log1p, predicted_medv FROM scored"
 
 POINT_IN_TIME_SCORING = f"""
@@ -122,6 +134,11 @@ LINEAR_SCORING_VIEW = _view_of("lm_housing", "predicted_medv_lm_sql")
 
 RIDGE_SCORING_VIEW = _view_of("ridge_housing", "predicted_medv_r_sql")
 
+TRAIN_AND_DEPLOY_VIEWS = f"""
+SELECT * FROM ({_fresh_view(linear_fit("0"), "predicted_medv_lm_sql")})
+JOIN ({_fresh_view(linear_fit("n / y_spread", "stddev_samp"), "predicted_medv_r_sql")}) USING (run_date, house_id)
+"""
+
 SCORING_FORMULA = f"""
 WITH {SOUND_MODELS},
 parts AS (

@@ -2,29 +2,23 @@
 
 from uuid import uuid4
 
+from pyspark.sql import functions as F
+
 from ridgepole import schemas
 from ridgepole.functions.features import feature_table_sql
 from ridgepole.plans.migration import import_tables
-from ridgepole.sources import files
+from ridgepole.plans.promotion import active_promotion
 from ridgepole.sources.dataset import Dataset
-from ridgepole.sources.layout import SCORING_VIEW
+from ridgepole.sources.layout import CHAMPIONS, METRICS, PREDICTION_LOG, REGISTRY, SCORING_VIEW
 from ridgepole.sources.scratch import Scratch
 from ridgepole.sources.table import TableSpec
 from ridgepole.sources.warehouse import Outlet, Warehouse
 
-# Below this much raw data, hundreds of tiny day folders cost more than rewriting a whole table does.
-PARTITION_FROM_BYTES = 2**30
-
 
 def trial_warehouse(data: Dataset, *tables: TableSpec, serving: Outlet | None = None) -> Warehouse:
     """A new warehouse in the shared checkpoint folder, with copies of the named tables."""
-    warehouse = Warehouse(
-        data.spark,
-        Scratch(data.spark).path("warehouse"),
-        prefix=f"trial_{uuid4().hex[:12]}_",
-        partitioned=files.size_in_bytes(data.spark, data.path("daily_housing_raw")) >= PARTITION_FROM_BYTES,
-        serving=serving,
-    )
+    root = Scratch(data.spark).path("warehouse")
+    warehouse = Warehouse(data.spark, root, prefix=f"trial_{uuid4().hex[:12]}_", serving=serving)
     import_tables(warehouse, data, tables)
     return warehouse
 
@@ -35,3 +29,10 @@ def modelling_warehouse(data: Dataset, *tables: TableSpec, serving: Outlet | Non
     raw = warehouse.attach("landing.attached_raw", data.path("daily_housing_raw"), schemas.RAW)
     warehouse.create_view(SCORING_VIEW, f"SELECT {', '.join(feature_table_sql())} FROM {raw}")
     return warehouse
+
+
+def import_champion(warehouse: Warehouse, data: Dataset) -> None:
+    """Give a trial what a challenger is judged against: the history, the registry and the champion's predictions."""
+    import_tables(warehouse, data, [CHAMPIONS, REGISTRY, METRICS])
+    champion = active_promotion(warehouse).run_id
+    warehouse.table(PREDICTION_LOG).put_folders(data.prediction_log().where(F.col("run_id") == champion))

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A day folder costs the same to write however few rows it gets, so small writes should use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Listing a few years of day folders directly is faster than a Spark job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates the time to build wide plans.

@@ -1,9 +1,10 @@
 """Folders of CSV files that spreadsheets can open and that read back without loss."""
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructField, StructType
 
 # Quotes are doubled inside quotes, as spreadsheets expect, and spaces belong to the value.
 _DIALECT = {
@@ -31,9 +32,15 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
     return reader.schema(schema).csv(folder)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of unknown layout: names come from the header and types from all of the data."""
-    return spark.read.options(**_DIALECT, inferSchema=True, enforceSchema=False).csv(path)
+def scan_csv(spark: SparkSession, path: str, as_text: Collection[str] = ()) -> DataFrame:
+    """Read CSV files of unknown layout: names come from the header and types from all of the data.
+
+    The columns in `as_text` keep their exact spelling, even if they look like numbers.
+    """
+    reader = spark.read.options(**_DIALECT, inferSchema=True, enforceSchema=False)
+    found = reader.csv(path).schema
+    columns = [StructField(column.name, StringType()) if column.name in as_text else column for column in found]
+    return reader.schema(StructType(columns)).csv(path)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:

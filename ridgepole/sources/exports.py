@@ -45,19 +45,12 @@ def export_object(
     Exporting again replaces the earlier export. Anything else at the destination is left alone and the
     export refused.
     """
-    parts = _OBJECT_NAME.fullmatch(object_name)
-    if not parts:
-        raise ExportError(f"Name the object as schema.object, not {object_name!r}")
-    if file_format not in FORMATS:
-        raise ExportError(f"Unknown format {file_format!r}; expected one of {', '.join(FORMATS)}")
-    file_name = file_name or f"{parts[2]}.{file_format}"
-    if not _FILE_NAME.fullmatch(file_name):
-        raise ExportError(f"{file_name!r} is not a plain file name")
+    path = export_path(warehouse, object_name, file_format, base_folder, file_name)
     if not warehouse.spark.catalog.tableExists(warehouse.catalog_name(object_name)):
         raise ExportError(f"There is no table or view {object_name}")
 
     rows = warehouse.read(object_name)
-    path = _claim(warehouse.spark, f"{base_folder or warehouse.path('exports')}/{parts[1]}", file_name)
+    _claim(warehouse.spark, path)
     if file_format == "csv":
         write_csv(rows, path, mode="overwrite")
     else:
@@ -65,11 +58,30 @@ def export_object(
     return Export(object_name, file_format, path, rows.schema)
 
 
-def _claim(spark: SparkSession, folder: str, file_name: str) -> str:
-    """The destination, marked as an export's. The mark lies beside it, so a half-written export keeps it."""
-    path, mark = f"{folder}/{file_name}", f"{folder}/.{file_name}.export"
+def export_path(
+    warehouse: Warehouse,
+    object_name: str,
+    file_format: str,
+    base_folder: str | None = None,
+    file_name: str | None = None,
+) -> str:
+    """Where `export_object` writes for the same arguments."""
+    parts = _OBJECT_NAME.fullmatch(object_name)
+    if not parts:
+        raise ExportError(f"Name the object as schema.object, not {object_name!r}")
+    if file_format not in FORMATS:
+        raise ExportError(f"Unknown format {file_format!r}; expected one of {', '.join(FORMATS)}")
+    file_name = file_name or f"{parts[2]}.{file_format}"
+    if not _FILE_NAME.fullmatch(file_name):
+        raise ExportError(f"{file_name!r} is not a plain file name")
+    return f"{base_folder or warehouse.path('exports')}/{parts[1]}/{file_name}"
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark the destination as an export's. The mark lies beside it, so a half-written export keeps it."""
+    folder, _, file_name = path.rpartition("/")
+    mark = f"{folder}/.{file_name}.export"
     if not files.exists(spark, mark):
         if files.exists(spark, path):
             raise ExportError(f"{path} exists and is not an earlier export")
         files.write_text(spark, mark, "")
-    return path

@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,18 +39,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, creating its folder if need be."""
-    system, location = locate(spark, path)
-    stream = system.create(location)
+    """Write one UTF-8 file, creating its folder if need be.
+
+    The text is written beside the file and then renamed over it, so a stop leaves the old content or the new.
+    """
+    system, location = _locate_single(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    _rename_over(spark, system, draft, location)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of one UTF-8 file, or None if there is no such file."""
-    system, location = locate(spark, path)
+    system, location = _locate_single(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -65,6 +71,21 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The document in a JSON file, or None if the file is absent or a stopped writer left it empty."""
+    """The document in a JSON file, or None if the file is absent or empty."""
     text = read_text(spark, path)
     return json.loads(text) if text else None
+
+
+def _locate_single(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Like `locate`, but without the second file for checksums on a local disk, which no rename moves in step."""
+    system, location = locate(spark, path)
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location
+
+
+def _rename_over(spark: SparkSession, system: JavaObject, draft: JavaObject, location: JavaObject) -> None:
+    if not system.rename(draft, location):
+        # HDFS replaces a file in one step too, but only when asked through its newer interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, overwrite)

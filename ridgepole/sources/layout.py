@@ -41,17 +41,19 @@ METRICS = TableSpec("ml", "metrics", schemas.METRICS, ("run_id",))
 REGISTRY = TableSpec("ml", "model_registry", schemas.REGISTRY, ("run_id",))
 ARTIFACTS = TableSpec("ml", "model_artifacts", schemas.ARTIFACTS, ("model_path",))
 CHAMPIONS = TableSpec("ml", "model_champion", schemas.CHAMPIONS, ("champion_id",))
+REFUSED_REQUESTS = TableSpec("ml", "refused_requests", schemas.PROMOTION_REQUESTS, ("request_id",))
 
 # live: what the streams keep current. Rows carry their delivery, so that an older one cannot overwrite them.
 LIVE_FEATURES = TableSpec("live", "housing_features", joined(schemas.FEATURE_TABLE, schemas.DELIVERY_COLUMN), KEY, DAY)
 LIVE_GOLD = TableSpec("live", "housing_predictions_daily", joined(schemas.GOLD, schemas.DELIVERY_COLUMN), KEY, DAY)
-DELIVERIES = TableSpec(
-    "live", "deliveries", joined(schemas.KEY_COLUMNS, record(delivery_id=LONG, received_at=TIME)), (DAY, DELIVERY), DAY
+# The monitors note what they have counted, and their sums name the last micro-batch that went into them.
+SIGHTINGS = TableSpec(
+    "live", "sightings", record(run_date=DATE, kind=TEXT, id=LONG, received_at=TIME), (DAY, "kind", "id"), DAY
 )
 DATE_COVERAGE = TableSpec(
     "live",
     "date_coverage",
-    record(run_date=DATE, deliveries=LONG, houses=LONG, late_deliveries=LONG, last_received_at=TIME),
+    record(run_date=DATE, deliveries=LONG, houses=LONG, late_deliveries=LONG, last_received_at=TIME, batch_no=LONG),
     (DAY,),
 )
 FEED_QUALITY = TableSpec(
@@ -69,7 +71,10 @@ OUTCOMES = TableSpec(
 DAILY_ERRORS = TableSpec(
     "live",
     "daily_errors",
-    record(run_date=DATE, champion_run_id=TEXT, n_rows=LONG, error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE),
+    joined(
+        record(run_date=DATE, champion_run_id=TEXT, n_rows=LONG),
+        record(error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE, batch_no=LONG),
+    ),
     (DAY, "champion_run_id"),
 )
 WEEKLY_ERRORS = TableSpec(
@@ -82,6 +87,7 @@ WEEKLY_ERRORS = TableSpec(
 RUN_LOG = (PREDICTION_LOG, METRICS, REGISTRY)
 MODEL_TABLES = (CHAMPIONS, REGISTRY, ARTIFACTS)
 CORE_TABLES = (BRONZE, GOLD, *RUN_LOG, CHAMPIONS)
-LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, DELIVERIES, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, DAILY_ERRORS, WEEKLY_ERRORS)
-ALL_TABLES = (RAW, REJECTED, FEATURE_STORE, REPAIRS, *CORE_TABLES, PREDICTION_HISTORY, SERVING, ARTIFACTS, *LIVE_TABLES)
+LIVE_TABLES = (LIVE_FEATURES, LIVE_GOLD, SIGHTINGS, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, DAILY_ERRORS, WEEKLY_ERRORS)
+SIDE_TABLES = (REJECTED, REPAIRS, PREDICTION_HISTORY, REFUSED_REQUESTS)
+ALL_TABLES = (RAW, FEATURE_STORE, *CORE_TABLES, SERVING, ARTIFACTS, *SIDE_TABLES, *LIVE_TABLES)
 TABLES = {spec.full_name: spec for spec in ALL_TABLES}

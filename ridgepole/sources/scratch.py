@@ -1,10 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from typing import Self
+from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ridgepole.errors import RidgepoleError
 from ridgepole.sources import files
@@ -53,3 +53,9 @@ class Scratch:
         path = self.path(f"pinned-{uuid4().hex}")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def pin_measured(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `pin`, with aggregates of the rows that are taken while they are written."""
+        observation = Observation()
+        pinned = self.pin(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+        return pinned, observation.get

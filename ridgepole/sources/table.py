@@ -1,12 +1,13 @@
 """Parquet tables in the Spark catalog, with the keyed writes that plain Parquet lacks."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +17,10 @@ from ridgepole.functions.dates import DateRange, among_days
 from ridgepole.functions.sql import declarations, quoted, text_literal
 from ridgepole.operators.columns import require_columns
 from ridgepole.operators.coverage import distinct_days
-from ridgepole.operators.keys import has_null_key, last_per_key, least_per_key
+from ridgepole.operators.keys import has_null_key, least_per_key
 from ridgepole.schemas import DAY
 from ridgepole.sources import files
+from ridgepole.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +52,7 @@ class Batch:
         rows: One row per key.
         offered: The number of rows before repeats were removed.
         days: The days of the rows, in order.
-        in_day_order: The rows come straight from day folders, so writing them needs no shuffle.
+        in_day_order: The rows are grouped by day already, so writing them needs no shuffle.
     """
 
     rows: DataFrame
@@ -79,7 +81,7 @@ def checked_batch(rows: DataFrame, spec: TableSpec, unique: bool = False) -> Bat
     )
     found = collect_bounded(per_day, "days")
     if any(row.null_key for row in found):
-        raise NullKeyError(f"Rows for {spec.full_name} have a null in {', '.join(spec.key)}")
+        raise _null_key_error(spec)
     repeats = sum(row.offered - row["keys"] for row in found)
     if repeats:
         log.info("%d rows for %s repeat a key and are stored once", repeats, spec.full_name)
@@ -87,12 +89,28 @@ def checked_batch(rows: DataFrame, spec: TableSpec, unique: bool = False) -> Bat
     return Batch(rows, sum(row.offered for row in found), sorted(row.day for row in found if row.day))
 
 
+def pinned_batch(rows: DataFrame, spec: TableSpec, scratch: Scratch) -> Batch:
+    """Daily rows with distinct keys, computed and checked in one pass for any number of tables to take."""
+    rows = require_columns(rows, spec.schema.names, f"Rows for {spec.full_name}").hint("rebalance", DAY)
+    pinned, found = scratch.pin_measured(
+        rows, offered=F.count("*"), days=F.collect_set(DAY), null_key=F.bool_or(has_null_key(spec.key))
+    )
+    if found["null_key"]:
+        raise _null_key_error(spec)
+    return Batch(pinned, found["offered"], sorted(found["days"]), in_day_order=True)
+
+
+def _null_key_error(spec: TableSpec) -> NullKeyError:
+    return NullKeyError(f"Rows for {spec.full_name} have a null in {', '.join(spec.key)}")
+
+
 class Table:
     """One table, written by one job at a time.
 
-    A keyed write reads and replaces only the day folders that its batch touches. Spark replaces a folder by
-    deleting it first, so the new content is written aside and noted in a marker file before that. If the job
-    stops halfway, `read` serves the noted content and the next write puts it in place.
+    A new day lands as a whole folder, new keys of a stored day as further files, and only days in which a stored
+    row changes are replaced. Spark replaces a folder by deleting it first, so the new content is written aside and
+    noted in a marker file before that. If the job stops halfway, `read` serves the noted content and the next write
+    puts it in place.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, database: str, layer_folder: str):
@@ -161,53 +179,91 @@ class Table:
                 rows = rows.where(F.col(column) >= floor)
         return rows.agg(F.max(column)).first()[0]
 
-    def rivals(self, batch: Batch) -> DataFrame:
-        """Stored rows among which are all that share a key with the batch.
+    def rivals(self, batch: Batch, on: Sequence[str] = ()) -> DataFrame:
+        """Stored rows among which are all that share a key, or the columns `on`, with the batch.
 
         For a small batch it is just those, so that a join with them shuffles no other stored row.
         """
-        near = self._rows_of_days(batch)
-        if batch.is_small:
-            return near.join(F.broadcast(batch.rows.select(*self.spec.key)), list(self.spec.key), "left_semi")
-        return near
+        near = self.read().where(among_days(batch.days)) if DAY in self.spec.key else self.read()
+        shared = list(on or self.spec.key)
+        return near.join(F.broadcast(batch.rows.select(*shared)), shared, "left_semi") if batch.is_small else near
 
     def unknown(self, batch: Batch) -> DataFrame:
         """The rows of the batch whose key is not stored."""
         return batch.rows.join(self.rivals(batch), list(self.spec.key), "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at keys."""
+    def append(self, rows: DataFrame) -> int:
+        """Add rows file by file without looking at keys, and count them."""
+        self.finish_rewrite()
+        return self._insert(self._grouped_by_folder(rows))
+
+    def put_folders(self, rows: DataFrame, grouped: bool = False) -> int:
+        """Move each folder of the rows into place whole, in place of what it held, and count the rows.
+
+        A stop leaves a folder complete or absent. Pass `grouped` for rows that need no shuffle by folder.
+        """
         self.finish_rewrite()
-        self._insert(self._grouped_by_folder(rows))
+        return self._insert(rows if grouped else self._grouped_by_folder(rows), overwrite=True)
+
+    def add(self, rows: DataFrame, days: Sequence[date]) -> int:
+        """Add rows with new keys, all on the given days, and count them. A stop leaves no new day short."""
+        new = set(days) - set(self.days()) if self.spec.partition == DAY else set()
+        if not new:
+            return self.append(rows)
+        added = self.put_folders(rows.where(among_days(new)))
+        return added if len(new) == len(days) else added + self.append(rows.where(~among_days(new)))
 
     def insert_new(self, rows: DataFrame, *, unique: bool = False) -> Batch:
         """Add the rows whose key is not stored yet, and tell what was offered. Stored rows never change."""
         batch = checked_batch(rows, self.spec, unique)
         if batch.offered:
-            self.append(self.unknown(batch))
+            self.add(self.unknown(batch), batch.days)
         return batch
 
     def upsert(self, rows: DataFrame, *, unique: bool = False, version: str | None = None) -> Batch:
-        """Add rows or replace those of the same key, nulls included, and tell what was offered.
+        """Add rows to a daily table or replace those of the same key, nulls included, and tell what was offered.
 
-        With `version`, a stored row gives way only to one with a greater value in that column.
+        Rows that would change nothing are left out: copies of stored rows and, with `version`, those whose value in
+        that column is not greater than the stored row's.
         """
-        batch = checked_batch(rows, self.spec, unique)
-        self.upsert_batch(batch, version)
+        self.finish_rewrite()
+        batch, key = checked_batch(rows, self.spec, unique), list(self.spec.key)
+        if set(batch.days).isdisjoint(self.days()):
+            self.upsert_batch(batch)
+            return batch
+        compared = F.struct(*map(quoted, [version] if version else self.spec.schema.names))
+        matched = batch.rows.join(self.rivals(batch).select(*key, compared.alias("_stored")), key, "left")
+        replaces = compared > F.col("_stored") if version else compared != F.col("_stored")
+        effective = matched.withColumn("_replaces", replaces).where("_replaces IS NOT FALSE").drop("_stored")
+        with Scratch(self.spark) as scratch:
+            changes, days = scratch.pin_measured(
+                effective, touched=F.collect_set(DAY), changed=F.collect_set(F.when(F.col("_replaces"), F.col(DAY)))
+            )
+            changes, changed = changes.drop("_replaces"), sorted(days["changed"])
+            if grown := sorted(set(days["touched"]) - set(changed)):
+                self.add(changes.where(among_days(grown)), grown)
+            self.upsert_batch(Batch(changes.where(among_days(changed)), batch.offered, changed))
         return batch
 
-    def upsert_batch(self, batch: Batch, version: str | None = None) -> None:
-        """Like `upsert`, for rows that are checked already."""
+    def upsert_batch(self, batch: Batch) -> None:
+        """Like `upsert`, for checked rows that are known to differ: their stored days are replaced unseen."""
+        self.finish_rewrite()
+        held, key = sorted(set(batch.days) & set(self.days())), list(self.spec.key)
+        if held:
+            stored, rows = self.read().where(among_days(held)), batch.rows.where(among_days(held))
+            if batch.is_small:
+                # The rows that a small batch does not touch are copied along without any shuffle.
+                untouched = stored.join(F.broadcast(rows.select(*key)), key, "left_anti")
+                self._rewrite(untouched.unionByName(rows if batch.in_day_order else self._grouped_by_folder(rows)), held)
+            else:
+                self.replace_days(stored.join(rows, key, "left_anti").unionByName(rows), held)
+        if len(held) < len(batch.days):
+            self.put_folders(batch.rows.where(~among_days(held)), batch.in_day_order)
+
+    def replace_days(self, rows: DataFrame, days: list[date]) -> None:
+        """Make `rows`, which may be computed from the table itself, the content of their days, which are listed."""
         self.finish_rewrite()
-        if not batch.offered:
-            return
-        by_day = self.spec.partition == DAY
-        if not self._rows_of_days(batch).isEmpty():
-            stored = self._rows_of_days(batch) if by_day else self.read()
-            self._rewrite(self._merged(stored, batch, version), batch.days if by_day else None)
-        else:
-            # Overwriting moves each new day folder into place whole, where appending moves it file by file.
-            self._insert(batch.rows if batch.in_day_order else self._grouped_by_folder(batch.rows), overwrite=by_day)
+        self._rewrite(self._grouped_by_folder(rows), days)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, the content of a table in one folder."""
@@ -222,7 +278,7 @@ class Table:
             self.replace_all(self.read().hint("rebalance"))
         elif self.spec.partition == DAY:
             days = [day for day in self.days() if day in period]
-            self._rewrite(self._grouped_by_folder(self.read().where(among_days(days))), days)
+            self.replace_days(self.read().where(among_days(days)), days)
 
     def is_being_rewritten(self) -> bool:
         """Whether a replacement has begun and not ended, so that plain SQL may see only part of the table."""
@@ -234,34 +290,20 @@ class Table:
             self._insert(self._rows_of(rewrite), overwrite=True)
             files.write_json(self.spark, self._marker, None)
 
-    def _rows_of_days(self, batch: Batch) -> DataFrame:
-        return self.read().where(among_days(batch.days)) if DAY in self.spec.key else self.read()
-
-    def _merged(self, stored: DataFrame, batch: Batch, version: str | None) -> DataFrame:
-        key = list(self.spec.key)
-
-        def merge(rivals: DataFrame) -> DataFrame:
-            if version:
-                return self._grouped_by_folder(last_per_key(rivals.unionByName(batch.rows), key, version))
-            return self._grouped_by_folder(rivals.join(batch.rows, key, "left_anti").unionByName(batch.rows))
-
-        if not batch.is_small:
-            return merge(stored)
-        # The rows that a small batch does not touch are copied along without any shuffle.
-        untouched = stored.join(F.broadcast(batch.rows.select(*key)), key, "left_anti")
-        return untouched.unionByName(merge(self.rivals(batch)) if version else self._grouped_by_folder(batch.rows))
-
     def _grouped_by_folder(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each folder few, well-sized files and splits a hot day over many tasks."""
         return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> int:
         # Under the usual attempt number, a commit would also adopt the files that a killed job left behind.
         options = f"WITH ('{ATTEMPT_SETTING}' = '{uuid4().int % 2**31}')"
         columns = ", ".join(map(quoted, self.spec.schema.names))
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} {options} ({columns})"
-        rows.sparkSession.sql(f"INSERT {target} SELECT {columns} FROM {{rows}}", rows=rows)
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        rows.sparkSession.sql(f"INSERT {target} SELECT {columns} FROM {{rows}}", rows=counted)
         self.spark.catalog.refreshTable(self.name)
+        return written.get["rows"]
 
     def _rewrite(self, rows: DataFrame, days: list[date] | None) -> None:
         """Replace the given days, or the whole table, in a way that a stop at any point does not harm."""

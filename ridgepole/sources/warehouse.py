@@ -1,6 +1,5 @@
 """The layered warehouse: its tables and views, and where they lie."""
 
-from dataclasses import replace
 from datetime import date
 from typing import Protocol
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgepole.errors import MissingTablesError, UnfinishedWriteError
+from ridgepole.errors import MissingTablesError, RidgepoleError, UnfinishedWriteError
 from ridgepole.frames import union_all
 from ridgepole.functions.sql import date_literal, declarations, quoted, text_literal
 from ridgepole.schemas import DAY, FEATURES, KEY, PRICE
@@ -42,26 +41,17 @@ class Warehouse:
     Args:
         root: A folder that all executors can reach.
         prefix: Goes before every database name, so that several warehouses can share a catalog.
-        partitioned: Whether daily tables get a folder per day. Turn it off when a day is too small to fill
-            a file. The choice is stored with a new warehouse, and an existing one keeps its own.
         serving: Where predictions are published, if not to the warehouse's own serving table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        *,
-        prefix: str = "",
-        partitioned: bool = True,
-        serving: Outlet | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", serving: Outlet | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.prefix = prefix
-        self.partitioned = self._stored_layout(partitioned)
         self._serving = serving
         self._created: dict[str, Table] = {}
+        if files.read_json(spark, self.path("warehouse.json")) == {"partitioned": False}:
+            raise RidgepoleError(f"{self.root} was made by version 0.1 without day folders; import it into a new one")
 
     def path(self, name: str) -> str:
         """A path inside the warehouse folder."""
@@ -151,16 +141,8 @@ class Warehouse:
         return union_all(map(describe, names))
 
     def _handle(self, spec: TableSpec) -> Table:
-        laid_out = spec if self.partitioned else replace(spec, partition=None)
-        return Table(self.spark, laid_out, self.prefix + spec.layer, self.path(spec.layer))
+        return Table(self.spark, spec, self.prefix + spec.layer, self.path(spec.layer))
 
     def _create_layer(self, layer: str) -> None:
         database, folder = quoted(self.prefix + layer), text_literal(self.path(layer))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
-
-    def _stored_layout(self, partitioned: bool) -> bool:
-        settings = files.read_json(self.spark, self.path("warehouse.json"))
-        if settings:
-            return settings["partitioned"]
-        files.write_json(self.spark, self.path("warehouse.json"), {"partitioned": partitioned})
-        return partitioned

@@ -1,6 +1,6 @@
 """The jobs as streams over folders into which Parquet files are dropped.
 
 No row may be discarded for lateness, so a watermark could never trim a state store. State that grows with the
-rows is kept in day-partitioned tables instead: a micro-batch reads only the days it touches, and all its writes
-go by key, so that replaying it after a stop changes nothing.
+rows is kept in day-partitioned tables instead. A micro-batch looks up its keys in the days that it touches, appends
+what is new and rewrites a day only where a stored row changes. Replaying it after a stop changes nothing.
 """

@@ -14,11 +14,11 @@ from ridgepole.functions.dates import utc_now
 from ridgepole.models.champion import Champion
 from ridgepole.operators.columns import derive_features
 from ridgepole.operators.keys import last_per_key
-from ridgepole.plans.ingest import insert_deliveries, set_aside_rejects
+from ridgepole.plans.ingest import continue_load, set_aside_rejects
 from ridgepole.plans.scoring import active_champion
 from ridgepole.schemas import DELIVERY, FEED
 from ridgepole.session import run_together
-from ridgepole.sources.layout import LIVE_FEATURES, LIVE_GOLD
+from ridgepole.sources.layout import LIVE_FEATURES, LIVE_GOLD, RAW
 from ridgepole.sources.table import TableSpec
 from ridgepole.sources.warehouse import Warehouse
 from ridgepole.streaming.runner import Pace, read_inbox, start_stream
@@ -28,17 +28,29 @@ log = logging.getLogger(__name__)
 # Seconds between the attempts to look up the champion.
 LOOKUP_PAUSES = (0.5, 1, 2, 4, 8)
 
+# The `load_id` of all raw rows that the stream adds.
+STREAM_LOAD = "stream"
+
 
 def stream_ingest(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each key to the raw table when it first arrives. Later deliveries of it are ignored."""
-    deliveries = read_inbox(warehouse.spark, inbox, FEED, pace)
-    return start_stream(warehouse, "ingest", deliveries, partial(insert_deliveries, warehouse), pace)
+    """Add each new key to the raw table with its lowest delivery, in whatever order and batches deliveries arrive.
+
+    As the table's only writer, the stream looks up the last id once and then carries it forward.
+    """
+    last_id = warehouse.table(RAW).greatest("id") or 0
+
+    def handle(batch: DataFrame, number: int) -> None:
+        nonlocal last_id
+        load = partial(continue_load, warehouse, batch, STREAM_LOAD, last_id)
+        last_id, _ = run_together(warehouse.spark, load, partial(set_aside_rejects, warehouse, batch))
+
+    return start_stream(warehouse, "ingest", read_inbox(warehouse.spark, inbox, FEED, pace), handle, pace)
 
 
 def stream_features(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the features of each key's highest delivery, in whatever order deliveries arrive."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         _keep_latest(warehouse, LIVE_FEATURES, batch, _latest_features(batch))
 
     return start_stream(warehouse, "features", read_inbox(warehouse.spark, inbox, FEED, pace), handle, pace)
@@ -54,7 +66,7 @@ def stream_scoring(
     """
     champion = active_champion(warehouse)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         nonlocal champion
         if follow_promotions:
             champion = _current_or(champion, warehouse)

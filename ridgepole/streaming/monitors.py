@@ -1,18 +1,20 @@
 """Live checks: what has been delivered per day, and how wrong the predictions turn out to be."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgepole import schemas
-from ridgepole.functions.dates import among_days
 from ridgepole.operators.columns import drop_incomplete
 from ridgepole.operators.keys import has_null_key
 from ridgepole.operators.profiling import feed_quality
-from ridgepole.operators.reconciliation import error_sums, observed_errors
-from ridgepole.schemas import DAY, HOUSE, KEY, PRICE
-from ridgepole.sources.layout import DAILY_ERRORS, DATE_COVERAGE, DELIVERIES, FEED_QUALITY, OUTCOMES, WEEKLY_ERRORS
-from ridgepole.sources.table import Table
+from ridgepole.operators.reconciliation import error_sums
+from ridgepole.schemas import DAY, DELIVERY, HOUSE, KEY, PRICE
+from ridgepole.sources.layout import DAILY_ERRORS, DATE_COVERAGE, FEED_QUALITY, OUTCOMES, SIGHTINGS, WEEKLY_ERRORS
+from ridgepole.sources.scratch import Scratch
+from ridgepole.sources.table import Batch, Table, checked_batch, pinned_batch
 from ridgepole.sources.warehouse import Warehouse
 from ridgepole.streaming.runner import Pace, read_inbox, start_stream
 
@@ -23,25 +25,27 @@ def stream_feed_quality(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -
     The state is one row per day, so Spark's state store holds it and no stored row is read again.
     """
     figures = feed_quality(read_inbox(warehouse.spark, inbox, schemas.FEED, pace))
-    return start_stream(warehouse, "feed_quality", figures, warehouse.table(FEED_QUALITY).replace_all, pace, "complete")
+    table = warehouse.table(FEED_QUALITY)
+    return start_stream(warehouse, "feed_quality", figures, lambda days, _: table.replace_all(days), pace, "complete")
 
 
 def stream_date_coverage(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep exact counts of deliveries, houses and late arrivals per day. Copies of a delivery count once."""
 
-    def handle(batch: DataFrame) -> None:
-        deliveries = warehouse.table(DELIVERIES)
-        touched = among_days(deliveries.insert_new(batch.where(F.col(DAY).isNotNull())).days)
-        counts = deliveries.read().where(touched).groupBy(DAY).agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct(HOUSE).alias("houses"),
+    def counts(new: Batch) -> DataFrame:
+        return new.rows.groupBy(DAY).agg(
+            F.count_if(F.col("kind") == "delivery").alias("deliveries"),
+            F.count_if(F.col("kind") == "house").alias("houses"),
             F.count_if(F.col("received_at").cast("date") > F.col(DAY)).alias("late_deliveries"),
             F.max("received_at").alias("last_received_at"),
         )
-        _refresh(warehouse.table(DATE_COVERAGE), counts, touched)
 
-    feed = read_inbox(warehouse.spark, inbox, schemas.FEED, pace)
-    return start_stream(warehouse, "date_coverage", feed, handle, pace)
+    def handle(batch: DataFrame, number: int) -> None:
+        _count_new(batch, number, warehouse.table(SIGHTINGS), warehouse.table(DATE_COVERAGE), counts)
+
+    both = f"stack(2, 'delivery', {DELIVERY}, received_at, 'house', {HOUSE}, NULL) AS (kind, id, received_at)"
+    sightings = read_inbox(warehouse.spark, inbox, schemas.FEED, pace).selectExpr(DAY, both)
+    return start_stream(warehouse, "date_coverage", sightings.where(~has_null_key(SIGHTINGS.key)), handle, pace)
 
 
 def stream_prediction_error(
@@ -53,26 +57,46 @@ def stream_prediction_error(
     predicted = predictions.selectExpr(*KEY, "'predicted' AS side", "champion_run_id", "predicted_medv AS value")
     observed = prices.selectExpr(*KEY, "'observed' AS side", f"{PRICE} AS value")
     sides = predicted.unionByName(observed, allowMissingColumns=True)
+    outcomes, daily = warehouse.table(OUTCOMES), warehouse.table(DAILY_ERRORS)
+
+    def new_pairs(new: Batch) -> DataFrame:
+        partners = outcomes.rivals(new, on=KEY).join(new.rows, list(KEY), "left_semi")
+        return _daily_errors(new.rows.unionByName(partners))
 
-    def handle(batch: DataFrame) -> None:
-        outcomes, daily = warehouse.table(OUTCOMES), warehouse.table(DAILY_ERRORS)
-        touched = among_days(outcomes.insert_new(batch).days)
-        _refresh(daily, _daily_errors(outcomes.read().where(touched)), touched)
+    def handle(batch: DataFrame, number: int) -> None:
+        _count_new(batch, number, outcomes, daily, new_pairs)
         warehouse.table(WEEKLY_ERRORS).replace_all(_weekly_errors(daily.read()))
 
     usable = drop_incomplete(sides.where(~has_null_key()), ["value"])
     return start_stream(warehouse, "prediction_error", usable, handle, pace)
 
 
-def _refresh(summary: Table, recomputed: DataFrame, stale: Column) -> None:
-    """Recomputing what a batch touched, rather than adding to it, is what makes a replay harmless."""
-    summary.replace_all(summary.read().where(~stale).unionByName(recomputed))
+def _count_new(rows: DataFrame, number: int, seen: Table, sums: Table, summed: Callable[[Batch], DataFrame]) -> None:
+    """Add what `summed` makes of a micro-batch's unseen rows to the sums, and then note those rows as seen.
+
+    No stored row is summed again. The sums are replaced in one write that names the micro-batch, so a replay after
+    a stop only completes the notes. Of times, the latest is kept.
+    """
+    offered = checked_batch(rows, seen.spec)
+    with Scratch(seen.spark) as scratch:
+        new = pinned_batch(seen.unknown(offered), seen.spec, scratch)
+        if not new.offered:
+            return
+        if sums.read().where(F.col("batch_no") == number).isEmpty():
+            parts = sums.read().drop("batch_no").unionByName(summed(new))
+            figures = (column for column in parts.schema if column.name not in sums.spec.key)
+            totals = ((F.max if it.dataType == schemas.TIME else F.sum)(it.name).alias(it.name) for it in figures)
+            sums.replace_all(parts.groupBy(*sums.spec.key).agg(*totals, F.lit(number).alias("batch_no")))
+        seen.append(new.rows)
 
 
 def _daily_errors(outcomes: DataFrame) -> DataFrame:
-    predicted = outcomes.where("side = 'predicted'").withColumnRenamed("value", "predicted_medv")
-    observed = outcomes.where("side = 'observed'").withColumnRenamed("value", PRICE)
-    return error_sums(observed_errors(predicted, observed), DAILY_ERRORS.key)
+    pairs = outcomes.groupBy(*KEY).agg(
+        F.max("champion_run_id").alias("champion_run_id"),
+        F.expr("sum(if(side = 'predicted', value, -value)) AS error"),
+        F.count("*").alias("sides"),
+    )
+    return error_sums(pairs.where("sides = 2"), DAILY_ERRORS.key)
 
 
 def _weekly_errors(daily: DataFrame) -> DataFrame:

@@ -17,27 +17,28 @@ class Pace:
     Attributes:
         interval: How often to look for new files, such as "1 minute". Without it, the stream works off what
             has arrived and ends.
-        bytes_per_batch: The most input that one micro-batch takes; the rest waits for the next.
+        bytes_per_batch: If set, the most input that one micro-batch takes; the rest waits for the next.
     """
 
     interval: str | None = None
-    bytes_per_batch: int = 64 * 2**30
+    bytes_per_batch: int | None = None
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, with a declared schema."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(folder)
+    limit = {"maxBytesPerTrigger": pace.bytes_per_batch} if pace.bytes_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame], object],
+    handle: Callable[[DataFrame, int], object],
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle` for each micro-batch. Progress is saved under `name`, and a new start resumes from it."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _number: handle(batch))
+    """Call `handle` with each micro-batch and its number. A new start resumes from the progress saved as `name`."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     timed = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", warehouse.path(f"streams/{name}")).start()

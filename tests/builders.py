@@ -1,5 +1,6 @@
 """Small rows for tests. All houses, runs and models here are made up."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -7,7 +8,7 @@ import numpy as np
 from ridgepole import schemas
 from ridgepole.frames import local_frame
 from ridgepole.operators.columns import derive_features
-from ridgepole.sources import layout
+from ridgepole.sources import files, layout
 from ridgepole.sources.table import Table
 
 NOON = datetime(2025, 6, 1, 12)
@@ -110,3 +111,27 @@ def stop_at(monkeypatch, owner, name, when=lambda *args, **kwargs: True):
 def stop_before_writing(monkeypatch, spec):
     """Make the first write to a table fail."""
     stop_at(monkeypatch, Table, "_insert", lambda table, *args, **kwargs: table.spec.full_name == spec.full_name)
+
+
+def stop_inside_writing(monkeypatch, file_name):
+    """Make the first write of a small file fail when half of its text is on disk."""
+
+    def after_damage(spark, system, draft, location):
+        if location.getName() == file_name:
+            os.truncate(draft.toUri().getPath(), 3)
+        return location.getName() == file_name
+
+    stop_at(monkeypatch, files, "_rename_over", after_damage)
+
+
+def stop_after_one_day(monkeypatch, spec, landed):
+    """Make the first write to a daily table fail when just one day's folder is in place."""
+    insert = Table._insert
+
+    def after_damage(table, rows, overwrite=False):
+        if table.spec == spec:
+            assert overwrite, "Folders must land whole"
+            insert(table, rows.where(f"run_date = '{landed}'"), overwrite)
+        return table.spec == spec
+
+    stop_at(monkeypatch, Table, "_insert", after_damage)

@@ -2,11 +2,10 @@
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 
-from tests.odd_tables import TABLES
-
 SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "INTEGER": "int",
@@ -22,8 +21,8 @@ SPARK_TYPES = {
 @cache
 def _database(data_dir):
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 

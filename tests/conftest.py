@@ -48,16 +48,10 @@ def data_dir(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """An empty warehouse with a folder per day."""
+    """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}_")
 
 
-@pytest.fixture(params=[True, False], ids=["day_folders", "one_folder"])
-def any_warehouse(request, spark, tmp_path):
-    """An empty warehouse in each of the two layouts."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}_", partitioned=request.param)
-
-
 @pytest.fixture
 def database(spark, tmp_path):
     """An empty Derby database, embedded in the session's own JVM."""

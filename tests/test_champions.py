@@ -128,7 +128,8 @@ def test_comparing_on_the_same_rows_needs_rows_and_the_champion(spark):
 def test_promotions_within_one_second_leave_the_last_active(warehouse):
     register(warehouse, artifact("a"), artifact("b"))
     for run_id in "aba":
-        promote(warehouse, run_id, time=NOON)
+        opened = promote(warehouse, run_id, time=NOON)
+    assert warehouse.table(layout.CHAMPIONS).read().where("is_active").collect() == [opened]
     with pytest.raises(UnknownRunError):
         promote(warehouse, "A")
     history = warehouse.table(layout.CHAMPIONS).read().select("run_id", "active_to", "is_active")
@@ -145,11 +146,18 @@ def test_requests_apply_once_and_a_stop_leaves_a_champion(spark, warehouse, monk
     with pytest.raises(Stopped):
         apply_requests(warehouse, requests)
     assert active_champion(warehouse).run_id == "next"
-    assert apply_requests(warehouse, requests) == PromotionReport(applied=0, refused=[1])
+    assert apply_requests(warehouse, requests) == PromotionReport(applied=0, refused=1)
+    assert_rows(warehouse.table(layout.REFUSED_REQUESTS).read().select("request_id"), [(1,)])
     stored = spark.table(warehouse.table(layout.CHAMPIONS).name).select("run_id", "is_active")
     assert_rows(stored, [("first", False), ("next", True)])
 
 
+def test_any_number_of_refused_requests_holds_up_no_promotion(spark, warehouse):
+    register(warehouse, artifact("0"))
+    columns = "id AS request_id", "string(id) AS run_id", f"TIMESTAMP_NTZ '{NOON}' AS requested_at", "'' AS reason"
+    assert apply_requests(warehouse, spark.range(100_002).selectExpr(*columns)) == PromotionReport(1, 100_001)
+
+
 def test_retiring_closes_every_active_row_and_stops_scoring(warehouse):
     install_champion(warehouse)
     store(warehouse, layout.CHAMPIONS, promotion("other"), promotion("past", end=NOON))

@@ -96,6 +96,7 @@ def test_json_members_count_only_in_whole_objects_and_of_the_right_kind(spark):
     documents = {
         '{"train_end_dt" : "2026-03-22",\n "alpha": 1e-3, "x": [1]}': (0.001, date(2026, 3, 22)),
         '{"alpha": 2, "train_end_dt": "2026-02-30"}': (2.0, None),
+        **dict.fromkeys(['{"alpha":2,"note":1,"note":2}', '{"x": {"a": 1, "a": 2}, "alpha": 2}'], (2.0, None)),
         '{"alpha": "1.0", "train_end_dt": "2026-03"}': (None, None),
         '{"Alpha": 1, "alpha": true, "train_end_dt": 20260322}': (None, None),
         **dict.fromkeys(['{"alpha": 1} x', '{"alpha": 1}]', '{"alpha": 1}, 2', '{"alpha": 1', ""], (None, None)),

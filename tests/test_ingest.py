@@ -7,9 +7,22 @@ from ridgepole.errors import MissingColumnsError
 from ridgepole.functions.dates import DateRange
 from ridgepole.plans import ingest
 from ridgepole.plans.ingest import FillReport, SyncReport
+from ridgepole.plans.migration import import_tables
 from ridgepole.plans.repair import rebuild_features
+from ridgepole.sources.dataset import Dataset
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW, REJECTED
-from tests.builders import NOON, Stopped, day, delivery, frame, house, stop_before_writing, store
+from tests.builders import (
+    NOON,
+    Stopped,
+    day,
+    delivery,
+    frame,
+    house,
+    stop_after_one_day,
+    stop_before_writing,
+    stop_inside_writing,
+    store,
+)
 from tests.compare import assert_rows
 
 WEEK = DateRange(day(1), day(7))
@@ -78,7 +91,7 @@ def test_backfill_leaves_a_day_with_one_row_and_fills_the_others_once(spark, sta
     assert sorted(row.id for row in added) == list(range(41, 47))
     assert all(row.medv == (row.house_id or None) and row.created_at for row in added)
 
-    ingest.insert_samples(started, snapshot, [day(1)], sample_size=9)
+    assert ingest.insert_samples(started, snapshot, [day(1)], sample_size=9) == 5
     assert started.table(RAW).read().where(f"run_date = '{day(1)}'").count() == 5
 
 
@@ -91,31 +104,84 @@ def test_a_corrected_row_keeps_its_id_and_first_load_time(spark, started, feed):
         assert_rows(stored, [(40, None, True), *new])
 
 
-def test_sync_takes_only_new_keys_from_the_latest_day_on(any_warehouse):
-    store(any_warehouse, BRONZE, house(5, 1, medv=1.0))
-    store(any_warehouse, FEATURE_STORE, house(3, 1), house(5, 1, medv=9.0), house(5, 2), house(6, 1), house(8, 1))
-    assert ingest.sync_bronze(any_warehouse, WEEK) == SyncReport(day(5), "ok", 3, 2, 3)
-    assert_rows(prices(any_warehouse, BRONZE), [(day(5), 1, 1.0), (day(5), 2, 1.0), (day(6), 1, 1.0)])
-    assert ingest.sync_bronze(any_warehouse, DateRange(day(1), day(4))) == SyncReport(day(6), "noop", 0, 0, 0)
+def test_sync_takes_only_new_keys_from_the_latest_day_on(warehouse):
+    store(warehouse, BRONZE, house(5, 1, medv=1.0))
+    store(warehouse, FEATURE_STORE, house(3, 1), house(5, 1, medv=9.0), house(5, 2), house(6, 1), house(8, 1))
+    assert ingest.sync_bronze(warehouse, WEEK) == SyncReport(day(5), "ok", 3, 2, 3)
+    assert_rows(prices(warehouse, BRONZE), [(day(5), 1, 1.0), (day(5), 2, 1.0), (day(6), 1, 1.0)])
+    assert ingest.sync_bronze(warehouse, DateRange(day(1), day(4))) == SyncReport(day(6), "noop", 0, 0, 0)
 
 
-def test_a_rebuild_carries_over_what_the_nightly_load_has_passed(spark, started, feed):
+def test_a_rebuild_carries_over_what_the_nightly_load_has_passed(spark, started, feed, monkeypatch):
     ingest.daily_ingest(started, feed, WEEK)
     merged = frame(spark, schemas.FEED, delivery(8, 0, 1), delivery(9, 1, 1, medv=None), delivery(10, 6, 1))
     ingest.upsert_deliveries(started, merged)
+    stop_before_writing(monkeypatch, BRONZE)
+    with pytest.raises(Stopped):
+        rebuild_features(started, DateRange(day(0), day(7)))
     assert rebuild_features(started, DateRange(day(0), day(7))) == 5
-    up_to_the_mark = [(day(0), 1, 1.0), (day(1), 1, None), *LOADED[1:]]
-    assert_rows(prices(started, BRONZE), up_to_the_mark)
-    assert_rows(prices(started, FEATURE_STORE), [*up_to_the_mark, (day(6), 1, 1.0)])
+    for spec in (FEATURE_STORE, BRONZE):
+        assert_rows(prices(started, spec), [(day(0), 1, 1.0), (day(1), 1, None), *LOADED[1:], (day(6), 1, 1.0)])
+
+    stored_files = set(started.table(BRONZE).read().inputFiles())
+    rebuild_features(started, DateRange(day(0), day(7)))
+    assert set(started.table(BRONZE).read().inputFiles()) == stored_files
+
+
+def test_the_load_names_the_days_behind_the_mark_until_they_are_rebuilt(spark, started, feed):
+    assert ingest.daily_ingest(started, feed, WEEK).left_behind == []
+    older, period = frame(spark, schemas.FEED, delivery(8, 0, 1)), DateRange(day(0), day(7))
+    assert ingest.daily_ingest(started, older, period).left_behind == [day(0)]
+    rebuild_features(started, DateRange(day(0), day(0)))
+    assert ingest.daily_ingest(started, older, period).left_behind == []
+
+
+def test_a_rebuild_beyond_the_mark_makes_the_sync_skip_no_day(started):
+    ingest.backfill_features(started, WEEK)
+    ingest.sync_bronze(started, WEEK)
+    store(started, RAW, house(2, 1), house(3, 1))
+    rebuild_features(started, DateRange(day(3), day(3)))
+    ingest.backfill_features(started, WEEK)
+    ingest.sync_bronze(started, WEEK)
+    assert started.table(BRONZE).days() == [day(1), day(2), day(3)]
+
+
+def test_a_stopped_backfill_leaves_no_short_day(spark, started, monkeypatch):
+    snapshot = frame(spark, schemas.SNAPSHOT, *(house(1, number) for number in range(5)))
+    stop_after_one_day(monkeypatch, RAW, day(3))
+    with pytest.raises(Stopped):
+        ingest.backfill_days(started, snapshot, DateRange(day(2), day(4)), sample_size=3)
+    assert ingest.backfill_days(started, snapshot, DateRange(day(2), day(4)), sample_size=3).filled == [day(2), day(4)]
+    assert_rows(started.table(RAW).read().selectExpr("count(*)", "count(DISTINCT id)"), [(10, 10)])
+
+
+def test_a_stopped_import_is_completed_and_a_finished_one_left_alone(spark, warehouse, tmp_path, monkeypatch):
+    frame(spark, schemas.RAW, house(1, 1), house(2, 1)).write.parquet(str(tmp_path / "daily_housing_raw.parquet"))
+    data = Dataset(spark, str(tmp_path))
+    stop_after_one_day(monkeypatch, RAW, day(2))
+    with pytest.raises(Stopped):
+        import_tables(warehouse, data, [RAW])
+    import_tables(warehouse, data, [RAW])
+    store(warehouse, RAW, house(1, 2))
+    import_tables(warehouse, data, [RAW])
+    assert_rows(prices(warehouse, RAW), [(day(1), 1, 1.0), (day(1), 2, 1.0), (day(2), 1, 1.0)])
+
+
+def test_a_stop_inside_a_journal_write_does_not_block_the_next_load(started, feed, monkeypatch):
+    stop_inside_writing(monkeypatch, "unfinished_from.json")
+    with pytest.raises(Stopped):
+        ingest.daily_ingest(started, feed, WEEK)
+    ingest.daily_ingest(started, feed, WEEK)
+    assert_rows(prices(started, BRONZE), LOADED)
 
 
-def test_a_sync_that_stopped_with_only_a_later_day_in_place_leaves_no_gap(any_warehouse, monkeypatch):
-    store(any_warehouse, FEATURE_STORE, *(house(number, house_id) for number in (1, 2, 3) for house_id in (1, 2)))
+def test_a_sync_that_stopped_with_only_a_later_day_in_place_leaves_no_gap(warehouse, monkeypatch):
+    store(warehouse, FEATURE_STORE, *(house(number, house_id) for number in (1, 2, 3) for house_id in (1, 2)))
     stop_before_writing(monkeypatch, BRONZE)
     with pytest.raises(Stopped):
-        ingest.sync_bronze(any_warehouse, WEEK)
-    store(any_warehouse, BRONZE, house(3, 1))
+        ingest.sync_bronze(warehouse, WEEK)
+    store(warehouse, BRONZE, house(3, 1))
 
-    assert ingest.sync_bronze(any_warehouse, WEEK) == SyncReport(day(1), "ok", 6, 5, 6)
-    assert_rows(prices(any_warehouse, BRONZE), prices(any_warehouse, FEATURE_STORE).collect())
-    assert ingest.days_to_sync(any_warehouse, WEEK) == DateRange(day(3), day(7))
+    assert ingest.sync_bronze(warehouse, WEEK) == SyncReport(day(1), "ok", 6, 5, 6)
+    assert_rows(prices(warehouse, BRONZE), prices(warehouse, FEATURE_STORE).collect())
+    assert ingest.days_to_sync(warehouse, WEEK) == DateRange(day(3), day(7))

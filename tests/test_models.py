@@ -16,7 +16,7 @@ from ridgepole.models.linear import LinearModel, Term, predict, predict_with_eac
 from ridgepole.models.logistic import fit_logistic
 from ridgepole.models.store import Run, load_classifier, load_model, save_model
 from ridgepole.models.summaries import Moments, moments_by
-from ridgepole.plans.classifier import ClassifierJob, train_from_csv
+from ridgepole.plans.classifier import ClassifierJob, TrainedClassifier, classify, train_from_csv
 from ridgepole.queries import training
 from ridgepole.schemas import DOUBLE, FLOWER_MEASURES, record
 from ridgepole.sources.dataset import Dataset
@@ -205,6 +205,14 @@ def test_classifier_predicts_every_complete_flower_and_beats_the_earlier_one(spa
         share = (split["predicted"] == split["target"]).mean()
         assert share > earlier and np.allclose(split["split_accuracy"], share)
 
+    train = flowers.loc[found.index[found["split_name"] == "train"]]
+    values, labels = train[list(FLOWER_MEASURES)].to_numpy(), train["target"].to_numpy()
+    exact = fit_logistic(spark.createDataFrame(train), FLOWER_MEASURES, "target")
+    np.testing.assert_allclose(gradient_at(exact.coefficients, exact.classes, values, labels), 0, atol=1e-6)
+    inputs = np.column_stack([np.ones(len(found)), flowers.loc[found.index, list(FLOWER_MEASURES)]])
+    best = np.array(exact.classes)[(inputs @ np.transpose(exact.coefficients)).argmax(axis=1)]
+    assert (found["predicted"] == best).mean() >= 0.995
+
 
 def test_classifier_steps_hand_over_through_files(spark, small_dir, tmp_path):
     report = ClassifierJob(spark, str(tmp_path)).run(Dataset(spark, small_dir).flowers())
@@ -217,9 +225,18 @@ def test_classifier_steps_hand_over_through_files(spark, small_dir, tmp_path):
 def test_a_classifier_learns_from_any_numeric_csv_file(spark, tmp_path):
     samples, location = tmp_path / "samples.csv", str(tmp_path / "model")
     samples.write_text("length (cm),kind,no. of petals\n1.0,0,3\n1.5,0,4\n9.0,7,3\n9.5,7,4\n,0,3\n")
-    assert train_from_csv(spark, str(samples), location, label="kind") == 1.0
+    assert train_from_csv(spark, str(samples), location, label="kind") == TrainedClassifier(location, 1.0)
     assert load_classifier(spark, location).features == ["length (cm)", "no. of petals"]
 
     samples.write_text("length,kind\nshort,0\nlong,1\n")
     with pytest.raises(ColumnTypeError, match="length"):
         train_from_csv(spark, str(samples), location, label="kind")
+
+
+@pytest.mark.parametrize("labels", [("1.25", "1.75"), ("07", "7"), ("côte, wild", "It's")], ids=str)
+def test_labels_come_back_exactly_as_they_were_written(spark, tmp_path, labels):
+    low, high = labels
+    (tmp_path / "samples.csv").write_text(f'x,target\n-2,"{low}"\n-1,"{low}"\n1,"{high}"\n2,"{high}"\n0,\n')
+    trained = train_from_csv(spark, str(tmp_path / "samples.csv"), str(tmp_path / "model"))
+    samples = spark.createDataFrame([(-900.0,), (1e-9,), (900.0,), (math.nan,)], "x double")
+    assert_rows(classify(samples, trained.location).drop("x"), [(low, 1.0), (high, 0.5), (high, 1.0), (None, None)])

@@ -5,16 +5,17 @@ import re
 import pytest
 
 from ridgepole.functions.dates import DateRange
+from ridgepole.operators import numbering
 from ridgepole.operators.extracts import data_lines, typed_values
 from ridgepole.operators.numbering import with_position
 from ridgepole.plans import ingest
-from ridgepole.plans.scoring import active_champion
+from ridgepole.plans.scoring import active_champion, score_and_publish
 from ridgepole.queries import lifecycle, loading, monitoring, preparation, scoring, training
-from ridgepole.schemas import EXTRACTS, HOUSE, VALUE_COLUMNS, VALUES
+from ridgepole.schemas import EXTRACTS, FEED, HOUSE, VALUE_COLUMNS, VALUES
 from ridgepole.sources.layout import GOLD, RAW, SCORING_VIEW
 from ridgepole.sources.scratch import Scratch
 from ridgepole.sources.table import Table
-from tests.builders import NOON, day, fill_bronze, frame, house, install_champion, store
+from tests.builders import NOON, day, delivery, fill_bronze, frame, house, install_champion, store
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
 COMPILED_METHOD_BYTES = 8000
@@ -37,7 +38,7 @@ def written(monkeypatch):
     def watch(name, original):
         def watched(table, rows, *arguments, **options):
             seen[name].append(rows)
-            original(table, rows, *arguments, **options)
+            return original(table, rows, *arguments, **options)
 
         monkeypatch.setattr(Table, name, watched)
 
@@ -124,6 +125,31 @@ def test_days_move_from_raw_to_bronze_without_a_shuffle(warehouse, written, plan
 
 def test_a_small_upsert_shuffles_only_its_own_rows(spark, warehouse, written, plan_of):
     store(warehouse, GOLD, house(1, 1), house(1, 2))
-    warehouse.table(GOLD).upsert(frame(spark, GOLD.schema, house(1, 2)))
+    warehouse.table(GOLD).upsert(frame(spark, GOLD.schema, house(1, 2, predicted_medv=5.0)))
     (merge,) = map(plan_of, written["_rewrite"])
     assert shuffles(merge) == 1 and "BroadcastHashJoin LeftAnti" in merge
+
+
+def test_a_merge_sorts_only_its_new_keys_and_joins_its_values_once(spark, warehouse, written, plan_of, monkeypatch):
+    numbered = []
+
+    def watched(rows, *arguments):
+        numbered.extend(map(tuple, rows.collect()))
+        return with_position(rows, *arguments)
+
+    monkeypatch.setattr(numbering, "with_position", watched)
+    store(warehouse, RAW, house(1, 1, id=1), house(1, 2, id=2))
+    ingest.upsert_deliveries(warehouse, frame(spark, FEED, delivery(7, 1, 1), delivery(8, 1, 3)))
+    assert numbered == [(day(1), 3, 8)]
+    (merge,) = map(plan_of, written["_rewrite"])
+    assert len(re.findall(r"Left keys \[2\]: \[run_date", merge)) == 1 and "rangepartitioning" not in merge
+
+
+def test_rows_are_scored_once_for_both_sinks(warehouse, written, plan_of):
+    install_champion(warehouse)
+    fill_bronze(warehouse, house(1, 1), house(2, 1))
+    written["_insert"].clear()
+    score_and_publish(warehouse, DateRange(day(1), day(2)))
+    serving, gold = written["_insert"]
+    assert serving.inputFiles() == gold.inputFiles()
+    assert "bronze" not in plan_of(gold) and shuffles(plan_of(gold)) == 0

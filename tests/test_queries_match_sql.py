@@ -17,7 +17,6 @@ from ridgepole.queries import (
     scoring_sql,
     training,
     training_sql,
-    trial,
 )
 from tests.compare import assert_matches_sql
 
@@ -42,18 +41,6 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(loading.upsert_by_key, loading_sql.UPSERT_BY_KEY, id="upsert_by_key"),
-        pytest.param(scoring.ingest_retrain_score, scoring_sql.INGEST_RETRAIN_SCORE, id="ingest_retrain_score"),
-    ],
-)
-def test_job_equals_its_sql_with_the_day_folders_of_large_data(spark, small_dir, query, sql, monkeypatch):
-    monkeypatch.setattr(trial, "PARTITION_FROM_BYTES", 0)
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
-
-
 @pytest.mark.parametrize(
     ("query", "sql", "fresh"),
     [
@@ -61,6 +48,7 @@ def test_job_equals_its_sql_with_the_day_folders_of_large_data(spark, small_dir,
         pytest.param(training.train_windowed, training_sql.WINDOWED_PREDICTIONS, ["run_id"], id="train_windowed"),
         pytest.param(training.register_run, training_sql.REGISTRY_ENTRY, ["run_id"], id="register_run"),
         pytest.param(training.train_holdout, training_sql.HOLDOUT_METRICS, ["run_id"], id="train_holdout"),
+        pytest.param(lifecycle.trial_and_release, lifecycle_sql.RELEASE_OUTCOME, ["champion_id"], id="release"),
     ],
 )
 def test_query_equals_its_sql_but_for_one_fresh_stamp(spark, data_dir, query, sql, fresh):

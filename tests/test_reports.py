@@ -10,11 +10,11 @@ from ridgepole.errors import EmptyInputError
 from ridgepole.frames import local_frame
 from ridgepole.functions.dates import DateRange
 from ridgepole.models.evaluation import RidgeStudy
-from ridgepole.operators import coverage, metrics, profiling, reconciliation
+from ridgepole.operators import champions, coverage, keys, metrics, profiling, reconciliation, runs
 from ridgepole.operators.columns import derive_features
 from ridgepole.operators.windows import WeeklySchedule, rolling_windows
 from ridgepole.schemas import DATE, INT, record
-from tests.builders import day, delivery, frame, house, logged, random_houses
+from tests.builders import NOON, artifact, day, delivery, frame, house, logged, promotion, random_houses
 from tests.compare import assert_rows
 
 
@@ -118,3 +118,58 @@ def test_a_row_is_late_only_after_its_day_was_due(spark):
 def test_a_preview_needs_only_the_latest_days(spark, count, rows_kept):
     rows = frame(spark, schemas.RAW, house(1, 1), house(3, 1), house(3, 2), house(9, 1))
     assert coverage.latest_days_holding(rows, count).count() == rows_kept
+
+
+def test_scoring_coverage_tells_unscored_rows_orphans_and_empty_predictions(spark):
+    raw = frame(spark, schemas.RAW, house(1, 1), house(2, 1), house(2, 2), house(3, 1))
+    predicted = [(1, 1, 5.0), (1, 9, math.nan), (2, 1, None)]
+    gold = frame(spark, schemas.GOLD, *(house(*key, predicted_medv=price) for *key, price in predicted))
+    expected = [
+        (day(1), 1, 2, 0, 1, 1, "complete"),
+        (day(2), 2, 1, 1, 0, 1, "incomplete"),
+        (day(3), 1, 0, 1, 0, 0, "unscored"),
+    ]
+    assert_rows(reconciliation.scoring_coverage(raw, gold), expected)
+
+
+def test_errors_are_banded_by_the_predicted_price(spark):
+    pairs = [(5.0, 8.0), (9.5, 5.5), (10.0, 10.0), (-0.5, 1.0), (7.0, None)]
+    rows = [house(1, n, champion_run_id="a", predicted_medv=guess, medv=price) for n, (guess, price) in enumerate(pairs)]
+    found = reconciliation.error_by_price_band(frame(spark, schemas.GOLD, *rows), frame(spark, schemas.RAW, *rows))
+    expected = [("a", 5.0, 2, 3.5, 12.5**0.5, 0.5), ("a", 10.0, 1, 0.0, 0.0, 0.0), ("a", -5.0, 1, 1.5, 1.5, -1.5)]
+    assert_rows(found, expected)
+
+
+def test_key_violations_count_rows_and_deliveries(spark):
+    sent = [(1, 1, 1), (3, 1, 2), (3, 1, 2), (2, 1, 2), (4, None, 1)]
+    found = keys.key_violations(frame(spark, schemas.FEED, *(delivery(*row) for row in sent)))
+    assert_rows(found, [(day(1), 2, "duplicate", 3, 2, 2), (None, 1, "null_key", 1, 1, 4)])
+
+
+def test_the_audit_tells_what_each_table_holds_of_a_run(spark):
+    saved = [artifact("fine"), artifact("broken", math.nan)]
+    registry = frame(spark, schemas.REGISTRY, *saved, artifact("lost"), artifact("dry", model_path=None))
+    log = frame(spark, schemas.PREDICTION_LOG, *[logged("fine", 1.0, 1.0)] * 3, logged("stray", 1.0, 1.0))
+    history = frame(spark, schemas.CHAMPIONS, promotion("fine"), promotion("fine"), promotion("ghost"))
+    expected = [
+        ("fine", True, 3, 2, 2, "sound"),
+        ("broken", True, 0, 0, 0, "unsound"),
+        ("lost", True, 0, 0, 0, "missing"),
+        ("dry", True, 0, 0, 0, "unsaved"),
+        ("stray", False, 1, 0, 0, None),
+        ("ghost", False, 0, 0, 1, None),
+    ]
+    assert_rows(runs.audit_runs(log, registry, frame(spark, schemas.ARTIFACTS, *saved), history), expected)
+
+
+def test_runs_follow_each_other_by_time_and_then_id_within_their_family(spark):
+    times = {"z": NOON - timedelta(days=1), "a": NOON, "b": NOON, "undated": None}
+    entries = [artifact(run, created_at=at) for run, at in times.items()]
+    registry = frame(spark, schemas.REGISTRY, *entries, artifact("other", model_name="Rooms", created_at=NOON))
+    latest = runs.latest_run_per_model(registry).select("model_name", "run_id", "family_runs")
+    assert_rows(latest, [("rooms", "a", 4), ("Rooms", "other", 1)])
+
+    errors = {"z": 10.0, "a": 4.0, "b": 3.9, "undated": 1.0, "other": 1.0}
+    log = frame(spark, schemas.PREDICTION_LOG, *(logged(run, 0.0, error) for run, error in errors.items()))
+    pairs = champions.compare_successive(log, registry).select("challenger_run_id", "champion_run_id", "winner_run_id")
+    assert_rows(pairs, [("a", "z", "a"), ("b", "a", "a")])

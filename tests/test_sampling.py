@@ -84,11 +84,12 @@ def test_stratified_split_has_exact_shares_for_any_stored_order(spark, data_dir)
     assert_rows(sampling.stratified_split(reordered, "sample_id", "target"), split)
 
 
-def test_houses_are_drawn_anew_each_day_but_repeatably(spark, scratch):
+def test_houses_are_drawn_anew_each_day_but_alike_by_either_join(spark, scratch, monkeypatch):
     houses = spark.range(0, 3000, 3).toDF("house_id")
     both = sampling.houses_for_days(houses, [day(1), day(2)], 50, 42, scratch).collect()
     first, second = ({row.house_id for row in both if row.run_date == day(number)} for number in (1, 2))
     assert len(both) == 100 and len(first) == len(second) == 50 and len(first & second) < 15
+    monkeypatch.setattr(sampling, "METADATA_ROWS", 0)
     again = sampling.houses_for_days(houses.repartition(3), [day(2)], 50, 42, scratch).collect()
     assert {row.house_id for row in again} == second
 

@@ -9,6 +9,7 @@ from ridgepole import schemas
 from ridgepole.errors import UnfinishedWriteError, UnusableModelError
 from ridgepole.functions.dates import DateRange
 from ridgepole.plans import deployment, ingest, scoring
+from ridgepole.plans.checkup import check_warehouse
 from ridgepole.plans.promotion import promote
 from ridgepole.plans.repair import repair_and_rescore
 from ridgepole.sources import files
@@ -59,8 +60,22 @@ def test_a_retry_brings_gold_serving_and_the_exports_in_step(spark, ready, monke
         assert_rows(rows, expected)
 
 
+def test_the_morning_check_counts_every_layer_and_looks_at_the_exports(ready):
+    before = check_warehouse(ready, days=1)
+    assert_rows(before.layers, [("bronze", day(2), 1, 2), ("silver", day(2), 1, 2)])
+    assert [(state.exists, state.size_in_bytes) for state in before.exports] == [(False, 0)] * 2 and not before.csv_head
+
+    scoring.daily_scoring(ready, datetime.combine(day(2), time(0, 15)))
+    after = check_warehouse(ready)
+    published = after.layers.where("layer NOT IN ('bronze', 'silver')")
+    assert_rows(published, [("gold", day(1), 1, 1), ("serving", day(1), 1, 1)])
+    assert all(state.exists and state.size_in_bytes for state in after.exports)
+    assert [line.split(",")[0] for line in after.csv_head] == ["run_date", str(day(1))]
+
+
 def test_an_empty_range_sends_nothing(ready):
-    assert scoring.score_and_publish(ready, DateRange(day(4), day(6))).scored_rows == 0
+    period = DateRange(day(4), day(6))
+    assert scoring.score_and_publish(ready, period) == scoring.ScoringReport(period, "first", "rooms", "medv", 0, [])
     assert_published(ready, [])
 
 

@@ -8,6 +8,7 @@ from ridgepole.operators.extracts import check_extracts
 from ridgepole.plans.snapshot import ensure_snapshot
 from ridgepole.schemas import VALUES
 from ridgepole.sources.csv_files import read_extracts
+from tests.builders import Stopped, stop_inside_writing
 from tests.compare import assert_rows
 
 HEADER = ",".join(VALUES)
@@ -56,6 +57,15 @@ def test_a_snapshot_is_reused_unless_forced(extracts, tmp_path):
     assert first.houses().count() == 4
 
 
+def test_a_stop_inside_the_manifest_leaves_the_earlier_snapshot_in_use(extracts, tmp_path, monkeypatch):
+    first = ensure_snapshot(extracts.limit(0), str(tmp_path), "first")
+    stop_inside_writing(monkeypatch, "manifest.json")
+    with pytest.raises(Stopped):
+        ensure_snapshot(extracts, str(tmp_path), "second", force=True)
+    assert ensure_snapshot(extracts, str(tmp_path), "second") == first
+    assert ensure_snapshot(extracts, str(tmp_path), "second", force=True).manifest.rows == 4
+
+
 def test_extracts_can_come_from_a_folder(spark, tmp_path):
     for number, body in BODIES.items():
         (tmp_path / f"{number}.csv").write_bytes((body or "").encode())

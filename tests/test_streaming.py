@@ -11,6 +11,7 @@ from ridgepole.errors import NoChampionError
 from ridgepole.models.champion import resolve_champion
 from ridgepole.plans.promotion import promote, retire_champion
 from ridgepole.sources import layout
+from ridgepole.sources.table import Table
 from ridgepole.streaming import feed, monitors
 from ridgepole.streaming.runner import Pace
 from tests.builders import (
@@ -62,6 +63,32 @@ def test_ingest_stores_each_key_once(warehouse, inbox, monkeypatch):
     assert_rows(warehouse.table(layout.REJECTED).read().select("delivery_id"), [(3,)])
 
 
+def test_ingest_keeps_the_lowest_delivery_of_interleaved_files(warehouse, inbox, monkeypatch):
+    store(warehouse, layout.RAW, house(1, 9, id=7, delivery_id=99, load_id="a repair"))
+    inbox.drop(delivery(1, 1, 1), delivery(4, 1, 2), delivery(5, 2, 1))
+    inbox.drop(delivery(2, 1, 1), delivery(3, 1, 2), delivery(6, 2, 2), delivery(7, 1, 9))
+    running = feed.stream_ingest(warehouse, inbox.folder, FILE_BY_FILE)
+    monkeypatch.setattr(Table, "greatest", lambda *arguments: pytest.fail("The last id was looked up again"))
+    running.awaitTermination()
+    stored = warehouse.table(layout.RAW).read().select("id", "delivery_id")
+    assert_rows(stored, [(7, 99), (8, 1), (9, 3), (10, 5), (11, 6)])
+
+
+def test_new_keys_copies_and_older_deliveries_rewrite_no_prediction_even_after_a_promotion(warehouse, inbox):
+    install_champion(warehouse)
+    register(warehouse, artifact("second", intercept=10.0))
+    inbox.drop(delivery(5, 1, 1), delivery(6, 1, 2))
+    feed.stream_scoring(warehouse, inbox.folder).awaitTermination()
+    stored_files = set(warehouse.table(layout.LIVE_GOLD).read().inputFiles())
+
+    promote(warehouse, "second")
+    inbox.drop(delivery(5, 1, 1), delivery(4, 1, 2), delivery(7, 1, 3))
+    feed.stream_scoring(warehouse, inbox.folder).awaitTermination()
+    scored = warehouse.table(layout.LIVE_GOLD).read()
+    assert_rows(scored.select("delivery_id", "champion_run_id"), [(5, "first"), (6, "first"), (7, "second")])
+    assert stored_files < set(scored.inputFiles())
+
+
 def test_a_lower_delivery_never_overwrites_features(warehouse, inbox, monkeypatch):
     inbox.drop(delivery(5, 1, 1, rm=None), delivery(1, 1, 2, rm=2.0))
     feed.stream_features(warehouse, inbox.folder).awaitTermination()
@@ -123,14 +150,14 @@ def test_a_retired_champion_scores_no_further_batch(warehouse, inbox, monkeypatc
     assert warehouse.table(layout.LIVE_GOLD).read().isEmpty()
 
 
-def test_coverage_counts_a_delivery_once_however_far_apart_its_copies_come(warehouse, inbox, monkeypatch):
+@pytest.mark.parametrize("spec", [layout.DATE_COVERAGE, layout.SIGHTINGS], ids=lambda spec: spec.full_name)
+def test_coverage_counts_a_delivery_once_however_far_apart_its_copies_come(warehouse, inbox, monkeypatch, spec):
     late = datetime.combine(day(2), time.min)
     inbox.drop(delivery(1, 1, 1, received_at=late), delivery(2, 1, None), delivery(3, 2, 1), delivery(4, None, 1))
     inbox.drop(delivery(1, 1, 1, received_at=late), delivery(5, 1, 1, received_at=datetime.combine(day(1), time.max)))
-    run_through_a_stop(
-        lambda: monitors.stream_date_coverage(warehouse, inbox.folder, FILE_BY_FILE), monkeypatch, layout.DATE_COVERAGE
-    )
-    assert_rows(warehouse.table(layout.DATE_COVERAGE).read(), [(day(1), 3, 1, 1, late), (day(2), 1, 1, 0, None)])
+    run_through_a_stop(lambda: monitors.stream_date_coverage(warehouse, inbox.folder, FILE_BY_FILE), monkeypatch, spec)
+    counts = warehouse.table(layout.DATE_COVERAGE).read().drop("batch_no")
+    assert_rows(counts, [(day(1), 3, 1, 1, late), (day(2), 1, 1, 0, None)])
 
 
 def test_feed_quality_counts_a_replayed_batch_once(warehouse, inbox, monkeypatch):
@@ -144,7 +171,8 @@ def test_feed_quality_counts_a_replayed_batch_once(warehouse, inbox, monkeypatch
     assert_rows(warehouse.table(layout.FEED_QUALITY).read(), [(NOON.date(), 2, 0, 1, 3.0), (None, 1, 1, 1, None)])
 
 
-def test_predictions_and_prices_pair_up_whichever_comes_first(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("spec", [layout.OUTCOMES, layout.WEEKLY_ERRORS], ids=lambda spec: spec.full_name)
+def test_predictions_and_prices_pair_up_whichever_comes_first(spark, warehouse, tmp_path, monkeypatch, spec):
     predictions, prices = Inbox(spark, tmp_path / "gold", schemas.GOLD), Inbox(spark, tmp_path / "raw", schemas.RAW)
 
     def start():
@@ -160,6 +188,6 @@ def test_predictions_and_prices_pair_up_whichever_comes_first(spark, warehouse,
 
     predictions.drop(predicted(7, -3.0), predicted(1, 4.0))
     prices.drop(house(1, 1))
-    run_through_a_stop(start, monkeypatch, layout.WEEKLY_ERRORS)
+    run_through_a_stop(start, monkeypatch, spec)
     expected = [(day(1), "run", 2, 3.5, 12.5**0.5), (day(8), "run", 1, 1.0, 1.0)]
     assert_rows(warehouse.table(layout.WEEKLY_ERRORS).read(), expected)

@@ -1,4 +1,4 @@
-"""Keyed writes on catalog tables, in both layouts and across stops."""
+"""Keyed writes on catalog tables, also across stops."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -8,15 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ridgepole.errors import MissingColumnsError, MissingTablesError, NullKeyError
+from ridgepole.errors import MissingColumnsError, MissingTablesError, NullKeyError, RidgepoleError
 from ridgepole.frames import local_frame
 from ridgepole.functions.dates import DateRange
 from ridgepole.schemas import DAY, DOUBLE, KEY, KEY_COLUMNS, LONG, TEXT, joined, record
-from ridgepole.sources import layout
+from ridgepole.sources import files, layout
 from ridgepole.sources import table as table_module
 from ridgepole.sources.table import Table, TableSpec
 from ridgepole.sources.warehouse import Warehouse
-from tests.builders import Stopped, day, fill_bronze, house, stop_at
+from tests.builders import Stopped, day, fill_bronze, house, stop_at, stop_inside_writing
 from tests.compare import assert_rows
 
 PRICES = TableSpec("gold", "prices", joined(KEY_COLUMNS, record(price=DOUBLE, version=LONG)), KEY, DAY)
@@ -38,15 +38,15 @@ def filled(warehouse):
     return table
 
 
-def test_insert_new_leaves_stored_rows(spark, any_warehouse, any_batch_size):
-    table = filled(any_warehouse)
+def test_insert_new_leaves_stored_rows(spark, warehouse, any_batch_size):
+    table = filled(warehouse)
     batch = table.insert_new(prices(spark, (day(1), 1, 9.0, 6), (day(1), 3, 4.0, 6)))
     assert (batch.offered, batch.days) == (2, [day(1)])
     assert_rows(table.read(), [*STORED, (day(1), 3, 4.0, 6)])
 
 
-def test_upsert_replaces_even_with_null_and_keeps_the_rest(spark, any_warehouse, any_batch_size):
-    table = filled(any_warehouse)
+def test_upsert_replaces_even_with_null_and_keeps_the_rest(spark, warehouse, any_batch_size):
+    table = filled(warehouse)
     incoming = [(day(1), 1, None, 1), (day(3), 3, float("nan"), 1)]
     for _ in range(2):
         table.upsert(prices(spark, *incoming))
@@ -54,12 +54,32 @@ def test_upsert_replaces_even_with_null_and_keeps_the_rest(spark, any_warehouse,
     assert table.days() == [day(1), day(2), day(3)]
 
 
-def test_versioned_upsert_ignores_older_rows(spark, any_warehouse, any_batch_size):
-    table = filled(any_warehouse)
+def test_versioned_upsert_ignores_older_rows(spark, warehouse, any_batch_size):
+    table = filled(warehouse)
     table.upsert(prices(spark, (day(1), 1, 9.0, 4), (day(1), 2, None, 6)), version="version")
     assert_rows(table.read(), [STORED[0], (day(1), 2, None, 6), STORED[2]])
 
 
+@pytest.mark.parametrize("version", [None, "version"])
+def test_new_keys_and_rows_that_change_nothing_rewrite_no_file(spark, warehouse, any_batch_size, version):
+    table, new = filled(warehouse), [(day(1), 3, 4.0, 1), (day(3), 1, 4.0, 1)]
+    before = set(table.read().inputFiles())
+    idle = [(day(1), 1, 9.0, 5), (day(1), 2, 9.0, 4)] if version else STORED
+    table.upsert(prices(spark, *idle, *new), version=version)
+    assert_rows(table.read(), [*STORED, *new])
+    assert before < set(table.read().inputFiles())
+
+
+def test_a_stop_inside_the_write_of_the_marker_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):
+    table, change = filled(warehouse), (day(1), 1, 9.0, 6)
+    stop_inside_writing(monkeypatch, "unfinished.json")
+    with pytest.raises(Stopped):
+        table.upsert(prices(spark, change))
+    assert_rows(table.read(), STORED)
+    table.upsert(prices(spark, change))
+    assert_rows(table.read(), [change, *STORED[1:]])
+
+
 def test_upsert_does_not_rewrite_other_days(spark, warehouse):
     table = filled(warehouse)
     before = {path for path in table.read().inputFiles() if str(day(2)) in path}
@@ -67,14 +87,14 @@ def test_upsert_does_not_rewrite_other_days(spark, warehouse):
     assert before and before < set(table.read().inputFiles())
 
 
-def test_a_repeated_key_is_stored_once_whatever_the_order(spark, any_warehouse):
-    table = any_warehouse.table(PRICES)
+def test_a_repeated_key_is_stored_once_whatever_the_order(spark, warehouse):
+    table = warehouse.table(PRICES)
     assert table.upsert(prices(spark, (day(1), 1, 8.0, 1), (day(1), 1, 7.0, 2), (day(1), 1, 8.0, 1))).offered == 3
     assert_rows(table.read(), [(day(1), 1, 7.0, 2)])
 
 
-def test_bad_batches_are_refused_and_empty_ones_change_nothing(spark, any_warehouse):
-    table = filled(any_warehouse)
+def test_bad_batches_are_refused_and_empty_ones_change_nothing(spark, warehouse):
+    table = filled(warehouse)
     with pytest.raises(NullKeyError):
         table.upsert(prices(spark, (day(1), None, 1.0, 1)))
     with pytest.raises(MissingColumnsError, match="price"):
@@ -83,10 +103,12 @@ def test_bad_batches_are_refused_and_empty_ones_change_nothing(spark, any_wareho
     assert_rows(table.read(), STORED)
 
 
-def test_a_stop_in_the_middle_of_a_replacement_loses_no_row(spark, any_warehouse, monkeypatch):
-    table = filled(any_warehouse)
+def test_a_stop_in_the_middle_of_a_replacement_loses_no_row(spark, warehouse, monkeypatch):
+    table = filled(warehouse)
 
     def after_damage(stopped, rows, overwrite=False):
+        if not stopped.is_being_rewritten():
+            return False
         remnant = prices(spark, STORED[0]).select(*spark.table(stopped.name).columns)
         remnant.write.insertInto(stopped.name, overwrite=True)
         return True
@@ -102,33 +124,33 @@ def test_a_stop_in_the_middle_of_a_replacement_loses_no_row(spark, any_warehouse
     assert_rows(spark.table(table.name).select(*PRICES.schema.names), [*expected, (day(5), 1, 5.0, 1)])
 
 
-def test_files_of_a_killed_write_are_not_adopted(spark, any_warehouse):
-    table = filled(any_warehouse)
+def test_files_of_a_killed_write_are_not_adopted(spark, warehouse):
+    table = filled(warehouse)
     leftover = Path(urlparse(table.folder).path, "_temporary/0/task_202501010000_0001_m_000000")
-    leftover = leftover / f"{DAY}={day(1)}" if table.spec.partition else leftover
+    leftover = leftover / f"{DAY}={day(1)}"
     leftover.mkdir(parents=True)
     pq.write_table(pa.table({"house_id": [77]}), leftover / "part-0.parquet")
     table.append(prices(spark, (day(3), 1, 5.0, 1)))
     assert_rows(table.read(), [*STORED, (day(3), 1, 5.0, 1)])
 
 
-def test_compacting_merges_files_and_keeps_the_rows(spark, any_warehouse):
-    table, added = filled(any_warehouse), [(day(number), 9, 1.0, 1) for number in (1, 2)]
+def test_compacting_merges_files_and_keeps_the_rows(spark, warehouse):
+    table, added = filled(warehouse), [(day(number), 9, 1.0, 1) for number in (1, 2)]
     table.append(prices(spark, *added))
     table.compact(DateRange(day(0), day(1)))
     assert_rows(table.read(), [*STORED, *added])
-    assert len(table.read().inputFiles()) == (3 if any_warehouse.partitioned else 1)
+    assert len(table.read().inputFiles()) == 3
 
 
-def test_greatest_looks_beyond_the_latest_day(spark, any_warehouse):
-    assert any_warehouse.table(PRICES).greatest("version") is None
-    table = filled(any_warehouse)
+def test_greatest_looks_beyond_the_latest_day(spark, warehouse):
+    assert warehouse.table(PRICES).greatest("version") is None
+    table = filled(warehouse)
     table.append(prices(spark, (day(1), 9, 1.0, 80)))
     assert table.greatest("version") == 80
 
 
-def test_columns_are_added_once_and_old_rows_read_null(spark, any_warehouse):
-    table = filled(any_warehouse)
+def test_columns_are_added_once_and_old_rows_read_null(spark, warehouse):
+    table = filled(warehouse)
     wanted = record(PRICE=DOUBLE, note=TEXT)
     assert [table.add_missing_columns(wanted), table.add_missing_columns(wanted)] == [["note"], []]
     table.upsert(local_frame(spark, [(day(1), 7, 1.0, 1, "new")], table.spec.schema))
@@ -141,11 +163,12 @@ def test_setting_up_gives_an_older_table_its_declared_columns(spark, warehouse):
     assert_rows(spark.table(table.name).select("note"), [(None,)] * len(STORED))
 
 
-def test_a_reopened_warehouse_keeps_its_layout_and_rows(spark, any_warehouse):
-    filled(any_warehouse)
-    other_layout = not any_warehouse.partitioned
-    reopened = Warehouse(spark, any_warehouse.root, prefix=f"again_{any_warehouse.prefix}", partitioned=other_layout)
-    assert_rows(reopened.table(PRICES).read(), STORED)
+def test_a_reopened_warehouse_keeps_its_rows_and_one_without_day_folders_is_refused(spark, warehouse):
+    filled(warehouse)
+    assert_rows(Warehouse(spark, warehouse.root, prefix=f"again_{warehouse.prefix}").table(PRICES).read(), STORED)
+    files.write_json(spark, warehouse.path("warehouse.json"), {"partitioned": False})
+    with pytest.raises(RidgepoleError, match="without day folders"):
+        Warehouse(spark, warehouse.root)
 
 
 def test_missing_run_log_tables_are_named(warehouse):

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime, time
 
 import pytest
 
@@ -12,12 +13,15 @@ from ridgepole.models.linear import LinearModel
 from ridgepole.models.store import load_model
 from ridgepole.operators.metrics import regression_metrics
 from ridgepole.operators.windows import rolling_windows
-from ridgepole.plans import cycle, training
+from ridgepole.plans import cycle, deployment, training
 from ridgepole.plans.promotion import KEPT, PROMOTED, retrain_and_promote
+from ridgepole.plans.release import release
+from ridgepole.plans.reports import Reports
 from ridgepole.sources import files
 from ridgepole.sources.layout import ARTIFACTS, CHAMPIONS, CORE_TABLES, GOLD, PREDICTION_LOG, REGISTRY, RUN_LOG
 from tests.builders import (
     Stopped,
+    artifact,
     day,
     fill_bronze,
     frame,
@@ -118,7 +122,7 @@ def test_a_losing_challenger_stays_logged_and_is_reused(ready):
     assert_rows(ready.table(CHAMPIONS).read().select("run_id", "is_active"), [("first", True)])
 
 
-@pytest.mark.parametrize("spec", [REGISTRY, CHAMPIONS], ids=lambda spec: spec.full_name)
+@pytest.mark.parametrize("spec", [*RUN_LOG, ARTIFACTS, CHAMPIONS], ids=lambda spec: spec.full_name)
 def test_retries_register_and_promote_one_challenger(ready, spec, monkeypatch):
     install_rival(ready, error=50.0)
     stop_before_writing(monkeypatch, spec)
@@ -129,7 +133,54 @@ def test_retries_register_and_promote_one_challenger(ready, spec, monkeypatch):
     assert retrain_and_promote(ready, ANCHOR) == report
     history = ready.spark.table(ready.table(CHAMPIONS).name).select("run_id", "is_active")
     assert_rows(history, [("first", False), (report.challenger_run_id, True)])
-    assert ready.table(REGISTRY).read().count() == 2
+    stamp = ready.table(REGISTRY).read().where("run_id <> 'first'").select("run_id", "created_at").first()
+    for table, rows in zip((*RUN_LOG, ARTIFACTS), (30, 1, 1, 1)):
+        own = ready.table(table).read().where("run_id <> 'first'").withColumnRenamed("saved_at", "created_at")
+        assert_rows(own.groupBy("run_id", "created_at").count(), [(*stamp, rows)])
+
+
+def test_a_trial_measures_and_stores_nothing(spark, ready):
+    trial = training.try_recipe(ready, WINDOWS, training.BASELINE)
+    assert (trial.report.run.n_train, trial.report.n_valid, trial.report.model_path) == (60, 30, None)
+    assert trial.price_rmse == pytest.approx(trial.report.metrics["rmse"])
+    assert all(ready.table(spec).read().isEmpty() for spec in (*RUN_LOG, ARTIFACTS))
+    assert not files.exists(spark, ready.path("models"))
+
+
+def test_a_release_keeps_only_the_better_recipe_and_resumes_after_a_stop(ready, tmp_path, monkeypatch):
+    install_rival(ready, error=50.0)
+    noon, period = datetime.combine(ANCHOR, time(12)), DateRange(day(8), day(15))
+    stop_before_writing(monkeypatch, GOLD)
+    with pytest.raises(Stopped):
+        release(ready, WINDOWS, period, noon, model_folder=str(tmp_path / "chosen"))
+    report = release(ready, WINDOWS, period, noon, model_folder=str(tmp_path / "chosen"))
+
+    assert [trial.recipe for trial in report.trials] == [training.WEEKLY, training.BASELINE]
+    decision, scoring = report.decision, report.scoring
+    winner = (decision.challenger_run_id, "ridge_retrain_log1p", "log1p_medv")
+    assert (decision.winner_run_id, decision.winner_model_name, decision.winner_target_col) == winner
+    assert (scoring.champion_run_id, scoring.model_name, scoring.target_col) == winner
+    assert (scoring.period, scoring.scored_rows, report.promoted_at) == (period, 61, noon)
+    history = ready.table(CHAMPIONS).read().select("champion_id", "is_active")
+    assert_rows(history, [("c-first", False), (report.champion_id, True)])
+    (saved,) = (tmp_path / "chosen").iterdir()
+    assert_rows(ready.table(REGISTRY).read().select("model_path"), [("models/first",), (f"file:{saved}",)])
+
+
+def test_fresh_models_replace_the_views_unless_training_stops(ready):
+    view = deployment.LEAST_SQUARES_VIEW
+    store(ready, ARTIFACTS, artifact("from the future", model_name=view.family, saved_at=datetime(2999, 1, 1)))
+    deployment.deploy_view(ready, view)
+    before = ready.read(view.name).collect()
+    training.create_holdout_views(ready, day(99))
+    with pytest.raises(EmptyInputError):
+        deployment.train_and_deploy(ready)
+    assert_rows(ready.read(view.name), before)
+
+    training.create_holdout_views(ready, day(8))
+    for deployed, report in zip((view, deployment.RIDGE_VIEW), deployment.train_and_deploy(ready), strict=True):
+        own = ready.read("silver.housing_score").selectExpr(*schemas.KEY, report.run.model.output_sql())
+        assert_rows(ready.read(deployed.name), own.collect())
 
 
 def test_the_cycle_continues_with_the_first_unfinished_job(spark, warehouse, monkeypatch):
@@ -145,3 +196,5 @@ def test_the_cycle_continues_with_the_first_unfinished_job(spark, warehouse, mon
     reports = cycle.run_cycle(warehouse, feed, ANCHOR)
     scored = warehouse.table(GOLD).read().groupBy("run_date", "champion_run_id").count()
     assert_rows(scored, [(ANCHOR, reports["retrain"]["challenger_run_id"], 30)])
+    provenance = Reports(warehouse, DateRange(ANCHOR, ANCHOR)).provenance()
+    assert_rows(provenance.select("by_due_champion"), [(True,)])
