@@ -71,8 +71,9 @@ class ChatTemplate:
 
     def _heads(self, after: str) -> str:
         """A pattern for the first character of a control string, disarmed or not, and what must come after it."""
-        heads = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls)
-        return f"({'|'.join(heads)}){after}"
+        heads = "".join(re.escape(control[0]) for control in self.controls)
+        tails = "|".join(rf"(?<={re.escape(control[0])})\\*+{re.escape(control[1:])}" for control in self.controls)
+        return f"([{heads}])(?={tails}){after}"
 
 
 def format_chats(
@@ -95,7 +96,7 @@ def format_chats(
     text is empty, and a null key is a conversation of its own. Other input columns are ignored.
     """
     turns = rows.select(
-        F.struct(F.col(key).alias("key")).alias("conversation"),
+        F.col(key).alias("key"),
         F.struct(
             F.isnull(turn).alias("unnumbered"),
             F.col(turn).alias("number"),
@@ -103,8 +104,7 @@ def format_chats(
             or_empty(text).alias("text"),
         ).alias("turn"),
     )
-    parts = _with_part(turns, max_turns, scratch).groupBy(F.col("conversation.key").alias("key"), "part")
-    merged = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
+    merged = _sorted_parts(turns, max_turns, scratch).select(
         "key", "part", F.size("turns").alias("n_turns"), _messages(F.col("turns"), template).alias("messages")
     )
     return merged.select(
@@ -125,11 +125,10 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), k
     the size. A digest cannot be computed in pieces, so here a conversation must fit in one row.
     """
     parts = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
+    loss_texts = F.transform(parts, lambda part: template.read_loss_texts(part["text"], part["loss_spans"]))
     whole = formatted.groupBy(key).agg(
         F.flatten(F.transform(parts, lambda part: template.read_turns(part["text"]))).alias("turns"),
-        F.flatten(F.transform(parts, lambda part: template.read_loss_texts(part["text"], part["loss_spans"]))).alias(
-            "learned"
-        ),
+        F.flatten(loss_texts).alias("learned"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sum("n_messages").alias("n_messages"),
     )
@@ -146,15 +145,17 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), k
     )
 
 
-def _with_part(turns: DataFrame, max_turns: int, scratch: Scratch) -> DataFrame:
-    """Only the rows of long conversations are ranked; finding those reads nothing but the key."""
-    long = scratch.pin(turns.groupBy("conversation").count().where(F.col("count") > max_turns))
-    first = turns.withColumn("part", F.lit(0).cast("long"))
+def _sorted_parts(turns: DataFrame, max_turns: int, scratch: Scratch) -> DataFrame:
+    """The sorted `turns` of each part. Only long conversations are ranked; finding them reads nothing but the key."""
+    gathered = F.sort_array(F.collect_list("turn")).alias("turns")
+    only_part = F.lit(0).cast("long").alias("part")
+    long = scratch.pin(turns.groupBy(F.col("key").alias("long_key")).count().where(F.col("count") > max_turns))
     if long.isEmpty():
-        return first
-    ranked = with_rank(turns.join(long, "conversation", "left_semi"), "conversation", ["turn"], "rank", scratch)
-    cut = ranked.selectExpr("conversation", "turn", f"rank DIV {max_turns:d} AS part")
-    return first.join(long, "conversation", "left_anti").unionByName(cut)
+        return turns.groupBy("key").agg(only_part, gathered)
+    is_long = F.col("key").eqNullSafe(F.col("long_key"))
+    ranked = with_rank(turns.join(long, is_long, "left_semi"), "key", ["turn"], "rank", scratch)
+    cut = ranked.groupBy("key", F.expr(f"rank DIV {max_turns:d} AS part")).agg(gathered)
+    return turns.join(long, is_long, "left_anti").groupBy("key").agg(only_part, gathered).unionByName(cut)
 
 
 def _messages(turns: Column, template: ChatTemplate) -> Column:
