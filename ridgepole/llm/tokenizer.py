@@ -42,7 +42,9 @@ class Tokenizer:
         """The tokenizer for use in this process."""
         entries = self.ranks.split()
         ranks = dict(zip(map(base64.b64decode, entries[::2]), map(int, entries[1::2])))
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token, the search for one would stop at every character.
+        special = {"<|endoftext|>": self.end_token}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def tokens(self, text: Column | str) -> Column:
         """The token ids of a whole text."""
