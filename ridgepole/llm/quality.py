@@ -3,8 +3,9 @@
 Everything here is a SQL expression, and the statistics of a text need no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from ridgepole.llm.relational import let, or_empty
 from ridgepole.llm.robust import RobustEstimates, chi_square_quantile
 from ridgepole.sources.scratch import Scratch
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns: space, tab, line feed, vertical tab, form feed and carriage return.
+SPACE = r"\s"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 
@@ -72,13 +74,13 @@ def text_statistics(text: Column | str) -> Column:
     """
     whole = or_empty(text)
 
-    def counts(words: Column, letters: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         def matching(pattern: str) -> Column:
-            return F.length(F.concat_ws("", F.regexp_extract_all(letters, F.lit(pattern + "+"), 0)))
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, pattern + "+", ""))
 
         found = {
             "n_words": F.size(words),
-            "word_chars": F.length(letters),
+            "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": matching(SYMBOL),
             "n_non_letters": matching(r"[^\p{L}\p{M}]"),
             "n_capitals": matching(r"\p{Lu}"),
@@ -88,13 +90,13 @@ def text_statistics(text: Column | str) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
-    worded_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        F.regexp_extract_all(whole, F.lit(WORD), 0),
-        lambda words: let(
-            F.concat_ws("", words), lambda letters: let(worded_lines, lambda lines: counts(words, letters, lines))
-        ),
+    pieces = F.struct(
+        F.array_remove(F.split(whole, SPACE), "").alias("words"),
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
+        # Few characters are left of this one pass, and they hold all that is counted by class.
+        F.regexp_replace(whole, f"[{ascii_lowercase}{whitespace}]+", "").alias("unusual"),
     )
+    return let(pieces, lambda known: counts(known["words"], known["lines"], known["unusual"]))
 
 
 def judge_quality(
@@ -148,23 +150,30 @@ def _judged(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; a hash in front of their words makes most comparisons cheap."""
-    count = F.size(words) - WINDOW_WORDS + 1
+    """Sorting brings equal windows together: first all of them as hashes, then the few suspects word for word."""
+    starts = F.when(F.size(words) > WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS))
 
-    def window(start: Column) -> Column:
-        members = [words[start + step] for step in range(WINDOW_WORDS)]
-        return F.struct(F.hash(*members).alias("hash"), F.array(*members).alias("words"), start.alias("start"))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS))), 32) + start
 
-    def covered(ordered: Column) -> Column:
-        def repeats(place: Column) -> Column:
-            this, before = ordered[place], ordered[place - 1]
-            return (this["hash"] == before["hash"]) & (this["words"] == before["words"])
+    def spelled(start: Column) -> Column:
+        return F.struct(F.slice(words, start + 1, WINDOW_WORDS).alias("words"), start.alias("start"))
 
-        def word_places(place: Column) -> Column:
-            return F.array(*(ordered[place - back]["start"] + step for back in (0, 1) for step in range(WINDOW_WORDS)))
+    suspects = _tied(
+        F.transform(starts, hashed), lambda both: F.shiftright(both, 32), lambda both: F.pmod(both, 2**32).cast("int")
+    )
+    repeated = _tied(F.transform(suspects, spelled), lambda window: window["words"], lambda window: window["start"])
+    covered = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
+    return F.zeroifnull(F.array_size(F.array_distinct(covered)))
+
+
+def _tied(entries: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The `start` of every entry that shares its `key` with another. Entries sort by their key first."""
 
-        repeated = F.filter(F.sequence(F.lit(1), count - 1), repeats)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, word_places))))
+    def among(ordered: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(ordered))
+        ties = F.filter(later, lambda place: key(F.get(ordered, place)) == key(F.get(ordered, place - 1)))
+        pairs = F.transform(ties, lambda place: F.array(start(ordered[place - 1]), start(ordered[place])))
+        return F.array_distinct(F.flatten(pairs))
 
-    windows = F.transform(F.sequence(F.lit(0), count - 1), window)
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(entries), among)
