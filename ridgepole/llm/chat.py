@@ -122,21 +122,29 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), k
 
     `n_turns` and `turns_sha256` cover the role, a line feed, the text and a line feed of every turn. `loss_chars` and
     `loss_sha256` cover the texts under the loss mask, with nothing between. `formatted_chars` and `n_messages` tell
-    the size. A digest cannot be computed in pieces, so here a conversation must fit in one row.
+    the size. Parts are read where they lie, but a digest cannot be computed in pieces, so its text must fit in a row.
     """
-    parts = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
-    loss_texts = F.transform(parts, lambda part: template.read_loss_texts(part["text"], part["loss_spans"]))
-    whole = formatted.groupBy(key).agg(
-        F.flatten(F.transform(parts, lambda part: template.read_turns(part["text"]))).alias("turns"),
-        F.flatten(loss_texts).alias("learned"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+
+    def line(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    read = formatted.select(
+        key,
+        "part",
+        F.transform(template.read_turns(F.col("text")), line).alias("lines"),
+        template.read_loss_texts(F.col("text"), F.col("loss_spans")).alias("learned"),
+        F.length("text").alias("chars"),
+        "n_messages",
+    )
+    whole = read.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("part", "lines", "learned"))).alias("parts"),
+        F.sum("chars").alias("formatted_chars"),
         F.sum("n_messages").alias("n_messages"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    learned = F.array_join("learned", "")
+    lines, learned = F.flatten("parts.lines"), F.array_join(F.flatten("parts.learned"), "")
     return whole.select(
         key,
-        F.size("turns").cast("long").alias("n_turns"),
+        F.size(lines).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),

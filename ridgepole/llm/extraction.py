@@ -5,6 +5,7 @@ markup into blocks. Both passes are array expressions within the page's row, so
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     count as good neighbours, and those of the page as bad ones.
     """
     blocks = per_text(html, lambda: cut_blocks, f"array<{BLOCK_TYPE}>")
-    kept = let(blocks, lambda page: let(_first_pass(page, rules), lambda labelled: _second_pass(labelled, F.size(page))))
+    kept = let(blocks, lambda page: let(_first_pass(page, rules), partial(_second_pass, places=F.size(page))))
     return F.array_join(F.array_remove(kept, ""), "\n")
 
 
@@ -76,10 +77,9 @@ def extract_main_text(
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     """The blocks that take part, each with `good`: true, false, or null if ambiguous."""
 
-    def stop_density(block: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(block["text"]), F.lit(r"[\p{L}\p{N}]+"), 0)
-        stops = sorted(rules.stop_words)
-        return let(words, lambda all_: F.size(F.filter(all_, lambda word: word.isin(stops))) / (F.size(all_) + 1e-9))
+    def stop_density(words: Column) -> Column:
+        stops = F.filter(words, lambda word: word.isin(sorted(rules.stop_words)))
+        return F.size(stops) / F.greatest(F.size(words), F.lit(1))
 
     def mostly_links(block: Column) -> Column:
         limit = F.when(block["mark"] > UNMARKED, rules.max_content_link_density).otherwise(rules.max_link_density)
@@ -87,7 +87,7 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
     def labelled(block: Column) -> Column:
         by_words = let(
-            stop_density(block),
+            let(F.regexp_extract_all(F.lower(block["text"]), F.lit(r"[\p{L}\p{N}]+"), 0), stop_density),
             lambda density: F.when(density >= rules.good_stop_density, True).when(
                 (density < rules.bad_stop_density) & (block["mark"] == UNMARKED), False
             ),

@@ -19,7 +19,7 @@ MIN_SIMILARITY = 0.6
 MAX_TEMPLATE_CHARS = 20_000_000
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-LEGAL_WORDS = ("licens", "licenc", "rights reserved", "permission", "redistribut", "warrant", "public domain")
+LEGAL_WORDS = ("licen", "rights reserved", "permission", "redistribut", "warrant", "public domain", "creative commons")
 _COMMENT_LINE = r"^\s*(#|//|/\*|\*|--|;|%|<!--)"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 
@@ -120,8 +120,8 @@ def _unit_vectors(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _passages(text: Column, is_license_file: Column) -> Column:
     """What may state a licence, anywhere in a text.
 
-    That is every line and every comment block with a legal word. A licence file also counts as a whole, and so
-    do its paragraphs up to the first with a legal word, which is its title; later ones often name other licences.
+    That is every line and every comment block with a legal word. A licence file counts as a whole, and by its title,
+    the first paragraph with a legal word, and that title's lines; later paragraphs often name other licences.
     """
 
     def is_legal(passage: Column) -> Column:
@@ -130,13 +130,10 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     lines = F.split(text, "\n")
     comments = F.transform(lines, lambda line: F.when(line.rlike(_COMMENT_LINE), line).otherwise(""))
     headers = F.split(F.btrim(F.array_join(comments, "\n"), F.lit("\n")), "\n\n+")
-    title = F.slice(F.filter(F.split(text, r"\n\s*\n"), is_legal), 1, 1)
-    return (
-        F.when(~is_legal(text), F.array())
-        .when(is_license_file & text.rlike(r"\n\s*\n"), F.array_union(F.array(text), title))
-        .when(is_license_file, F.array_union(F.array(text), F.filter(lines, is_legal)))
-        .otherwise(F.array_distinct(F.filter(F.concat(lines, headers), is_legal)))
-    )
+    title = F.get(F.filter(F.split(text, r"\n\s*\n"), is_legal), 0)
+    of_license_file = let(title, lambda found: F.concat(F.array(text, found), F.split(found, "\n")))
+    candidates = F.when(is_license_file, of_license_file).otherwise(F.concat(lines, headers))
+    return F.when(is_legal(text), F.array_distinct(F.filter(candidates, is_legal))).otherwise(F.array())
 
 
 def _with_inherited(files: DataFrame, scratch: Scratch) -> DataFrame:

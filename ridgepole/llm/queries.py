@@ -37,7 +37,9 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, its distance from its language and source, and whether it is kept."""
-    return judge_quality(Dataset(spark, data_dir).read("documents"), Scratch(spark))
+    judged = judge_quality(Dataset(spark, data_dir).read("documents"), Scratch(spark))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,8 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tree = ShardTree.regular(regions=2, racks_per_region=2, shards_per_rack=4)
     content = or_empty("text").cast("binary")
-    size = F.length(content).cast("long") + 1
-    docs = Dataset(spark, data_dir).read("documents")
-    manifest = docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"), F.lit("key").alias("law"))
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    manifest = Dataset(spark, data_dir).read("documents").select("doc_id", size, checksum, F.lit("key").alias("law"))
     grown = tree.with_shard(region=2, rack=4, shard=16).place("doc_id")["shard"].alias("grown_shard")
     assigned = assign_shards(manifest, tree, Scratch(spark))
     return assigned.select(*manifest.columns, "shard", "slot", grown, "region", "rack")

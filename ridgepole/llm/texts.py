@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from ridgepole.llm.relational import or_empty
 
 # Japanese syllables and Chinese characters, which are written without spaces and count as a word each.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 

@@ -57,8 +57,8 @@ def judge_urls(
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    domain = url_host(F.concat(F.lit("://"), "host"))
-    cleaned = rules.select(F.lower("verdict").alias("verdict"), domain.alias("domain"), or_empty("path").alias("prefix"))
+    domain = url_host(F.concat(F.lit("://"), "host")).alias("domain")
+    cleaned = rules.select(F.lower("verdict").alias("verdict"), domain, or_empty("path").alias("prefix"))
     return cleaned.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("domain") != "")).distinct()
 
 

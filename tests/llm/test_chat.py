@@ -11,7 +11,7 @@ from ridgepole.llm.chat import ChatTemplate, audit_chats, format_chats
 from tests.llm.samples import by_key, physical_plan, with_clutter
 
 TURNS = "conv_id long, turn long, role string, text string"
-OTHER_TEMPLATE = ChatTemplate("<|im_start|>", "<|im_sep|>", "<|and|>", "<|im_end|>\n", ("$.(x)",), ("assistant", "tool"))
+OTHER_TEMPLATE = ChatTemplate("<|open|>", "<|says|>", "<|and|>", "<|close|>\n", ("$.(x)",), ("assistant", "tool"))
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_their_texts_carry_loss(spark, scratch):
@@ -27,7 +27,8 @@ def test_adjacent_turns_of_a_role_merge_and_only_their_texts_carry_loss(spark, s
 @pytest.mark.parametrize("template", [ChatTemplate(), OTHER_TEMPLATE], ids=["default", "other"])
 def test_hostile_texts_and_roles_survive_the_round_trip(spark, scratch, template):
     draw = random.Random(4)
-    scraps = [*template.controls, *(part for c in template.controls for part in (c[0], c[1:], c[:-1])), "\\", "\n", "é😀"]
+    scraps = [part for control in template.controls for part in (control, control[0], control[1:], control[:-1])]
+    scraps += ["\\", "\n", "é😀"]
 
     def text():
         return "".join(draw.choices(scraps, k=draw.randrange(7)))
@@ -70,7 +71,7 @@ def test_an_empty_table_has_no_chats(spark, scratch):
     assert audit_chats(format_chats(spark.createDataFrame([], TURNS), scratch)).isEmpty()
 
 
-@pytest.mark.parametrize("fault", [{"start": "<"}, {"start": "<<s>"}, {"end": "<s>"}, {"end": "<s>x"}, {"body": "<\\b>"}])
+@pytest.mark.parametrize("fault", [{"start": "<"}, {"start": "<<s>"}, {"end": "<s>"}, {"end": "<s>x"}, {"end": "<\\"}])
 def test_ambiguous_templates_are_refused(fault):
     with pytest.raises(ValueError):
         ChatTemplate(**fault)

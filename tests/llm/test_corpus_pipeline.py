@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.builders import Stopped, stop_at
 from tests.llm.samples import documents, prose, with_clutter
 
 ITEM = prose(900, 30)
@@ -38,8 +39,13 @@ def test_each_filter_removes_just_its_own_cases(spark, scratch, folder):
     assert set(ids(corpus_pipeline.pack(spark, docs, folder).collect())) == set(ids(CLEAN + UNUSUAL))
 
 
-def test_the_run_packs_what_all_filters_keep(spark, folder):
-    assert ids(corpus_pipeline.run(spark, folder).where("token_start = 0").collect()) == ids(CLEAN + UNUSUAL)
+def test_a_stopped_run_resumes_and_packs_what_all_filters_keep(spark, folder, tmp_path, monkeypatch):
+    stop_at(monkeypatch, corpus_pipeline, "drop_contaminated")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    stop_at(monkeypatch, corpus_pipeline, "drop_near_duplicates")
+    plan = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert ids(plan.where("token_start = 0").collect()) == ids(CLEAN + UNUSUAL)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])

@@ -64,7 +64,7 @@ def test_leaks_are_found_with_their_edits_and_places(spark, scratch, rule):
         (None, prose(2)),
     ]
     docs = with_clutter(documents(spark, rows), "leaks", "key", "contaminated", "item_id")
-    found = {key: list(map(tuple, row.leaks)) for key, row in by_key(find_leaks(docs, benchmark, scratch, rule)).items()}
+    found = {row.doc_id: list(map(tuple, row.leaks)) for row in find_leaks(docs, benchmark, scratch, rule).collect()}
     assert found == {
         1: [(1, 0, 60_000, 60_013)],
         2: [(1, 3, 3, 14)],

@@ -51,7 +51,10 @@ CASES = {
     ),
     "page_in_a_form": (f"<form>{MENU}<article><p>{A}</p></article><p>{NOISE}</p></form>", A),
     "broken_markup": (f"</div></p><div><p><b>{A}<p>{B}</i></td><![x[ y ]]></div></div></html>", f"{A}\n{B}"),
-    "endless_markup": (f"<p title='a > b'>{A} &#{'9' * 5000};</p>" + "<a x=" * 50_000, f"{A} \N{REPLACEMENT CHARACTER}"),
+    "endless_markup": (
+        f"<p title='a > b'>{A} &#{'9' * 5000};</p>" + "<a x=" * 50_000,
+        f"{A} \N{REPLACEMENT CHARACTER}",
+    ),
     "deep": ("<div>" * 20_000 + A, A),
     "long": ("<article>" + f"<p>{A}</p><p>Yes.</p><p>No.</p>" * 5000, "\n".join([A, "Yes.", "No."] * 5000)),
 }

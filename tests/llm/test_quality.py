@@ -48,8 +48,8 @@ def plain_distances(points, floor, support=0.75):
 
 
 def test_statistics_follow_their_definition(spark, small_dir):
-    texts = [None, "", "\n \n", "a", "a b c", "a a a a", "a b c x a b c", "x\n\nx\n x\nx\r\n \n ", "😀 <É> #\x0b\x1c"]
-    texts += [prose(1, 60_000), "spam " * 20_000]
+    texts = [None, "", "\n \n", "a", "a b c", "a a a a", "a b c x a b c", "x\n\nx\n x\nx\r\n \n "]
+    texts += ["😀\xa0<É> #\x0b\x1c", prose(1, 200_000), "spam " * 20_000]
     texts += [row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     measured = documents(spark, enumerate(texts)).select("doc_id", text_statistics("text"))
     assert [tuple(found) for _, found in sorted(measured.collect())] == list(map(plain_statistics, texts))

@@ -29,7 +29,7 @@ def close_pairs(values, distance=3):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [None, "", " \t\n", "One", "one TWO", "É é\x0bx\x1cy z", "a b c a b c a b c", prose(1), prose(2, 70_000)]
+    texts = [None, "", " \t\n", "One", "one TWO", "É\xa0é\x0bx\x1cy z", "a b c a b c a b c", prose(1), prose(2, 70_000)]
     found = documents(spark, enumerate(texts)).select("doc_id", simhash("text")).collect()
     assert [value % 2**64 for _, value in sorted(found)] == list(map(plain_fingerprint, texts))
 
@@ -76,7 +76,8 @@ def test_the_query_equals_brute_force(spark, medium_dir):
 
 def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark, scratch):
     long = prose(1, 5000)
-    rows = [(5, long), (5, long), (6, long + " more"), (None, long), (7, None), (8, ""), (None, prose(2)), (5, prose(3))]
+    rows = [(5, long), (5, long), (6, long + " more"), (None, long), (7, None), (8, "")]
+    rows += [(None, prose(2)), (5, prose(3))]
     docs = with_clutter(documents(spark, rows), "row", "fingerprint", "component_id", "member")
     groups = near_duplicate_groups(docs, scratch).select("doc_id", "component_id")
     assert Counter(map(tuple, groups.collect())) == Counter(

@@ -73,7 +73,8 @@ def test_the_longest_fitting_rule_decides(spark, scratch):
 
 def test_blocks_reach_all_aliases_but_the_explicitly_allowed(spark, scratch):
     aliases = [(f"http://hop.example/{n}", f"https://HOP.example/{n + 1}#top") for n in range(20)]
-    aliases += [("http://hop.example/20", "http://bad.example/x?id=1"), ("http://good.example/a", "http://hop.example/0")]
+    aliases += [("http://hop.example/20", "http://bad.example/x?id=1")]
+    aliases += [("http://good.example/a", "http://hop.example/0")]
     aliases += [("http://free.example/", "http://good.example/b"), (None, "http://bad.example/"), ("junk", None)]
     urls = ["http://hop.example/0?utm_source=x", "http://hop.example/0?page=2", "http://good.example/a"]
     assert judged(spark, scratch, list(enumerate([*urls, "http://free.example/", None])), aliases) == Counter(
@@ -103,5 +104,6 @@ def test_pages_declare_canonical_links_and_redirects(spark):
     html = """<link rel=stylesheet href=a.css><LINK href='/c?a=1&amp;b=2' REL="canonical">
     <!-- <link rel=canonical href=/old> --><script>'<link rel=canonical href=/js>'</script>
     <meta name=x content="url=/no"><meta content="0; URL=http://new.example/" http-equiv="Refresh">"""
-    pages = spark.createDataFrame([("http://h.example/p", html), ("http://h.example/q", None)], "url string, html string")
-    assert [row.target for row in declared_aliases(pages).collect()] == ["http://h.example/c?a=1&b=2", "http://new.example/"]
+    pages = spark.createDataFrame([("http://h.example/p", html), (None, None)], "url string, html string")
+    targets = [row.target for row in declared_aliases(pages).collect()]
+    assert targets == ["http://h.example/c?a=1&b=2", "http://new.example/"]
