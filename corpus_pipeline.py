@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the rows that it keeps with the columns that it was given, whatever their names; an empty table stays empty.
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.llm.decontamination import drop_contaminated
@@ -12,6 +15,8 @@ from ridgepole.llm.quality import drop_low_quality
 from ridgepole.llm.simhash import drop_near_duplicates
 from ridgepole.llm.tokenizer import Tokenizer
 from ridgepole.llm.toxicity import drop_toxic, fit_severity_from_flags
+from ridgepole.session import build_session
+from ridgepole.sources import files
 from ridgepole.sources.dataset import Dataset
 from ridgepole.sources.scratch import Scratch
 
@@ -66,10 +71,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    scratch = Scratch(spark)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`. Each result is written as Parquet and reread by the next stage.
+
+    Results go to `folder`, by default a new one in the shared checkpoint folder, where `<stage>.json` names each
+    that is finished. Running again with the same folder continues after the last of those.
+    """
+    folder = folder or Scratch(spark).path("corpus")
     docs = Dataset(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = scratch.pin(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        finished = files.read_json(spark, f"{folder}/{name}.json")
+        if not finished:
+            finished = {"result": f"{name}-{uuid4().hex}.parquet"}
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{finished['result']}")
+            files.write_json(spark, f"{folder}/{name}.json", finished)
+        docs = spark.read.parquet(f"{folder}/{finished['result']}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="gets the result of every stage; give it again to resume")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.folder)
