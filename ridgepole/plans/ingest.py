@@ -175,9 +175,10 @@ def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     def upsert() -> None:
         raw.finish_rewrite()
         days = distinct_days(feed.where(~has_null_key()))
-        stored, latest = raw.read().where(among_days(days)), last_per_key(feed).withColumn("load_id", F.lit(str(uuid4())))
-        sent = latest.select(*KEY, F.struct(*sent_columns).alias("sent"))
-        with _stamped(warehouse, latest.select(*KEY, DELIVERY).join(stored, list(KEY), "left_anti"), [DELIVERY]) as stubs:
+        stored, latest = raw.read().where(among_days(days)), last_per_key(feed)
+        sent = latest.withColumn("load_id", F.lit(str(uuid4()))).select(*KEY, F.struct(*sent_columns).alias("sent"))
+        new_keys = latest.select(*KEY, DELIVERY).join(stored, list(KEY), "left_anti")
+        with _stamped(warehouse, new_keys, [DELIVERY]) as stubs:
             merged = stored.unionByName(stubs, allowMissingColumns=True).join(sent, list(KEY), "left")
             values = {name: F.expr(f"nvl2(sent, sent.{name}, {name})") for name in sent_columns}
             raw.replace_days(merged.withColumns(values).drop("sent"), days)

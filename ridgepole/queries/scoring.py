@@ -106,8 +106,8 @@ def train_and_deploy_views(spark: SparkSession, data_dir: str, valid_from: date
     warehouse = modelling_warehouse(Dataset(spark, data_dir), layout.ARTIFACTS)
     create_holdout_views(warehouse, valid_from)
     deployment.train_and_deploy(warehouse)
-    least_squares, ridge = (warehouse.read(view.name) for view in (deployment.LEAST_SQUARES_VIEW, deployment.RIDGE_VIEW))
-    return least_squares.join(ridge, list(KEY))
+    least_squares = warehouse.read(deployment.LEAST_SQUARES_VIEW.name)
+    return least_squares.join(warehouse.read(deployment.RIDGE_VIEW.name), list(KEY))
 
 
 def scoring_formula(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

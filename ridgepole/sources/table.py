@@ -254,7 +254,8 @@ class Table:
             if batch.is_small:
                 # The rows that a small batch does not touch are copied along without any shuffle.
                 untouched = stored.join(F.broadcast(rows.select(*key)), key, "left_anti")
-                self._rewrite(untouched.unionByName(rows if batch.in_day_order else self._grouped_by_folder(rows)), held)
+                grouped = rows if batch.in_day_order else self._grouped_by_folder(rows)
+                self._rewrite(untouched.unionByName(grouped), held)
             else:
                 self.replace_days(stored.join(rows, key, "left_anti").unionByName(rows), held)
         if len(held) < len(batch.days):

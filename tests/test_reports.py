@@ -134,7 +134,7 @@ def test_scoring_coverage_tells_unscored_rows_orphans_and_empty_predictions(spar
 
 def test_errors_are_banded_by_the_predicted_price(spark):
     pairs = [(5.0, 8.0), (9.5, 5.5), (10.0, 10.0), (-0.5, 1.0), (7.0, None)]
-    rows = [house(1, n, champion_run_id="a", predicted_medv=guess, medv=price) for n, (guess, price) in enumerate(pairs)]
+    rows = [house(1, n, champion_run_id="a", predicted_medv=guess, medv=medv) for n, (guess, medv) in enumerate(pairs)]
     found = reconciliation.error_by_price_band(frame(spark, schemas.GOLD, *rows), frame(spark, schemas.RAW, *rows))
     expected = [("a", 5.0, 2, 3.5, 12.5**0.5, 0.5), ("a", 10.0, 1, 0.0, 0.0, 0.0), ("a", -5.0, 1, 1.5, 1.5, -1.5)]
     assert_rows(found, expected)
