@@ -61,9 +61,9 @@ def drop_near_duplicates(
     row = spare_name(docs, "row")
     identity = F.struct(F.isnull(key).alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("content"))
     prints = scratch.pin(docs.select(identity.alias("member"), simhash(text, shingle_words).alias("fingerprint")))
-    leaders = scratch.pin(_leaders(prints, ring, scratch).select(F.col("leader").alias(row)).distinct())
+    leaders = scratch.pin(_leaders(prints, ring, scratch).select(F.to_json("leader").alias(row)).distinct())
     # Repeated rows collapse before the shuffle, which the join then reuses, so texts move only once.
-    return docs.withColumn(row, identity).dropDuplicates([row]).join(leaders, row).drop(row)
+    return docs.withColumn(row, F.to_json(identity)).dropDuplicates([row]).join(leaders, row).drop(row)
 
 
 def _leaders(prints: DataFrame, ring: Ring, scratch: Scratch) -> DataFrame:

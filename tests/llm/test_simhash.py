@@ -12,7 +12,7 @@ import xxhash
 from ridgepole.llm.pigeonring import Ring, spanning_links, within_budgets
 from ridgepole.llm.queries import simhash_groups
 from ridgepole.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.samples import documents, prose, with_clutter
+from tests.llm.samples import documents, physical_plan, prose, with_clutter
 from tests.llm.test_relational import least_reachable
 
 
@@ -90,5 +90,14 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark, scratch):
     )
 
 
+def test_texts_are_shuffled_once_also_when_nothing_is_broadcast(spark, scratch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical_plan(drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")]), scratch))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 2 and "SortMergeJoin" in plan
+
+
 def test_an_empty_table_has_no_groups(spark, scratch):
     assert near_duplicate_groups(documents(spark, []), scratch).isEmpty()
