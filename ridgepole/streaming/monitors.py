@@ -77,6 +77,7 @@ def _count_new(rows: DataFrame, number: int, seen: Table, sums: Table, summed: C
     No stored row is summed again. The sums are replaced in one write that names the micro-batch, so a replay after
     a stop only completes the notes. Of times, the latest is kept.
     """
+    sums.finish_rewrite()
     offered = checked_batch(rows, seen.spec)
     with Scratch(seen.spark) as scratch:
         new = pinned_batch(seen.unknown(offered), seen.spec, scratch)
