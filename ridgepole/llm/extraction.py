@@ -50,16 +50,20 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     """The good blocks of a whole page in order, one per line; empty for a null page or one without any.
 
     Scripts, styles and what the markup calls menus, headers, footers, sidebars, notices, adverts, forms or comments
-    take no part. If a page marks an article or a main part that has text, neither does anything outside that.
+    take no part. Neither does anything outside an article or main part, if the page marks one that has text, or else
+    outside the element around the headline, if that holds most of the page's text.
 
     The first pass labels blocks by `rules`; on an unmarked page without a good block, the longest one that is not
     mostly links counts as good. In the second pass an ambiguous block inherits the label of the nearest decided blocks
     before and after it, and if they disagree, that of the one nearer in the element tree. The edges of marked content
     count as good neighbours, and those of the page as bad ones.
     """
+
+    def texts(page: Column) -> Column:
+        return let(_first_pass(_taking_part(page), rules), partial(_second_pass, places=F.size(page)))
+
     blocks = per_text(html, lambda: cut_blocks, f"array<{BLOCK_TYPE}>")
-    kept = let(blocks, lambda page: let(_first_pass(page, rules), partial(_second_pass, places=F.size(page))))
-    return F.array_join(F.array_remove(kept, ""), "\n")
+    return F.array_join(F.array_remove(let(blocks, texts), ""), "\n")
 
 
 def extract_main_text(
@@ -74,8 +78,33 @@ def extract_main_text(
     return extracted if html == text else extracted.drop(html)
 
 
+def _holds(block: Column, other: Column) -> Column:
+    """Whether the other block lies inside the element around this one."""
+    return other["place"].between(block["first"], block["last"])
+
+
+def _longest(blocks: Column) -> Column:
+    return F.array_max(F.transform(blocks, lambda block: F.struct(F.length(block["text"]), block.alias("it"))))["it"]
+
+
+def _taking_part(page: Column) -> Column:
+    def plain_chars(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda total, block: total + F.length(block["text"]) - block["link_chars"])
+
+    def around_headline(blocks: Column) -> Column:
+        headline = _longest(F.filter(blocks, lambda block: block["headline"] & (block["mark"] == UNMARKED)))
+        return let(
+            let(headline, lambda found: F.filter(blocks, lambda block: _holds(found, block))),
+            lambda story: F.when((F.size(story) > 1) & (plain_chars(story) > plain_chars(blocks) / 2), story),
+        )
+
+    clearest = F.greatest(F.array_max(F.filter(page, lambda block: block["text"] != "")["mark"]), F.lit(UNMARKED))
+    marked = let(clearest, lambda mark: F.filter(page, lambda block: block["mark"] == mark))
+    return let(marked, lambda blocks: F.coalesce(around_headline(blocks), blocks))
+
+
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
-    """The blocks that take part, each with `good`: true, false, or null if ambiguous."""
+    """The blocks, each with `good`: true, false, or null if ambiguous."""
 
     def stop_density(words: Column) -> Column:
         stops = F.filter(words, lambda word: word.isin(sorted(rules.stop_words)))
@@ -100,37 +129,29 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         return block.withField("good", good)
 
     def with_a_good_one(candidates: Column) -> Column:
-        prose = F.filter(candidates, lambda block: ~mostly_links(block))
-        sized = F.transform(prose, lambda block: F.struct(-F.length(block["text"]), block["place"].alias("place")))
-
         def promote(place: Column) -> Column:
             return F.transform(
                 candidates,
                 lambda block: block.withField("good", F.when(block["place"] == place, True).otherwise(block["good"])),
             )
 
-        promoted = let(F.array_min(sized)["place"], promote)
+        promoted = let(_longest(F.filter(candidates, lambda block: ~mostly_links(block)))["place"], promote)
         return F.when(F.exists(candidates, lambda block: block["good"]), candidates).otherwise(promoted)
 
-    clearest = F.greatest(F.array_max(F.filter(blocks, lambda block: block["text"] != "")["mark"]), F.lit(UNMARKED))
-    taking_part = let(clearest, lambda mark: F.filter(blocks, lambda block: block["mark"] == mark))
-    return let(F.transform(taking_part, labelled), with_a_good_one)
+    return let(F.transform(blocks, labelled), with_a_good_one)
 
 
 def _second_pass(blocks: Column, places: Column) -> Column:
     """The texts of the blocks that end up good. Each run of ambiguous blocks is visited once."""
 
-    def holds(block: Column, other: Column) -> Column:
-        return other["place"].between(block["first"], block["last"])
-
     def nearness(block: Column, neighbour: Column) -> Column:
         """3 for siblings, 2 if the neighbour lies deeper in the block's parent, 1 for the reverse, else 0."""
         spans_page = (block["first"] == 0) & (block["last"] == places - 1)
-        related = 2 * holds(block, neighbour).cast("int") + holds(neighbour, block).cast("int")
+        related = 2 * _holds(block, neighbour).cast("int") + _holds(neighbour, block).cast("int")
         return F.coalesce(related, 2 * spans_page.cast("int"))
 
     def leans_to(block: Column, good: Column, bad: Column) -> Column:
-        return nearness(block, good) + holds(good, block).cast("int") / 2 > nearness(block, bad)
+        return nearness(block, good) + _holds(good, block).cast("int") / 2 > nearness(block, bad)
 
     def texts_after(start: Column, end: Column) -> Column:
         before, after = F.get(blocks, start), F.get(blocks, end)

@@ -5,9 +5,9 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# What a block carries: its text, the characters of it in links, how clearly the markup calls it content, its place,
-# and the first and last place of the element around it.
-BLOCK_TYPE = "struct<text: string, link_chars: int, mark: int, place: int, first: int, last: int>"
+# What a block carries: its text, the characters of it in links, whether it is a top heading, how clearly the markup
+# calls it content, its place, and the first and last place of the element around it.
+BLOCK_TYPE = "struct<text: string, link_chars: int, headline: boolean, mark: int, place: int, first: int, last: int>"
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
 # Whatever is left open runs to the end of the page, so no input makes this fail or read the page twice.
@@ -85,7 +85,7 @@ class _Cutter:
         page = _Element("", UNMARKED, False, None, None, 0)
         page.holder = page.around = page
         self._stack, self._open = [page], Counter()
-        self._blocks: list[tuple[str, int, int, _Element]] = []
+        self._blocks: list[tuple[str, int, bool, int, _Element]] = []
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -164,10 +164,10 @@ class _Cutter:
 
     def _note_edge(self, element: _Element) -> None:
         if element.holder is element and element.mark > max(UNMARKED, element.around.mark):
-            self._blocks.append(("", 0, element.mark, element))
+            self._blocks.append(("", 0, False, element.mark, element))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = self._stack[-1].holder
-            self._blocks.append((text, self._link_chars, holder.mark, holder.around))
+            self._blocks.append((text, self._link_chars, holder.tag == "h1", holder.mark, holder.around))
         self._pieces, self._link_chars, self._after_break = [], 0, False

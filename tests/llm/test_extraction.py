@@ -41,6 +41,14 @@ CASES = {
         f"<p>The end.</p></div><div>{KEYWORDS}</div><div>Imprint</div></div>",
         f"Title\n{A}\nShort.\n{B}\nThe end.",
     ),
+    "prose_beside_the_story": (
+        f"<div><p>{NOISE}</p></div><table><tr><td>{MENU}<td><h1>Title</h1><p>{A}<p>{B}</table>",
+        f"Title\n{A}\n{B}",
+    ),
+    "story_beside_its_headline": (
+        f"<div><h1>Title</h1><p>{A}</p></div><div><p>{B}</p><p>{B}</p></div>",
+        f"Title\n{A}\n{B}\n{B}",
+    ),
     "short_at_page_edges": (f"<div><div>Welcome</div><div><p>{A}</p></div><div>Imprint</div></div>", A),
     "short_between_bad": (f"{MENU}<p>Top stories</p>{MENU}<p>{A}</p>", A),
     "short_with_its_links": (f"<div><p>{A}</p><div><h3>More</h3>{MENU}</div><p>{B}</p></div>", f"{A}\n{B}"),
