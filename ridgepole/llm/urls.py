@@ -34,20 +34,10 @@ def address_of(url: Column | str) -> Column:
 
 def resolved(link: Column, base: Column) -> Column:
     """A link as an absolute URL, given the URL of its page."""
-    scheme = F.substring_index(base, "//", 1)
-    path = let(
-        F.regexp_extract(link, "^[^?#]*", 0),
-        lambda own: F.when(own == "", url_path(base))
-        .when(own.startswith("/"), own)
-        .otherwise(F.concat(F.regexp_replace(url_path(base), r"/[^/]*\z", ""), F.lit("/"), own)),
-    )
-
-    def follow(steps: Column, step: Column) -> Column:
-        above = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
-        return F.when(step == "..", above).when(step == ".", steps).otherwise(F.concat(steps, F.array(step)))
-
-    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
-    local = F.concat(scheme, F.lit("//"), url_host(base), F.concat_ws("/", steps), F.regexp_extract(link, "[?#].*", 0))
+    scheme, own = F.substring_index(base, "//", 1), F.regexp_extract(link, "^[^?#]*", 0)
+    beside_base = F.concat(F.regexp_replace(url_path(base), r"/[^/]*+\z", ""), F.lit("/"), own)
+    path = F.when(own == "", url_path(base)).when(own.startswith("/"), own).otherwise(beside_base)
+    local = F.concat(scheme, F.lit("//"), url_host(base), let(path, _without_dots), F.regexp_extract(link, "[?#].*", 0))
     return F.when(link.rlike(r"^\w+:"), link).when(link.startswith("//"), F.concat(scheme, link)).otherwise(local)
 
 
@@ -61,3 +51,12 @@ def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") ->
     links = F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_HEAD_TAGS), 1), target), "")
     found = pages.select(F.col(url).alias("source"), F.explode(links).alias("link"))
     return found.select("source", resolved(F.col("link"), F.col("source")).alias("target"))
+
+
+def _without_dots(path: Column) -> Column:
+    def follow(steps: Column, step: Column) -> Column:
+        above = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
+        return F.when(step == "..", above).when(step == ".", steps).otherwise(F.concat(steps, F.array(step)))
+
+    followed = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.when(path.contains("/."), F.concat_ws("/", followed)).otherwise(path)
