@@ -6,13 +6,16 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ridgepole.llm.relational import or_empty
 
+# Spark's default of 64 MB is held several times over outside the heap, and texts gain no speed from it.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # Japanese syllables and Chinese characters, which are written without spaces and count as a word each.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
@@ -26,9 +29,11 @@ def folded_words(text: str) -> list[str]:
 def per_text(text: Column | str, prepare: Callable[[], Callable[[str], Any]], result: str) -> Column:
     """Apply a helper to every whole text. `prepare` builds the helper, once per task; `result` is its SQL type.
 
-    Texts travel as Arrow batches and are decoded one at a time. Null arrives as the empty text, and a byte that
-    is not UTF-8 as the replacement character.
+    Texts travel as Arrow batches, for which this sets a small size unless the session has one, and are decoded one at
+    a time. Null arrives as the empty text, and a byte that is not UTF-8 as the replacement character.
     """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_BYTES))
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
