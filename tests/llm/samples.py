@@ -39,3 +39,17 @@ def by_key(frame):
 def physical_plan(frame):
     """The plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_odd_tables(spark, source, folder, rows):
+    """Up to six rows of each text table, a real one twice and four with nulls, under many tempting column names."""
+    names = "key row text doc_id grade toxic size law shard slot path source link turn kept n_tokens count".split()
+    for table in ("documents", "labels", "benchmark", "pages", "conversations"):
+        real = spark.read.parquet(f"{source}/{table}.parquet")
+        first = [value[:90] if isinstance(value, str) else value for value in real.first()]
+        nothing = [None] * len(first)
+        odd = [first, first, nothing, nothing, [None, *first[1:]], [first[0], *nothing[1:]]]
+        frame = spark.createDataFrame(odd[:rows], real.schema).coalesce(1)
+        cluttered = with_clutter(frame, *(name for name in names if name not in real.columns))
+        cluttered.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
