@@ -50,13 +50,15 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     """The good blocks of a whole page in order, one per line; empty for a null page or one without any.
 
     Scripts, styles and what the markup calls menus, headers, footers, sidebars, notices, adverts, forms or comments
-    take no part. Neither does anything outside an article or main part, if the page marks one that has text, or else
-    outside the element around the headline, if that holds most of the page's text.
-
-    The first pass labels blocks by `rules`; on an unmarked page without a good block, the longest one that is not
-    mostly links counts as good. In the second pass an ambiguous block inherits the label of the nearest decided blocks
-    before and after it, and if they disagree, that of the one nearer in the element tree. The edges of marked content
-    count as good neighbours, and those of the page as bad ones.
+    take no part, nor what a set phrase such as "3 comments" announces as one of those. Neither does anything outside
+    an article or main part, if the page marks one that has text, or else outside the element around the headline, if
+    that holds most of the page's text.
+
+    The first pass labels blocks by `rules`. An unmarked page without a good block may be in a language with other stop
+    words, so its longest block and the long ones beside that count as good, unless they are mostly links. In the
+    second pass an ambiguous block inherits the label of the nearest decided blocks before and after it, and if they
+    disagree, that of the one nearer in the element tree. The edges of marked content count as good neighbours, and
+    those of the page as bad ones.
     """
 
     def texts(page: Column) -> Column:
@@ -129,13 +131,14 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         return block.withField("good", good)
 
     def with_a_good_one(candidates: Column) -> Column:
-        def promote(place: Column) -> Column:
-            return F.transform(
-                candidates,
-                lambda block: block.withField("good", F.when(block["place"] == place, True).otherwise(block["good"])),
-            )
+        def promote(longest: Column) -> Column:
+            def label(block: Column) -> Column:
+                is_long = (F.length(block["text"]) >= rules.short_chars) | (block["place"] == longest["place"])
+                return F.when(is_long & _holds(longest, block) & ~mostly_links(block), True).otherwise(block["good"])
+
+            return F.transform(candidates, lambda block: block.withField("good", label(block)))
 
-        promoted = let(_longest(F.filter(candidates, lambda block: ~mostly_links(block)))["place"], promote)
+        promoted = let(_longest(F.filter(candidates, lambda block: ~mostly_links(block))), promote)
         return F.when(F.exists(candidates, lambda block: block["good"]), candidates).otherwise(promoted)
 
     return let(F.transform(blocks, labelled), with_a_good_one)

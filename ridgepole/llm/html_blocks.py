@@ -2,15 +2,29 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from html import unescape
 
+from ridgepole.llm.html_hints import (
+    ADVERT_LABEL,
+    COOKIE_NOTICE,
+    TRAILER_HEADING,
+    Hint,
+    content_hint,
+    hint_of,
+    shows_no_text,
+)
+
 # What a block carries: its text, the characters of it in links, whether it is a top heading, how clearly the markup
 # calls it content, its place, and the first and last place of the element around it.
 BLOCK_TYPE = "struct<text: string, link_chars: int, headline: boolean, mark: int, place: int, first: int, last: int>"
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
-# Whatever is left open runs to the end of the page, so no input makes this fail or read the page twice.
+# Seeming furniture wraps the page if it has the headline, this many characters, and this many times all other content.
+_WRAPPED_CHARS, _WRAPPED_RATIO = 100, 4
+
+# Whatever is left open runs to the end of the page, so no input makes this fail or backtrack.
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
            | (?P<raw>script|style|textarea|title) (?=[\s>]) .*? (?:</(?P=raw)[^>]*>?|\Z)
@@ -18,27 +32,16 @@ _MARKUP = re.compile(
            | [!?/] [^>]* >? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+|/\Z)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
-# HTML elements: those that end a block, that have no end tag, that show no prose, and that surround an article.
-_BLOCK_TAGS = frozenset(
+# HTML elements: the headings, all that end a block, and those that have no end tag.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCK_TAGS = _HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table td th tr "
-    "ul".split()
+    "footer form header hr html legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words in a class or id that sites use for the same.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The open elements that a start tag ends by itself.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -50,10 +53,33 @@ _IMPLIED_ENDS = {
 }
 
 
+@dataclass(slots=True)
+class _Region:
+    """The page or an element with a hint, and the text in it that lies in no further region."""
+
+    number: int
+    hint: Hint
+    mark: int
+    outer: "_Region | None"
+    anchor: str = ""
+    closed: bool = False
+    plain_chars: int = 0
+    has_headline: bool = False
+    has_linked_heading: bool = False
+    named_after_heading: bool = False
+
+    def outwards(self) -> Iterator["_Region"]:
+        region = self
+        while region.outer:
+            yield region
+            region = region.outer
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
-    mark: int
+    number: int
+    region: _Region
     silent: bool
     # The block element that holds this one's text, and the one around that.
     holder: "_Element | None"
@@ -66,36 +92,79 @@ def cut_blocks(html: str) -> list[tuple]:
     """The blocks of a page in order, as `BLOCK_TYPE`, with references decoded and white space collapsed.
 
     A block without text stands at each edge of an element that the markup calls content. Broken markup is read as
-    far as it goes: stray end tags are ignored, and open elements end with the page.
+    far as it goes: stray end tags are ignored, and open elements end with the page. A page that as a whole contradicts
+    the hints of some elements is read once more, with those overruled.
     """
-    cutter, position = _Cutter(), 0
-    for markup in _MARKUP.finditer(html):
-        cutter.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            cutter.end(markup["tag"].lower())
-        elif markup["tag"]:
-            cutter.start(markup["tag"].lower(), markup["attributes"])
-    cutter.add_text(html[position:])
-    return cutter.finish()
+    cutter = _Cutter(html, overruled=frozenset())
+    if misleading := _wrappers(cutter.regions) | _side_articles(cutter.regions) | _chapters(cutter.regions):
+        cutter = _Cutter(html, overruled=misleading)
+    return [(*facts, place, around.first, around.last) for place, (*facts, around) in enumerate(cutter.blocks)]
+
+
+def _wrappers(regions: list[_Region]) -> set[int]:
+    """The doubtful or unclosed furniture around a story, if the page has no headline and hardly any text beside it."""
+    content = [region for region in regions if region.mark != FURNITURE]
+    story = _story(regions)
+    if not story or any(region.has_headline for region in content):
+        return set()
+    if story.plain_chars < max(_WRAPPED_CHARS, _WRAPPED_RATIO * sum(region.plain_chars for region in content)):
+        return set()
+    around = [region for region in story.outwards() if region.hint not in (Hint.MAIN, Hint.ARTICLE)]
+    is_certain = any(region.closed and region.hint is not Hint.DOUBTFUL for region in around)
+    return set() if is_certain else {region.number for region in around}
+
+
+def _side_articles(regions: list[_Region]) -> set[int]:
+    """Articles without a headline: comments beside the article that has it, or short teasers that link elsewhere."""
+    story = _story([region for region in regions if region.mark != FURNITURE])
+    return {
+        region.number
+        for region in regions
+        if story and region.hint is Hint.ARTICLE and not region.has_headline and region.outer.mark != ARTICLE
+        if region is not story.outer
+        if story.mark == ARTICLE or region.has_linked_heading and region.plain_chars < story.plain_chars
+    }
+
+
+def _chapters(regions: list[_Region]) -> set[int]:
+    """Parts of marked content whose id merely repeats their heading, such as "related-work"."""
+    doubtful = (region for region in regions if region.hint is Hint.DOUBTFUL)
+    return {region.number for region in doubtful if region.named_after_heading and region.outer.mark > UNMARKED}
+
+
+def _story(regions: list[_Region]) -> _Region | None:
+    headed = (region for region in regions if region.has_headline)
+    return max(headed, key=lambda region: region.plain_chars, default=None)
 
 
 class _Cutter:
-    def __init__(self):
-        page = _Element("", UNMARKED, False, None, None, 0)
+    """Reads a page on construction. Elements are numbered by where their start tags lie."""
+
+    def __init__(self, html: str, overruled: Set[int]):
+        self.regions = [_Region(-1, Hint.NONE, UNMARKED, None)]
+        self.blocks: list[tuple[str, int, bool, int, _Element]] = []
+        page = _Element("", -1, self.regions[0], False, None, None, 0)
         page.holder = page.around = page
-        self._stack, self._open = [page], Counter()
-        self._blocks: list[tuple[str, int, bool, int, _Element]] = []
+        self._overruled, self._stack, self._open = overruled, [page], Counter()
         self._pieces: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._after_break, self._after_content = 0, False, False
+        self._trailer_heading: _Element | None = None
+        self._read(html)
 
-    def finish(self) -> list[tuple]:
-        self._end_block()
+    def _read(self, html: str) -> None:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self._end(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"], position)
+        self._add_text(html[position:])
         while self._stack:
             self._pop()
-        return [(*facts, place, around.first, around.last) for place, (*facts, around) in enumerate(self._blocks)]
 
-    def start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, source: str, number: int) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or tag == "br" and self._after_break:
             self._end_block()
@@ -103,18 +172,21 @@ class _Cutter:
             self._pieces.append(" ")
             self._after_break = True
         if tag == "a":
-            self.end(tag)
+            self._end(tag)
         while is_block and (ended := self._stack[-1].holder.tag) in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self.end(ended)
-        if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._push(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}, is_block)
+            self._end(ended)
+        if tag not in _VOID_TAGS:
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+            if "href" in attributes if tag == "a" else "/" not in attributes:
+                self._push(tag, attributes, number)
 
-    def end(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._open[tag]:
-            while self._pop().tag != tag:
+            while (element := self._pop()).tag != tag:
                 pass
+            element.region.closed |= element.region.number == element.number
 
-    def add_text(self, source: str) -> None:
+    def _add_text(self, source: str) -> None:
         if source and not self._stack[-1].silent:
             text = unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", source))
             self._pieces.append(text)
@@ -122,52 +194,69 @@ class _Cutter:
             if self._open["a"]:
                 self._link_chars += len(" ".join(text.split()))
 
-    def _push(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
-        parent = self._stack[-1]
-        mark = self._mark(tag, attributes, parent)
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        silent = parent.silent or hidden or tag in _SILENT_TAGS or not is_block and mark == FURNITURE != parent.mark
-        element = _Element(tag, mark, silent, parent.holder, parent.around, len(self._blocks))
+    def _push(self, tag: str, attributes: dict[str, str], number: int) -> None:
+        parent, is_block = self._stack[-1], tag in _BLOCK_TAGS
+        region = self._region(tag, attributes, number, parent.region)
+        is_inline_furniture = not is_block and region.mark == FURNITURE != parent.region.mark
+        silent = parent.silent or is_inline_furniture or shows_no_text(tag, attributes)
+        element = _Element(tag, number, region, silent, parent.holder, parent.around, len(self.blocks))
         if is_block:
             element.holder, element.around = element, parent.holder
-        if tag != "a" or "href" in attributes:
-            self._stack.append(element)
-            self._open[tag] += 1
-            self._note_edge(element)
+        self._stack.append(element)
+        self._open[tag] += 1
+        self._note_edge(element)
 
     def _pop(self) -> _Element:
         element = self._stack[-1]
         if element.holder is element:
             self._end_block()
+        if self._trailer_heading and self._trailer_heading.around is element:
+            self._trailer_heading = None
         self._note_edge(element)
-        element.last = len(self._blocks) - 1
+        element.last = len(self.blocks) - 1
         self._open[element.tag] -= 1
         return self._stack.pop()
 
-    def _mark(self, tag: str, attributes: dict[str, str], parent: _Element) -> int:
-        role = attributes.get("role")
-        if tag == "main" or role == "main":
-            return max(MAIN, parent.mark)
-        if tag == "h1" and parent.tag == "header":
-            return parent.around.mark if parent.around.mark > UNMARKED else parent.mark
-        if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
-            return FURNITURE
-        if attributes and tag not in ("html", "body") and not self._open["pre"] and not self._open["code"]:
-            names = _STATE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            if not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(names))):
-                return FURNITURE
-        if tag == "article" and self._open["article"]:
-            return FURNITURE
-        is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+    def _region(self, tag: str, attributes: dict[str, str], number: int, outer: _Region) -> _Region:
+        hint = hint_of(tag, attributes, in_code=bool(self._open["pre"] or self._open["code"]))
+        if number in self._overruled:
+            hint = Hint.FURNITURE if hint is Hint.ARTICLE else content_hint(tag, attributes)
+        if tag == "h1" and outer.hint is Hint.HEADER and outer.outer.outer:
+            # The top heading in the header of anything but the page is that part's headline, not the site's name.
+            return outer.outer
+        if hint is Hint.NONE:
+            return outer
+        if tag == "article" and self._open["article"] and hint is Hint.ARTICLE:
+            hint = Hint.FURNITURE
         # Some sites wrap the whole page in one form.
-        return ARTICLE if is_article and (parent.mark != FURNITURE or self._open["form"]) else parent.mark
+        is_article = hint is Hint.ARTICLE and (outer.mark != FURNITURE or self._open["form"])
+        mark = max(MAIN, outer.mark) if hint is Hint.MAIN else ARTICLE if is_article else FURNITURE
+        self.regions.append(_Region(number, hint, mark, outer, attributes.get("id", "")))
+        return self.regions[-1]
 
     def _note_edge(self, element: _Element) -> None:
-        if element.holder is element and element.mark > max(UNMARKED, element.around.mark):
-            self._blocks.append(("", 0, False, element.mark, element))
+        if element.holder is element and element.region.mark > max(UNMARKED, element.around.region.mark):
+            self.blocks.append(("", 0, False, element.region.mark, element))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = self._stack[-1].holder
-            self._blocks.append((text, self._link_chars, holder.tag == "h1", holder.mark, holder.around))
+            region = holder.region
+            if holder.tag in _HEADINGS:
+                self._note_heading(holder, text)
+            is_notice = ADVERT_LABEL.fullmatch(text) or region.mark == UNMARKED and COOKIE_NOTICE.match(text)
+            mark = FURNITURE if is_notice or self._trailer_heading else region.mark
+            region.plain_chars += len(text) - self._link_chars
+            self._after_content |= mark != FURNITURE and not self._link_chars
+            self.blocks.append((text, self._link_chars, holder.tag == "h1", mark, holder.around))
         self._pieces, self._link_chars, self._after_break = [], 0, False
+
+    def _note_heading(self, heading: _Element, text: str) -> None:
+        """A trailer, such as comments, runs from its heading to the end of its element or to an equal heading there."""
+        region, trailer = heading.region, self._trailer_heading
+        region.has_headline |= heading.tag == "h1"
+        region.has_linked_heading |= self._link_chars == len(text)
+        region.named_after_heading |= re.split("[-_]", region.anchor.lower()) == text.lower().split()
+        if not trailer or heading.tag == "h1" or heading.tag <= trailer.tag and heading.around is trailer.around:
+            begins = self._after_content and heading.tag != "h1" and TRAILER_HEADING.fullmatch(text)
+            self._trailer_heading = heading if begins else None

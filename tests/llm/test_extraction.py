@@ -12,6 +12,8 @@ from tests.llm.samples import by_key, physical_plan, prose, with_clutter
 A, B, NOISE = prose(1, 60), prose(2, 60), prose(3, 60)
 MENU = "<div><a href=/>Home</a> | <a href=/x>About us</a></div>"
 KEYWORDS = " ".join(f"cheap{n}" for n in range(30))
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{A}</p><p>{B}</p>", f"Title\n{A}\n{B}"
+FOREIGN = " ".join(["река течёт мимо города"] * 6)
 
 CASES = {
     "null": (None, ""),
@@ -58,6 +60,53 @@ CASES = {
         f"{A}\nx = 1 # one",
     ),
     "page_in_a_form": (f"<form>{MENU}<article><p>{A}</p></article><p>{NOISE}</p></form>", A),
+    "unmarked_page_in_a_form": (f"<form>{MENU}<div>{STORY}</div><footer>{NOISE}</footer></form>", STORY_TEXT),
+    "wrapper_named_like_furniture": (
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{NOISE}</div></div>",
+        STORY_TEXT,
+    ),
+    "nested_wrappers": (
+        f"<div class='layout sidebar-right'><article class='post comments-open'><div class=entry-header><h1>Title</h1>"
+        f"<p>Posted today</div><p>{A}<p>{B}</article><p>{NOISE}</div>",
+        STORY_TEXT,
+    ),
+    "unclosed_menu": (f"<body><nav>{MENU}<article>{STORY}</article></body>", STORY_TEXT),
+    "furniture_with_a_top_heading": (
+        f"<div class=site-header><h1>Site</h1><p>{NOISE}</div><aside><h1>Us</h1><p>{A}</aside><article></article>",
+        "",
+    ),
+    "long_comments_on_a_short_story": (
+        f"<div><h1>Hi</h1><p>Yo</div><div class=comment-list><h1>Talk</h1><p>{NOISE}<p>{A}</div>",
+        "Hi\nYo",
+    ),
+    "teaser_article": (f"<main>{STORY}</main><article><h3><a href=/x>Next</a></h3><p>Read on</article>", STORY_TEXT),
+    "comments_as_articles": (f"<article>{STORY}</article><section><article><p>{NOISE}</article></section>", STORY_TEXT),
+    "article_with_a_marked_body": (
+        f"<article><h1>Title</h1><div itemprop=articleBody><p>{A}<p>{B}</div></article>",
+        STORY_TEXT,
+    ),
+    "headline_in_a_marked_body": (f"<article><div itemprop=articleBody>{STORY}</div></article>", STORY_TEXT),
+    "site_name_as_top_heading": (f"<h1>Site</h1><p>{NOISE}</p><article><h2>Hi</h2><p>Yo</article>", "Hi\nYo"),
+    "unmarked_comments": (
+        f"<div>{STORY}</div><div><h3>3 Comments</h3>" + f"<div><h3>Ann</h3><p>{NOISE}</div>" * 3,
+        STORY_TEXT,
+    ),
+    "trailer_inside_the_article": (
+        f"<article><p>{A}<h2>Related posts</h2><p>{NOISE}<h2>Part two</h2><p>{B}<h2>Comments (1)</h2><p>{NOISE}",
+        f"{A}\nPart two\n{B}",
+    ),
+    "chapters_named_like_furniture": (
+        f"<article><h2 id=related-work>Related work</h2><p>{A}<section id=Social_life><h2>Social life</h2><p>{B}"
+        f"</section><section id=social-links><h2>Follow us</h2><p>{NOISE}</section></article>",
+        f"Related work\n{A}\nSocial life\n{B}",
+    ),
+    "unmarked_notices": (f"<div>We use cookies. {NOISE}</div><p>{A}<div>Advertisement</div><p>{B}", f"{A}\n{B}"),
+    "hidden_by_style": (f"<p>{A}<p style='DISPLAY: NONE'>{NOISE}<p style=visibility:hidden>{NOISE}", A),
+    "slash_in_a_tag": (f"<article><div class='ad'/><p>{A}<div class=ad data-to=/x/>{NOISE}</div></article>", A),
+    "unknown_language": (
+        f"{MENU}<div><p>{FOREIGN}<p>Да.<p>{FOREIGN} вниз</div><div>{FOREIGN}</div>",
+        f"{FOREIGN}\nДа.\n{FOREIGN} вниз",
+    ),
     "broken_markup": (f"</div></p><div><p><b>{A}<p>{B}</i></td><![x[ y ]]></div></div></html>", f"{A}\n{B}"),
     "endless_markup": (
         f"<p title='a > b'>{A} &#{'9' * 5000};</p>" + "<a x=" * 50_000,
