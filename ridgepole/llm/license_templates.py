@@ -63,6 +63,7 @@ publish, use, compile, sell, or distribute this software, either in source code
 purpose, commercial or non-commercial, and by any means."""
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "LicenseRef-Unknown"
 
 _TEXTS = (
     ("MIT", "Released under the MIT License."),
@@ -94,10 +95,15 @@ _TEXTS = (
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 )
 
 TEMPLATES = (
     *_TEXTS,
     *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(_TEXTS)),
+    (UNKNOWN, "SPDX-License-Identifier:"),
     (RIGHTS_RESERVED, "All rights reserved."),
 )

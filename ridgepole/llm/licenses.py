@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridgepole.errors import TooManyRowsError
 from ridgepole.frames import local_frame
-from ridgepole.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from ridgepole.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 from ridgepole.llm.relational import let, or_empty
 from ridgepole.schemas import INT, TEXT, record
 from ridgepole.sources.scratch import Scratch
@@ -22,6 +22,9 @@ LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser
 LEGAL_WORDS = ("licen", "rights reserved", "permission", "redistribut", "warrant", "public domain", "creative commons")
 _COMMENT_LINE = r"^\s*(#|//|/\*|\*|--|;|%|<!--)"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+_POINT_ZERO = r"\.0(?<=\d\.0)(?!\d)"
+# What decides only where no licence is named, the stronger sign first.
+_FALLBACKS = [UNKNOWN, RIGHTS_RESERVED]
 
 
 def scan_licenses(
@@ -38,8 +41,11 @@ def scan_licenses(
 
     A file's own best match decides, with the origin `license_file` or `notice`. A file without one is `inherited`
     from the best licence file in the nearest folder above it that has a recognised one, and is otherwise `none`, with
-    null in the other three columns. Ties go to the least identifier, then path. A bare "all rights reserved" often
-    stands beside a licence, so it decides only in a file or folder that names none.
+    null in the other three columns. Ties go to the least identifier, then path.
+
+    Wording that is close to a template but has another name or version is `UNKNOWN`, so that it passes neither for
+    that licence nor for its folder's. This, and after it a bare "all rights reserved", decides only in a file or folder
+    that names no known licence.
 
     A null text is empty, a null repository is one of its own, and a null path is a nameless file at the top. Null and
     repeated keys pass through, as each row is judged by its own text and path. Other input columns are ignored.
@@ -60,7 +66,9 @@ def scan_licenses(
     worded = listed.where(F.size("passages") > 0)
     passages = worded.select("wording", F.posexplode("passages").alias("place", "passage")).distinct()
     matches = match_templates(passages, ["wording", "place"], templates).where(F.col("similarity") >= min_similarity)
-    preference = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("similarity"), "license", "similarity")
+    matches = matches.withColumn("license", F.when(F.col("named"), F.col("license")).otherwise(UNKNOWN))
+    weakness = F.array_position(F.lit(_FALLBACKS), F.col("license"))
+    preference = F.struct(weakness, -F.col("similarity"), "license", "similarity")
     best = scratch.pin(matches.groupBy("wording").agg(F.min(preference).alias("own")))
     matched = worded.join(best, "wording", "left").unionByName(listed.where(F.size("passages") == 0), True)
     resolved = _with_inherited(scratch.pin(matched.drop("wording", "passages")), scratch)
@@ -85,11 +93,12 @@ def scan_licenses(
 
 
 def match_templates(passages: DataFrame, keys: Sequence[str], templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The keys, `license` and cosine `similarity` for every `passage` and template that share a term.
+    """The keys, `license`, cosine `similarity` and `named` for every `passage` and template that share a term.
 
     Terms are words and version numbers, weighted by one plus the logarithm of their count, times their smoothed
     inverse frequency among the licences. A term of no template, such as a holder's name, gets the least weight that
-    a term can have, so that a passage must be mostly licence wording to come close.
+    a term can have, so that a passage must be mostly licence wording to come close. `named` tells that the
+    passage has one of the template's rarest words, and all parts of the identifier that the template spells out.
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise TooManyRowsError(f"Expected at most {MAX_TEMPLATE_CHARS} characters of licence templates")
@@ -98,17 +107,26 @@ def match_templates(passages: DataFrame, keys: Sequence[str], templates: Sequenc
     known = _term_frequencies(known, ["template", "license"])
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     known = known.withColumn("idf", 1 + F.log((1 + len(dict(templates))) / (1 + licenses_with_term)))
-    posting = F.struct("template", "license", F.col("weight").alias("template_weight"))
+    is_name, in_template = F.array_contains(_terms("license"), F.col("term")), Window.partitionBy("template")
+    rarity = F.when(F.col("term").rlike(r"\p{L}"), F.col("idf")).otherwise(0)
+    names, is_rarest = F.count_if(is_name).over(in_template), rarity == F.max(rarity).over(in_template)
+    known = known.withColumns({"is_name": is_name, "names": names, "is_rarest": is_rarest})
+    posting = F.struct("template", "license", F.col("weight").alias("template_weight"), "is_name", "names", "is_rarest")
     index = _unit_vectors(known, ["template"]).groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
     found = _term_frequencies(passages.repartition(*keys), keys).join(F.broadcast(index), "term", "left")
     products = _unit_vectors(found.fillna({"idf": 1.0}), keys).select(*keys, "weight", F.inline("postings"))
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
-    return products.groupBy(*keys, "template", "license").agg(cosine.alias("similarity")).drop("template")
+    named = ((F.count_if("is_name") == F.max("names")) & F.bool_or("is_rarest")).alias("named")
+    return products.groupBy(*keys, "template", "license").agg(cosine.alias("similarity"), named).drop("template")
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), _POINT_ZERO, ""), F.lit(_TERM), 0)
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    terms = passages.select(*keys, F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0)).alias("term"))
+    terms = passages.select(*keys, F.explode(_terms("passage")).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

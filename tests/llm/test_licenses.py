@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from ridgepole.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from ridgepole.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 from ridgepole.llm.licenses import match_templates, scan_licenses
 from tests.llm.samples import by_key, prose, with_clutter
 
@@ -20,7 +20,7 @@ def longest(identifier):
 
 def plain_cosines(passage, templates):
     def terms(text):
-        return Counter(re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower()))
+        return Counter(term.removesuffix(".0") for term in re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower()))
 
     holders = Counter(term for _, term in {(name, term) for name, text in templates for term in terms(text)})
 
@@ -96,5 +96,24 @@ def test_files_inherit_from_the_nearest_recognised_licence_file(spark, scratch):
     )
 
 
+def test_a_licence_without_a_template_passes_neither_for_a_relative_nor_for_its_folders(spark, scratch):
+    notices = {
+        "// SPDX-License-Identifier: EPL-1.0": UNKNOWN,
+        "# SPDX-License-Identifier: Zlib\n\nAll rights reserved.": UNKNOWN,
+        "Licensed under the Apache License, Version 1.1.": UNKNOWN,
+        "Licensed under the Educational Community License, Version 2.0.": UNKNOWN,
+        "Licensed under CC BY-NC 3.0.": UNKNOWN,
+        "Licensed under the GNU General Public License, version 3.0.": "GPL-3.0",
+        "Licensed under the Apache License 2": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "x = 1": "MIT",
+    }
+    rows = [(n, "a", f"{n}.c", notice) for n, notice in enumerate(notices)] + [(-1, "a", "LICENSE", longest("MIT"))]
+    rows += [(-2, "a", "vendor/LICENSE", "Eclipse Public License Version 2.0"), (-3, "a", "vendor/x.c", "x = 1")]
+    found = by_key(scan_licenses(spark.createDataFrame(rows, FILES), scratch))
+    assert {notice: found[n].license for n, notice in enumerate(notices)} == notices
+    assert (found[-3].license, found[-3].license_path) == (UNKNOWN, "vendor/LICENSE")
+
+
 def test_an_empty_table_has_no_licences(spark, scratch):
     assert scan_licenses(spark.createDataFrame([], FILES), scratch).isEmpty()
