@@ -11,6 +11,7 @@ from ridgepole.llm.relational import let, or_empty, with_rank
 from ridgepole.sources.scratch import Scratch
 
 MAX_TURNS = 1024
+MAX_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,7 @@ def format_chats(
     scratch: Scratch,
     template: ChatTemplate = ChatTemplate(),
     max_turns: int = MAX_TURNS,
+    max_bytes: int = MAX_BYTES,
     key: str = "conv_id",
     turn: str = "turn",
     role: str = "role",
@@ -89,8 +91,8 @@ def format_chats(
     """Per conversation its key, `part`, the formatted `text`, its `loss_spans`, `n_turns` and `n_messages`.
 
     Adjacent turns of one role merge into one message. A span runs from `start` up to `end`, in code points from 0,
-    over the text of one turn. A conversation of more than `max_turns` rows continues in further parts, counted from
-    0, so that no task holds all of it; its parts are valid alone and joined.
+    over the text of one turn. A conversation of more than `max_turns` rows or `max_bytes` of text continues in further
+    parts, counted from 0, so that no task holds all of it; its parts are valid alone and joined. A turn is never cut.
 
     Every row is a turn, repeated ones too. Rows go by turn number, nulls last, then by role and text. A null role or
     text is empty, and a null key is a conversation of its own. Other input columns are ignored.
@@ -104,7 +106,7 @@ def format_chats(
             or_empty(text).alias("text"),
         ).alias("turn"),
     )
-    merged = _sorted_parts(turns, max_turns, scratch).select(
+    merged = _sorted_parts(turns, max_turns, max_bytes, scratch).select(
         "key", "part", F.size("turns").alias("n_turns"), _messages(F.col("turns"), template).alias("messages")
     )
     return merged.select(
@@ -153,16 +155,21 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), k
     )
 
 
-def _sorted_parts(turns: DataFrame, max_turns: int, scratch: Scratch) -> DataFrame:
-    """The sorted `turns` of each part. Only long conversations are ranked; finding them reads nothing but the key."""
+def _sorted_parts(turns: DataFrame, max_turns: int, max_bytes: int, scratch: Scratch) -> DataFrame:
+    """The sorted `turns` of each part. Only long conversations are ranked; their longest turn sizes their parts."""
     gathered = F.sort_array(F.collect_list("turn")).alias("turns")
     only_part = F.lit(0).cast("long").alias("part")
-    long = scratch.pin(turns.groupBy(F.col("key").alias("long_key")).count().where(F.col("count") > max_turns))
+    size = F.octet_length("turn.text")
+    sized = turns.groupBy(F.col("key").alias("long_key")).agg(
+        ((F.count("*") > max_turns) | (F.sum(size) > max_bytes)).alias("is_long"), F.max(size).alias("longest")
+    )
+    part_turns = F.expr(f"greatest(least({max_bytes:d} DIV greatest(longest, 1), {max_turns:d}), 1) AS part_turns")
+    long = scratch.pin(sized.where("is_long").select("long_key", part_turns))
     if long.isEmpty():
         return turns.groupBy("key").agg(only_part, gathered)
     is_long = F.col("key").eqNullSafe(F.col("long_key"))
-    ranked = with_rank(turns.join(long, is_long, "left_semi"), "key", ["turn"], "rank", scratch)
-    cut = ranked.groupBy("key", F.expr(f"rank DIV {max_turns:d} AS part")).agg(gathered)
+    ranked = with_rank(turns.join(long, is_long).drop("long_key"), "key", ["turn"], "rank", scratch)
+    cut = ranked.groupBy("key", F.expr("rank DIV part_turns AS part")).agg(gathered)
     return turns.join(long, is_long, "left_anti").groupBy("key").agg(only_part, gathered).unionByName(cut)
 
 

@@ -67,6 +67,17 @@ def test_a_long_conversation_is_cut_into_bounded_parts_without_loss(spark, scrat
     assert digests[0] == digests[1]
 
 
+def test_a_conversation_of_few_long_turns_is_cut_by_its_bytes(spark, scratch):
+    texts = {1: ["é" * 20] * 5, 2: ["x" * 300, None, "y"], None: ["z" * 50] * 2}
+    rows = [(key, place, "assistant", text) for key, said in texts.items() for place, text in enumerate(said)]
+    turns = spark.createDataFrame(rows, TURNS)
+    cut = format_chats(turns, scratch, max_bytes=100)
+    sizes = {(row.conv_id, row.part): row.n_turns for row in cut.collect()}
+    assert sizes == {(1, 0): 2, (1, 1): 2, (1, 2): 1, (2, 0): 1, (2, 1): 1, (2, 2): 1, (None, 0): 2}
+    digests = [{row[:5] for row in audit_chats(chats).collect()} for chats in (cut, format_chats(turns, scratch))]
+    assert digests[0] == digests[1]
+
+
 def test_an_empty_table_has_no_chats(spark, scratch):
     assert audit_chats(format_chats(spark.createDataFrame([], TURNS), scratch)).isEmpty()
 
