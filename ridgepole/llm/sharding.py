@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.llm.relational import let, with_rank
+from ridgepole.llm.relational import let, spare_name, with_rank
 from ridgepole.sources.scratch import Scratch
 
 LEVELS = ("region", "rack", "shard")
@@ -112,12 +112,14 @@ def assign_shards(rows: DataFrame, tree: ShardTree, scratch: Scratch, key: str =
 def write_shards(rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id") -> None:
     """Write the rows as Parquet to a new folder, with a subfolder per region, rack and shard, in one shuffle.
 
-    A large shard is written by many tasks, each a range of its slots.
+    A large shard is written by many tasks, each a range of its slots. So are the rows of one frequent key, or of the
+    null key, which are salted with the partition that they come from.
     """
-    place = tree.place(key)
+    place, salt = tree.place(key), spare_name(rows, "salt")
     order = [*LEVELS, _shuffled(key, tree)]
-    placed = rows.withColumns({level: place[level] for level in LEVELS})
-    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*LEVELS).parquet(path)
+    placed = rows.withColumns({salt: F.spark_partition_id(), **{level: place[level] for level in LEVELS}})
+    ranges = placed.repartitionByRange(*order, salt).drop(salt)
+    ranges.sortWithinPartitions(*order).write.partitionBy(*LEVELS).parquet(path)
 
 
 def _shuffled(key: str, tree: ShardTree) -> Column:

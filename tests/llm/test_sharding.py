@@ -68,6 +68,15 @@ def test_written_shards_hold_the_assigned_rows(spark, scratch, tmp_path):
     assert sorted(written) == sorted((int(row.doc_id), *row[1:4]) for row in as_text)
 
 
+def test_the_rows_of_a_frequent_key_are_written_by_several_tasks(spark, tmp_path, uncoalesced):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("IF(id % 4 = 0, id, NULL) AS doc_id", "id AS salt")
+    write_shards(rows, TREE, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(row.salt for row in written.collect()) == list(range(4000))
+    files = written.where("doc_id IS NULL").groupBy("shard", "_metadata.file_name").count().collect()
+    assert len({file.shard for file in files}) == 1 and max(file["count"] for file in files) < 1500
+
+
 @pytest.mark.parametrize("shards", [{}, {(0, 0, 0): 0.0}, {(0, 0, 0): -1.0}, {(0, 0, 0): 1.0, (0, 1, 0): 1.0}])
 def test_unusable_trees_are_refused(shards):
     with pytest.raises(ValueError):
