@@ -96,15 +96,21 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
 
 def _searcher(items: Items, rule: LeakRule) -> Callable[[str], list[tuple]]:
     worded = [(item_id, words) for item_id, text in items if (words := list(map(sys.intern, folded_words(text))))]
-    patterns = [words for _, words in worded]
-    index = PieceIndex(patterns, [len(words) * rule.edit_percent // 100 for words in patterns])
+    find_long = _finder([item for item in worded if len(item[1]) >= rule.min_words], rule)
+    find_short = _finder([item for item in worded if len(item[1]) < rule.min_words], rule)
 
     def search(text: str) -> list[tuple]:
         words = folded_words(text)
-        return [
-            (worded[number][0], found.edits, found.start, found.end)
-            for number, found in index.search(words).items()
-            if len(patterns[number]) >= min(rule.min_words, len(words))
-        ]
+        return find_long(words) + (find_short(words) if len(words) < rule.min_words else [])
 
     return search
+
+
+def _finder(worded: list[tuple[Any, list[str]]], rule: LeakRule) -> Callable[[list[str]], list[tuple]]:
+    patterns = [words for _, words in worded]
+    index = PieceIndex(patterns, [len(words) * rule.edit_percent // 100 for words in patterns])
+
+    def find(words: list[str]) -> list[tuple]:
+        return [(worded[number][0], hit.edits, hit.start, hit.end) for number, hit in index.search(words).items()]
+
+    return find

@@ -43,6 +43,9 @@ class PieceIndex:
 
     An edit spoils at most one piece, so an occurrence within the budget holds one piece unchanged. Only the
     surroundings of such hits are verified. Each budget must be less than its pattern's length.
+
+    A piece may be a stock phrase that many patterns and texts share. Each word of a pattern that the text lacks costs
+    an edit, and counting those dismisses most such hits at a fraction of the cost of verifying them.
     """
 
     def __init__(self, patterns: Sequence[Sequence[str]], budgets: Sequence[int]):
@@ -56,23 +59,35 @@ class PieceIndex:
     def search(self, words: Sequence[str]) -> dict[int, Occurrence]:
         """By its number, the closest occurrence of each pattern within budget; of equal ones the first to end."""
         found = {}
-        for number, origins in sorted(self._origins(words).items()):
+        for number, origins in self._origins(words):
             pattern, budget = self._patterns[number], self._budgets[number]
-            edits, end = min(self._verified(number, sorted(origins), words))
+            edits, end = min(self._verified(number, origins, words), default=(len(pattern), 0))
             if edits <= budget:
                 before = words[max(end - len(pattern) - edits, 0) : end]
                 found[number] = Occurrence(edits, end, end - best_ending(pattern[::-1], reversed(before))[1])
         return found
 
-    def _origins(self, words: Sequence[str]) -> dict[int, set[int]]:
-        """For each pattern with a hit, where it would begin if nothing before the hit were edited."""
-        origins = defaultdict(set)
+    def _origins(self, words: Sequence[str]) -> Iterator[tuple[int, list[int]]]:
+        """Each possible pattern with a hit, and where it would begin if nothing before the hit were edited.
+
+        Places are kept once per piece, so memory does not grow with the hits times the patterns that share them.
+        """
+        places, hits = defaultdict(list), defaultdict(list)
         for width in self._widths:
             windows = zip(*(words[step:] for step in range(width)))
             for place in compress(count(), map(self._pieces.__contains__, windows)):
-                for number, offset in self._pieces[tuple(words[place : place + width])]:
-                    origins[number].add(place - offset)
-        return origins
+                places[tuple(words[place : place + width])].append(place)
+        for piece, found in places.items():
+            for number, offset in self._pieces[piece]:
+                hits[number].append((offset, found))
+        present = set(words) if hits else set()
+        for number in sorted(hits):
+            if self._is_possible(number, present):
+                yield number, sorted({place - offset for offset, found in hits[number] for place in found})
+
+    def _is_possible(self, number: int, present: set[str]) -> bool:
+        pattern = self._patterns[number]
+        return len(pattern) - sum(map(present.__contains__, pattern)) <= self._budgets[number]
 
     def _verified(self, number: int, origins: list[int], words: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The best ending around the hits. Overlapping surroundings are merged, so no word is read twice."""
@@ -85,5 +100,6 @@ class PieceIndex:
             else:
                 stretches.append([start, end])
         for start, end in stretches:
-            edits, length = best_ending(pattern, words[start:end])
-            yield edits, start + length
+            if self._is_possible(number, set(stretch := words[start:end])):
+                edits, length = best_ending(pattern, stretch)
+                yield edits, start + length

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridgepole.llm import edit_search
 from ridgepole.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from ridgepole.llm.edit_search import PieceIndex, best_ending
 from ridgepole.llm.queries import benchmark_leaks
@@ -50,6 +51,20 @@ def test_pieces_lose_no_occurrence_within_the_budget(patterns, text, percent):
         assert plain_distances(patterns[number], text[hit.start : hit.end], free_start=False)[-1] == hit.edits
 
 
+def test_a_phrase_that_all_items_share_sends_only_the_leaked_one_to_be_verified(monkeypatch):
+    patterns = [folded_words(f"Which of the following is {prose(n, 35)}") for n in range(500)]
+    text = folded_words(" which of the following is ".join(prose(1000 + n) for n in range(5))) + patterns[7]
+    verified = []
+
+    def noting(pattern, stretch):
+        verified.append(pattern)
+        return best_ending(pattern, stretch)
+
+    monkeypatch.setattr(edit_search, "best_ending", noting)
+    assert list(PieceIndex(patterns, [10] * len(patterns)).search(text)) == [7]
+    assert verified == [patterns[7], patterns[7][::-1]]
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_chars=80)], ids=["one_block", "many_blocks"])
 def test_leaks_are_found_with_their_edits_and_places(spark, scratch, rule):
     benchmark = items(spark, [(1, QUESTION), (1, QUESTION), (None, OTHER), (3, None), (4, "?!"), (5, "the")])
