@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 from uuid import uuid4
 
@@ -11,6 +14,8 @@ from ridgepole.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -32,7 +37,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = f"{shared_folder(spark).rstrip('/')}/ridgepole-{uuid4().hex}"
+        parent = _enclosing_folder.get() or shared_folder(spark).rstrip("/")
+        self._folder = f"{parent}/ridgepole-{uuid4().hex}"
 
     def __enter__(self) -> Self:
         return self
@@ -59,3 +65,17 @@ class Scratch:
         observation = Observation()
         pinned = self.pin(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
         return pinned, observation.get
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Put every `Scratch` that this thread makes within the block into one new folder, which goes when the block ends.
+
+    It is for callers that write a returned frame out, after which nothing reads its working tables any more.
+    """
+    with Scratch(spark) as scratch:
+        outside = _enclosing_folder.set(scratch.path("work"))
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(outside)
