@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgepole.errors import RidgepoleError
 from ridgepole.llm.decontamination import drop_contaminated
 from ridgepole.llm.packing import plan_batches
 from ridgepole.llm.quality import drop_low_quality
@@ -18,7 +19,7 @@ from ridgepole.llm.toxicity import drop_toxic, fit_severity_from_flags
 from ridgepole.session import build_session
 from ridgepole.sources import files
 from ridgepole.sources.dataset import Dataset
-from ridgepole.sources.scratch import Scratch
+from ridgepole.sources.scratch import Scratch, temporary_work
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,16 +76,21 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply all stages to the documents in `sf_dir`. Each result is written as Parquet and reread by the next stage.
 
     Results go to `folder`, by default a new one in the shared checkpoint folder, where `<stage>.json` names each
-    that is finished. Running again with the same folder continues after the last of those.
+    that is finished and counts its rows. Running again with the same folder continues after the last of those; a
+    folder that was begun from other tables is refused. A stage's working tables are removed once its result is written.
     """
-    folder = folder or Scratch(spark).path("corpus")
+    folder, source = folder or Scratch(spark).path("corpus"), files.absolute(spark, sf_dir)
     docs = Dataset(spark, sf_dir).read("documents")
     for name, stage in STAGES:
         finished = files.read_json(spark, f"{folder}/{name}.json")
         if not finished:
-            finished = {"result": f"{name}-{uuid4().hex}.parquet"}
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{finished['result']}")
+            result = f"{name}-{uuid4().hex}.parquet"
+            with temporary_work(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{result}")
+            finished = {"source": source, "result": result, "rows": spark.read.parquet(f"{folder}/{result}").count()}
             files.write_json(spark, f"{folder}/{name}.json", finished)
+        if finished["source"] != source:
+            raise RidgepoleError(f"{folder} holds results from {finished['source']}, not from {source}")
         docs = spark.read.parquet(f"{folder}/{finished['result']}")
     return docs
 

@@ -1,8 +1,13 @@
 """The stages together. The documents, their insults and their corruptions are made up for the tests."""
 
+import json
+
 import pytest
 
 import corpus_pipeline
+from ridgepole.errors import RidgepoleError
+from ridgepole.sources import files
+from ridgepole.sources.scratch import shared_folder
 from tests.builders import Stopped, stop_at
 from tests.llm.samples import documents, prose, with_clutter
 
@@ -40,12 +45,23 @@ def test_each_filter_removes_just_its_own_cases(spark, scratch, folder):
 
 
 def test_a_stopped_run_resumes_and_packs_what_all_filters_keep(spark, folder, tmp_path, monkeypatch):
+    working_bytes = files.size_in_bytes(spark, shared_folder(spark))
     stop_at(monkeypatch, corpus_pipeline, "drop_contaminated")
     with pytest.raises(Stopped):
         corpus_pipeline.run(spark, folder, str(tmp_path))
     stop_at(monkeypatch, corpus_pipeline, "drop_near_duplicates")
     plan = corpus_pipeline.run(spark, folder, str(tmp_path))
     assert ids(plan.where("token_start = 0").collect()) == ids(CLEAN + UNUSUAL)
+    assert json.loads((tmp_path / "benchmark_decontamination.json").read_text())["rows"] == len(CLEAN + UNUSUAL)
+    assert files.size_in_bytes(spark, shared_folder(spark)) == working_bytes
+
+
+def test_results_from_other_tables_are_not_resumed(spark, folder, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    first = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert corpus_pipeline.run(spark, f"{folder}/", str(tmp_path)).inputFiles() == first.inputFiles()
+    with pytest.raises(RidgepoleError, match="holds results from"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
