@@ -61,7 +61,7 @@ class _Region:
     hint: Hint
     mark: int
     outer: "_Region | None"
-    anchor: str = ""
+    id_as_text: str = ""
     closed: bool = False
     plain_chars: int = 0
     has_headline: bool = False
@@ -231,7 +231,7 @@ class _Cutter:
         # Some sites wrap the whole page in one form.
         is_article = hint is Hint.ARTICLE and (outer.mark != FURNITURE or self._open["form"])
         mark = max(MAIN, outer.mark) if hint is Hint.MAIN else ARTICLE if is_article else FURNITURE
-        self.regions.append(_Region(number, hint, mark, outer, attributes.get("id", "")))
+        self.regions.append(_Region(number, hint, mark, outer, re.sub("[-_]", " ", attributes.get("id", "").lower())))
         return self.regions[-1]
 
     def _note_edge(self, element: _Element) -> None:
@@ -256,7 +256,7 @@ class _Cutter:
         region, trailer = heading.region, self._trailer_heading
         region.has_headline |= heading.tag == "h1"
         region.has_linked_heading |= self._link_chars == len(text)
-        region.named_after_heading |= re.split("[-_]", region.anchor.lower()) == text.lower().split()
+        region.named_after_heading |= region.id_as_text == text.lower()
         if not trailer or heading.tag == "h1" or heading.tag <= trailer.tag and heading.around is trailer.around:
             begins = self._after_content and heading.tag != "h1" and TRAILER_HEADING.fullmatch(text)
             self._trailer_heading = heading if begins else None

@@ -112,6 +112,7 @@ CASES = {
         f"<p title='a > b'>{A} &#{'9' * 5000};</p>" + "<a x=" * 50_000,
         f"{A} \N{REPLACEMENT CHARACTER}",
     ),
+    "headings_under_an_endless_id": (f"<div id={'a-' * 100_000}ad>" + "<h2>x</h2>" * 2000 + f"</div><p>{A}", A),
     "deep": ("<div>" * 20_000 + A, A),
     "long": ("<article>" + f"<p>{A}</p><p>Yes.</p><p>No.</p>" * 5000, "\n".join([A, "Yes.", "No."] * 5000)),
 }
