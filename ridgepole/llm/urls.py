@@ -10,8 +10,10 @@ from ridgepole.llm.relational import let, or_empty
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TRACKING_PARAMETER = r"^(utm_\w*|gclid|fbclid)(=|$)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
-_HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\b[^<>]*+>)"
-_CANONICAL = r"""(?is)^<link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?([^"'\s>]+)"""
+_HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:base|link|meta)\b[^<>]*+>)"
+_HREF = r""".*?\shref\s*=\s*+["']?\s*+([^"'\s>]+)"""
+_BASE = r"(?is)^<base" + _HREF
+_CANONICAL = r"""(?is)^<link(?=.*\srel\s*=\s*(?:["'](?:[^"']*\s)?)?canonical["'\s/>])""" + _HREF
 _REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -42,15 +44,21 @@ def resolved(link: Column, base: Column) -> Column:
 
 
 def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """`source` and `target` for each canonical link and refresh redirect anywhere in a page's markup."""
+    """`source` and `target` for each canonical link and refresh redirect anywhere in a page's markup.
+
+    A relative link starts from the page's first `base` element, or else from its URL.
+    """
 
     def target(tag: Column) -> Column:
         link = F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1))
         return F.replace(link, F.lit("&amp;"), F.lit("&"))
 
-    links = F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_HEAD_TAGS), 1), target), "")
-    found = pages.select(F.col(url).alias("source"), F.explode(links).alias("link"))
-    return found.select("source", resolved(F.col("link"), F.col("source")).alias("target"))
+    tagged = pages.select(F.col(url).alias("source"), F.regexp_extract_all(html, F.lit(_HEAD_TAGS), 1).alias("tags"))
+    bases = F.array_remove(F.transform("tags", lambda tag: F.regexp_extract(tag, _BASE, 1)), "")
+    links = F.array_remove(F.transform("tags", target), "")
+    found = tagged.select("source", F.get(bases, 0).alias("base"), F.explode(links).alias("link"))
+    based = found.withColumn("base", F.coalesce(resolved(F.col("base"), F.col("source")), "source"))
+    return based.select("source", resolved(F.col("link"), F.col("base")).alias("target"))
 
 
 def _without_dots(path: Column) -> Column:

@@ -107,3 +107,13 @@ def test_pages_declare_canonical_links_and_redirects(spark):
     pages = spark.createDataFrame([("http://h.example/p", html), (None, None)], "url string, html string")
     targets = [row.target for row in declared_aliases(pages).collect()]
     assert targets == ["http://h.example/c?a=1&b=2", "http://new.example/"]
+
+
+def test_canonical_links_follow_the_base_element_and_may_have_further_relations(spark):
+    pages = {
+        "http://h.example/a/1": "<base href='https://cdn.example/d/'><base href=/x/><link rel=canonical href=p>",
+        "http://h.example/a/2": "<base target=_top><base href=/b/><link href=' q ' rel='alternate canonical'>",
+        "http://h.example/a/3": "<link rel=canonical-print href=/no><link rel='canonical' href='' title=no>",
+    }
+    found = declared_aliases(spark.createDataFrame(list(pages.items()), "url string, html string"))
+    assert sorted(row.target for row in found.collect()) == ["http://h.example/b/q", "https://cdn.example/d/p"]
