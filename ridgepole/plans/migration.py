@@ -17,10 +17,14 @@ from ridgepole.sources.warehouse import Warehouse
 
 
 class Origin(NamedTuple):
-    """The dataset's table from which a warehouse table starts, and how its rows get the columns they lack."""
+    """The dataset's table from which a warehouse table starts, and how its rows get the columns they lack.
+
+    `also_in` is another warehouse table that starts with all rows and columns of that table, in the same folders.
+    """
 
     table: str
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    also_in: TableSpec | None = None
 
 
 def _without_lineage(raw: DataFrame) -> DataFrame:
@@ -33,11 +37,11 @@ def _as_first_versions(gold: DataFrame) -> DataFrame:
 
 ORIGINS = {
     layout.RAW: Origin("daily_housing_raw", _without_lineage),
-    layout.FEATURE_STORE: Origin("daily_housing_raw", derive_features),
-    layout.BRONZE: Origin("daily_housing_raw", derive_features),
+    layout.FEATURE_STORE: Origin("daily_housing_raw", derive_features, also_in=layout.RAW),
+    layout.BRONZE: Origin("daily_housing_raw", derive_features, also_in=layout.RAW),
     layout.GOLD: Origin("housing_predictions_daily"),
-    layout.SERVING: Origin("housing_predictions_daily"),
-    layout.PREDICTION_HISTORY: Origin("housing_predictions_daily", _as_first_versions),
+    layout.SERVING: Origin("housing_predictions_daily", also_in=layout.GOLD),
+    layout.PREDICTION_HISTORY: Origin("housing_predictions_daily", _as_first_versions, also_in=layout.GOLD),
     layout.PREDICTION_LOG: Origin("validation_predictions"),
     layout.REGISTRY: Origin("model_registry"),
     layout.ARTIFACTS: Origin("model_artifacts"),
@@ -53,15 +57,24 @@ def importable(data: Dataset) -> list[TableSpec]:
 def import_tables(warehouse: Warehouse, data: Dataset, tables: Sequence[TableSpec]) -> None:
     """Create the tables, and copy the dataset's rows as they are into those that are still empty.
 
-    A table whose import was stopped is copied again, whatever part of it had landed.
+    A table whose import was stopped is copied again, whatever part of it had landed. Rows that several tables start
+    from are shuffled into day folders once, and the other tables take them from there.
     """
     journal = Journal(warehouse, "import")
+    exact_copies: set[TableSpec] = set()
 
     def fill(spec: TableSpec) -> None:
         table, origin, unfinished = warehouse.table(spec), ORIGINS.get(spec), f"unfinished-{spec.full_name}"
-        if origin and (journal.read(unfinished) or table.read().isEmpty()):
+        if origin and ((stopped := journal.read(unfinished)) or table.read().isEmpty()):
             journal.write(unfinished, True)
-            table.put_folders(origin.complete(data.read(origin.table)))
+            grouped = origin.also_in in exact_copies
+            rows = warehouse.table(origin.also_in).read() if grouped else data.read(origin.table)
+            table.put_folders(origin.complete(rows), grouped)
             journal.write(unfinished, False)
+            if not stopped:
+                exact_copies.add(spec)
 
-    run_together(warehouse.spark, *(partial(fill, spec) for spec in dict.fromkeys(tables)))
+    wanted = dict.fromkeys(tables)
+    later = [spec for spec in wanted if spec in ORIGINS and ORIGINS[spec].also_in in wanted]
+    for specs in ([spec for spec in wanted if spec not in later], later):
+        run_together(warehouse.spark, *(partial(fill, spec) for spec in specs))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from ridgepole.functions.dates import DateRange, among_days, utc_now
 from ridgepole.operators.columns import conform, derive_features
-from ridgepole.operators.coverage import distinct_days
+from ridgepole.operators.coverage import count_by_day
 from ridgepole.operators.reconciliation import find_repairs
+from ridgepole.operators.sieve import sieve
 from ridgepole.plans.ingest import hold_sync_mark, upsert_raw
 from ridgepole.plans.scoring import active_champion, publish
 from ridgepole.schemas import DELIVERY, FEED, KEY
@@ -32,9 +33,13 @@ def repair_and_rescore(warehouse: Warehouse, feed: DataFrame, run_time: datetime
     feed = conform(feed, FEED, "The feed")
     champion, raw = active_champion(warehouse), warehouse.table(RAW)
     raw.finish_rewrite()
-    in_scope = among_days(sorted(set(distinct_days(feed)) & set(raw.days())))
+    delivered = count_by_day(feed)
+    days = sorted(set(delivered) & set(raw.days()))
+    in_scope = among_days(days)
+    sent = feed.where(in_scope)
+    stored = sieve(raw.read().where(in_scope), sent, KEY, sum(delivered[day] for day in days)).candidates
     with Scratch(warehouse.spark) as scratch:
-        repairs = scratch.pin(find_repairs(feed.where(in_scope), raw.read().where(in_scope)))
+        repairs = scratch.pin(find_repairs(sent, stored))
         scored = champion.score(derive_features(repairs, carry=[DELIVERY, "reason"]), run_time or utc_now())
         gold = warehouse.table(GOLD).read().where(in_scope)
         published = gold.selectExpr(*KEY, "predicted_medv AS old_predicted_medv")

@@ -18,6 +18,7 @@ from ridgepole.functions.sql import declarations, quoted, text_literal
 from ridgepole.operators.columns import require_columns
 from ridgepole.operators.coverage import distinct_days
 from ridgepole.operators.keys import has_null_key, least_per_key
+from ridgepole.operators.sieve import sieve
 from ridgepole.schemas import DAY
 from ridgepole.sources import files
 from ridgepole.sources.scratch import Scratch
@@ -182,11 +183,14 @@ class Table:
     def rivals(self, batch: Batch, on: Sequence[str] = ()) -> DataFrame:
         """Stored rows among which are all that share a key, or the columns `on`, with the batch.
 
-        For a small batch it is just those, so that a join with them shuffles no other stored row.
+        For a small batch it is just those, so that a join with them shuffles no other stored row. A large one gets
+        few others, unless it is so large a share of its days that sieving them would not pay.
         """
         near = self.read().where(among_days(batch.days)) if DAY in self.spec.key else self.read()
         shared = list(on or self.spec.key)
-        return near.join(F.broadcast(batch.rows.select(*shared)), shared, "left_semi") if batch.is_small else near
+        if batch.is_small:
+            return near.join(F.broadcast(batch.rows.select(*shared)), shared, "left_semi")
+        return sieve(near, batch.rows, shared, batch.offered).candidates if 2 * batch.offered < near.count() else near
 
     def unknown(self, batch: Batch) -> DataFrame:
         """The rows of the batch whose key is not stored."""
@@ -251,13 +255,14 @@ class Table:
         held, key = sorted(set(batch.days) & set(self.days())), list(self.spec.key)
         if held:
             stored, rows = self.read().where(among_days(held)), batch.rows.where(among_days(held))
+            # The rows that the batch cannot touch are copied along without any shuffle.
             if batch.is_small:
-                # The rows that a small batch does not touch are copied along without any shuffle.
                 untouched = stored.join(F.broadcast(rows.select(*key)), key, "left_anti")
                 grouped = rows if batch.in_day_order else self._grouped_by_folder(rows)
-                self._rewrite(untouched.unionByName(grouped), held)
             else:
-                self.replace_days(stored.join(rows, key, "left_anti").unionByName(rows), held)
+                candidates, untouched = sieve(stored, rows, key, batch.offered)
+                grouped = self._grouped_by_folder(candidates.join(rows, key, "left_anti").unionByName(rows))
+            self._rewrite(untouched.unionByName(grouped), held)
         if len(held) < len(batch.days):
             self.put_folders(batch.rows.where(~among_days(held)), batch.in_day_order)
 
