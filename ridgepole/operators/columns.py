@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from ridgepole.errors import MissingColumnsError
 from ridgepole.functions.features import feature_table_sql
@@ -40,6 +41,21 @@ def derive_features(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return raw.selectExpr(*feature_table_sql(), *map(quoted, carry))
 
 
+def row_digest(schema: StructType) -> Column:
+    """A narrow stand-in for comparing two rows: a 64-bit hash of their values in the declared types.
+
+    Spark's hash skips nulls, so it is also told which columns are null, and nested columns go beside it unhashed.
+    """
+    hashed, nested = [], []
+    for field in schema:
+        value = F.col(quoted(field.name)).cast(field.dataType)
+        if isinstance(field.dataType, AtomicType):
+            hashed += [value.isNull(), value]
+        else:
+            nested.append(value)
+    return F.struct(F.xxhash64(*hashed), *nested) if nested else F.xxhash64(*hashed)
+
+
 def select_features(rows: DataFrame, target: str, features: Sequence[str] | None = None) -> tuple[str, ...]:
     """A model's inputs: those listed, or else every column but the key and the targets, in table order."""
     require_target(target)

@@ -1,19 +1,24 @@
 """Batches with too many keys to broadcast give the same rows as small ones, and move few stored rows."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ridgepole import schemas
+from ridgepole.frames import local_frame
+from ridgepole.functions.dates import DateRange
 from ridgepole.operators import sieve as sieve_module
 from ridgepole.operators.columns import derive_features
 from ridgepole.operators.sieve import sieve
 from ridgepole.plans.migration import import_tables
-from ridgepole.plans.repair import repair_and_rescore
-from ridgepole.schemas import KEY, VALUE_COLUMNS
+from ridgepole.plans.repair import rebuild_features, repair_and_rescore
+from ridgepole.schemas import DAY, DOUBLE, KEY, KEY_COLUMNS, LONG, VALUE_COLUMNS, joined, record
 from ridgepole.sources import table as table_module
 from ridgepole.sources.dataset import Dataset
 from ridgepole.sources.layout import BRONZE, FEATURE_STORE, RAW
-from ridgepole.sources.table import Table
+from ridgepole.sources.table import Table, TableSpec
 from tests.builders import day, house, install_champion, store
 from tests.compare import assert_rows
 
@@ -96,3 +101,31 @@ def test_an_import_shares_the_shuffle_of_a_fresh_raw_table(
     import_tables(warehouse, data, [BRONZE, RAW])
     assert ("Exchange" in capsys.readouterr().out) == raw_in_use
     assert_rows(warehouse.table(BRONZE).read(), data.features().collect(), tolerance=0)
+
+
+def test_a_rebuild_shuffles_the_values_of_changed_rows_only(warehouse, history, shuffled_bytes):
+    warehouse.table(RAW).put_folders(history)
+    stale = history.where("id % 200 != 1").withColumn("medv", F.expr("if(id % 300 = 0, NULL, medv)"))
+    for spec in (FEATURE_STORE, BRONZE):
+        warehouse.table(spec).put_folders(derive_features(stale))
+
+    before = shuffled_bytes()
+    assert rebuild_features(warehouse, DateRange(day(1), day(3))) == HOUSES
+    assert 0 < shuffled_bytes() - before < ALL_VALUES_BYTES
+    for spec in (FEATURE_STORE, BRONZE):
+        assert_same(warehouse.table(spec).read(), derive_features(history))
+
+
+def test_digests_tell_moved_nulls_apart_and_equal_values_not(spark, warehouse):
+    schema = joined(KEY_COLUMNS, record(low=DOUBLE, high=DOUBLE, bids=ArrayType(LONG)))
+    table = warehouse.table(TableSpec("gold", "offers", schema, KEY, DAY))
+    stored = [(day(1), 1, None, 1.0, None), (day(1), 2, 1.0, 1.0, [None, 1]), (day(1), 3, None, 1.0, None)]
+    moved = [(day(1), 1, 1.0, None, None), (day(1), 2, 1.0, 1.0, [1, None]), (day(1), 3, math.nan, 1.0, None)]
+    table.append(local_frame(spark, [*stored, (day(2), 1, math.nan, 0.0, None)], schema))
+    unchanged = {path for path in table.read().inputFiles() if str(day(2)) in path}
+
+    offered = local_frame(spark, [*moved, (day(2), 1, math.nan, -0.0, None)], schema)
+    table.upsert(offered.withColumn("house_id", F.col("house_id").cast("int")))
+    expected = [(1.0, None, None), (1.0, 1.0, 1), (math.nan, 1.0, None), (math.nan, 0.0, None)]
+    assert_rows(table.read().selectExpr("low", "high", "bids[0]"), expected)
+    assert unchanged and unchanged < set(table.read().inputFiles())
